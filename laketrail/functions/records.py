@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+# Field names that no line can contain, because its writer cannot know them.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+_MISFIT = f"misfit_{uuid.uuid4().hex}"
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
+_CLOSING_BRACE = r"\}[ \t\r\n]*+\z"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*+\{[ \t\r\n]*+" + _CLOSING_BRACE
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*),'
 
@@ -17,47 +29,68 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"\A\s*\z")
 
 
-def parse_json_object(line: Column, shape: StructType | MapType) -> Column:
-    """The line as a value of ``shape`` if it is exactly one JSON object, else null.
+def is_json_object(line: Column) -> Column:
+    """Whether the line is exactly one JSON object.
 
-    ``from_json`` alone stops at the first closing brace and would accept two glued records, or
-    one followed by junk. So the line is parsed as the first item of an array whose second item
-    carries the line's hash: that item is reached only if the line ends where its object does.
-    A field of the wrong type is null and leaves the others intact.
+    ``from_json`` alone stops at the end of the first value, and would accept two glued records or
+    one followed by junk. So a mark is put before the line's last brace: the parser reaches it only
+    if the object ends where the line does.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    is_struct = isinstance(shape, StructType)
-    item = StructType([*shape, StructField(_END_MARK, StringType())]) if is_struct else shape
-    parsed = F.from_json(wrapped, ArrayType(item), _STRICT_JSON)
+    return F.from_json(_with_end_mark(line), f"{_END_MARK} int", _STRICT_JSON)[_END_MARK].isNotNull()
 
-    def first_if_whole(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == mark), items[0])
 
-    # Binding the parsed array to a lambda variable keeps Spark from parsing once per use.
-    value = F.element_at(F.transform(F.array(parsed), first_if_whole), 1)
-    # After a bad escape in a field, from_json carries on with the next; this check does not.
-    value = F.when(F.json_array_length(wrapped) == 2, value)
-    if is_struct and shape.names:
-        return F.transform(F.array(value), lambda whole: whole.dropFields(_END_MARK))[0]
-    return value
+def parse_json_object(line: Column, shape: StructType) -> Column:
+    """The line as a struct of ``shape`` if it is exactly one JSON object, else null.
 
+    A field of the wrong type is null and leaves the others intact. A clean line is parsed once.
+    """
+    checked = StructType([*shape, StructField(_END_MARK, IntegerType()), StructField(_MISFIT, StringType())])
 
-def is_json_object(line: Column) -> Column:
-    """Whether the line is exactly one JSON object."""
-    return parse_json_object(line, StructType()).isNotNull()
+    def if_whole(parsed: Column) -> Column:
+        # The parser flags a wrong type and a bad escape alike; only the second breaks the line.
+        whole = F.when(parsed[_MISFIT].isNull(), parsed[_END_MARK].isNotNull())
+        return F.when(whole.otherwise(is_json_object(line)), parsed.dropFields(_END_MARK, _MISFIT))
+
+    return _evaluate_once(F.from_json(_with_end_mark(line), checked, _STRICT_JSON), if_whole)
+
+
+def json_layout(line: Column) -> Column:
+    """A text that two lines share only if both are broken, or both have the same fields and types."""
+    return F.coalesce(F.schema_of_variant(F.try_parse_json(_with_end_mark(line))), line)
 
 
 def json_fields(line: Column) -> Column:
-    """The top-level fields of a JSON object as ``array<struct<name, json_type, text>>``.
+    """The top-level fields of a JSON object as ``array<struct<name, json_type>>``.
 
     Null if the line is no object. Of a name given twice, the last value counts.
     """
     # Read as text, "5" and 5 look alike, so every JSON string first gets an "s" in front.
-    tagged = F.regexp_replace(line, _JSON_STRING, '"s$1"')
-    values = parse_json_object(tagged, MapType(StringType(), StringType()))
-    entries = F.transform(F.array(values), _last_entry_per_key)[0]
-    return F.transform(entries, _describe_tagged_entry)
+    values = F.from_json(F.regexp_replace(line, _JSON_STRING, '"s$1"'), "map<string, string>")
+    entries = _evaluate_once(values, _last_entry_per_key)
+    return F.when(is_json_object(line), F.transform(entries, _describe_tagged_entry))
+
+
+def csv_fields(line: Column) -> Column:
+    """The fields of a comma-separated record, unquoted and untrimmed, however many there are."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        in_quotes = field.startswith('"') & field.endswith('"')
+        return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.transform(fields, unquoted)
+
+
+def _with_end_mark(line: Column) -> Column:
+    mark = f'"{_END_MARK}":1}}'
+    marked = F.regexp_replace(line, _CLOSING_BRACE, f",{mark}")
+    return F.when(line.rlike(_EMPTY_OBJECT), f"{{{mark}").otherwise(marked)
+
+
+def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value bound to a variable, so that each mention does not recompute it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _last_entry_per_key(values: Column) -> Column:
@@ -81,20 +114,4 @@ def _describe_tagged_entry(entry: Column) -> Column:
         .when(initial.isin("t", "f"), "boolean")
         .otherwise("number")
     )
-    return F.struct(
-        F.substr(entry["key"], F.lit(2)).alias("name"),
-        json_type.alias("json_type"),
-        F.when(initial == "s", F.substr(value, F.lit(2))).otherwise(value).alias("text"),
-    )
-
-
-def csv_fields(line: Column) -> Column:
-    """The fields of a comma-separated record, unquoted and untrimmed, however many there are."""
-
-    def unquoted(field: Column) -> Column:
-        inner = F.substr(field, F.lit(2), F.length(field) - 2)
-        in_quotes = field.startswith('"') & field.endswith('"')
-        return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
-    return F.transform(fields, unquoted)
+    return F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), json_type.alias("json_type"))

@@ -70,7 +70,7 @@ def merged_type(stored: DataType, arriving: DataType) -> DataType | None:
             merged = merged_type(field.dataType, other.dataType)
             if merged is None:
                 return None
-            fields.append(StructField(field.name, merged))
+            fields.append(StructField(field.name, merged, metadata=field.metadata))
         return StructType(fields + [f for f in arriving if not find_field(stored, f.name)])
     if isinstance(stored, ArrayType) and isinstance(arriving, ArrayType):
         element = merged_type(stored.elementType, arriving.elementType)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE
-from laketrail.operators.ranking import latest_per_key
 from laketrail.plans.naming.lookup import normalise_mapping, with_path_key
 from laketrail.session import checkpointed_with
 from laketrail.sources.mapping_csv import check_headers, parse_mapping_lines
@@ -16,6 +15,8 @@ from laketrail.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
+DEFAULT_BUCKETS = 8
+
 
 def load_mapping_files(lines: DataFrame, output: str) -> DataFrame:
     """Store the rows of acceptable mapping CSVs in ``<output>/rows`` and return them.
@@ -35,31 +36,38 @@ def load_mapping_files(lines: DataFrame, output: str) -> DataFrame:
 
 
 class Catalog:
-    """The current names of every location, split into ``buckets`` so that few edits rewrite little.
+    """The current names of every location, split into buckets so that few edits rewrite little.
 
     Each location remembers the edit that decided it, and dropped ones stay as tombstones. So a
     late, older edit never undoes a newer one, and the result does not depend on the batching.
-    ``buckets`` must stay the same for the life of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path, partition_by="bucket")
-        self._bucket = F.pmod(F.hash("path_key"), F.lit(buckets)).alias("bucket")
-
-    def create_from(self, mapping: DataFrame) -> None:
-        """Start from a mapping."""
-        unedited = F.lit(None).cast("struct<edited_at: timestamp_ntz, edit_id: bigint>").alias("edit")
-        seq = F.struct(F.lit(False).alias("added"), F.col("first_seq").alias("place")).alias("seq")
-        self._table.replace(
-            normalise_mapping(mapping).select("path_key", *TABLE, F.lit(False).alias("dropped"), unedited, seq, self._bucket)
+
+    def create_from(self, mapping: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+        """Start over from a mapping."""
+        locations = normalise_mapping(mapping).select(
+            "path_key",
+            *TABLE,
+            "first_seq",
+            F.lit(False).alias("dropped"),
+            F.lit(None).cast("struct<edited_at: timestamp_ntz, edit_id: bigint>").alias("edit"),
+            F.lit(None).cast("bigint").alias("first_edit_id"),
         )
+        self._table.replace(_bucketed(locations, buckets))
 
     def merge(self, edits: DataFrame, batch: str | None = None) -> None:
         """Apply a batch of edits. Applying it again, under any name, changes nothing."""
-        edit = F.struct("edited_at", "edit_id").alias("edit")
-        seq = F.struct(F.lit(True).alias("added"), F.col("edit_id").alias("place")).alias("seq")
-        changes = with_path_key(edits).select("path_key", *TABLE, "dropped", edit, seq, self._bucket)
-        self._table.merge(changes, self._newest, batch)
+        changes = with_path_key(edits).select(
+            "path_key",
+            *TABLE,
+            "dropped",
+            F.struct("edited_at", "edit_id").alias("edit"),
+            F.col("edit_id").alias("first_edit_id"),
+        )
+        (buckets,) = self._table.read().select("buckets").first() or (DEFAULT_BUCKETS,)
+        self._table.merge(_bucketed(changes, buckets), _newest, batch)
 
     def read(self) -> DataFrame:
         """The present locations, each with the ``last_edit_id`` that decided it."""
@@ -67,12 +75,22 @@ class Catalog:
 
     def as_mapping(self) -> DataFrame:
         """The present locations for a lookup: those of the first mapping, then the added ones."""
-        return self._present().select("seq", F.col("path_key").alias("table_path"), *TABLE)
+        seq = F.struct(F.col("first_seq").isNull().alias("added"), "first_seq", "first_edit_id")
+        return self._present().select(seq.alias("seq"), F.col("path_key").alias("table_path"), *TABLE)
 
     def _present(self) -> DataFrame:
         return self._table.read().where(~F.col("dropped"))
 
-    @staticmethod
-    def _newest(states: DataFrame) -> DataFrame:
-        newest = latest_per_key(states, ["path_key"], ["edit"], F.min("seq").alias("first_seq"))
-        return newest.withColumn("seq", F.col("first_seq")).select(states.columns)
+
+def _bucketed(locations: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``bucket``, and the number of ``buckets`` for later merges to go by."""
+    count = F.lit(buckets)
+    return locations.withColumns({"buckets": count, "bucket": F.pmod(F.xxhash64("path_key"), count)})
+
+
+def _newest(states: DataFrame) -> DataFrame:
+    """Each location's state after its latest edit; an unedited state is older than any."""
+    latest = F.max(F.struct("edit", "dropped", *TABLE)).alias("latest")
+    places = [F.min(name).alias(name) for name in ("first_seq", "first_edit_id")]
+    folded = states.groupBy("path_key", "buckets", "bucket").agg(latest, *places)
+    return folded.select("*", "latest.*").drop("latest")

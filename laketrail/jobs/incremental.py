@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.ingest import name_events
-from laketrail.operators.skew import lookup_join
+from laketrail.operators.joins import Lookup
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.session import checkpointed_with
 from laketrail.sources.audit_files import (
     discover_schema,
     list_files,
@@ -28,7 +27,7 @@ class Load:
 
     number: int
     last_finished: int
-    files: DataFrame
+    files: Lookup
 
 
 class IncrementalIngest:
@@ -53,7 +52,7 @@ class IncrementalIngest:
     def run_on_files(self, audit_path: str) -> None:
         """Ingest the new files below a folder or glob. Finished files are not even opened."""
         if load := self.plan(list_files(self._spark, audit_path)):
-            paths = [literal_path(row.file_path) for row in load.files.toLocalIterator()]
+            paths = [literal_path(row.file_path) for row in load.files.rows.toLocalIterator()]
             self.write_events(load, read_numbered_lines(self._spark, paths))
             self.finish(load)
 
@@ -68,12 +67,14 @@ class IncrementalIngest:
             finished = self.finished_files.read()
             files = files.join(finished, "file_path", "left_anti")
             last_finished = finished.agg(F.max("load_no")).first()[0]
-        files, count = checkpointed_with(files, F.count("*"))
-        return Load(max(load_no or 0, last_finished + 1), last_finished, files) if count else None
+        new_files = Lookup.store(files, ["file_path"])
+        if new_files.rows.isEmpty():
+            return None
+        return Load(max(load_no or 0, last_finished + 1), last_finished, new_files)
 
     def write_events(self, load: Load, lines: DataFrame) -> None:
         """Store the lines of the load's files that are JSON objects."""
-        lines = lookup_join(lines, load.files, ["file_path"], "inner")
+        lines = load.files.join(lines, "left_semi")
         schema = discover_schema(lines)
         # How an event is named must not depend on which other files share its load.
         if PATH_FIELD not in schema.names:
@@ -84,4 +85,4 @@ class IncrementalIngest:
 
     def finish(self, load: Load) -> None:
         """Record the load's files, after which no run looks at them again."""
-        self.finished_files.append(load.files.withColumn("load_no", F.lit(load.number)))
+        self.finished_files.append(load.files.rows.withColumn("load_no", F.lit(load.number)))

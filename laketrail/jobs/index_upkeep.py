@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD, TABLE
-from laketrail.operators.ranking import latest_per_key
+from laketrail.operators.joins import Lookup
+from laketrail.operators.ranking import drop_older_copies
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.plans.usage.summaries import user_resource_summary
-from laketrail.session import scratch_table
 from laketrail.sources.snapshots import SnapshotTable
 
 LAST_INDEXED = ("indexed_at", "doc_id")
@@ -27,10 +27,15 @@ class EventIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path, partition_by="event_date")
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return self._table.exists()
+
     def create_from(self, documents: DataFrame) -> None:
         """Start from an append-only index, keeping the last indexed document of each event."""
         identified = documents.where(F.col("event_id").isNotNull())
-        self._table.replace(latest_per_key(identified, ["event_id"], LAST_INDEXED).select("*", event_date()))
+        events = drop_older_copies(identified, "event_id", LAST_INDEXED).drop("copies")
+        self._table.replace(events.select("*", event_date()))
 
     def upsert(self, landed: DataFrame, lookup: TableLookup, load: str) -> None:
         """Enrich the last delivery of each landed event and let it replace or join the stored ones.
@@ -40,16 +45,19 @@ class EventIndex:
         """
         if self._table.has_batch(load):
             return
-        deliveries = latest_per_key(enrich(landed, lookup), ["event_id"], ["landed_at"])
-        changes = scratch_table(deliveries.select("*", event_date(), F.lit(load).alias("load")), "upsert")
-        stored = self._table.read() if self._table.exists() else changes.limit(0)
-        replaced = stored.select("event_id", "event_date").join(changes, "event_id", "left_semi")
-        dates = self._table.partitions_of(replaced.union(changes.select("event_id", "event_date")))
-
-        affected = self._table.read(dates) if self._table.exists() else stored
-        arriving = changes.join(affected.select("event_id", F.lit(True).alias("was_stored")), "event_id", "left")
-        staying = affected.join(changes, "event_id", "left_anti")
-        self._table.replace_partitions(staying.unionByName(arriving, allowMissingColumns=True), dates, load)
+        arrivals = landed.select("event_id", event_date())
+        stored = self._table.read().select(arrivals.columns) if self._table.exists() else arrivals.limit(0)
+        known = stored.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
+        replaced = Lookup.store(known.select("event_id", F.struct("event_date").alias("old")), ["event_id"])
+        dates = self._table.partitions_of(arrivals.union(replaced.rows.select("event_id", "old.event_date")))
+
+        deliveries = drop_older_copies(landed, "event_id", ["landed_at"]).drop("copies")
+        events = enrich(deliveries, lookup).select("*", event_date(), F.lit(load).alias("load"))
+        events = replaced.join(events, like=arrivals).withColumn("was_stored", F.col("old").isNotNull())
+        if self._table.exists():
+            staying = replaced.join(self._table.read(dates), "left_anti")
+            events = staying.unionByName(events, allowMissingColumns=True)
+        self._table.replace_partitions(events.drop("old"), dates, load)
 
     def read(self) -> DataFrame:
         """The stored events."""
@@ -86,9 +94,7 @@ def compact(documents: DataFrame, output: str) -> DataFrame:
 
     Documents without an event id cannot be recognised as copies and are all kept.
     """
-    has_id = F.col("event_id").isNotNull()
-    survivors = latest_per_key(documents.where(has_id), ["event_id"], LAST_INDEXED, F.count("*").alias("copies"))
-    kept = documents.where(~has_id).withColumn("copies", F.lit(1)).unionByName(survivors)
+    kept = drop_older_copies(documents.drop("copies", "event_date"), "event_id", LAST_INDEXED)
     target = SnapshotTable(documents.sparkSession, output, partition_by="event_date")
     target.replace(kept.select("*", event_date()))
     return target.read()

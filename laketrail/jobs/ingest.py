@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from laketrail.functions.events import PATH_FIELD
-from laketrail.functions.records import is_blank, is_json_object
+from laketrail.functions.records import is_blank
 from laketrail.functions.schema import find_column, find_field
 from laketrail.plans.naming.enrichment import NESTED_PATH, enrich
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.session import scratch_table
-from laketrail.sources.audit_files import parse_lines, read_lines
+from laketrail.session import checkpointed
+from laketrail.sources.audit_files import broken_lines, parse_lines, read_lines
 from laketrail.sources.indexes import IndexStore
 from laketrail.sources.snapshots import SnapshotTable
 
@@ -45,7 +45,7 @@ def name_events(parsed: DataFrame, lookup: TableLookup, path_field: str = PATH_F
         parsed = parsed.withColumn(path_field, F.get_json_object("line_text", f"$.{NESTED_PATH}"))
     events = parsed.drop("line_text", "is_event")
     if not lookup.is_single_pass:
-        events = scratch_table(events, "parsed-events")
+        events = checkpointed(events)
     return enrich(events, lookup, path_field)
 
 
@@ -56,11 +56,12 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     two written tables, so the figures add up only if nothing was lost on the way.
     """
     spark, text = lines.sparkSession, F.col("line_text")
-    events, quarantine = SnapshotTable(spark, f"{output}/events"), SnapshotTable(spark, f"{output}/quarantine")
+    events = SnapshotTable(spark, f"{output}/events")
     events.replace(parse_lines(lines).where("is_event").drop("line_text", "is_event"))
-    quarantine.replace(lines.where(~is_blank(text) & ~is_json_object(text)))
+    quarantine = SnapshotTable(spark, f"{output}/quarantine")
+    quarantine.replace(broken_lines(lines))
 
-    def entries(rows: DataFrame, kind) -> DataFrame:
+    def entries(rows: DataFrame, kind: Column) -> DataFrame:
         return rows.select("file_path", "line_no", kind.alias("kind"))
 
     kind = F.col("kind")

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD, TABLE
-from laketrail.functions.schema import empty_frame
-from laketrail.functions.times import moment
 from laketrail.jobs.catalog import Catalog, load_mapping_files
-from laketrail.jobs.incremental import IncrementalIngest
-from laketrail.jobs.index_upkeep import DailySummary, EventIndex, backfill_names, compact
+from laketrail.jobs.index_upkeep import EventIndex, backfill_names, compact
 from laketrail.jobs.ingest import validate_lines
 from laketrail.jobs.reporting import DEFAULT_METRICS_PATTERN, run_audit_reports, run_host_metrics
+from laketrail.jobs.standardise import append_standard_events
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.plans.naming.queries import table_lookup
 from laketrail.plans.telemetry.hosts import host_summary
@@ -75,19 +73,11 @@ def audit_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_lines(lines, scratch_folder(spark, "validated-lines"))
 
 
-def audit_ingest_resume(
-    spark: SparkSession, data_dir: str, first_load_before: str = "audit/2025/05/12"
-) -> DataFrame:
-    """A recovery drill: ingest the older files, abandon a load of the rest halfway, and restart it."""
-    lines = read_table(spark, data_dir, "audit_lines")
-    ingest = IncrementalIngest(spark, scratch_folder(spark, "ingest"), table_lookup(spark, data_dir))
-    ingest.run(lines.where(F.col("file_path") < first_load_before), load_no=1)
-    if interrupted := ingest.plan(lines, load_no=2):
-        ingest.write_events(interrupted, lines)
-    ingest.run(lines, load_no=2)
-    result = "file_path string, line_no bigint, load_no int, event_id bigint, db_name string, table_name string"
-    nothing = empty_frame(spark, result)
-    return ingest.events.read().select(nothing.columns) if ingest.events.exists() else nothing
+def standard_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the audit lines of all services in the one layout that the analyses read."""
+    output = scratch_folder(spark, "audit-index")
+    append_standard_events(read_table(spark, data_dir, "audit_lines"), table_lookup(spark, data_dir), output)
+    return spark.read.parquet(output).drop("doc_id", "indexed_at")
 
 
 def audit_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +85,7 @@ def audit_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, landed = read_tables(spark, data_dir, "audit_index", "audit_raw")
     index, lookup = EventIndex(spark, scratch_folder(spark, "event-index")), table_lookup(spark, data_dir)
     index.create_from(documents)
-    for _ in ("first run", "rerun"):
-        index.upsert(landed, lookup, load="landed")
+    index.upsert(landed, lookup, load="landed")
     return index.read_with_outcome("landed").select(
         "event_id", "event_time", "user_name", PATH_FIELD, *TABLE, "outcome"
     )
@@ -115,21 +104,6 @@ def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "event_id", "event_date", "user_name", *TABLE, "copies")
 
 
-def daily_summary_merge(
-    spark: SparkSession,
-    data_dir: str,
-    load_starts: Sequence[str] = ("2025-05-10", "2025-05-15"),
-    offered: Sequence[int] = (1, 2, 2, 3),
-) -> DataFrame:
-    """Build the daily summary load by load. A new load begins at each of ``load_starts``."""
-    documents = read_table(spark, data_dir, "audit_index")
-    load_no = sum(((F.col("indexed_at") >= moment(start)).cast("int") for start in load_starts), F.lit(1))
-    summary = DailySummary(spark, scratch_folder(spark, "daily-summary"))
-    for number in offered:
-        summary.merge(documents.where(load_no == number), number)
-    return summary.read()
-
-
 def mapping_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load handed-in mapping CSVs with differing headers into one table of paths and names."""
     lines = read_table(spark, data_dir, "mapping_files")
@@ -137,13 +111,13 @@ def mapping_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the mapping as a catalog table and merge its edits in two batches, replaying the first."""
+    """Keep the mapping as a catalog table and merge its edits in two batches, in order of entry."""
     mapping, edits = read_tables(spark, data_dir, "table_mapping", "mapping_edits")
     catalog = Catalog(spark, scratch_folder(spark, "catalog"))
     catalog.create_from(mapping)
     is_earlier = F.col("edit_id") <= edits.agg(F.percentile_approx("edit_id", 0.5)).first()[0]
-    for batch, rows in (("earlier", is_earlier), ("later", ~is_earlier), ("earlier", is_earlier)):
-        catalog.merge(edits.where(rows), batch)
+    catalog.merge(edits.where(is_earlier), batch="earlier")
+    catalog.merge(edits.where(~is_earlier), batch="later")
     return catalog.read()
 
 

@@ -24,8 +24,9 @@ def run_audit_reports(
     A report of over ``max_file_rows`` rows is written in parts instead of through one task.
     """
     user = summaries.user_column(events)
-    sizes = F.struct(F.count("*"), F.approx_count_distinct(F.xxhash64(*TABLE)))
-    summary, (pairs, tables) = checkpointed_with(summaries.user_resource_summary(events), sizes)
+    summary, pairs, tables = checkpointed_with(
+        summaries.user_resource_summary(events), F.count("*"), F.approx_count_distinct(F.xxhash64(*TABLE))
+    )
     top_users = summaries.top_users(summary, top_n, weight="access_count")
     frequency = summaries.resource_access_frequency(summary, weight="access_count")
     reports = [

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.statistics import total_bytes
-from laketrail.operators.skew import HotKeys, lookup_join
+from laketrail.operators.joins import Lookup
+from laketrail.operators.skew import HotKeys
 from laketrail.session import checkpointed_with, max_broadcast_bytes, scratch_table
 
 # Moves rows that have a ``node`` column to each neighbour of that node.
@@ -71,8 +72,9 @@ def page_rank(nodes: DataFrame, step: Step, iterations: int, damping: float) ->
     ``step`` passes ``(node, share)`` rows along those links. Nodes of degree 0 spread their
     score over all nodes, so scores always add up to 1.
     """
-    census = F.struct(F.count("*"), F.count_if(F.col("degree") == 0))
-    nodes, (size, dead_ends) = checkpointed_with(nodes.select("node", "degree"), census)
+    nodes, size, dead_ends = checkpointed_with(
+        nodes.select("node", "degree"), F.count("*"), F.count_if(F.col("degree") == 0)
+    )
     even_share = 1 / max(size, 1)
     scores, stranded = nodes.withColumn("score", F.lit(even_share)), dead_ends * even_share
     for _ in range(iterations):
@@ -104,23 +106,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = scratch_table(edges.toDF("node", "other"), "edges")
     contractions = []
     for seed in count():
-        leaders, size = checkpointed_with(chosen := _leaders(edges, seed), total_bytes(chosen))
-        is_small = size <= max_broadcast_bytes(edges.sparkSession)
-        contractions.append((leaders, is_small))
-        for _ in ("one end", "the other end"):
-            edges = _join(edges, leaders, is_small).select("other", "leader").toDF("node", "other")
-        between_groups = edges.where(F.col("node") != F.col("other"))
-        once = between_groups.select(F.least("node", "other"), F.greatest("node", "other")).distinct()
-        edges = scratch_table(once.toDF("node", "other"), "edges")
+        leaders = Lookup.store(_leaders(edges, seed), ["node"])
+        contractions.append(leaders)
+        edges = scratch_table(_contracted(edges, leaders), "edges")
         if edges.isEmpty():
             break
 
-    components, is_small = contractions.pop()
-    for leaders, leaders_are_small in reversed(contractions):
-        traced = _join(leaders.toDF("member", "node"), components, is_small)
-        components = traced.select("member", F.coalesce("leader", "node")).toDF("node", "leader")
-        is_small = leaders_are_small
-    return components.toDF("node", "component")
+    components = contractions.pop()
+    for leaders in reversed(contractions):
+        traced = components.join(leaders.rows.toDF("member", "node"))
+        final = traced.select("member", F.coalesce("leader", "node")).toDF("node", "leader")
+        # The same nodes as in ``leaders``, so their measured size holds for these rows too.
+        components = Lookup(final, ["node"], leaders.is_small)
+    return components.rows.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -133,7 +131,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _join(rows: DataFrame, leaders: DataFrame, is_small: bool) -> DataFrame:
-    if is_small:
-        return rows.join(F.broadcast(leaders), "node", "left")
-    return lookup_join(rows, leaders, ["node"])
+def _contracted(edges: DataFrame, leaders: Lookup) -> DataFrame:
+    """The distinct edges that remain when both ends of every edge move to their leaders."""
+    one_end_moved = leaders.join(edges).select("other", "leader").toDF("node", "other")
+    return (
+        leaders.join(one_end_moved, like=edges.select(F.col("other").alias("node")))
+        .where(F.col("leader") != F.col("other"))
+        .select(F.least("leader", "other").alias("node"), F.greatest("leader", "other").alias("other"))
+        .distinct()
+    )

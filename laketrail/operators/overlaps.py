@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.operators.graphs import Links
-from laketrail.operators.skew import HotKeys, blocked_join, lookup_join
+from laketrail.operators.joins import Lookup, blocked_join, lookup_join
 from laketrail.session import checkpointed, checkpointed_with, rows_per_task
 
 
@@ -25,12 +25,13 @@ def pairs_in_several_groups(members: DataFrame) -> DataFrame:
     """
     members = checkpointed(members.toDF("group", "item"))
     sized = lookup_join(members, members.groupBy("group").count(), ["group"], "inner")
-    items = checkpointed(
-        sized.groupBy("item").agg(F.count("*").alias("size"), F.max(F.struct("count", "group")).alias("largest"))
+    items = sized.groupBy("item").agg(
+        F.count("*").alias("size"), F.max(F.struct("count", "group")).alias("largest")
     )
-    described = lookup_join(members, items, ["item"], "inner")
     prefixes = checkpointed(
-        described.where(F.col("group") != F.col("largest.group")).select("group", F.struct("item", "size", "largest"))
+        lookup_join(members, items, ["item"], "inner")
+        .where(F.col("group") != F.col("largest.group"))
+        .select("group", F.struct("item", "size", "largest"))
     )
     a_ends_first = F.col("a.largest") <= F.col("b.largest")
     candidates = (
@@ -68,11 +69,12 @@ class GroupLinks:
     def __init__(self, senders: DataFrame, receivers: DataFrame) -> None:
         senders, receivers = senders.toDF("group", "sender"), receivers.toDF("group", "receiver")
         wide, wide_count = checkpointed_with(_wide_groups(senders, receivers), F.count("*"))
-        narrow = (rows.join(wide, "group", "left_anti") if wide_count else rows for rows in (senders, receivers))
+        sides = (senders, receivers)
+        narrow = [rows.join(wide, "group", "left_anti") for rows in sides] if wide_count else sides
         pairs = blocked_join(*narrow, ["group"]).where(F.col("sender") != F.col("receiver"))
         pairs = pairs.select("sender", "receiver").distinct()
         if wide_count:
-            in_wide = (rows.join(wide, "group", "left_semi") for rows in (senders, receivers))
+            in_wide = (rows.join(wide, "group", "left_semi") for rows in sides)
             routes = _routes_through_classes(checkpointed(pairs), *in_wide)
         else:
             routes = [(1, [pairs])]
@@ -95,7 +97,8 @@ class GroupLinks:
 
 
 def _wide_groups(senders: DataFrame, receivers: DataFrame) -> DataFrame:
-    roles = senders.select("group", F.lit(True).alias("sends")).union(receivers.select("group", F.lit(False)))
+    sending = senders.select("group", F.lit(True).alias("sends"))
+    roles = sending.union(receivers.select("group", F.lit(False)))
     pairs = F.count_if("sends").cast("double") * F.count_if(~F.col("sends"))
     sizes = roles.groupBy("group").agg(pairs.alias("pairs"))
     return sizes.where(F.col("pairs") > rows_per_task(senders.sparkSession)).select("group")
@@ -111,25 +114,23 @@ def _routes_through_classes(
     class_links = checkpointed(blocked_join(sending, receiving, ["group"]).select(both).distinct())
 
     def with_classes(rows: DataFrame) -> DataFrame:
-        hot_receivers = HotKeys.find(rows, ["receiver"])
-        rows = lookup_join(rows, sender_classes, ["sender"])
-        return lookup_join(rows, receiver_classes, ["receiver"], hot=hot_receivers)
+        return receiver_classes.join(sender_classes.join(rows), like=rows)
 
     uncovered = with_classes(pairs).join(class_links, both, "left_anti")
-    to_themselves = sender_classes.select("sender", F.col("sender").alias("receiver"))
+    to_themselves = sender_classes.rows.select("sender", F.col("sender").alias("receiver"))
     loops = with_classes(to_themselves).join(class_links, both, "left_semi")
     return [
         (1, [uncovered.select("sender", "receiver")]),
-        (1, [sender_classes, class_links, receiver_classes.select("receiver_class", "receiver")]),
+        (1, [sender_classes.rows, class_links, receiver_classes.rows.select("receiver_class", "receiver")]),
         (-1, [loops.select("sender", "receiver")]),
     ]
 
 
-def _classes(members: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
+def _classes(members: DataFrame, role: str) -> tuple[Lookup, DataFrame]:
     """Each node's class, named by a 128-bit digest of its set of groups, and each group's classes."""
     digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
-    classes = checkpointed(members.groupBy(role).agg(digest.alias(f"{role}_class")))
-    return classes, lookup_join(members, classes, [role], "inner").drop(role).distinct()
+    classes = Lookup.store(members.groupBy(role).agg(digest.alias(f"{role}_class")), [role])
+    return classes, classes.join(members, "inner").drop(role).distinct()
 
 
 def _travel(shares: DataFrame, sign: int, legs: Sequence[Links]) -> DataFrame:

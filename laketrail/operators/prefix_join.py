@@ -17,9 +17,10 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laketrail.functions.schema import quoted
 from laketrail.functions.statistics import total_bytes
+from laketrail.operators.joins import Lookup
 from laketrail.operators.series import Series
-from laketrail.operators.skew import lookup_join
 from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_task
 
 MATCHES = "matches"
@@ -36,60 +37,66 @@ class PrefixIndex:
     def __init__(self, keys: DataFrame, key: str, rank: str, may_broadcast: bool = True) -> None:
         self._key = key
         limit = max_broadcast_bytes(keys.sparkSession) if may_broadcast else -1
-        bytes_by_length = dict(keys.groupBy(F.length(key)).agg(total_bytes(keys)).collect())
-        self._lengths = F.expr(f"array({', '.join(map(str, sorted(bytes_by_length) or [1]))})")
-        self._steps = [2**bit for bit in reversed(range(len(bytes_by_length).bit_length()))]
+        keys, lengths, size = checkpointed_with(keys, F.collect_set(F.length(key)), total_bytes(keys))
+        self._lengths = _constant_array(sorted(lengths), "int")
+        self._steps = _halving_steps(len(lengths))
 
-        entries = self._entries_for(keys, rank, sum(bytes_by_length.values()) <= limit)
-        size = F.struct(F.count("*"), total_bytes(entries))
-        self._entries, (self._entry_count, entry_bytes) = checkpointed_with(entries, size)
-        self.is_broadcast = entry_bytes <= limit
+        entries = self._entries_for(Lookup(keys, [key], is_small=size <= limit), rank)
+        self._entries, self._entry_count, entry_size = checkpointed_with(
+            entries, F.count("*"), total_bytes(entries)
+        )
+        self.is_broadcast = max(size, entry_size) <= limit
 
     def with_matches(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the array ``matches``: the keys that ``text`` starts with. It is null for none."""
         rows = rows.withColumn("_text", text)
         found = self._search_lengths(rows) if self.is_broadcast else self._merge_sorted(rows)
-        return found.withColumn(MATCHES, F.when(F.size("_found") > 0, F.col("_found"))).drop(
-            "_text", "_found"
-        )
+        matches = F.when(F.size("_found") > 0, F.col("_found"))
+        return found.withColumn(MATCHES, matches).drop("_text", "_found")
 
-    def _entries_for(self, keys: DataFrame, rank: str, keys_are_small: bool) -> DataFrame:
+    def _entries_for(self, keys: Lookup, rank: str) -> DataFrame:
         """Each key, and each beginning of it that the binary search passes, with its matches."""
-        level = F.array_position(self._lengths, F.length(self._key)).cast("int")
-        on_the_way = [self._cut(F.col(self._key), level - level % step) for step in self._steps]
-        texts = F.array_compact(F.array(F.col(self._key), *on_the_way))
+        key = F.col(self._key)
+        entries = keys.rows.select(key.alias("_entry"))
+        if keys.is_small:
+            level = self._level_of(key)
+            on_the_way = keys.rows.select(key, F.explode(_constant_array(self._steps, "int")).alias("_step"))
+            entries = on_the_way.select(self._cut(key, level - level % F.col("_step")).alias("_entry"))
         beginnings = (
-            keys.select(F.explode(F.array_distinct(texts)).alias("_entry"))
-            .distinct()
+            entries.distinct()
             .withColumn("_length", F.explode(self._lengths))
             .where(F.col("_length") <= F.length("_entry"))
             .select("_entry", F.left("_entry", "_length").alias(self._key))
         )
-        if keys_are_small:
-            matched = beginnings.join(F.broadcast(keys), self._key, "left")
-        else:
-            matched = lookup_join(beginnings, keys, [self._key])
-        match = F.struct(*(name for name in keys.columns if name != rank)).alias("match")
-        ranked = F.collect_list(F.when(F.col(rank).isNotNull(), F.struct(rank, match)))
-        return matched.groupBy("_entry").agg(F.sort_array(ranked)["match"].alias("_listed"))
+        is_match = F.col(rank).isNotNull()
+        match = F.struct(*(name for name in keys.rows.columns if name != rank)).alias("match")
+        ranked = F.sort_array(F.collect_list(F.when(is_match, F.struct(rank, match))))
+        return (
+            keys.join(beginnings)
+            .where(is_match | (key == F.col("_entry")))
+            .groupBy("_entry")
+            .agg(ranked["match"].alias("_found"))
+        )
+
+    def _level_of(self, text: Column) -> Column:
+        """The place of the text's length among the key lengths, from 1."""
+        return F.array_position(self._lengths, F.length(text)).cast("int")
 
     def _cut(self, text: Column, level: Column) -> Column:
-        """The text cut to the ``level``-th key length, from 1; null if there is no such level."""
+        """The text cut to the ``level``-th key length; null if there is no such level."""
         return F.left(text, F.get(self._lengths, level - 1))
 
     def _search_lengths(self, rows: DataFrame) -> DataFrame:
-        entries = F.broadcast(self._entries)
-        nothing = F.lit(None).cast(self._entries.schema["_listed"].dataType)
-        rows = rows.withColumns({"_level": F.lit(0), "_found": nothing})
+        """Each step probes deeper than the last hit, so the last hit is the longest entry."""
+        entries = F.broadcast(self._entries.withColumn("_level", self._level_of(F.col("_entry"))))
+        text, probed, levels, hits = F.col("_text"), rows, [F.lit(0)], []
         for step in self._steps:
-            deeper = F.col("_level") + step
-            advance = {
-                "_level": F.when(F.col("_entry").isNull(), F.col("_level")).otherwise(deeper),
-                "_found": F.coalesce("_listed", "_found"),
-            }
-            probed = rows.join(entries, self._cut(F.col("_text"), deeper) == F.col("_entry"), "left")
-            rows = probed.withColumns(advance).drop("_entry", "_listed")
-        return rows.drop("_level")
+            entry, hit, level = (f"{name}_{step}" for name in ("_entry", "_found", "_level"))
+            deeper = self._cut(text, F.coalesce(*levels) + step)
+            probed = probed.join(entries.toDF(entry, hit, level), deeper == F.col(entry), "left")
+            levels.insert(0, F.col(level))
+            hits.insert(0, hit)
+        return probed.select(*map(quoted, rows.columns), F.coalesce(*hits).alias("_found"))
 
     def _merge_sorted(self, rows: DataFrame) -> DataFrame:
         entries = self._entries.toDF("_text", "_found")
@@ -102,10 +109,19 @@ class PrefixIndex:
         part_size = rows_per_task(self._entries.sparkSession)
         fraction = min(1 / part_size, MAX_RANGES / max(self._entry_count, 1))
         picked = self._entries.select("_entry").sample(fraction, seed=0).take(MAX_RANGES)
-        bounds = F.from_json(F.lit(json.dumps(sorted(row[0] for row in picked))), "array<string>")
+        bounds = _constant_array(sorted(row[0] for row in picked), "string")
 
         def advance(passed: Column, step: Column) -> Column:
             return F.when(F.get(bounds, passed + step - 1) <= text, passed + step).otherwise(passed)
 
-        steps = [F.lit(2**bit) for bit in reversed(range(max(len(picked), 1).bit_length()))]
-        return F.aggregate(F.array(*steps), F.lit(0), advance)
+        return F.aggregate(_constant_array(_halving_steps(len(picked)), "int"), F.lit(0), advance)
+
+
+def _halving_steps(size: int) -> list[int]:
+    """The strides of a binary search over ``size`` items."""
+    return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
+
+
+def _constant_array(values: list, element_type: str) -> Column:
+    """One literal for the whole list; ``lit`` would build an expression per item."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

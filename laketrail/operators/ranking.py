@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.schema import quoted
 from laketrail.functions.statistics import number_range
+from laketrail.operators.joins import Lookup, lookup_join
 from laketrail.operators.series import Series
-from laketrail.operators.skew import HotKeys, lookup_join
 from laketrail.session import checkpointed
 
 
@@ -29,6 +29,21 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return _row_per_key(F.min_by, rows, keys, order, ())
 
 
+def drop_older_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The row that is greatest by ``order`` for each key, with the key's number of ``copies``.
+
+    Rows with a null key are copies of nothing. This is for wide rows that seldom repeat: a pass
+    over the key alone finds the repeats, and while those are few only their rows are shuffled.
+    """
+    has_key = F.col(key).isNotNull()
+    single, contested = rows.where(~has_key), rows.where(has_key)
+    repeats = Lookup.store(contested.groupBy(key).count().where(F.col("count") > 1).select(key), [key])
+    if repeats.is_small:
+        single, contested = repeats.join(rows, "left_anti"), repeats.join(rows, "left_semi")
+    survivors = latest_per_key(contested, [key], order, F.count("*").alias("copies"))
+    return single.withColumn("copies", F.lit(1)).unionByName(survivors)
+
+
 def _row_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,
@@ -67,22 +82,22 @@ def with_descending_ranks(rows: DataFrame, **ranks: str) -> DataFrame:
         places = series.running(histogram, _reached=(F.sum, F.col("_tied"))).select(
             order, (F.col("_reached") - F.col("_tied") + 1).alias(rank)
         )
-        ranked = lookup_join(ranked, places, [order], hot=HotKeys.find(rows, [order]))
+        ranked = lookup_join(ranked, places, [order], like=rows)
     return ranked.drop(*orders)
 
 
-def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **percents: int
-) -> DataFrame:
+def exact_percentiles(histogram: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """For each key, the ``value`` at place ``ceil(n * percent / 100)`` in ascending order.
 
-    Each keyword names an output column and gives its percent; values must not be null. Counts
-    per narrow range of values show which range holds a place, and only that range is sorted.
+    ``histogram`` has the ``count`` of each key and non-null value. Each keyword names an output
+    column and gives its percent. Counts per narrow range of values show which range holds a
+    place, and only that range is sorted.
     """
-    histogram = (
-        rows.groupBy(F.struct(*keys).alias("_key"), value)
-        .agg(F.count("*").alias("_tied"))
-        .withColumn("_range", number_range(F.col(value)))
+    histogram = histogram.select(
+        F.struct(*keys).alias("_key"),
+        number_range(F.col(value)).alias("_range"),
+        value,
+        F.col("count").alias("_tied"),
     )
     per_key = Window.partitionBy("_key")
     ranges = (

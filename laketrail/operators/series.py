@@ -64,24 +64,28 @@ class Series:
         """Add the struct ``previous``: position and ``columns`` of the key's point before."""
         return self._accumulate(points, {"previous": (F.max, F.struct(self.position, *columns))}, -1)
 
-    def as_of(self, rows: DataFrame, points: DataFrame, value: str) -> DataFrame:
+    def as_of(
+        self, rows: DataFrame, points: DataFrame, value: str, like: DataFrame | None = None
+    ) -> DataFrame:
         """Add to ``rows`` the ``value`` of their key's last point at or before their position.
 
         ``points`` has one row per key and position. Null keys match each other; rows without a
         position get null. Where many rows crowd into one stretch, they are salted and the
-        stretch's points are copied to each part.
+        stretch's points are copied to each part. To find those, ``like`` is read in place of
+        ``rows`` if it has the same keys and positions and is cheaper.
         """
         points, size = checkpointed_with(points.select(*self.keys, self.position, value), F.count("*"))
         all_short = size <= rows_per_task(rows.sparkSession)
         long_series = HotKeys.none() if all_short else HotKeys.find(points, self.keys)
         rows, points = self._cut(rows, long_series), self._cut(points, long_series)
+        like = rows if like is None else self._cut(like, long_series)
 
         stretch = [*self.keys, STRETCH]
         ordered_values = points.select(*stretch, F.struct(self.position, value).alias(value))
-        visited = ordered_values.unionByName(rows.select(stretch), allowMissingColumns=True)
+        visited = ordered_values.unionByName(like.select(stretch), allowMissingColumns=True)
         seeds = self._seeds(visited, {value: F.max}).withColumn(value, F.col(value)[value])
 
-        crowded = HotKeys.find(rows, stretch, copied=points)
+        crowded = HotKeys.find(like, stretch, copied=points)
         asking = crowded.scatter(rows, "_salt", by=[self.position]).withColumn("_asks", F.lit(True))
         telling = crowded.replicate(points.unionByName(seeds, allowMissingColumns=True), "_salt")
         so_far = _up_to(Window.partitionBy(*stretch, "_salt").orderBy(self.position, "_asks"), 0)

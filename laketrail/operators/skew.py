@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joins that split them."""
+"""Finding the keys that are too large for one task, and splitting them."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from laketrail.session import rows_per_task
 
 # Only the largest keys are split. Any other then holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
-MAX_PARTS = 4**8
+MAX_PARTS = 2**16
 SAMPLED_ROWS_PER_TASK = 1_000
 
 
@@ -65,9 +65,9 @@ class HotKeys:
             .where(F.col("load") > 1)
             .orderBy(F.desc("load"))
             .limit(MAX_HOT_KEYS)
-            .select("key_hash", F.pow(4, F.ceil(F.log(4.0, "load"))).cast("bigint"))
+            .select("key_hash", F.pow(2, F.ceil(F.log2("load"))).cast("bigint"))
         )
-        # Part counts are powers of four, so a row finds its own with a few set lookups.
+        # Part counts are powers of two, so a row finds its own with a few set lookups.
         hashes_by_parts = defaultdict(list)
         for hashed, count in largest.collect():
             hashes_by_parts[min(count, MAX_PARTS)].append(f"{hashed}L")
@@ -93,32 +93,3 @@ class HotKeys:
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row to all of its key's parts, numbered in column ``salt``."""
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.parts - 1)))
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key; ``how`` is "left" or "inner".
-
-    Neither side has to be small. Hot keys of ``rows``, the null key among them, are salted.
-    Finding them takes a pass over ``rows``, unless they are given as ``hot``.
-    """
-    hot = hot or HotKeys.find(rows, keys)
-    salted = hot.scatter(rows, "_salt").join(hot.replicate(lookup, "_salt"), [*keys, "_salt"], how)
-    return salted.drop("_salt")
-
-
-def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join for keys that may be large on both sides.
-
-    Such a key is cut into a grid of blocks, each of which yields about one task's worth of rows.
-    """
-    side = max(1, int(rows_per_task(left.sparkSession) ** 0.5))
-    tall, wide = (HotKeys.find(rows, keys, part_size=side) for rows in (left, right))
-    left = wide.replicate(tall.scatter(left, "_row", by=left.columns), "_column")
-    right = tall.replicate(wide.scatter(right, "_column", by=right.columns), "_row")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")

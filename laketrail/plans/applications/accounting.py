@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import TABLE, has_table, is_allowed
+from laketrail.functions.events import TABLE, has_table, is_allowed, is_denied
+from laketrail.operators.joins import Lookup, lookup_join
 from laketrail.operators.ranking import with_descending_ranks
-from laketrail.operators.skew import HotKeys, lookup_join
+from laketrail.session import checkpointed
 
 USAGE = ("memory_seconds", "vcore_seconds")
+FAILED_STATUSES = ("FAILED", "KILLED")
 
 
 def heavy_consumers(events: DataFrame, apps: DataFrame) -> DataFrame:
@@ -17,9 +19,10 @@ def heavy_consumers(events: DataFrame, apps: DataFrame) -> DataFrame:
 
     An application counts once per user, however many events it has, and in full for each.
     """
-    ties = events.groupBy("user_name", "app_id").agg(F.count("*").alias("accesses"))
+    by_apps = events.where(F.col("app_id").isNotNull())
+    ties = by_apps.groupBy("user_name", "app_id").agg(F.count("*").alias("accesses"))
     totals = (
-        ties.join(_usage(apps), "app_id")
+        lookup_join(ties, _usage(apps), ["app_id"], "inner", like=by_apps)
         .groupBy("user_name")
         .agg(
             F.sum("accesses").alias("access_count"),
@@ -36,11 +39,11 @@ def table_compute_cost(events: DataFrame, apps: DataFrame) -> DataFrame:
     Applications without any are charged to one row with null names, so the totals add up.
     """
     accesses = events.where(has_table() & is_allowed() & F.col("app_id").isNotNull())
-    per_table = accesses.groupBy("app_id", *TABLE).agg(F.count("*").alias("accesses"))
+    per_table = checkpointed(accesses.groupBy("app_id", *TABLE).agg(F.count("*").alias("accesses")))
     per_app = per_table.groupBy("app_id").agg(F.sum("accesses").alias("app_accesses"))
-    budgets = _usage(apps).join(per_app, "app_id", "left")
-    charged = lookup_join(per_table, budgets, ["app_id"], "inner", HotKeys.find(accesses, ["app_id"]))
-    uncharged = budgets.where(F.col("app_accesses").isNull())
+    budgets = Lookup.store(_usage(apps).join(per_app, "app_id", "left"), ["app_id"])
+    charged = budgets.join(per_table, "inner")
+    uncharged = budgets.rows.where(F.col("app_accesses").isNull())
     share = F.coalesce(F.col("accesses") / F.col("app_accesses"), F.lit(1.0))
     return (
         charged.unionByName(uncharged, allowMissingColumns=True)
@@ -73,5 +76,23 @@ def reconcile(events: DataFrame, apps: DataFrame) -> DataFrame:
     )
 
 
+def failures_by_denial(events: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per queue, how often finished applications failed when they met a denial, and when not."""
+    denied = events.where(is_denied()).select("app_id", F.lit(True).alias("was_denied")).distinct()
+    failed = F.col("final_status").isin(*FAILED_STATUSES)
+    return (
+        apps.where(F.col("finished_at").isNotNull())
+        .join(denied, "app_id", "left")
+        .fillna({"was_denied": False, "memory_seconds": 0})
+        .groupBy("queue_name", "was_denied")
+        .agg(
+            F.count("*").alias("app_count"),
+            F.count_if(failed).alias("failed_count"),
+            (F.count_if(failed) / F.count("*")).alias("failure_rate"),
+            F.sum(F.when(failed, F.col("memory_seconds")).otherwise(0)).alias("lost_memory_seconds"),
+        )
+    )
+
+
 def _usage(apps: DataFrame) -> DataFrame:
     return apps.select("app_id", *USAGE).fillna(0, list(USAGE))

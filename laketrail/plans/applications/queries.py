@@ -33,6 +33,11 @@ def table_compute_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.table_compute_cost(*read_tables(spark, data_dir, "audit_index", "app_runs"))
 
 
+def app_failures_by_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether applications that were refused an access fail more often, and what that wastes."""
+    return accounting.failures_by_denial(*read_tables(spark, data_dir, "audit_index", "app_runs"))
+
+
 def audit_app_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit events that do not fit the application list, and applications without audits."""
     return accounting.reconcile(*read_tables(spark, data_dir, "audit_index", "app_runs"))

@@ -12,7 +12,6 @@ from laketrail.functions.events import TABLE, all_present
 from laketrail.functions.times import day_start
 from laketrail.operators.intervals import boundaries, concurrency, overlap_join
 from laketrail.operators.series import Series
-from laketrail.session import checkpointed
 
 RUN = ("started_at", "finished_at")
 
@@ -23,17 +22,13 @@ def apps_running_at_access(events: DataFrame, apps: DataFrame) -> DataFrame:
     Accesses are never paired with applications. A sweep turns starts and ends into a count over
     time, and each access looks up the count of its moment.
     """
-
-    def with_running(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    is_placed = F.col("event_time").isNotNull() & F.coalesce(*TABLE).isNotNull()
+    counted = accesses = events.where(is_placed).select("doc_id", *TABLE, "event_time", "user_name")
+    for name, keys in (("running_apps", []), ("own_apps", ["user_name"])):
         changes = boundaries(apps.where(all_present(*keys)), keys, *RUN, "event_time")
         counts = concurrency(changes, keys, "event_time").withColumnRenamed("running", name)
-        return Series.over_time(keys, "event_time").as_of(rows, counts, name).fillna(0, [name])
-
-    accesses = events.where(F.col("event_time").isNotNull() & F.coalesce(*TABLE).isNotNull()).select(
-        "doc_id", *TABLE, "event_time", "user_name"
-    )
-    counted = checkpointed(with_running(accesses, [], "running_apps"))
-    return with_running(counted, ["user_name"], "own_apps").drop("user_name")
+        counted = Series.over_time(keys, "event_time").as_of(counted, counts, name, like=accesses)
+    return counted.fillna(0, ["running_apps", "own_apps"]).drop("user_name")
 
 
 def apps_during_incident(incidents: DataFrame, apps: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.events import DATA_WRITES, TABLE, has_table, is_allowed, is_one_of, is_read
 from laketrail.operators.graphs import Links, page_rank, shortest_hops
+from laketrail.operators.joins import blocked_join
 from laketrail.operators.overlaps import GroupLinks, pairs_in_several_groups
-from laketrail.operators.skew import blocked_join
 from laketrail.session import checkpointed
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, has_table, is_denied
 from laketrail.functions.times import HOUR
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.series import Series
-from laketrail.operators.skew import HotKeys, lookup_join
 from laketrail.plans.load.hourly import HOST_HOUR, hourly_load, with_host_hour
 from laketrail.plans.telemetry.hosts import ALLOCATED_MB, host_of
-from laketrail.plans.telemetry.polls import HEAVY_LOAD_PCT, cpu_readings
+from laketrail.plans.telemetry.polls import HEAVY_LOAD_PCT, cpu_readings, datanode_throughput
+from laketrail.session import checkpointed
 
 
 def activity_by_host(events: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -39,8 +40,8 @@ def load_during_access(
     events: DataFrame, metrics: DataFrame, busy_factor: float = 1.5, heavy_pct: int = HEAVY_LOAD_PCT
 ) -> DataFrame:
     """Hours in which a data node was heavily loaded and served far more table accesses than usual."""
-    hours = Window.partitionBy("host")
-    is_busy = F.col("access_count") * F.count("*").over(hours) >= busy_factor * F.sum("access_count").over(hours)
+    hours, accesses = Window.partitionBy("host"), F.col("access_count")
+    is_busy = accesses * F.count("*").over(hours) >= busy_factor * F.sum(accesses).over(hours)
     busy_hours = (
         with_host_hour(events.where(has_table()))
         .groupBy(HOST_HOUR)
@@ -53,16 +54,18 @@ def load_during_access(
     )
 
 
-def user_load_attribution(events: DataFrame, metrics: DataFrame, heavy_pct: int = HEAVY_LOAD_PCT) -> DataFrame:
+def user_load_attribution(
+    events: DataFrame, metrics: DataFrame, heavy_pct: int = HEAVY_LOAD_PCT
+) -> DataFrame:
     """Share each overloaded host-hour among its users, in proportion to their accesses in it."""
-    placed = with_host_hour(events)
-    per_user = placed.groupBy(*HOST_HOUR, "user_name").agg(F.count("*").alias("own"))
-    overloaded = (
-        per_user.groupBy(HOST_HOUR)
-        .agg(F.sum("own").alias("everyone"))
-        .join(_overloaded_hours(metrics, heavy_pct), HOST_HOUR, "left_semi")
+    overloaded = _overloaded_hours(metrics, heavy_pct).select(HOST_HOUR)
+    per_user = checkpointed(
+        lookup_join(with_host_hour(events), overloaded, HOST_HOUR, "left_semi")
+        .groupBy(*HOST_HOUR, "user_name")
+        .agg(F.count("*").alias("own"))
     )
-    shares = lookup_join(per_user, overloaded, HOST_HOUR, "inner", HotKeys.find(placed, HOST_HOUR))
+    per_hour = per_user.groupBy(HOST_HOUR).agg(F.sum("own").alias("everyone"))
+    shares = lookup_join(per_user, per_hour, HOST_HOUR, "inner")
     totals = events.groupBy("user_name").agg(F.count("*").alias("all_events"))
     return (
         shares.unionByName(totals, allowMissingColumns=True)
@@ -94,5 +97,16 @@ def load_at_access(events: DataFrame, metrics: DataFrame, max_age: timedelta = H
     )
 
 
+def unaudited_host_hours(events: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Hours in which a data node's counters show traffic but no audit event names that host."""
+    audited = with_host_hour(events).select(HOST_HOUR).distinct()
+    return (
+        datanode_throughput(metrics)
+        .where((F.col("bytes_read") > 0) | (F.col("bytes_written") > 0))
+        .join(audited, HOST_HOUR, "left_anti")
+        .select(*HOST_HOUR, "bytes_read", "bytes_written")
+    )
+
+
 def _overloaded_hours(metrics: DataFrame, heavy_pct: int) -> DataFrame:
     return hourly_load(cpu_readings(metrics)).where(F.col("cpu") >= heavy_pct)

@@ -11,6 +11,7 @@ from laketrail.functions.times import HOUR, hour_start, time_bucket
 from laketrail.plans.load.hourly import HOST_HOUR, hourly_load, with_host_hour
 from laketrail.plans.telemetry.hosts import host_of
 from laketrail.plans.telemetry.polls import cpu_readings
+from laketrail.session import checkpointed
 
 GC_PAUSE = "hadoop.namenode.gc_pause_ms"
 
@@ -19,16 +20,17 @@ def gc_denial_correlation(events: DataFrame, metrics: DataFrame, max_lag_hours:
     """Hourly name node pauses against the denials up to ``max_lag_hours`` earlier or later."""
     pauses = metrics.where(all_present("ts", GC_PAUSE)).select("ts", GC_PAUSE, F.lit(False))
     accesses = events.where(all_present("event_time")).select("event_time", F.lit(0), is_denied())
-    hours = (
+    hours = checkpointed(
         pauses.union(accesses)
         .toDF("time", "pause", "denied")
         .groupBy(time_bucket(F.col("time"), HOUR).alias("hour"))
-        .agg(F.struct(F.sum("pause").alias("pause"), F.count_if("denied").alias("denials")).alias("totals"))
+        .agg(F.sum("pause").alias("pause"), F.count_if("denied").alias("denials"))
     )
     each_lag = F.explode(F.sequence(F.lit(-max_lag_hours), F.lit(max_lag_hours))).alias("lag_hours")
-    shifted = hours.select("hour", "totals.pause", each_lag).withColumn("hour", F.col("hour") + F.col("lag_hours"))
     coefficients = (
-        shifted.join(hours.select("hour", "totals.denials"), "hour")
+        hours.select("hour", "pause", each_lag)
+        .withColumn("hour", F.col("hour") + F.col("lag_hours"))
+        .join(hours.select("hour", "denials"), "hour")
         .groupBy("lag_hours")
         .agg(F.count("*").alias("hour_count"), pearson("pause", "denials").alias("correlation"))
     )

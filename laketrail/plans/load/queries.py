@@ -29,6 +29,11 @@ def load_at_access(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.load_at_access(events.select("doc_id", "host", "event_time"), metrics)
 
 
+def unaudited_host_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Possible blind spots of the audit trail: data nodes that moved data in hours without audits."""
+    return activity.unaudited_host_hours(*_events_and_metrics(spark, data_dir))
+
+
 def gc_denial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether name node garbage-collection pauses go with denials, in the same hour or shifted."""
     return correlations.gc_denial_correlation(*_events_and_metrics(spark, data_dir))

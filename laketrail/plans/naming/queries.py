@@ -66,6 +66,12 @@ def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.unmapped_locations(events, table_lookup(spark, data_dir))
 
 
+def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows to add to the mapping, from the names that events give to unmapped folders."""
+    events = read_table(spark, data_dir, "audit_raw")
+    return upkeep.mapping_suggestions(events, table_lookup(spark, data_dir))
+
+
 def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where events' own names disagree with what the mapping says for their paths."""
     events = read_table(spark, data_dir, "audit_raw")

@@ -1,15 +1,7 @@
-WITH unmapped AS (
-    SELECT *,
-           string_split(resource_path, '/') AS segments,
-           list_position([contains(s, '=') OR ends_with(s, '.parquet') FOR s IN segments], true) AS cut
-    FROM ($raw_events_mapped)
-    WHERE resource_path IS NOT NULL AND path_key IS NULL
-)
-SELECT rtrim(coalesce(array_to_string(segments[1:coalesce(cut - 1, len(segments))], '/'), ''), '/')
-           AS folder,
+SELECT folder,
        count(*) AS event_count,
        count(DISTINCT resource_path) AS path_count,
        count(DISTINCT user_name) AS user_count,
        max(event_time) AS last_event
-FROM unmapped
+FROM ($unmapped_events)
 GROUP BY 1

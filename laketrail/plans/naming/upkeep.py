@@ -55,6 +55,32 @@ def unmapped_locations(events: DataFrame, lookup: TableLookup) -> DataFrame:
     )
 
 
+def mapping_suggestions(events: DataFrame, lookup: TableLookup) -> DataFrame:
+    """A mapping row for each unmapped folder whose events name their table themselves.
+
+    The names that most of those events give are proposed; a tie goes to the lesser names.
+    """
+    named = events.select(
+        PATH_FIELD,
+        own_name(events, DATABASE_FIELDS).alias("db_name"),
+        own_name(events, TABLE_FIELDS).alias("table_name"),
+    ).where(F.col(PATH_FIELD).isNotNull() & has_table())
+    return (
+        lookup.resolve(named)
+        .where(F.col("path_key").isNull())
+        .groupBy(table_folder_of(F.col(PATH_FIELD)).alias("table_path"), *TABLE)
+        .count()
+        .where(F.col("table_path") != "")
+        .groupBy("table_path")
+        .agg(
+            F.min_by(F.struct(*TABLE), F.struct(-F.col("count"), *TABLE)).alias("names"),
+            F.max("count").alias("agreeing_events"),
+            F.sum("count").alias("naming_events"),
+        )
+        .select("table_path", "names.*", "agreeing_events", "naming_events")
+    )
+
+
 def name_conflicts(events: DataFrame, lookup: TableLookup) -> DataFrame:
     """Combinations of an event's own names and its path's mapped names that contradict each other."""
     named = events.select(

@@ -4,31 +4,53 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.times import HOUR, seconds_between
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.ranking import exact_percentiles, top_per_key
+from laketrail.session import checkpointed
 
 
 def ingest_lag_report(events: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Whole seconds from event to index per service and day: exact median, 99th percentile, extremes."""
-    keys, lag = ["service", "index_date"], F.col("lag")
-    lags = events.where(F.col("event_time").isNotNull()).select(
-        F.struct("service", F.col("indexed_at").cast("date").alias("index_date")).alias("day"),
-        F.floor(seconds_between(F.col("event_time"), F.col("indexed_at"))).cast("bigint").alias("lag"),
-    )
-    totals = lags.groupBy("day").agg(
-        F.count("*").alias("event_count"),
-        F.max(lag).alias("max_lag"),
-        F.count_if(lag > late_after.total_seconds()).alias("late_count"),
-        F.count_if(lag < 0).alias("early_count"),
+    day = F.struct("service", F.col("indexed_at").cast("date").alias("index_date"))
+    seconds = F.floor(seconds_between(F.col("event_time"), F.col("indexed_at"))).cast("bigint")
+    timed = events.where(F.col("event_time").isNotNull())
+    histogram = checkpointed(timed.groupBy(day.alias("day"), seconds.alias("lag")).count())
+
+    def events_with(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    totals = histogram.groupBy("day").agg(
+        F.sum("count").alias("event_count"),
+        F.max("lag").alias("max_lag"),
+        events_with(F.col("lag") > late_after.total_seconds()).alias("late_count"),
+        events_with(F.col("lag") < 0).alias("early_count"),
     )
-    percentiles = exact_percentiles(lags, ["day"], "lag", median_lag=50, p99_lag=99)
+    percentiles = exact_percentiles(histogram, ["day"], "lag", median_lag=50, p99_lag=99)
     return totals.join(percentiles, "day").select(
-        *(f"day.{key}" for key in keys),
-        *("event_count", "median_lag", "p99_lag", "max_lag", "late_count", "early_count"),
+        "day.*", "event_count", "median_lag", "p99_lag", "max_lag", "late_count", "early_count"
+    )
+
+
+def user_spelling_variants(events: DataFrame) -> DataFrame:
+    """The spellings of every account that has several, which split its events in the reports.
+
+    An account is a user name in lower case, without outer spaces and without a Kerberos realm.
+    """
+    account = F.lower(F.trim(F.substring_index("user_name", "@", 1))).alias("account")
+    spellings = checkpointed(
+        events.groupBy("user_name")
+        .agg(F.count("*").alias("event_count"))
+        .select(account, "*")
+        .where(F.col("account") != "")
+    )
+    accounts = spellings.groupBy("account").agg(
+        F.count("*").alias("spelling_count"), F.sum("event_count").alias("account_events")
     )
+    return lookup_join(spellings, accounts.where(F.col("spelling_count") > 1), ["account"], "inner")
 
 
 def stratified_sample(events: DataFrame, per_stratum: int = 20, seed: str = "review:") -> DataFrame:
@@ -36,9 +58,11 @@ def stratified_sample(events: DataFrame, per_stratum: int = 20, seed: str = "rev
 
     Rows are drawn by the SHA-256 of ``seed`` and ``doc_id``, so an auditor can redo the draw.
     """
-    strata = events.withColumn("_stratum", F.struct("db_name", "allowed"))
+    keys = ["db_name", "allowed"]
     ticket = F.unhex(F.sha2(F.concat(F.lit(seed), F.col("doc_id").cast("string")), 256))
-    drawn = top_per_key(strata.withColumn("_ticket", ticket), ["db_name", "allowed"], ["_ticket"], per_stratum, "_place")
+    drawn = top_per_key(events.withColumn("_ticket", ticket), keys, ["_ticket"], per_stratum, "_place")
     size = F.count("*")
-    weights = strata.groupBy("_stratum").agg((size / F.least(size, F.lit(per_stratum))).alias("weight"))
-    return drawn.join(weights, "_stratum").select(*events.columns, "weight")
+    weights = events.groupBy(keys).agg((size / F.least(size, F.lit(per_stratum))).alias("weight"))
+    # As a struct, a stratum with null in it still equals itself.
+    drawn, weights = (rows.withColumn("_stratum", F.struct(*keys)) for rows in (drawn, weights))
+    return drawn.join(weights.drop(*keys), "_stratum").select(*events.columns, "weight")

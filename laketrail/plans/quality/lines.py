@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from laketrail.functions.events import TIME_FIELDS
-from laketrail.functions.records import json_fields, parse_json_object
+from laketrail.functions.records import json_fields, json_layout, parse_json_object
 from laketrail.functions.times import parse_epoch_millis, parse_time_text
 
 
 def field_census(lines: DataFrame) -> DataFrame:
-    """Lines and files per top-level field and JSON type, and the first file with that pair."""
+    """Lines and files per top-level field and JSON type, and the first file with that pair.
+
+    A file's lines come in few layouts. They are counted per layout, and only one line of each is
+    taken apart.
+    """
+    layouts = lines.groupBy("file_path", json_layout(F.col("line_text"))).agg(
+        F.count("*").alias("lines"), F.any_value("line_text").alias("example")
+    )
     return (
-        lines.select("file_path", F.inline_outer(json_fields(F.col("line_text"))))
+        layouts.select("file_path", "lines", F.inline_outer(json_fields(F.col("example"))))
         .where(F.col("name").isNotNull())
-        .groupBy(F.col("name").alias("field_name"), "json_type", "file_path")
-        .count()
-        .groupBy("field_name", "json_type")
+        .groupBy(F.col("name").alias("field_name"), "json_type")
         .agg(
-            F.sum("count").alias("line_count"),
-            F.count("*").alias("file_count"),
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("file_path").alias("file_count"),
             F.min("file_path").alias("first_file"),
         )
     )

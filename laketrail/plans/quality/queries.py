@@ -24,6 +24,11 @@ def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.ingest_lag_report(read_table(spark, data_dir, "audit_index"))
 
 
+def user_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that the audit trail spells in several ways, and the events under each spelling."""
+    return index.user_spelling_variants(read_table(spark, data_dir, "audit_index"))
+
+
 def audit_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty allowed and twenty denied accesses of every database, to be checked by hand."""
     events = read_table(spark, data_dir, "audit_index")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import TABLE, is_denied
 from laketrail.operators.graphs import connected_components
 from laketrail.operators.intervals import is_proper
-from laketrail.operators.skew import lookup_join
+from laketrail.operators.joins import lookup_join
 from laketrail.session import checkpointed
 
 
@@ -22,7 +22,8 @@ def incident_user_activity(incidents: DataFrame, events: DataFrame) -> DataFrame
     """
 
     def scope(kept: tuple[bool, ...]) -> Column:
-        return F.struct(*(F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(TABLE, kept)))
+        names = (F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(TABLE, kept))
+        return F.struct(*names)
 
     scopes = F.array_distinct(F.array(*map(scope, product((True, False), repeat=2))))
     affected = incidents.select("incident_id", "opened_at", "closed_at", F.struct(*TABLE).alias("scope"))
@@ -51,10 +52,11 @@ def shared_address_groups(events: DataFrame) -> DataFrame:
     The users of an address are tied to its least user rather than to each other, so even an
     address that everyone uses costs one edge per user.
     """
-    logins = checkpointed(events.where(F.col("user_name") != "").select("user_name", "client_ip").distinct())
+    user = F.col("user_name")
+    logins = checkpointed(events.where(user != "").select(user, "client_ip").distinct())
     addressed = logins.where(F.col("client_ip") != "")
     anchors = addressed.groupBy("client_ip").agg(F.min("user_name").alias("anchor"))
-    ties = lookup_join(addressed, anchors, ["client_ip"], "inner").where(F.col("user_name") != F.col("anchor"))
+    ties = lookup_join(addressed, anchors, ["client_ip"], "inner").where(user != F.col("anchor"))
     components = connected_components(ties.select("user_name", "anchor")).toDF("user_name", "component")
     users = checkpointed(
         logins.select("user_name")

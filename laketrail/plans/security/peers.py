@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, all_present, has_table, is_denied, is_write
+from laketrail.operators.joins import Lookup, lookup_join
 from laketrail.operators.ranking import top_per_key
-from laketrail.operators.skew import lookup_join
 from laketrail.session import checkpointed, checkpointed_with
 
 # What is assumed of one imagined extra peer: the chance of using an arbitrary database, and of
@@ -59,12 +59,11 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
         .groupBy("user_name", *TABLE)
         .agg(F.count("*").alias("access_count"), F.count_if(is_denied()).alias("denied_count"))
     )
-    circles = _circles(touched, favourite_tables)
-    votes = checkpointed(
-        lookup_join(touched, circles, ["user_name"], "inner").withColumn("circle", F.explode("circle"))
-    )
+    circles = Lookup.store(_circles(touched, favourite_tables), ["user_name"])
+    votes = checkpointed(circles.join(touched, "inner")).withColumn("circle", F.explode("circle"))
+    members = circles.rows.select(F.explode("circle").alias("circle")).groupBy("circle").count()
     return (
-        lookup_join(votes, _likelihoods(votes), ["circle", *TABLE], "inner")
+        lookup_join(votes, _likelihoods(votes, members.toDF("circle", "members")), ["circle", *TABLE])
         .groupBy(*touched.columns)
         .agg(F.round(F.avg("likelihood"), 15).alias("peer_likelihood"))
         .withColumn("unusual_score", -F.log2(F.greatest("peer_likelihood", F.lit(1e-15))))
@@ -82,15 +81,13 @@ def _circles(touched: DataFrame, favourite_tables: int) -> DataFrame:
     return favourites.groupBy("user_name").agg(F.collect_list(F.xxhash64(*TABLE)).alias("circle"))
 
 
-def _likelihoods(votes: DataFrame) -> DataFrame:
+def _likelihoods(votes: DataFrame, members: DataFrame) -> DataFrame:
     """Per circle and table, the chance that a member touches it, leaving out one who does."""
-    members = votes.groupBy("circle").agg(F.count_distinct("user_name").alias("members"))
     in_database = votes.groupBy("circle", "db_name").agg(F.count_distinct("user_name").alias("users"))
+    in_database = lookup_join(in_database, members, ["circle"], like=votes)
+    on_table = votes.groupBy("circle", *TABLE).count()
     database_chance = (F.col("users") - 1 + UNRELATED_DATABASE_CHANCE) / F.col("members")
     table_chance = (F.col("count") - 1 + SAME_DATABASE_CHANCE * database_chance) / F.col("members")
-    return (
-        votes.groupBy("circle", *TABLE)
-        .count()
-        .join(in_database.join(members, "circle"), ["circle", "db_name"])
-        .select("circle", *TABLE, table_chance.alias("likelihood"))
+    return lookup_join(on_table, in_database, ["circle", "db_name"], like=votes).select(
+        "circle", *TABLE, table_chance.alias("likelihood")
     )

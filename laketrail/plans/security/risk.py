@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, is_write
-from laketrail.operators.skew import HotKeys, lookup_join
+from laketrail.operators.joins import lookup_join
 from laketrail.session import checkpointed
 
 HISTORIES = {"table_history": TABLE, "user_history": ("user_name", "db_name")}
@@ -52,7 +52,8 @@ class DenialRiskModel:
         )
         placed = daily
         for key in HISTORIES:
-            on_other_days = [F.sum(n).over(Window.partitionBy(key)) - F.col(n) for n in ("denials", "accesses")]
+            days = Window.partitionBy(key)
+            on_other_days = [F.sum(name).over(days) - F.col(name) for name in ("denials", "accesses")]
             bands = _totals(daily, key, "day").select(key, "day", _band(*on_other_days))
             placed = _refine_cell(placed, bands, [key, "day"], daily)
         return cls(_cell_rates(placed), {key: _totals(daily, key) for key in HISTORIES})
@@ -74,6 +75,7 @@ class DenialRiskModel:
         for key, history in self.histories.items():
             bands = history.select(key, _band(F.col("denials"), F.col("accesses")))
             placed = _refine_cell(placed, bands, [key], keyed)
+        # There are exactly CELLS rates.
         scored = placed.join(F.broadcast(self.rates), "cell")
         return scored.select(*events.columns, "denial_probability")
 
@@ -103,7 +105,7 @@ def _band(denials: Column, accesses: Column) -> Column:
 
 
 def _refine_cell(placed: DataFrame, bands: DataFrame, keys: list[str], unjoined: DataFrame) -> DataFrame:
-    joined = lookup_join(placed, bands, keys, hot=HotKeys.find(unjoined, keys))
+    joined = lookup_join(placed, bands, keys, like=unjoined)
     return joined.withColumn("cell", F.col("cell") * BANDS + F.coalesce("band", F.lit(0))).drop("band")
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.events import all_present
 from laketrail.functions.times import hour_start, micros_between
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.ranking import exact_percentiles
 from laketrail.operators.series import Series
-from laketrail.operators.skew import lookup_join
 from laketrail.plans.telemetry.hosts import ALLOCATED_MB, host_of
 from laketrail.session import checkpointed
 
@@ -87,8 +87,9 @@ def metric_gaps(metrics: DataFrame, tolerance: int = 3) -> DataFrame:
         .select(*keys, F.col("previous.ts").alias("gap_start"), F.col("ts").alias("gap_end"))
         .withColumn("length", micros_between(F.col("gap_start"), F.col("gap_end")))
     )
+    medians = exact_percentiles(intervals.groupBy(*keys, "length").count(), keys, "length", usual=50)
     return (
-        lookup_join(intervals, exact_percentiles(intervals, keys, "length", usual=50), keys, "inner")
+        lookup_join(intervals, medians, keys, "inner")
         .where(F.col("length") > tolerance * F.col("usual"))
         .select(*keys, "gap_start", "gap_end", F.expr("length DIV usual - 1").alias("missed_polls"))
     )

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.operators.skew import lookup_join
+from laketrail.operators.joins import Lookup, lookup_join
 from laketrail.session import checkpointed, checkpointed_with
 
 VARIABLE = "<*>"
@@ -23,6 +23,7 @@ MIN_CONSTANT_LINES = 10
 # Merging never leaves a template with fewer fixed words than this.
 MIN_FIXED_WORDS = 2
 
+_ODD_SPACE = r"\s{2,}|[^\S ]"
 _WORD_WITH_DIGITS = r"(?<!\S)[^\s\d]*+\d\S*"
 
 
@@ -32,39 +33,42 @@ def assign_templates(logs: DataFrame, min_alternatives: int = 4) -> DataFrame:
     Further lines, such as a stack trace, are mined alike: ``detail_templates`` lists their
     distinct templates in order of appearance, one per line. A null message has the empty template.
     """
-    texts = F.split(F.coalesce("message", F.lit("")), r"\r?\n")
-    lines = (
-        logs.select("doc_id", F.posexplode(texts).alias("line_no", "line"))
-        .withColumn("line", F.trim(F.regexp_replace("line", r"\s+", " ")))
-        .withColumn("skeleton", F.unhex(F.md5(F.regexp_replace("line", _WORD_WITH_DIGITS, VARIABLE))))
+    lines = _lines_of(logs).groupBy("line").count()
+    learnt = _merge_alternatives(_first_templates(_with_skeleton(lines)), min_alternatives)
+    templates = Lookup.store(learnt, ["skeleton"])
+
+    # Most messages are one line, and those need not be brought together again.
+    is_long = F.col("message").contains("\n").eqNullSafe(True)
+    short, long = (templates.join(_with_skeleton(_lines_of(logs.where(c)))) for c in (~is_long, is_long))
+    details = F.sort_array(F.collect_list(F.when(F.col("line_no") > 0, F.struct("line_no", "template"))))
+    gathered = long.groupBy("doc_id").agg(
+        F.min_by("template", "line_no").alias("template"),
+        F.array_join(F.array_distinct(details["template"]), "\n").alias("detail_templates"),
+        F.count("*").alias("line_count"),
     )
-    first_uses = checkpointed(
-        lines.groupBy("doc_id", "skeleton").agg(F.min("line_no").alias("line_no"), F.count("*").alias("lines"))
+    return gathered.union(short.select("doc_id", "template", F.lit(""), F.lit(1))).select(
+        "doc_id", F.xxhash64("template").alias("template_id"), "template", "detail_templates", "line_count"
     )
-    templates = _merge_alternatives(_first_templates(lines), min_alternatives)
 
-    is_detail = F.col("line_no") > 0
-    details = F.sort_array(F.collect_list(F.when(is_detail, F.struct("line_no", "template"))))["template"]
-    return (
-        lookup_join(first_uses, templates, ["skeleton"], "inner")
-        .groupBy("doc_id")
-        .agg(
-            F.min_by("template", "line_no").alias("template"),
-            F.array_join(F.array_distinct(details), "\n").alias("detail_templates"),
-            F.sum("lines").alias("line_count"),
-        )
-        .select("doc_id", F.xxhash64("template").alias("template_id"), "template", "detail_templates", "line_count")
-    )
+
+def _lines_of(logs: DataFrame) -> DataFrame:
+    texts = F.split(F.coalesce("message", F.lit("")), "\n")
+    return logs.select("doc_id", F.posexplode(texts).alias("line_no", "line"))
+
+
+def _with_skeleton(lines: DataFrame) -> DataFrame:
+    """Reduce white space to single blanks, and add a 128-bit digest of the line's skeleton."""
+    tidy = lines.withColumn("line", F.trim(F.regexp_replace("line", _ODD_SPACE, " ")))
+    return tidy.withColumn("skeleton", F.md5(F.regexp_replace("line", _WORD_WITH_DIGITS, VARIABLE)))
 
 
 def _first_templates(lines: DataFrame) -> DataFrame:
     """``(skeleton, words)``, with varying numbers and one-off words as variables."""
+    the_only_word = F.when(F.min("word") == F.max("word"), F.min("word")).otherwise(VARIABLE)
     places = checkpointed(
-        lines.select("skeleton", F.posexplode(F.split("line", " ")).alias("place", "word"))
+        lines.select("skeleton", "count", F.posexplode(F.split("line", " ")).alias("place", "word"))
         .groupBy("skeleton", "place")
-        .agg(F.count("*").alias("lines"), F.min("word").alias("least"), F.max("word").alias("most"))
-        .withColumn("word", F.when(F.col("least") == F.col("most"), F.col("least")).otherwise(VARIABLE))
-        .drop("least", "most")
+        .agg(F.sum("count").alias("lines"), the_only_word.alias("word"))
     )
     vocabulary = places.groupBy("word").agg(F.sum("lines").alias("uses"))
     described = (
@@ -84,22 +88,24 @@ def _first_templates(lines: DataFrame) -> DataFrame:
 
 def _merge_alternatives(templates: DataFrame, min_alternatives: int) -> DataFrame:
     """Turn places with enough alternatives into variables until none is left; give ``template``."""
+
+    def opened(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains("open", place), VARIABLE).otherwise(word)
+
     templates = checkpointed(templates)
     while True:
-        choices = _open_places(templates, min_alternatives)
-        choices, found = checkpointed_with(choices, F.count("*"))
+        choices, found = checkpointed_with(_open_places(templates, min_alternatives), F.count("*"))
         if not found:
             return templates.select("skeleton", F.array_join("words", " ").alias("template"))
-        opened = F.transform("words", lambda word, at: F.when(F.array_contains("open", at), VARIABLE).otherwise(word))
-        templates = checkpointed(templates.join(choices, "skeleton", "left").select("skeleton", opened.alias("words")))
+        chosen = templates.join(choices, "skeleton", "left")
+        templates = checkpointed(chosen.select("skeleton", F.transform("words", opened).alias("words")))
 
 
 def _open_places(templates: DataFrame, min_alternatives: int) -> DataFrame:
     """``(skeleton, open)``: the places where otherwise equal templates have many different words."""
     # XOR-ing one place's hash out of the whole line's gives a key for "equal but for this place".
-    whole = F.aggregate(
-        F.transform("words", lambda word, at: F.xxhash64(at, word)), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b)
-    )
+    hashes = F.transform("words", lambda word, at: F.xxhash64(at, word))
+    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
     fixed_words = F.size(F.array_remove("words", VARIABLE))
     places = (
         templates.select("skeleton", "words", whole.alias("whole"), fixed_words.alias("fixed"))
@@ -109,7 +115,10 @@ def _open_places(templates: DataFrame, min_alternatives: int) -> DataFrame:
     )
     varied = (
         places.groupBy("rest", "place")
-        .agg(F.count_distinct("word").alias("alternatives"), F.bool_or(F.col("word") == VARIABLE).alias("known"))
+        .agg(
+            F.count_distinct("word").alias("alternatives"),
+            F.bool_or(F.col("word") == VARIABLE).alias("known"),
+        )
         .where((F.col("alternatives") >= min_alternatives) | F.col("known"))
     )
     still_fixed = places.where(F.col("word") != VARIABLE)

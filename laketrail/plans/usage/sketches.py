@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD
 from laketrail.functions.paths import strip_trailing_slashes
+from laketrail.session import checkpointed_with
 
 # 2**13 HyperLogLog registers: at most 8 KB per sketch and a standard error of about 1.2%.
 SKETCH_BITS = 13
@@ -58,18 +59,15 @@ def hot_paths(events: DataFrame, one_in: int = 1000) -> DataFrame:
         .where(F.col("hot_path") != "")
         .withColumn("bucket", F.pmod(F.hash("hot_path"), F.lit(PATH_BUCKETS)))
     )
-    is_hot = F.col("approx_count") * one_in >= F.col("total_count")
-    # The window and the broadcast both see at most PATH_BUCKETS rows.
-    hot_buckets = (
-        paths.groupBy("bucket")
-        .agg(F.count("*").alias("approx_count"))
-        .withColumn("total_count", F.sum("approx_count").over(Window.partitionBy()))
-        .where(is_hot)
-        .select("bucket", "total_count")
-    )
+    accesses = F.count("*").alias("approx_count")
+    buckets, total = checkpointed_with(paths.groupBy("bucket").agg(accesses), F.sum("approx_count"))
+    total_count = F.lit(total).cast("bigint")
+    is_hot = F.col("approx_count") * one_in >= total_count
+    # At most ``one_in`` buckets can be hot.
     return (
-        paths.join(F.broadcast(hot_buckets), "bucket")
+        paths.join(F.broadcast(buckets.where(is_hot)), "bucket", "left_semi")
         .groupBy("hot_path")
-        .agg(F.count("*").alias("approx_count"), F.max("total_count").alias("total_count"))
+        .agg(accesses)
         .where(is_hot)
+        .withColumn("total_count", total_count)
     )

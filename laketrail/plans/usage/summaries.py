@@ -24,6 +24,7 @@ from laketrail.functions.events import (
 from laketrail.functions.paths import depth_of, parent_of
 from laketrail.functions.schema import first_present
 from laketrail.functions.times import HOUR, hour_start
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.ranking import top_per_key
 
 
@@ -107,28 +108,38 @@ def hourly_access_rate(events: DataFrame) -> DataFrame:
 def access_rollup(events: DataFrame) -> DataFrame:
     """Rows, denials, distinct events and distinct users per table, per database and overall.
 
-    One rollup with two distinct counts would expand every event ninefold. Users are therefore
-    rolled up from the much smaller user-table counts, and event ids on their own.
+    One rollup with two distinct counts would expand every event ninefold. Instead users are rolled
+    up from the much smaller user-table counts. Events are counted as rows with an id, and only
+    the rows whose id repeats are rolled up to take their surplus off again.
     """
     grain = F.element_at(F.lit(["table", "database", "", "total"]), F.grouping_id().cast("int") + 1)
-    by_event = events.rollup(*TABLE).agg(
-        grain.alias("grain"), F.count_distinct("event_id").alias("event_count")
-    )
     by_user = (
         events.groupBy(*TABLE, "user_name")
-        .agg(F.count("*").alias("rows"), F.count_if(is_denied()).alias("denied"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_denied()).alias("denied"),
+            F.count("event_id").alias("identified"),
+        )
         .rollup(*TABLE)
         .agg(
             grain.alias("grain"),
             F.sum("rows").alias("row_count"),
             F.sum("denied").alias("denied_count"),
+            F.sum("identified").alias("event_count"),
             F.count_distinct("user_name").alias("user_count"),
         )
     )
+    identified = events.where(F.col("event_id").isNotNull()).select("event_id", *TABLE)
+    repeated_ids = identified.groupBy("event_id").count().where(F.col("count") > 1).select("event_id")
+    minus_surplus = (
+        lookup_join(identified, repeated_ids, ["event_id"], "left_semi")
+        .rollup(*TABLE)
+        .agg(grain.alias("grain"), (F.count_distinct("event_id") - F.count("*")).alias("event_count"))
+    )
     total_even_if_empty = events.sparkSession.range(1).select(F.lit("total").alias("grain"))
     counts = ("row_count", "denied_count", "event_count", "user_count")
     return (
-        by_user.unionByName(by_event, allowMissingColumns=True)
+        by_user.unionByName(minus_surplus, allowMissingColumns=True)
         .unionByName(total_even_if_empty, allowMissingColumns=True)
         .groupBy("grain", *TABLE)
         .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))

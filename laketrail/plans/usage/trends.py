@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, all_present, has_table
@@ -48,7 +48,7 @@ def access_rate_forecast(events: DataFrame) -> DataFrame:
     *past_days, test_day = sorted(days) or [date.max]
     like_days = [day for day in past_days if _is_weekend(day) == _is_weekend(test_day)] or past_days
 
-    def accesses_on(some_days: list[date]):
+    def accesses_on(some_days: list[date]) -> Column:
         return F.sum(F.when(F.col("day").isin(some_days), F.col("accesses")).otherwise(0))
 
     own_hours = counts.groupBy("db_name", "hour").agg(
@@ -61,6 +61,7 @@ def access_rate_forecast(events: DataFrame) -> DataFrame:
         .agg(accesses_on(past_days).alias("own_past"), accesses_on(like_days).alias("own_like"))
         .where(F.col("own_past") > 0)
     )
+    # One row per hour of the day.
     pooled = counts.groupBy("hour").agg(accesses_on(past_days), accesses_on(like_days)).collect()
     all_past, all_like = (max(1, sum(row[column] for row in pooled)) for column in (1, 2))
     shares = {hour: accesses / all_like for hour, _, accesses in pooled}

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.laketrail.rowsPerTask"
@@ -18,6 +19,10 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep state for events of any age, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -67,11 +72,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpointed_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint ``rows`` and evaluate one aggregate over them in the same pass."""
+def checkpointed_with(rows: DataFrame, *measures: Column) -> tuple[Any, ...]:
+    """The checkpointed ``rows``, followed by the values of aggregates taken in the same pass."""
     observation = Observation()
-    saved = checkpointed(rows.observe(observation, measure.alias("value")))
-    return saved, observation.get["value"]
+    saved = checkpointed(rows.observe(observation, F.struct(*measures).alias("values")))
+    return saved, *observation.get["values"]
 
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:

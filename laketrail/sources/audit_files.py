@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -36,13 +36,13 @@ ADDED_COLUMNS = (
     "load_no",
 )
 
+# Only a line feed ends a line, so that a stray carriage return cannot break a record in two.
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, line_text)`` of all files below a folder, or of those that a glob selects."""
-    files = spark.read.options(**_LINE_OPTIONS).text(path)
-    return files.select("_metadata.file_path", F.col("value").alias("line_text"))
+    return spark.read.options(**_LINE_OPTIONS).text(path).select("_metadata.file_path", _line_text())
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +66,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line_text"),
+        _line_text(),
     )
     block = ["file_path", "file_block_start"]
     lines_so_far = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
@@ -82,7 +82,13 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
 def stream_lines(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """``(file_path, line_text)`` of audit files as they land below a folder."""
     files = spark.readStream.options(**_LINE_OPTIONS, **(options or {})).text(path)
-    return files.select("_metadata.file_path", F.col("value").alias("line_text"))
+    return files.select("_metadata.file_path", _line_text())
+
+
+def broken_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor exactly one JSON object."""
+    text = F.col("line_text")
+    return lines.where(~is_blank(text) & ~is_json_object(text))
 
 
 def discover_schema(lines: DataFrame) -> StructType:
@@ -120,6 +126,10 @@ def parse_lines(lines: DataFrame, schema: StructType | str | None = None) -> Dat
     )
 
 
+def _line_text() -> Column:
+    return F.rtrim(F.col("value"), F.lit("\r")).alias("line_text")
+
+
 def _with_distinct_names(kind: DataType, reserved: Iterable[str] = ()) -> DataType:
     """Rename fields that differ only in case: JSON tells them apart, Spark and Parquet do not."""
     if isinstance(kind, ArrayType):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laketrail.functions.schema import conform_to, empty_frame, find_field
+from laketrail.sources.snapshots import SnapshotTable, read_folder
 from laketrail.sources.storage import Storage, name_of
 
 DEFAULT_PORT = 9200
@@ -38,7 +39,7 @@ class IndexStore(IndexSource, Protocol):
 
 @dataclass(frozen=True)
 class FolderIndexes:
-    """Each index is a Parquet folder below ``root``."""
+    """Each index is a folder below ``root``: plain Parquet files, or a ``SnapshotTable``."""
 
     spark: SparkSession
     root: str
@@ -48,11 +49,13 @@ class FolderIndexes:
         matching = [folder for folder in folders if matches(pattern, name_of(folder))]
         if not matching:
             return empty_frame(self.spark, StructType())
-        return _stacked([self.spark.read.parquet(folder, mergeSchema=True) for folder in matching])
+        return _stacked([read_folder(self.spark, folder) for folder in matching])
 
     def append(self, index: str, documents: DataFrame) -> None:
-        fitting = conform_to(documents, self.read(index).schema)
-        fitting.write.mode("append").parquet(f"{self.root}/{index}")
+        table = SnapshotTable(self.spark, f"{self.root}/{index}")
+        if table.exists():
+            raise ValueError(f"{table.path} is kept by another job and cannot be appended to")
+        conform_to(documents, self.read(index).schema).write.mode("append").parquet(table.path)
 
 
 @dataclass(frozen=True)

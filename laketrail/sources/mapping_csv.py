@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.functions.records import csv_fields
-from laketrail.operators.skew import lookup_join
+from laketrail.operators.joins import lookup_join
 
 REQUIRED_COLUMNS = ("table_path", "db_name", "table_name")
 

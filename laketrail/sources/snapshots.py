@@ -18,12 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laketrail.functions.schema import conform_to, empty_frame, merged_type, quoted
+from laketrail.functions.schema import conform_to, empty_frame, find_field, merged_type, quoted
 from laketrail.operators.ranking import latest_per_key
 from laketrail.session import checkpointed_with
 from laketrail.sources.storage import Storage, name_of
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+VERSION = "_version"
 
 
 class SnapshotTable:
@@ -41,11 +42,12 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of commits so far."""
-        return len(self._commits())
+        latest = self._latest_commit()
+        return int(name_of(latest).partition("=")[0]) if latest else 0
 
     def has_batch(self, batch: str) -> bool:
         """Whether a write under this batch name has been committed."""
-        return bool(self._commits(batch))
+        return self._storage.exists(f"{self.path}/commits/*={quote(batch, '')}.json")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of ``partitions`` as ``partitions_of`` names them."""
@@ -96,7 +98,7 @@ class SnapshotTable:
             return
         changes, touched = checkpointed_with(changes, self._partition_names())
         if self.exists():
-            changes = self.read(set(touched)).unionByName(changes)
+            changes = self.read(set(touched)).unionByName(changes, allowMissingColumns=True)
         self.replace_partitions(fold(changes), set(touched), batch)
 
     def superseded_folders(self) -> list[str]:
@@ -108,14 +110,14 @@ class SnapshotTable:
         name = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(NULL_PARTITION))
         return F.collect_set(name)
 
-    def _commits(self, batch: str | None = None) -> list[str]:
-        return self._storage.glob(f"{self.path}/commits/*={quote(batch, '') if batch else '*'}.json")
+    def _latest_commit(self) -> str | None:
+        return self._storage.last_match(f"{self.path}/commits/*=*.json")
 
     def _snapshot(self) -> tuple[StructType | None, list[str]]:
-        commits = self._commits()
-        if not commits:
+        commit = self._latest_commit()
+        if commit is None:
             return None, []
-        latest = json.loads(self._storage.read_text(commits[-1]))
+        latest = json.loads(self._storage.read_text(commit))
         return StructType.fromJson(latest["schema"]), latest["folders"]
 
     def _folders_of(self, write: str) -> list[str]:
@@ -153,19 +155,32 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self._table.read()).drop("_version")
+        return _current(self._table.read(), self._keys).drop(VERSION)
 
-    def upsert(self, changes: DataFrame, batch: str | None = None) -> None:
+    def upsert(self, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
         version = self._table.version() + 1
-        changes = changes.withColumn("_version", F.lit(version))
+        # The keys are noted in the schema, for readers that know nothing but the table's path.
+        stamp = F.lit(version).alias(VERSION, metadata={"keys": list(self._keys)})
         if version > 1 and version % self._compact_every == 0:
-            self._table.replace(self._current(self._table.read().unionByName(changes)), batch)
+            rows = self._table.read().unionByName(changes.select("*", stamp))
+            self._table.replace(_current(rows, self._keys).drop(VERSION).select("*", stamp))
         else:
-            self._table.append(changes, batch)
+            self._table.append(changes.select("*", stamp))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["_version"]).select(rows.columns)
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of either kind of table, or plain Parquet files with all their columns."""
+    table = SnapshotTable(spark, path)
+    if not table.exists():
+        return spark.read.parquet(path, mergeSchema=True)
+    rows = table.read()
+    stamp = find_field(rows.schema, VERSION)
+    return _current(rows, stamp.metadata["keys"]).drop(VERSION) if stamp and stamp.metadata else rows
+
+
+def _current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return latest_per_key(rows, keys, [VERSION]).select(rows.columns)
 
 
 def _partition_of(folder: str) -> str:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,11 @@ class Storage:
         found = self._file_system(pattern).globStatus(self._path(pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path that ``glob`` would give, without fetching the others."""
+        found = self._file_system(pattern).globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().toString() if found else None
+
     def exists(self, pattern: str) -> bool:
         """Whether any path matches."""
         return bool(self._file_system(pattern).globStatus(self._path(pattern)))
@@ -69,7 +75,7 @@ class Storage:
         finally:
             files.delete(self._path(draft), True)
 
-    def _file_system(self, path: str):
+    def _file_system(self, path: str) -> JavaObject:
         return self._path(path).getFileSystem(self._settings)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import TABLE, all_present, has_table, is_allowed, is_denied, is_error
 from laketrail.functions.times import MICROSECOND, MINUTE, time_bucket
 from laketrail.operators.intervals import boundaries, concurrency
+from laketrail.operators.joins import Lookup, lookup_join
 from laketrail.operators.series import Series
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.lookup import TableLookup
@@ -45,7 +46,8 @@ class DenialAlertStream(StreamingJob):
         counted = denials.dropDuplicates(["user_name", "window", "event_id"])
         return (
             counted.unionByName(denials.drop("event_id"), allowMissingColumns=True)
-            .groupBy("user_name", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
+            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .groupBy("user_name", "window_start", "window_end")
             .agg(
                 F.count("event_id").alias("denial_count"),
                 F.min("event_time").alias("first_denial"),
@@ -55,7 +57,7 @@ class DenialAlertStream(StreamingJob):
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.alerts.upsert(rows, batch)
+        self.alerts.upsert(rows)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -87,19 +89,17 @@ class DenialsAfterErrorsStream(StreamingJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         self.signals.append(rows, batch)
+        # An error reaches into the next slot, and a slot's denials see the errors of the one before.
+        slots = (
+            rows.select("host", "slot", F.explode(F.lit([-1, 0, 1])).alias("offset"))
+            .groupBy("host", (F.col("slot") + F.col("offset")).alias("slot"))
+            .agg((F.max("offset") >= 0).alias("may_change"))
+        )
         first, last = rows.agg(F.min("slot") - 1, F.max("slot") + 1).first()
         stored = self.signals.read().where(F.col("slot").between(first, last))
-
-        def near_the_batch(signals: DataFrame, *offsets: int) -> DataFrame:
-            slots = F.explode(F.array(*(F.col("slot") + offset for offset in offsets))).alias("slot")
-            return signals.join(rows.select("host", slots).distinct(), ["host", "slot"], "left_semi")
-
-        # An error reaches into the next slot, whose denials also see the errors of the one before.
-        denials = near_the_batch(stored.where(~F.col("is_error")), 0, 1)
-        errors = near_the_batch(stored.where("is_error"), -1, 0, 1)
-        nearby = checkpointed(denials.union(errors))
-        matched = denials_after_errors(nearby.where(~F.col("is_error")), nearby.where("is_error"), self._within)
-        self.matches.upsert(matched, batch)
+        nearby = checkpointed(lookup_join(stored, slots, ["host", "slot"], "inner"))
+        denials = nearby.where(F.col("may_change") & ~F.col("is_error"))
+        self.matches.upsert(denials_after_errors(denials, nearby.where("is_error"), self._within))
 
     def read(self) -> DataFrame:
         return self.matches.read()
@@ -137,16 +137,18 @@ class NewAccessStream(StreamingJob):
         return events.where(is_allowed() & (F.col("user_name") != ""))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        accesses = enrich(rows, self._lookup).where(has_table()).select(*USER_TABLE, "event_id", "event_time")
-        unseen = checkpointed(accesses.join(self._known, USER_TABLE, "left_anti"))
-        self.sightings.append(unseen, batch)
-        recounted = (
-            self.sightings.read()
-            .join(unseen, USER_TABLE, "left_semi")
+        named = enrich(rows, self._lookup).where(has_table())
+        accesses = checkpointed(named.select(*USER_TABLE, "event_id", "event_time"))
+        # The history is filtered by the batch's pairs, so that it is scanned but not shuffled.
+        pairs = Lookup.store(accesses.select(USER_TABLE).distinct(), USER_TABLE)
+        seen = pairs.join(self._known, "left_semi")
+        unseen = Lookup.store(pairs.rows.join(seen, USER_TABLE, "left_anti"), USER_TABLE)
+        self.sightings.append(unseen.join(accesses, "left_semi"), batch)
+        self.alerts.upsert(
+            unseen.join(self.sightings.read(), "left_semi")
             .groupBy(USER_TABLE)
             .agg(F.count_distinct("event_id").alias("event_count"), F.min("event_time").alias("first_event"))
         )
-        self.alerts.upsert(recounted, batch)
 
     def read(self) -> DataFrame:
         return self.alerts.read()

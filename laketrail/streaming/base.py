@@ -8,15 +8,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from laketrail.functions.schema import empty_frame
-
 
 class StreamingJob(ABC):
     """A job that keeps its tables, and its progress under ``progress/``, in the folder ``output``.
 
-    Spark may offer the last micro-batch again after a restart. Every table write carries the
-    batch's name and is skipped if that table has it already. Tables and progress belong together:
-    to start over, use a new ``output``.
+    Spark may offer the last micro-batch again after a restart. An append or merge carries the
+    batch's name and is skipped if its table has it already; an upsert just sets the same values
+    again. Tables and progress belong together: to start over, use a new ``output``.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -29,7 +27,7 @@ class StreamingJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/progress")
-            .foreachBatch(self._on_batch)
+            .foreachBatch(lambda rows, batch_id: self.write(rows, f"batch-{batch_id}"))
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -49,13 +47,3 @@ class StreamingJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's main table as it stands."""
-
-    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.persist()
-        try:
-            # Even a batch that is skipped must run in full, or its state would not be saved.
-            rows.count()
-            # The stream's private session may have adaptive execution off; the job's own has not.
-            self.write(empty_frame(self.spark, rows.schema).union(rows), f"batch-{batch_id}")
-        finally:
-            rows.unpersist()

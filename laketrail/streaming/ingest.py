@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from laketrail.jobs.ingest import name_events
 from laketrail.operators.ranking import earliest_per_key
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.sources.audit_files import KNOWN_FIELDS, parse_lines
+from laketrail.sources.audit_files import KNOWN_FIELDS, broken_lines, parse_lines
 from laketrail.sources.snapshots import SnapshotTable
 from laketrail.streaming.base import StreamingJob
 
@@ -21,22 +21,24 @@ class AuditIngestStream(StreamingJob):
     keeps its whole text in ``source_line``, so nothing is lost when a service adds a field.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lookup: TableLookup, schema: str = KNOWN_FIELDS) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, lookup: TableLookup, schema: str = KNOWN_FIELDS
+    ) -> None:
         super().__init__(spark, output)
         self._lookup = lookup
         self._schema = StructType.fromDDL(schema)
         self.events = SnapshotTable(spark, f"{output}/events")
         self.quarantine = SnapshotTable(spark, f"{output}/quarantine")
 
-    def transform(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines, self._schema)
-
     def write(self, rows: DataFrame, batch: str) -> None:
         undeclared = F.array_except(F.json_object_keys("line_text"), F.lit(self._schema.names))
-        events = rows.where("is_event").withColumn("source_line", F.when(F.size(undeclared) > 0, F.col("line_text")))
+        events = (
+            parse_lines(rows, self._schema)
+            .where("is_event")
+            .withColumn("source_line", F.when(F.size(undeclared) > 0, F.col("line_text")))
+        )
         self.events.append(name_events(events, self._lookup), batch)
-        line = [name for name in ("file_path", "line_no", "line_text") if name in rows.columns]
-        self.quarantine.append(rows.where(~F.col("is_event")).select(line), batch)
+        self.quarantine.append(broken_lines(rows), batch)
 
     def read(self) -> DataFrame:
         return self.events.read()

@@ -26,7 +26,7 @@ class UserResourceStream(StreamingJob):
         return user_resource_summary(events.select("event_time", "user_name", *TABLE))
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        self.summary.upsert(rows, batch)
+        self.summary.upsert(rows)
 
     def read(self) -> DataFrame:
         return self.summary.read()
@@ -48,8 +48,13 @@ class HostSummaryStream(StreamingJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         too_late = F.col("ts").isNull() | (F.col("indexed_at") - F.col("ts") > F.lit(self._max_delay))
-        hour = [host_of(rows), hour_start(F.col("ts")).alias("hour_start"), F.col("ts").cast("date").alias("metric_date")]
-        self.hourly.merge(rows.where(~too_late).groupBy(hour).agg(*load_sums(rows)), self._add_up, batch)
+        sums = (
+            rows.where(~too_late)
+            .groupBy(host_of(rows), hour_start(F.col("ts")).alias("hour_start"))
+            .agg(*load_sums(rows))
+            .withColumn("metric_date", F.col("hour_start").cast("date"))
+        )
+        self.hourly.merge(sums, self._add_up, batch)
         self.set_aside.append(rows.where(too_late), batch)
 
     def read(self) -> DataFrame:
