@@ -19,12 +19,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, min_rows: int = 0) -> None:
     """Same columns, types and rows, in any order of rows and up to floating-point error."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows >= min_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} is not {wanted}"
 
