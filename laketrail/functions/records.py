@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 # Field names that no line can contain, because its writer cannot know them.
 _END_MARK = f"end_{uuid.uuid4().hex}"
@@ -39,19 +38,28 @@ def is_json_object(line: Column) -> Column:
     return F.from_json(_with_end_mark(line), f"{_END_MARK} int", _STRICT_JSON)[_END_MARK].isNotNull()
 
 
-def parse_json_object(line: Column, shape: StructType) -> Column:
-    """The line as a struct of ``shape`` if it is exactly one JSON object, else null.
+def with_json_object(lines: DataFrame, line: Column, shape: StructType) -> DataFrame:
+    """Add ``parsed``: the line as a struct of ``shape`` if it is exactly one JSON object, else null.
 
-    A field of the wrong type is null and leaves the others intact. A clean line is parsed once.
+    A field of the wrong type is null, leaves the others intact, and sets ``has_misfit``.
+    A clean line is parsed only once.
     """
     checked = StructType([*shape, StructField(_END_MARK, IntegerType()), StructField(_MISFIT, StringType())])
+    # Exploding a one-item array keeps later filters from being pushed below the parse and repeating it.
+    once = F.explode(F.array(F.from_json(_with_end_mark(line), checked, _STRICT_JSON)))
+    parsed = F.col("parsed")
+    flagged = parsed[_MISFIT].isNotNull()
+    # The parser flags a wrong type and a bad escape alike; only the second breaks the line.
+    is_whole = F.when(flagged, is_json_object(line)).otherwise(parsed[_END_MARK].isNotNull())
+    return lines.withColumn("parsed", once).withColumns(
+        {"has_misfit": flagged, "parsed": F.when(is_whole, parsed.dropFields(_END_MARK, _MISFIT))}
+    )
 
-    def if_whole(parsed: Column) -> Column:
-        # The parser flags a wrong type and a bad escape alike; only the second breaks the line.
-        whole = F.when(parsed[_MISFIT].isNull(), parsed[_END_MARK].isNotNull())
-        return F.when(whole.otherwise(is_json_object(line)), parsed.dropFields(_END_MARK, _MISFIT))
 
-    return _evaluate_once(F.from_json(_with_end_mark(line), checked, _STRICT_JSON), if_whole)
+def json_integer(line: Column, name: str, text: Column) -> Column:
+    """The field ``name``, already read as ``text``, if the line gives it as an unquoted integer."""
+    shape = StructType([StructField(name, LongType())])
+    return F.when(text.rlike(r"\A-?\d+\z"), F.from_json(line, shape)[name])
 
 
 def json_layout(line: Column) -> Column:
@@ -66,7 +74,8 @@ def json_fields(line: Column) -> Column:
     """
     # Read as text, "5" and 5 look alike, so every JSON string first gets an "s" in front.
     values = F.from_json(F.regexp_replace(line, _JSON_STRING, '"s$1"'), "map<string, string>")
-    entries = _evaluate_once(values, _last_entry_per_key)
+    # As a lambda variable the map is parsed once, however often it is mentioned.
+    entries = F.transform(F.array(values), _last_entry_per_key)[0]
     return F.when(is_json_object(line), F.transform(entries, _describe_tagged_entry))
 
 
@@ -84,13 +93,13 @@ def csv_fields(line: Column) -> Column:
 
 def _with_end_mark(line: Column) -> Column:
     mark = f'"{_END_MARK}":1}}'
-    marked = F.regexp_replace(line, _CLOSING_BRACE, f",{mark}")
-    return F.when(line.rlike(_EMPTY_OBJECT), f"{{{mark}").otherwise(marked)
-
-
-def _evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value bound to a variable, so that each mention does not recompute it."""
-    return F.transform(F.array(value), use)[0]
+    # Nearly every line ends in its brace, and cutting off a byte is far cheaper than a search.
+    but_last_byte = F.substr(line.cast("binary"), F.lit(1), F.octet_length(line) - 1).cast("string")
+    return (
+        F.when(line.rlike(_EMPTY_OBJECT), f"{{{mark}")
+        .when(line.endswith("}"), F.concat(but_last_byte, F.lit(f",{mark}")))
+        .otherwise(F.regexp_replace(line, _CLOSING_BRACE, f",{mark}"))
+    )
 
 
 def _last_entry_per_key(values: Column) -> Column:

@@ -12,7 +12,7 @@ from laketrail.functions.schema import find_column, find_field
 from laketrail.plans.naming.enrichment import NESTED_PATH, enrich
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.session import checkpointed
-from laketrail.sources.audit_files import broken_lines, parse_lines, read_lines
+from laketrail.sources.audit_files import LINE_COLUMNS, broken_lines, parse_lines, read_lines
 from laketrail.sources.indexes import IndexStore
 from laketrail.sources.snapshots import SnapshotTable
 
@@ -43,7 +43,7 @@ def name_events(parsed: DataFrame, lookup: TableLookup, path_field: str = PATH_F
         # Where some services write ``resource`` as an object and others as text, the column is
         # text, and only the line itself still tells the two apart.
         parsed = parsed.withColumn(path_field, F.get_json_object("line_text", f"$.{NESTED_PATH}"))
-    events = parsed.drop("line_text", "is_event")
+    events = parsed.drop(*LINE_COLUMNS)
     if not lookup.is_single_pass:
         events = checkpointed(events)
     return enrich(events, lookup, path_field)
@@ -57,7 +57,7 @@ def validate_lines(lines: DataFrame, output: str) -> DataFrame:
     """
     spark, text = lines.sparkSession, F.col("line_text")
     events = SnapshotTable(spark, f"{output}/events")
-    events.replace(parse_lines(lines).where("is_event").drop("line_text", "is_event"))
+    events.replace(parse_lines(lines).where("is_event").drop(*LINE_COLUMNS))
     quarantine = SnapshotTable(spark, f"{output}/quarantine")
     quarantine.replace(broken_lines(lines))
 

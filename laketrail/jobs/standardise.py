@@ -7,19 +7,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import PATH_FIELD, TABLE
+from laketrail.functions.events import PATH_FIELD, TABLE, TIME_FIELDS
 from laketrail.functions.times import moment
 from laketrail.jobs.ingest import name_events
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.plans.quality.lines import with_event_time
+from laketrail.plans.quality.lines import event_time_of
 from laketrail.sources.audit_files import KNOWN_FIELDS, parse_lines
 from laketrail.sources.storage import Storage
 
 
 def standard_events(lines: DataFrame, lookup: TableLookup) -> DataFrame:
     """The lines that are JSON objects, with one parsed time, one pair of names and fixed columns."""
-    timed = with_event_time(lines).select("line_text", F.col("event_time").alias("parsed_time"))
-    return name_events(parse_lines(timed, KNOWN_FIELDS), lookup).select(
+    _, time = event_time_of(F.col("line_text"), {name: F.col(name) for name in TIME_FIELDS})
+    parsed = parse_lines(lines, KNOWN_FIELDS).where("is_event").withColumn("parsed_time", time)
+    return name_events(parsed, lookup).select(
         "event_id",
         F.col("parsed_time").alias("event_time"),
         F.col("user").alias("user_name"),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.times import time_bucket
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.series import Series
 
 # Cell widths of the time grids. An interval is filed in the finest grid whose cells are at least
@@ -55,32 +56,39 @@ def overlap_join(
 
     In such a pair, the later start lies inside the other interval. Each side's starts are
     looked up among the other's intervals by an equi-join on grid cells. An interval is in at most
-    two cells however long it lasts, and a start probes one cell per grid.
+    two cells however long it lasts, and a start probes one cell per grid. Crowded cells are split
+    on the ``left``, which should be the larger side.
     """
     left, right = left.where(is_proper(*left_span)), right.where(is_proper(*right_span))
-    left_starts_last = _starts_within(left, left_span[0], right, *right_span)
-    right_starts_last = _starts_within(right, right_span[0], left, *left_span)
-    not_counted_yet = F.col(left_span[0]) != F.col(right_span[0])
-    return left_starts_last.unionByName(right_starts_last.where(not_counted_yet))
-
-
-def _starts_within(rows: DataFrame, at: str, intervals: DataFrame, start: str, end: str) -> DataFrame:
-    def cell(grid: int, number: Column) -> Column:
-        return F.struct(F.lit(grid).alias("_grid"), number.cast("bigint").alias("_cell"))
-
-    def cell_of(time: str, grid: int) -> Column:
-        return cell(grid, time_bucket(F.col(time), GRID_WIDTHS[grid]))
-
-    grids = range(len(GRID_WIDTHS))
-    all_time = cell(len(GRID_WIDTHS), F.lit(0))
-    filed = F.array(all_time)
-    for grid in reversed(grids):
-        fits = F.col(end) - F.col(start) <= F.lit(GRID_WIDTHS[grid])
-        covered = F.array_distinct(F.array(cell_of(start, grid), cell_of(end, grid)))
-        filed = F.when(fits, covered).otherwise(filed)
-    probes = rows.select("*", F.inline(F.array(all_time, *(cell_of(at, grid) for grid in grids))))
+    (left_start, left_end), (right_start, right_end) = left_span, right_span
+
+    def in_cells(rows: DataFrame, if_left_is_later: Column, if_not: Column) -> DataFrame:
+        cases = F.posexplode(F.array(if_not, if_left_is_later)).alias("_left_later", "_cell")
+        return rows.select("*", cases).withColumn("_cell", F.explode("_cell"))
+
+    left = in_cells(left, _cells_probed(left_start), _cells_covered(*left_span))
+    right = in_cells(right, _cells_covered(*right_span), _cells_probed(right_start))
     return (
-        probes.join(intervals.select("*", F.inline(filed)), ["_grid", "_cell"])
-        .where((F.col(start) <= F.col(at)) & is_proper(at, end))
-        .drop("_grid", "_cell")
+        lookup_join(left, right, ["_left_later", "_cell"], "inner")
+        .where(F.col("_left_later").cast("boolean") == (F.col(left_start) >= F.col(right_start)))
+        .where(is_proper(left_start, right_end) & is_proper(right_start, left_end))
+        .drop("_left_later", "_cell")
     )
+
+
+def _cell(time: str, grid: int) -> Column:
+    """The time's cell in a grid. The grid after the last of ``GRID_WIDTHS`` has only one."""
+    number = time_bucket(F.col(time), GRID_WIDTHS[grid]) if grid < len(GRID_WIDTHS) else F.lit(0)
+    return F.struct(F.lit(grid).alias("grid"), number.cast("bigint").alias("number"))
+
+
+def _cells_probed(time: str) -> Column:
+    return F.array(*(_cell(time, grid) for grid in range(len(GRID_WIDTHS) + 1)))
+
+
+def _cells_covered(start: str, end: str) -> Column:
+    cells = F.array(_cell(start, len(GRID_WIDTHS)))
+    for grid, width in reversed(list(enumerate(GRID_WIDTHS))):
+        both_ends = F.array_distinct(F.array(_cell(start, grid), _cell(end, grid)))
+        cells = F.when(F.col(end) - F.col(start) <= F.lit(width), both_ends).otherwise(cells)
+    return cells

@@ -15,7 +15,7 @@ from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_t
 
 @dataclass(frozen=True)
 class Lookup:
-    """Stored ``rows``, one per key, to be joined to inputs of any size and skew.
+    """Stored ``rows``, one or a few per key, to be joined to inputs of any size and skew.
 
     A small lookup is broadcast, so the input stays where it is. For a larger one the input is
     shuffled with its hot keys salted, the null key among them.
@@ -47,7 +47,7 @@ class Lookup:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key that is needed only once."""
+    """Join ``rows`` to a ``lookup`` that is needed only once; see ``Lookup``."""
     return Lookup.store(lookup, keys).join(rows, how, like)
 
 

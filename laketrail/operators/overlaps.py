@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laketrail.operators.graphs import Links
 from laketrail.operators.joins import Lookup, blocked_join, lookup_join
-from laketrail.session import checkpointed, checkpointed_with, rows_per_task
+from laketrail.session import checkpointed, rows_per_task
 
 
 def pairs_in_several_groups(members: DataFrame) -> DataFrame:
@@ -68,16 +68,15 @@ class GroupLinks:
 
     def __init__(self, senders: DataFrame, receivers: DataFrame) -> None:
         senders, receivers = senders.toDF("group", "sender"), receivers.toDF("group", "receiver")
-        wide, wide_count = checkpointed_with(_wide_groups(senders, receivers), F.count("*"))
-        sides = (senders, receivers)
-        narrow = [rows.join(wide, "group", "left_anti") for rows in sides] if wide_count else sides
+        wide = Lookup.store(_wide_groups(senders, receivers), ["group"])
+        narrow = (wide.join(rows, "left_anti") for rows in (senders, receivers))
         pairs = blocked_join(*narrow, ["group"]).where(F.col("sender") != F.col("receiver"))
         pairs = pairs.select("sender", "receiver").distinct()
-        if wide_count:
-            in_wide = (rows.join(wide, "group", "left_semi") for rows in sides)
-            routes = _routes_through_classes(checkpointed(pairs), *in_wide)
-        else:
+        if wide.rows.isEmpty():
             routes = [(1, [pairs])]
+        else:
+            in_wide = (wide.join(rows, "left_semi") for rows in (senders, receivers))
+            routes = _routes_through_classes(checkpointed(pairs), *in_wide)
         self._routes = [(sign, [Links.store(leg) for leg in legs]) for sign, legs in routes]
 
     def spread(self, shares: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_t
 
 MATCHES = "matches"
 MAX_RANGES = 20_000
+MAX_TASKS = 64
 
 
 class PrefixIndex:
@@ -37,11 +38,18 @@ class PrefixIndex:
     def __init__(self, keys: DataFrame, key: str, rank: str, may_broadcast: bool = True) -> None:
         self._key = key
         limit = max_broadcast_bytes(keys.sparkSession) if may_broadcast else -1
-        keys, lengths, size = checkpointed_with(keys, F.collect_set(F.length(key)), total_bytes(keys))
+        keys, count, lengths, size = checkpointed_with(
+            keys, F.count("*"), F.collect_set(F.length(key)), total_bytes(keys)
+        )
         self._lengths = _constant_array(sorted(lengths), "int")
         self._steps = _halving_steps(len(lengths))
 
-        entries = self._entries_for(Lookup(keys, [key], is_small=size <= limit), rank)
+        entries = keys.select(F.col(key).alias("_entry"))
+        if size <= limit:
+            # Few bytes, but each is about to be probed once per length: size the tasks by that.
+            tasks = 1 + count * len(lengths) // rows_per_task(keys.sparkSession)
+            entries = self._with_waypoints(entries).repartition(min(tasks, MAX_TASKS), "_entry").distinct()
+        entries = self._with_found(entries, Lookup(keys, [key], is_small=size <= limit), rank)
         self._entries, self._entry_count, entry_size = checkpointed_with(
             entries, F.count("*"), total_bytes(entries)
         )
@@ -54,17 +62,17 @@ class PrefixIndex:
         matches = F.when(F.size("_found") > 0, F.col("_found"))
         return found.withColumn(MATCHES, matches).drop("_text", "_found")
 
-    def _entries_for(self, keys: Lookup, rank: str) -> DataFrame:
-        """Each key, and each beginning of it that the binary search passes, with its matches."""
-        key = F.col(self._key)
-        entries = keys.rows.select(key.alias("_entry"))
-        if keys.is_small:
-            level = self._level_of(key)
-            on_the_way = keys.rows.select(key, F.explode(_constant_array(self._steps, "int")).alias("_step"))
-            entries = on_the_way.select(self._cut(key, level - level % F.col("_step")).alias("_entry"))
+    def _with_waypoints(self, entries: DataFrame) -> DataFrame:
+        """Each entry, and each beginning of it that the binary search passes on its way there."""
+        entry = F.col("_entry")
+        level = F.array_position(self._lengths, F.length(entry)).cast("int").alias("level")
+        steps = entries.select(entry, level).withColumn("step", F.explode(F.lit(self._steps)))
+        return steps.select(self._cut(entry, F.expr("level - level % step")).alias("_entry"))
+
+    def _with_found(self, entries: DataFrame, keys: Lookup, rank: str) -> DataFrame:
+        """Each entry with the keys that it starts with."""
         beginnings = (
-            entries.distinct()
-            .withColumn("_length", F.explode(self._lengths))
+            entries.withColumn("_length", F.explode(self._lengths))
             .where(F.col("_length") <= F.length("_entry"))
             .select("_entry", F.left("_entry", "_length").alias(self._key))
         )
@@ -73,30 +81,25 @@ class PrefixIndex:
         ranked = F.sort_array(F.collect_list(F.when(is_match, F.struct(rank, match))))
         return (
             keys.join(beginnings)
-            .where(is_match | (key == F.col("_entry")))
+            .where(is_match | (F.col(self._key) == F.col("_entry")))
             .groupBy("_entry")
             .agg(ranked["match"].alias("_found"))
         )
 
-    def _level_of(self, text: Column) -> Column:
-        """The place of the text's length among the key lengths, from 1."""
-        return F.array_position(self._lengths, F.length(text)).cast("int")
-
     def _cut(self, text: Column, level: Column) -> Column:
         """The text cut to the ``level``-th key length; null if there is no such level."""
         return F.left(text, F.get(self._lengths, level - 1))
 
     def _search_lengths(self, rows: DataFrame) -> DataFrame:
         """Each step probes deeper than the last hit, so the last hit is the longest entry."""
-        entries = F.broadcast(self._entries.withColumn("_level", self._level_of(F.col("_entry"))))
-        text, probed, levels, hits = F.col("_text"), rows, [F.lit(0)], []
+        entries, probed, level, hits = F.broadcast(self._entries), rows, F.lit(0), []
         for step in self._steps:
-            entry, hit, level = (f"{name}_{step}" for name in ("_entry", "_found", "_level"))
-            deeper = self._cut(text, F.coalesce(*levels) + step)
-            probed = probed.join(entries.toDF(entry, hit, level), deeper == F.col(entry), "left")
-            levels.insert(0, F.col(level))
-            hits.insert(0, hit)
-        return probed.select(*map(quoted, rows.columns), F.coalesce(*hits).alias("_found"))
+            entry, hit = f"_entry_{step}", f"_found_{step}"
+            is_next = self._cut(F.col("_text"), level + step) == F.col(entry)
+            probed = probed.join(entries.toDF(entry, hit), is_next, "left")
+            level += F.when(F.col(entry).isNull(), 0).otherwise(step)
+            hits.append(hit)
+        return probed.select(*map(quoted, rows.columns), F.coalesce(*reversed(hits)).alias("_found"))
 
     def _merge_sorted(self, rows: DataFrame) -> DataFrame:
         entries = self._entries.toDF("_text", "_found")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.events import DATA_WRITES, TABLE, has_table, is_allowed, is_one_of, is_read
 from laketrail.operators.graphs import Links, page_rank, shortest_hops
-from laketrail.operators.joins import blocked_join
+from laketrail.operators.joins import blocked_join, lookup_join
 from laketrail.operators.overlaps import GroupLinks, pairs_in_several_groups
 from laketrail.session import checkpointed
 
@@ -52,7 +52,7 @@ def downstream_tables(incidents: DataFrame, events: DataFrame) -> DataFrame:
         affected.select("origin").distinct(),
         lambda tables: writes_to.follow(read_by.follow(tables).distinct()),
     )
-    return reached.join(affected, "origin").select("incident_id", "node.*", "hops")
+    return lookup_join(reached, affected, ["origin"], "inner").select("incident_id", "node.*", "hops")
 
 
 def importance_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

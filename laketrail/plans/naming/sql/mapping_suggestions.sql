@@ -11,3 +11,4 @@ SELECT table_path, own_db AS db_name, own_table AS table_name, agreeing_events,
        (sum(agreeing_events) OVER (PARTITION BY table_path))::BIGINT AS naming_events
 FROM votes
 QUALIFY row_number() OVER (PARTITION BY table_path ORDER BY agreeing_events DESC, own_db, own_table) = 1
+    AND agreeing_events >= 3

@@ -55,10 +55,11 @@ def unmapped_locations(events: DataFrame, lookup: TableLookup) -> DataFrame:
     )
 
 
-def mapping_suggestions(events: DataFrame, lookup: TableLookup) -> DataFrame:
+def mapping_suggestions(events: DataFrame, lookup: TableLookup, min_events: int = 3) -> DataFrame:
     """A mapping row for each unmapped folder whose events name their table themselves.
 
-    The names that most of those events give are proposed; a tie goes to the lesser names.
+    The names that most of those events give are proposed, if at least ``min_events`` do.
+    A tie goes to the lesser names.
     """
     named = events.select(
         PATH_FIELD,
@@ -77,6 +78,7 @@ def mapping_suggestions(events: DataFrame, lookup: TableLookup) -> DataFrame:
             F.max("count").alias("agreeing_events"),
             F.sum("count").alias("naming_events"),
         )
+        .where(F.col("agreeing_events") >= min_events)
         .select("table_path", "names.*", "agreeing_events", "naming_events")
     )
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from laketrail.functions.events import TIME_FIELDS
-from laketrail.functions.records import json_fields, json_layout, parse_json_object
+from laketrail.functions.records import json_fields, json_integer, json_layout, with_json_object
 from laketrail.functions.times import parse_epoch_millis, parse_time_text
 
 
@@ -38,22 +40,18 @@ def with_event_time(lines: DataFrame) -> DataFrame:
     The first non-null time field decides. An integer is epoch milliseconds and text is an ISO
     time; anything unreadable gives null rather than a guess from another field.
     """
-    shape = StructType([StructField(name, VariantType()) for name in TIME_FIELDS])
-
-    def candidate(name: str) -> Column:
-        value = F.col("_times")[name]
-        chosen = F.struct(F.lit(name).alias("field"), value.alias("value"))
-        return F.when(value.isNotNull() & ~F.is_variant_null(value), chosen)
-
-    value = F.col("_chosen.value")
-    kind = F.schema_of_variant(value)
-    event_time = F.when(kind == "STRING", parse_time_text(value.cast("string"))).when(
-        kind == "BIGINT", parse_epoch_millis(value.try_cast("bigint"))
-    )
-    return (
-        lines.withColumn("_times", F.explode(F.array(parse_json_object(F.col("line_text"), shape))))
-        .where(F.col("_times").isNotNull())
-        .withColumn("_chosen", F.coalesce(*map(candidate, TIME_FIELDS)))
-        .withColumns({"time_field": F.col("_chosen.field"), "event_time": event_time})
-        .drop("_times", "_chosen")
-    )
+    line, shape = F.col("line_text"), StructType([StructField(name, StringType()) for name in TIME_FIELDS])
+    objects = with_json_object(lines, line, shape).where(F.col("parsed").isNotNull())
+    time_field, event_time = event_time_of(line, {name: F.col("parsed")[name] for name in TIME_FIELDS})
+    return objects.select(*lines.columns, time_field.alias("time_field"), event_time.alias("event_time"))
+
+
+def event_time_of(line: Column, fields: Mapping[str, Column]) -> tuple[Column, Column]:
+    """The name of the first non-null of a line's time ``fields``, read as text, and its time."""
+    name, millis = F.lit(None), F.lit(None)
+    for field, text in reversed(list(fields.items())):
+        name = F.when(text.isNotNull(), field).otherwise(name)
+        millis = F.when(text.isNotNull(), json_integer(line, field, text)).otherwise(millis)
+    first_text = F.coalesce(*fields.values())
+    from_millis = F.when(millis.isNotNull(), parse_epoch_millis(first_text.try_cast("bigint")))
+    return name, F.coalesce(parse_time_text(first_text), from_millis)

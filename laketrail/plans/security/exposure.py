@@ -29,10 +29,11 @@ def incident_user_activity(incidents: DataFrame, events: DataFrame) -> DataFrame
     affected = incidents.select("incident_id", "opened_at", "closed_at", F.struct(*TABLE).alias("scope"))
     during = F.col("event_time") >= F.col("opened_at")
     time_during = F.when(during, F.col("event_time"))
+    scoped = events.where(F.col("event_time").isNotNull()).select(
+        "user_name", "event_time", "allowed", F.explode(scopes).alias("scope")
+    )
     return (
-        events.where(F.col("event_time").isNotNull())
-        .select("user_name", "event_time", "allowed", F.explode(scopes).alias("scope"))
-        .join(affected, "scope")
+        lookup_join(scoped, affected, ["scope"], "inner")
         .where(is_proper("event_time", "closed_at"))
         .groupBy("incident_id", "user_name")
         .agg(

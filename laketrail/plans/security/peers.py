@@ -47,47 +47,58 @@ def behaviour_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) ->
 
 
 def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataFrame:
-    """For each user and table they touched, how likely their peers are to touch it too.
+    """For each user and table they touched, how likely someone with their habits is to touch it.
 
     A user belongs to a few circles: the users with the same most-used database, and those who
-    share one of their ``favourite_tables``. ``peer_likelihood`` is the mean share of a circle's
-    other members who touch the table, so nobody vouches for their own access. ``unusual_score``
-    is the surprise at that, in bits. Users are never compared pair by pair.
+    share one of their ``favourite_tables``. Each circle gives the share of its other members who
+    touch the table, so nobody vouches for their own access. A user who touches ten times as many
+    tables as those members gets ten draws at that share, which keeps loaders and crawlers from
+    crowding the top. ``peer_likelihood`` is the mean over the circles, and ``unusual_score`` the
+    surprise at it, in bits. Users are never compared pair by pair.
     """
     touched = checkpointed(
         events.where(has_table() & F.col("user_name").isNotNull())
         .groupBy("user_name", *TABLE)
         .agg(F.count("*").alias("access_count"), F.count_if(is_denied()).alias("denied_count"))
     )
-    circles = Lookup.store(_circles(touched, favourite_tables), ["user_name"])
-    votes = checkpointed(circles.join(touched, "inner")).withColumn("circle", F.explode("circle"))
-    members = circles.rows.select(F.explode("circle").alias("circle")).groupBy("circle").count()
+    # A familiar table that one service spells in capitals is no surprise.
+    folded = touched.withColumns({"db": F.lower("db_name"), "table": F.lower("table_name")})
+    habits = checkpointed(folded.groupBy("user_name", "db", "table").agg(F.sum("access_count").alias("uses")))
+    circles = Lookup.store(_circles(habits, favourite_tables), ["user_name"])
+
+    peers_tables = F.try_divide(F.col("circle_tables") - F.col("own_tables"), F.col("members") - 1)
+    draws = F.greatest(F.col("own_tables") / peers_tables, F.lit(1.0))
+    likelihood = 1 - F.pow(1 - F.col("chance"), draws)
     return (
-        lookup_join(votes, _likelihoods(votes, members.toDF("circle", "members")), ["circle", *TABLE])
+        lookup_join(circles.join(folded), _chances(habits, circles), ["circle", "db", "table"])
         .groupBy(*touched.columns)
-        .agg(F.round(F.avg("likelihood"), 15).alias("peer_likelihood"))
-        .withColumn("unusual_score", -F.log2(F.greatest("peer_likelihood", F.lit(1e-15))))
+        .agg(F.round(F.avg(likelihood), 15).alias("peer_likelihood"))
+        .withColumn("unusual_score", F.log2(1 / F.greatest("peer_likelihood", F.lit(1e-15))))
     )
 
 
-def _circles(touched: DataFrame, favourite_tables: int) -> DataFrame:
-    most_used = [F.desc("access_count"), *TABLE]
-    databases = touched.groupBy("user_name", "db_name", F.lit("").alias("table_name")).agg(
-        F.sum("access_count").alias("access_count")
-    )
+def _circles(habits: DataFrame, favourite_tables: int) -> DataFrame:
+    """``(user_name, circle, own_tables)``: each user's few circles, and how many tables they touch."""
+    most_used = [F.desc("uses"), "db", "table"]
+    databases = habits.groupBy("user_name", "db", F.lit("").alias("table")).agg(F.sum("uses").alias("uses"))
     favourites = top_per_key(databases, ["user_name"], most_used, 1, "place").unionByName(
-        top_per_key(touched.drop("denied_count"), ["user_name"], most_used, favourite_tables, "place")
+        top_per_key(habits, ["user_name"], most_used, favourite_tables, "place")
     )
-    return favourites.groupBy("user_name").agg(F.collect_list(F.xxhash64(*TABLE)).alias("circle"))
+    breadth = habits.groupBy("user_name").agg(F.count("*").alias("own_tables"))
+    circle = F.xxhash64("db", "table").alias("circle")
+    return favourites.select("user_name", circle).join(breadth, "user_name")
 
 
-def _likelihoods(votes: DataFrame, members: DataFrame) -> DataFrame:
+def _chances(habits: DataFrame, circles: Lookup) -> DataFrame:
     """Per circle and table, the chance that a member touches it, leaving out one who does."""
-    in_database = votes.groupBy("circle", "db_name").agg(F.count_distinct("user_name").alias("users"))
-    in_database = lookup_join(in_database, members, ["circle"], like=votes)
-    on_table = votes.groupBy("circle", *TABLE).count()
+    votes = circles.join(habits)
+    sizes = circles.rows.groupBy("circle").agg(
+        F.count("*").alias("members"), F.sum("own_tables").alias("circle_tables")
+    )
+    in_database = votes.groupBy("circle", "db").agg(F.count_distinct("user_name").alias("users"))
+    in_database = lookup_join(in_database, sizes, ["circle"])
     database_chance = (F.col("users") - 1 + UNRELATED_DATABASE_CHANCE) / F.col("members")
     table_chance = (F.col("count") - 1 + SAME_DATABASE_CHANCE * database_chance) / F.col("members")
-    return lookup_join(on_table, in_database, ["circle", "db_name"], like=votes).select(
-        "circle", *TABLE, table_chance.alias("likelihood")
+    return lookup_join(votes.groupBy("circle", "db", "table").count(), in_database, ["circle", "db"]).select(
+        "circle", "db", "table", "members", "circle_tables", table_chance.alias("chance")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import TABLE, all_present, has_table, is_allowed, is_denied
 from laketrail.functions.times import HOUR, MINUTE, time_bucket
 from laketrail.operators.intervals import boundaries, concurrency
+from laketrail.operators.skew import HotKeys
 
 
 def user_sessions(events: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFrame:
@@ -19,25 +20,22 @@ def user_sessions(events: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFr
     slot first, so even the busiest account brings only one row per slot to the window.
     """
     slot = ["user_name", "slot"]
-    pieces = (
-        events.where(all_present("user_name", "event_time"))
-        .withColumn("slot", time_bucket(F.col("event_time"), max_gap))
-        .groupBy(*slot, F.when(has_table(), F.struct(*TABLE)).alias("table"))
-        .agg(
-            F.min("event_time").alias("first"),
-            F.max("event_time").alias("last"),
-            F.count("*").alias("events"),
-            F.count_if(is_denied()).alias("denials"),
-        )
+    slotted = events.where(all_present("user_name", "event_time")).withColumn(
+        "slot", time_bucket(F.col("event_time"), max_gap)
     )
     in_order = Window.partitionBy("user_name").orderBy("slot")
     goes_on = F.col("first") - F.lag("last").over(in_order) <= F.lit(max_gap)
     sessions = (
-        pieces.groupBy(slot)
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        slotted.groupBy(slot)
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .withColumn("opens_at", F.when(goes_on, None).otherwise(F.col("first")))
         .select(*slot, F.max("opens_at").over(in_order).alias("session_start"))
     )
+    pieces = slotted.groupBy(*slot, *(F.nullif(name, F.lit("")).alias(name) for name in TABLE)).agg(
+        F.max("event_time").alias("last"),
+        F.count("*").alias("events"),
+        F.count_if(is_denied()).alias("denials"),
+    )
     return (
         pieces.join(sessions, slot)
         .groupBy("user_name", "session_start")
@@ -45,7 +43,7 @@ def user_sessions(events: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFr
             F.max("last").alias("session_end"),
             F.sum("events").alias("event_count"),
             F.sum("denials").alias("denied_count"),
-            F.count_distinct("table").alias("table_count"),
+            F.count_distinct(*TABLE).alias("table_count"),
         )
     )
 
@@ -74,29 +72,30 @@ def denial_bursts(events: DataFrame, span: timedelta = 10 * MINUTE, min_denials:
 def denied_then_allowed(events: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Granted accesses that directly follow a denial of the same user and table, with its streak.
 
-    The trail is range-partitioned into even slices, whoever its rows belong to. Each slice folds
-    its rows into runs, and only the runs at its two ends are stitched to the neighbours'.
+    The trail of a hot user and table is range-partitioned into even slices, even where all its
+    times are equal. Each slice folds its rows into runs, and only the runs at its two ends are
+    stitched to the neighbours'.
     """
-    keys = ["user_name", *TABLE]
+    keys, order = ["user_name", *TABLE], ["event_time", "doc_id"]
+    rows = events.where(has_table() & all_present("user_name", "event_time") & F.col("allowed").isin(0, 1))
+    rows = rows.select(*keys, *order, "allowed")
+    is_hot = HotKeys.find(rows, keys).is_hot
+    sliced = rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
     denied_at = F.when(is_denied(), F.col("event_time"))
-    rows = (
-        events.where(has_table() & all_present("user_name", "event_time") & F.col("allowed").isin(0, 1))
-        .select(*keys, "event_time", "doc_id", "allowed")
-        .repartitionByRange(*keys, "event_time", "doc_id")
-        .withColumns(
-            {
-                "slice": F.spark_partition_id(),
-                "denial_streak": 1 - F.col("allowed"),
-                "first_denied_at": denied_at,
-                "last_denied_at": denied_at,
-                "grant_id": F.when(is_allowed(), F.col("doc_id")),
-                "granted_at": F.when(is_allowed(), F.col("event_time")),
-            }
-        )
+    pieces = sliced.unionByName(rows.where(~is_hot), allowMissingColumns=True).withColumns(
+        {
+            "denial_streak": 1 - F.col("allowed"),
+            "first_denied_at": denied_at,
+            "last_denied_at": denied_at,
+            "grant_id": F.when(is_allowed(), F.col("doc_id")),
+            "granted_at": F.when(is_allowed(), F.col("event_time")),
+        }
     )
-    runs = _fold_runs(rows, [*keys, "slice"], ["event_time", "doc_id"])
-    runs = runs.withColumn("complete_as", F.when(F.col("run") > 0, F.col("grant_id"))).where(
-        F.col("complete_as").isNull() | (F.col("denial_streak") > 0)
+    starts_here = F.col("slice").isNull() | (F.col("run") > 0)
+    runs = (
+        _fold_runs(pieces, [*keys, "slice"], order)
+        .withColumn("complete_as", F.when(starts_here, F.col("grant_id")))
+        .where(F.col("complete_as").isNull() | (F.col("denial_streak") > 0))
     )
     return (
         _fold_runs(runs, [*keys, "complete_as"], ["slice", "run"])

@@ -8,10 +8,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from laketrail.functions.events import DATABASE_FIELDS, PATH_FIELD, TABLE_FIELDS, TIME_FIELDS
-from laketrail.functions.records import is_blank, is_json_object, parse_json_object
+from laketrail.functions.records import is_blank, is_json_object, json_integer, with_json_object
 from laketrail.functions.schema import quoted
 
 # Fields that are read as text even where a service writes numbers, as in a database named 2024.
@@ -19,22 +19,16 @@ TEXT_FIELDS = ("user", "service", PATH_FIELD, *DATABASE_FIELDS, *TABLE_FIELDS, *
 
 # The fields that the known services write, for input whose schema cannot be discovered first.
 KNOWN_FIELDS = (
-    "id string, access string, result int, host string, client_ip string, app_id string, "
+    "id bigint, access string, result int, host string, client_ip string, app_id string, "
     "request string, resource string, tags array<string>, zone string, "
     + ", ".join(f"`{name}` string" for name in TEXT_FIELDS)
 )
 
+# Columns that describe a parsed line and are not stored with its event.
+LINE_COLUMNS = ("line_text", "is_event", "has_misfit")
+
 # Columns that the ingest adds. An event's own field of such a name is kept with a "_" appended.
-ADDED_COLUMNS = (
-    "file_path",
-    "line_no",
-    "line_text",
-    "is_event",
-    "event_id",
-    "broken_line",
-    "source_line",
-    "load_no",
-)
+ADDED_COLUMNS = (*LINE_COLUMNS, "file_path", "line_no", "event_id", "broken_line", "source_line", "load_no")
 
 # Only a line feed ends a line, so that a stray carriage return cannot break a record in two.
 _LINE_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -104,25 +98,25 @@ def parse_lines(lines: DataFrame, schema: StructType | str | None = None) -> Dat
     """The non-blank lines with one more column per field of ``schema``, discovered if not given.
 
     ``is_event`` tells whether the line is a JSON object; if not, all its fields are null.
-    ``id`` is kept as text, and ``event_id`` is its value where it is a JSON integer.
+    ``has_misfit`` tells whether a value was lost to a declared type. ``event_id`` is the field
+    ``id`` where that is a JSON integer.
     """
     if schema is None:
         schema = discover_schema(lines)
     elif isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     types = {f.name: StringType() if f.name in TEXT_FIELDS else f.dataType for f in schema}
-    shape = StructType([StructField(*field) for field in {**types, "id": VariantType()}.items()])
-    storable = _with_distinct_names(shape, ADDED_COLUMNS)
+    line, event_id = F.col("line_text"), F.col("id")
+    if types.setdefault("id", LongType()) != LongType():
+        types["id"], event_id = StringType(), json_integer(line, "id", F.col("id"))
+    shape = StructType([StructField(*field) for field in types.items()])
 
-    # Exploding a one-item array keeps later filters from being pushed below the parse and repeating it.
-    event = F.explode(F.array(parse_json_object(F.col("line_text"), shape).cast(storable)))
-    is_integer = F.schema_of_variant(F.col("id")) == "BIGINT"
+    event = F.col("parsed").cast(_with_distinct_names(shape, ADDED_COLUMNS))
     return (
-        lines.where(~is_blank(F.col("line_text")))
-        .withColumn("_event", event)
-        .select(*map(quoted, lines.columns), F.col("_event").isNotNull().alias("is_event"), "_event.*")
-        .withColumn("event_id", F.when(is_integer, F.col("id").cast("bigint")))
-        .withColumn("id", F.col("id").cast("string"))
+        with_json_object(lines.where(~is_blank(line)), line, shape)
+        .withColumns({"is_event": F.col("parsed").isNotNull(), "parsed": event})
+        .select(*map(quoted, lines.columns), "is_event", "has_misfit", "parsed.*")
+        .withColumns({"event_id": event_id, "id": F.col("id").cast("string")})
     )
 
 

@@ -17,8 +17,8 @@ from laketrail.streaming.base import StreamingJob
 class AuditIngestStream(StreamingJob):
     """Parses and enriches a stream of ``line_text`` into ``events``; broken lines go to ``quarantine``.
 
-    The schema is declared, as a stream cannot be scanned ahead. An event with fields beyond it
-    keeps its whole text in ``source_line``, so nothing is lost when a service adds a field.
+    The schema is declared, as a stream cannot be scanned ahead. An event that does not fit it
+    keeps its whole text in ``source_line``, so nothing is lost when a service changes its fields.
     """
 
     def __init__(
@@ -32,11 +32,8 @@ class AuditIngestStream(StreamingJob):
 
     def write(self, rows: DataFrame, batch: str) -> None:
         undeclared = F.array_except(F.json_object_keys("line_text"), F.lit(self._schema.names))
-        events = (
-            parse_lines(rows, self._schema)
-            .where("is_event")
-            .withColumn("source_line", F.when(F.size(undeclared) > 0, F.col("line_text")))
-        )
+        source_line = F.when(F.col("has_misfit") | (F.size(undeclared) > 0), F.col("line_text"))
+        events = parse_lines(rows, self._schema).where("is_event").withColumn("source_line", source_line)
         self.events.append(name_events(events, self._lookup), batch)
         self.quarantine.append(broken_lines(rows), batch)
 

@@ -137,7 +137,8 @@ class _Maker(Random):
         return landed + self.sample(landed, 20) + [landed[0]] * 30
 
     def audit_lines(self) -> list[dict]:
-        times = ["2025-05-05 17:54:33.936", "2025-05-06T01:02:03Z", 1746505822000, "2025-02-30 00:00:00", 1.5]
+        times = ["2025-05-05 17:54:33.936", "2025-05-06T01:02:03Z", 1746505822000, -1]
+        times += ["2025-02-30 00:00:00", "1746505822000", 1.5, 10**25, True]
         rows = []
         for line_no in range(1, 241):
             service = self.choice(["hdfs", "gateway", "hive"])

@@ -120,10 +120,11 @@ def test_fewer_distinct_users_than_peer_groups(frame):
     assert_rows(peers.behaviour_clusters(profiles).select("cluster_id"), [(0,), (0,)])
 
 
-def test_accesses_to_another_teams_tables_score_highest(table):
+def test_strays_into_another_team_outrank_crawlers_and_capitals(table):
     random, accesses = Random(2), []
     for user in range(60):
         accesses += [(f"u{user}", f"team{user % 4}", f"t{random.randrange(8)}") for _ in range(30)]
+    accesses += [("u9", "TEAM1", "t0"), *(("crawler", f"team{n % 5}", f"t{n // 5}") for n in range(1000))]
     strays = {(f"u{user}", f"team{(user + 1) % 4}", "t0") for user in range(5)}
     unusable = [(None, "team0", "t0"), ("u0", "", "t0"), ("u0", "team0", None)]
     columns = ("user_name", "db_name", "table_name")

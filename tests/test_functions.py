@@ -64,16 +64,15 @@ def damaged_lines(count):
 def test_json_objects_are_recognised_as_a_strict_parser_does(frame):
     lines, line = [*TRICKY_LINES, *damaged_lines(1500)], F.col("line")
     shape = StructType.fromDDL("n int, s string, x array<double>")
-    verdicts = frame("line string", [(text,) for text in lines]).select(
-        line, records.is_json_object(line), records.parse_json_object(line, shape).isNotNull()
-    )
+    parsed = records.with_json_object(frame("line string", [(text,) for text in lines]), line, shape)
+    verdicts = parsed.select(line, records.is_json_object(line), F.col("parsed").isNotNull())
     assert_rows(verdicts, [(text, *[parsed_object(text) is not None] * 2) for text in lines])
 
 
 def test_a_field_of_the_wrong_type_leaves_the_others_intact(frame):
-    parsed = records.parse_json_object(F.col("line"), StructType.fromDDL("n int, s string"))
     lines = frame("line string", [('{"n": "x", "s": 5}',), ('{"n": {"a": [1]}, "s": "kept"}',)])
-    assert rows_of(lines.select(parsed.alias("event")), "event.*") == [(None, "5"), (None, "kept")]
+    parsed = records.with_json_object(lines, F.col("line"), StructType.fromDDL("n int, s string"))
+    assert rows_of(parsed, "parsed.*", "has_misfit") == [(None, "5", True), (None, "kept", True)]
 
 
 def test_json_fields_gives_the_type_of_the_last_value_of_each_name(frame):

@@ -75,7 +75,7 @@ def test_a_burst_reaches_across_midnight_but_not_to_its_full_span(table):
     ]
 
 
-def test_a_streak_of_denials_is_counted_across_partitions(spark, table):
+def test_a_streak_of_denials_is_counted_across_partitions(spark, table, any_size):
     outcomes = [1, *[0] * 500, 1, 1, 0]
     events = [ANN | {"doc_id": n, "event_time": at(n // 2), "allowed": a} for n, a in enumerate(outcomes)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
