@@ -5,7 +5,7 @@ list of keys that it starts with. A text then only has to find one stored entry:
 
 * While the index is small enough to broadcast, by binary search on the key lengths (Waldvogel
   et al., "Scalable high speed IP routing lookups", 1997): a handful of hash probes per text
-  and no shuffle.
+  and no shuffle. A *level* is a place in the sorted list of those lengths, counted from 1.
 * Beyond that, by sorting texts and entries together. Every key that a text starts with is also a
   prefix of the entry just before it, so one range-partitioned as-of join finds them all.
 """
@@ -25,7 +25,7 @@ from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_t
 
 MATCHES = "matches"
 MAX_RANGES = 20_000
-MAX_TASKS = 64
+PROBES_PER_TASK = 250_000
 
 
 class PrefixIndex:
@@ -36,44 +36,42 @@ class PrefixIndex:
     """
 
     def __init__(self, keys: DataFrame, key: str, rank: str, may_broadcast: bool = True) -> None:
-        self._key = key
         limit = max_broadcast_bytes(keys.sparkSession) if may_broadcast else -1
-        keys, count, lengths, size = checkpointed_with(
+        keys, key_count, lengths, key_bytes = checkpointed_with(
             keys, F.count("*"), F.collect_set(F.length(key)), total_bytes(keys)
         )
-        self._lengths = _constant_array(sorted(lengths), "int")
+        self._key = key
+        self._lengths = f"array({', '.join(map(str, sorted(lengths) or [1]))})"
         self._steps = _halving_steps(len(lengths))
 
         entries = keys.select(F.col(key).alias("_entry"))
-        if size <= limit:
-            # Few bytes, but each is about to be probed once per length: size the tasks by that.
-            tasks = 1 + count * len(lengths) // rows_per_task(keys.sparkSession)
-            entries = self._with_waypoints(entries).repartition(min(tasks, MAX_TASKS), "_entry").distinct()
-        entries = self._with_found(entries, Lookup(keys, [key], is_small=size <= limit), rank)
-        self._entries, self._entry_count, entry_size = checkpointed_with(
+        if key_bytes <= limit:
+            # Few bytes, but each entry is about to be probed once per length: size the tasks by that.
+            tasks = 1 + key_count * len(lengths) // PROBES_PER_TASK
+            entries = self._with_waypoints(entries).repartition(tasks, "_entry").distinct()
+        entries = self._with_found(entries, Lookup(keys, [key], is_small=key_bytes <= limit), rank)
+        self._entries, self._entry_count, entry_bytes = checkpointed_with(
             entries, F.count("*"), total_bytes(entries)
         )
-        self.is_broadcast = max(size, entry_size) <= limit
+        self.is_broadcast = max(key_bytes, entry_bytes) <= limit
 
     def with_matches(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add the array ``matches``: the keys that ``text`` starts with. It is null for none."""
         rows = rows.withColumn("_text", text)
         found = self._search_lengths(rows) if self.is_broadcast else self._merge_sorted(rows)
-        matches = F.when(F.size("_found") > 0, F.col("_found"))
-        return found.withColumn(MATCHES, matches).drop("_text", "_found")
+        return found.withColumn(MATCHES, F.expr("if(size(_found) > 0, _found, NULL)")).drop("_text", "_found")
 
     def _with_waypoints(self, entries: DataFrame) -> DataFrame:
         """Each entry, and each beginning of it that the binary search passes on its way there."""
-        entry = F.col("_entry")
-        level = F.array_position(self._lengths, F.length(entry)).cast("int").alias("level")
-        steps = entries.select(entry, level).withColumn("step", F.explode(F.lit(self._steps)))
-        return steps.select(self._cut(entry, F.expr("level - level % step")).alias("_entry"))
+        level = f"int(array_position({self._lengths}, length(_entry))) AS level"
+        steps = entries.selectExpr("_entry", level).withColumn("step", F.explode(F.lit(self._steps)))
+        return steps.selectExpr(f"{self._cut('_entry', 'level - level % step')} AS _entry")
 
     def _with_found(self, entries: DataFrame, keys: Lookup, rank: str) -> DataFrame:
         """Each entry with the keys that it starts with."""
         beginnings = (
-            entries.withColumn("_length", F.explode(self._lengths))
-            .where(F.col("_length") <= F.length("_entry"))
+            entries.selectExpr("_entry", f"explode({self._lengths}) AS _length")
+            .where("_length <= length(_entry)")
             .select("_entry", F.left("_entry", "_length").alias(self._key))
         )
         is_match = F.col(rank).isNotNull()
@@ -86,22 +84,23 @@ class PrefixIndex:
             .agg(ranked["match"].alias("_found"))
         )
 
-    def _cut(self, text: Column, level: Column) -> Column:
-        """The text cut to the ``level``-th key length; null if there is no such level."""
-        return F.left(text, F.get(self._lengths, level - 1))
+    def _cut(self, text: str, level: str) -> str:
+        """SQL for the text cut to the length at ``level``; null if there is no such level."""
+        return f"left({text}, get({self._lengths}, {level} - 1))"
 
     def _search_lengths(self, rows: DataFrame) -> DataFrame:
         """Each step probes deeper than the last hit, so the last hit is the longest entry."""
-        entries, probed, level, hits = F.broadcast(self._entries), rows, F.lit(0), []
+        entries, probed, level, hits = F.broadcast(self._entries), rows, "0", []
         for step in self._steps:
             entry, hit = f"_entry_{step}", f"_found_{step}"
-            is_next = self._cut(F.col("_text"), level + step) == F.col(entry)
-            probed = probed.join(entries.toDF(entry, hit), is_next, "left")
-            level += F.when(F.col(entry).isNull(), 0).otherwise(step)
-            hits.append(hit)
-        return probed.select(*map(quoted, rows.columns), F.coalesce(*reversed(hits)).alias("_found"))
+            deeper = self._cut("_text", f"{level} + {step}")
+            probed = probed.join(entries.toDF(entry, hit), F.expr(f"{entry} = {deeper}"), "left")
+            level += f" + if({entry} IS NULL, 0, {step})"
+            hits.insert(0, hit)
+        return probed.selectExpr(*map(quoted, rows.columns), f"coalesce({', '.join(hits)}) AS _found")
 
     def _merge_sorted(self, rows: DataFrame) -> DataFrame:
+        """Of the keys found for the entry just before a text, keep those that the text shares."""
         entries = self._entries.toDF("_text", "_found")
         neighbours = Series([], "_text", self._range_of(F.col("_text"))).as_of(rows, entries, "_found")
         shared = F.filter("_found", lambda match: F.col("_text").startswith(match[self._key]))
@@ -112,19 +111,15 @@ class PrefixIndex:
         part_size = rows_per_task(self._entries.sparkSession)
         fraction = min(1 / part_size, MAX_RANGES / max(self._entry_count, 1))
         picked = self._entries.select("_entry").sample(fraction, seed=0).take(MAX_RANGES)
-        bounds = _constant_array(sorted(row[0] for row in picked), "string")
+        # One literal for the whole list; ``lit`` would build an expression per item.
+        bounds = F.from_json(F.lit(json.dumps(sorted(row[0] for row in picked))), "array<string>")
 
         def advance(passed: Column, step: Column) -> Column:
             return F.when(F.get(bounds, passed + step - 1) <= text, passed + step).otherwise(passed)
 
-        return F.aggregate(_constant_array(_halving_steps(len(picked)), "int"), F.lit(0), advance)
+        return F.aggregate(F.lit(_halving_steps(len(picked))), F.lit(0), advance)
 
 
 def _halving_steps(size: int) -> list[int]:
     """The strides of a binary search over ``size`` items."""
     return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]
-
-
-def _constant_array(values: list, element_type: str) -> Column:
-    """One literal for the whole list; ``lit`` would build an expression per item."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

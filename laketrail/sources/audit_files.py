@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 from laketrail.functions.events import DATABASE_FIELDS, PATH_FIELD, TABLE_FIELDS, TIME_FIELDS
 from laketrail.functions.records import is_blank, is_json_object, json_integer, with_json_object
 from laketrail.functions.schema import quoted
+from laketrail.operators.joins import lookup_join
 
 # Fields that are read as text even where a service writes numbers, as in a database named 2024.
 TEXT_FIELDS = ("user", "service", PATH_FIELD, *DATABASE_FIELDS, *TABLE_FIELDS, *TIME_FIELDS)
@@ -70,7 +71,7 @@ def read_numbered_lines(spark: SparkSession, paths: str | list[str]) -> DataFram
         .select(*block, (lines_so_far - F.col("_last_row")).alias("_shift"))
     )
     line_no = (F.col("_row") + F.col("_shift")).alias("line_no")
-    return lines.join(shifts, block).select("file_path", line_no, "line_text")
+    return lookup_join(lines, shifts, block).select("file_path", line_no, "line_text")
 
 
 def stream_lines(spark: SparkSession, path: str, options: dict[str, str] | None = None) -> DataFrame:

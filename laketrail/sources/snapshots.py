@@ -104,7 +104,7 @@ class SnapshotTable:
     def superseded_folders(self) -> list[str]:
         """Data folders that the current rows do not use. Only meaningful while nothing writes."""
         current = tuple(f"/{folder}" for folder in self._snapshot()[1])
-        return [folder for folder in self._folders_of("write=*") if not folder.endswith(current)]
+        return [folder for folder in self._folders_of("_write=*") if not folder.endswith(current)]
 
     def _partition_names(self) -> Column:
         name = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(NULL_PARTITION))
@@ -125,7 +125,7 @@ class SnapshotTable:
         return self._storage.glob(f"{self.path}/data/{write}{below}")
 
     def _commit(self, rows: DataFrame, schema: StructType, kept: list[str], batch: str | None) -> None:
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"_write=w{uuid.uuid4().hex}"
         if self._partition_by:
             # Rebalancing gives each partition few files, yet splits one that holds most rows.
             balanced = rows.hint("rebalance", self._partition_by)

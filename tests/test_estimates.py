@@ -16,7 +16,7 @@ from laketrail.plans.usage import queries as usage
 from laketrail.plans.usage import trends
 from laketrail.sources.tables import read_table
 from tests.comparison import run_sql
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, at, rows_of
 
 EXACT_WEEKLY_COUNTS = """
     SELECT d.db_name, d.event_date, count(*) AS events,
@@ -80,6 +80,16 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root, scale):
     assert error(forecast.forecast_count) < error(forecast.naive_count)
 
 
+def test_the_forecast_learns_a_working_day_pattern_despite_last_weeks_outage(table):
+    working_days = [0, 1, 3, 4, 7, 8, 9]
+    events = [{"db_name": "", "event_time": at(9 * 60, days=day)} for day in working_days] * 20
+    events += [{"db_name": "", "event_time": at(0, days=5)}, {"db_name": ""}, {"event_time": at(days=99)}]
+    events += [{"db_name": "only on the last day", "event_time": at(days=9)}]
+    forecast = trends.access_rate_forecast(table("audit_index", events)).orderBy("hour_start")
+    expected = [(20, 0, pytest.approx(20)) if hour == 9 else (0, 0, 0) for hour in range(24)]
+    assert rows_of(forecast, "actual_count", "naive_count", "forecast_count") == expected
+
+
 def test_the_forecast_does_not_see_the_day_it_forecasts(spark, odd_dir):
     events = read_table(spark, odd_dir, "audit_index").where("db_name IS NOT NULL")
     busier = events.union(events.orderBy(F.desc("event_time")).limit(3))
@@ -94,6 +104,19 @@ def test_denial_risk_separates_later_denials(spark, data_root, scale, least_area
     assert area_under_curve(scored.denied == 1, scored.denial_probability) >= least_area
 
 
+def test_denial_risk_learns_a_guarded_table_and_a_blocked_user(table):
+    random, events = Random(5), [{"allowed": 0}, {"event_time": at(days=99), "allowed": 2}]
+    for _ in range(1500):
+        user, name = random.choice(["ann", "bob", "", None]), random.choice(["pay", "a", "b", None])
+        refused = random.random() < (0.8 if name == "pay" or user is None else 0.01)
+        time = at(days=random.randrange(14))
+        events.append({"event_time": time, "user_name": user, "table_name": name, "allowed": 1 - refused})
+    earlier, recent = split_recent(table("audit_index", events))
+    scored = DenialRiskModel.fit(earlier).transform(recent).toPandas()
+    assert set(scored.event_time) == {at(days=day) for day in (10, 11, 12, 13)}
+    assert area_under_curve(scored.denied == 1, scored.denial_probability) >= 0.85
+
+
 def test_denial_risk_is_defined_for_odd_rows_and_blind_to_their_outcome(spark, odd_dir, tmp_path):
     earlier, recent = split_recent(read_table(spark, odd_dir, "audit_index"))
     DenialRiskModel.fit(earlier).save(str(tmp_path))
@@ -115,6 +138,23 @@ def test_peer_groups_are_tight_and_users_are_nearest_their_own(spark, data_root,
     assert (own == distances.min(axis=1)).mean() >= 0.95
 
 
+def test_four_kinds_of_user_fall_into_four_peer_groups(table):
+    habits = {
+        "writer": {"access_type": "DROP"},
+        "refused": {"allowed": 0},
+        "owl": {"event_time": at(20 * 60)},
+        "robot": {"app_id": ""},
+    }
+    events = [{"event_time": at()}] * 10 + [{"user_name": "rare", "event_time": at()}] * 9
+    for kind, habit in habits.items():
+        for exceptions in range(3):
+            usual = {"user_name": f"{kind}{exceptions}", "event_time": at(6 * 60)}
+            events += [usual | habit] * 10 + [usual] * exceptions + [usual | {"event_time": None}]
+    users = peers.behaviour_clusters(peers.behaviour_profiles(table("audit_index", events)))
+    groups = rows_of(users.groupBy("cluster_id").agg(F.sort_array(F.collect_list("user_name"))))
+    assert sorted(names for _, names in groups) == [[f"{k}{n}" for n in range(3)] for k in sorted(habits)]
+
+
 def test_fewer_distinct_users_than_peer_groups(frame):
     profiles = frame("user_name string, write_share double", [("a", 0.5), ("b", 0.5)])
     assert_rows(peers.behaviour_clusters(profiles).select("cluster_id"), [(0,), (0,)])
