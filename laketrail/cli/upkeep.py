@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from laketrail.cli import options
 from laketrail.jobs import index_upkeep
 from laketrail.jobs.catalog import DEFAULT_BUCKETS, Catalog, load_mapping_files
+from laketrail.jobs.daily import DailySketches, DailySummary
 from laketrail.sources.audit_files import read_numbered_lines
 from laketrail.sources.mapping_csv import read_mapping
 from laketrail.sources.snapshots import read_folder
@@ -29,15 +30,17 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--input", required=True, help="Parquet folder of mapping edits")
     parser.add_argument("--catalog", required=True, help="folder of the catalog")
 
-    parsers = {run: options.add_command(commands, run) for run in (upsert, backfill, compact, daily_summary)}
+    jobs = (upsert, backfill, compact, daily_summary, daily_sketches)
+    parsers = {run: options.add_command(commands, run) for run in jobs}
     for parser in parsers.values():
         parser.add_argument("--input", required=True, help="folder of the events to read")
         parser.add_argument("--output", required=True, help="folder of the table to write or update")
     parsers[upsert].add_argument("--load", required=True, help="name of this load; it is applied once")
     parsers[upsert].add_argument("--start-from", help="append-only index that a new table starts with")
-    parsers[daily_summary].add_argument("--load", type=int, required=True, help="number of this load")
-    options.add_lookup_options(parsers[upsert])
-    options.add_lookup_options(parsers[backfill])
+    for run in (daily_summary, daily_sketches):
+        parsers[run].add_argument("--load", type=int, required=True, help="number of this load")
+    for run in (upsert, backfill):
+        options.add_lookup_options(parsers[run])
 
 
 def load_mappings(spark: SparkSession, args: Namespace) -> None:
@@ -75,4 +78,9 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def daily_summary(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of events into the daily access summary."""
-    index_upkeep.DailySummary(spark, args.output).merge(read_folder(spark, args.input), args.load)
+    DailySummary(spark, args.output).merge(read_folder(spark, args.input), args.load)
+
+
+def daily_sketches(spark: SparkSession, args: Namespace) -> None:
+    """Merge one load of events into the daily sketches of distinct users and paths."""
+    DailySketches(spark, args.output).merge(read_folder(spark, args.input), args.load)

@@ -1,26 +1,20 @@
-"""Jobs that keep the stored audit index free of copies and gaps, and its summary current."""
+"""Jobs that keep the stored audit index free of copies and gaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import PATH_FIELD, TABLE
+from laketrail.functions.events import PATH_FIELD, event_date
 from laketrail.operators.joins import Lookup
 from laketrail.operators.ranking import drop_older_copies
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.plans.usage.summaries import user_resource_summary
 from laketrail.sources.snapshots import SnapshotTable
 
 LAST_INDEXED = ("indexed_at", "doc_id")
 
 
-def event_date() -> Column:
-    """The date of ``event_time``, by which stored events are split into folders."""
-    return F.col("event_time").cast("date").alias("event_date")
-
-
 class EventIndex:
     """A stored index with one row per ``event_id``, split by event date."""
 
@@ -34,7 +28,7 @@ class EventIndex:
     def create_from(self, documents: DataFrame) -> None:
         """Start from an append-only index, keeping the last indexed document of each event."""
         identified = documents.where(F.col("event_id").isNotNull())
-        events = drop_older_copies(identified, "event_id", LAST_INDEXED).drop("copies")
+        events = drop_older_copies(identified, "event_id", LAST_INDEXED).drop("copies", "event_date")
         self._table.replace(events.select("*", event_date()))
 
     def upsert(self, landed: DataFrame, lookup: TableLookup, load: str) -> None:
@@ -46,18 +40,19 @@ class EventIndex:
         if self._table.has_batch(load):
             return
         arrivals = landed.select("event_id", event_date())
-        stored = self._table.read().select(arrivals.columns) if self._table.exists() else arrivals.limit(0)
+        stored = self._table.read().select(arrivals.columns) if self.exists() else arrivals.limit(0)
         known = stored.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
-        replaced = Lookup.store(known.select("event_id", F.struct("event_date").alias("old")), ["event_id"])
-        dates = self._table.partitions_of(arrivals.union(replaced.rows.select("event_id", "old.event_date")))
+        known = known.toDF("event_id", "old_date").withColumn("was_stored", F.lit(True))
+        replaced = Lookup.store(known, ["event_id"])
+        dates = self._table.partitions_of(arrivals.union(replaced.rows.select("event_id", "old_date")))
 
         deliveries = drop_older_copies(landed, "event_id", ["landed_at"]).drop("copies")
         events = enrich(deliveries, lookup).select("*", event_date(), F.lit(load).alias("load"))
-        events = replaced.join(events, like=arrivals).withColumn("was_stored", F.col("old").isNotNull())
-        if self._table.exists():
+        events = replaced.join(events, like=arrivals).drop("old_date")
+        if self.exists():
             staying = replaced.join(self._table.read(dates), "left_anti")
             events = staying.unionByName(events, allowMissingColumns=True)
-        self._table.replace_partitions(events.drop("old"), dates, load)
+        self._table.replace_partitions(events, dates, load)
 
     def read(self) -> DataFrame:
         """The stored events."""
@@ -98,28 +93,3 @@ def compact(documents: DataFrame, output: str) -> DataFrame:
     target = SnapshotTable(documents.sparkSession, output, partition_by="event_date")
     target.replace(kept.select("*", event_date()))
     return target.read()
-
-
-class DailySummary:
-    """Accesses per event date, user and table, kept current one load of events at a time."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = SnapshotTable(spark, path, partition_by="event_date")
-
-    def merge(self, events: DataFrame, load_no: int) -> None:
-        """Add a load to the dates it has events for, unless that load has been added before."""
-        counts = user_resource_summary(events.select("event_time", "user_name", *TABLE), [event_date()])
-        self._table.merge(counts.withColumn("last_load", F.lit(load_no)), self._add_up, f"load-{load_no}")
-
-    def read(self) -> DataFrame:
-        """The summary of all loads so far."""
-        return self._table.read()
-
-    @staticmethod
-    def _add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("event_date", "user_name", *TABLE).agg(
-            F.sum("access_count").alias("access_count"),
-            F.min("first_event").alias("first_event"),
-            F.max("last_event").alias("last_event"),
-            F.max("last_load").alias("last_load"),
-        )

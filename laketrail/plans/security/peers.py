@@ -51,10 +51,12 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
 
     A user belongs to a few circles: the users with the same most-used database, and those who
     share one of their ``favourite_tables``. Each circle gives the share of its other members who
-    touch the table, so nobody vouches for their own access. A user who touches ten times as many
-    tables as those members gets ten draws at that share, which keeps loaders and crawlers from
-    crowding the top. ``peer_likelihood`` is the mean over the circles, and ``unusual_score`` the
-    surprise at it, in bits. Users are never compared pair by pair.
+    touch the table, so nobody vouches for their own access. ``peer_likelihood`` is the mean over
+    the circles, and ``unusual_score`` the surprise at it, in bits. Users are never compared pair
+    by pair.
+
+    Loaders and crawlers go everywhere. So a member who touches ten times as many tables as the
+    others vouches with a tenth of the weight, and gets ten draws at each chance.
     """
     touched = checkpointed(
         events.where(has_table() & F.col("user_name").isNotNull())
@@ -64,41 +66,36 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     # A familiar table that one service spells in capitals is no surprise.
     folded = touched.withColumns({"db": F.lower("db_name"), "table": F.lower("table_name")})
     habits = checkpointed(folded.groupBy("user_name", "db", "table").agg(F.sum("access_count").alias("uses")))
-    circles = Lookup.store(_circles(habits, favourite_tables), ["user_name"])
-
-    peers_tables = F.try_divide(F.col("circle_tables") - F.col("own_tables"), F.col("members") - 1)
-    draws = F.greatest(F.col("own_tables") / peers_tables, F.lit(1.0))
-    likelihood = 1 - F.pow(1 - F.col("chance"), draws)
+    memberships = Lookup.store(_memberships(habits, favourite_tables), ["user_name"])
+
+    judged = memberships.join(folded)
+    for name, place in (("database_votes", ["db"]), ("table_votes", ["db", "table"])):
+        voters = memberships.join(habits.select("user_name", *place).distinct())
+        votes = voters.groupBy("circle", *place).agg(F.sum("weight").alias(name))
+        judged = lookup_join(judged, votes, ["circle", *place])
+
+    own_vote, members = F.col("weight"), F.col("members")
+    database_chance = (F.col("database_votes") - own_vote + UNRELATED_DATABASE_CHANCE) / members
+    table_chance = (F.col("table_votes") - own_vote + SAME_DATABASE_CHANCE * database_chance) / members
+    likelihood = -F.expm1(F.log1p(-table_chance) / own_vote)
     return (
-        lookup_join(circles.join(folded), _chances(habits, circles), ["circle", "db", "table"])
-        .groupBy(*touched.columns)
-        .agg(F.round(F.avg(likelihood), 15).alias("peer_likelihood"))
-        .withColumn("unusual_score", F.log2(1 / F.greatest("peer_likelihood", F.lit(1e-15))))
+        judged.groupBy(*touched.columns)
+        .agg(F.avg(likelihood).alias("peer_likelihood"))
+        .withColumn("unusual_score", -F.log2("peer_likelihood"))
     )
 
 
-def _circles(habits: DataFrame, favourite_tables: int) -> DataFrame:
-    """``(user_name, circle, own_tables)``: each user's few circles, and how many tables they touch."""
+def _memberships(habits: DataFrame, favourite_tables: int) -> DataFrame:
+    """Each user's few circles, with the circle's number of ``members`` and the user's ``weight``."""
     most_used = [F.desc("uses"), "db", "table"]
     databases = habits.groupBy("user_name", "db", F.lit("").alias("table")).agg(F.sum("uses").alias("uses"))
-    favourites = top_per_key(databases, ["user_name"], most_used, 1, "place").unionByName(
-        top_per_key(habits, ["user_name"], most_used, favourite_tables, "place")
-    )
-    breadth = habits.groupBy("user_name").agg(F.count("*").alias("own_tables"))
-    circle = F.xxhash64("db", "table").alias("circle")
-    return favourites.select("user_name", circle).join(breadth, "user_name")
-
-
-def _chances(habits: DataFrame, circles: Lookup) -> DataFrame:
-    """Per circle and table, the chance that a member touches it, leaving out one who does."""
-    votes = circles.join(habits)
-    sizes = circles.rows.groupBy("circle").agg(
-        F.count("*").alias("members"), F.sum("own_tables").alias("circle_tables")
-    )
-    in_database = votes.groupBy("circle", "db").agg(F.count_distinct("user_name").alias("users"))
-    in_database = lookup_join(in_database, sizes, ["circle"])
-    database_chance = (F.col("users") - 1 + UNRELATED_DATABASE_CHANCE) / F.col("members")
-    table_chance = (F.col("count") - 1 + SAME_DATABASE_CHANCE * database_chance) / F.col("members")
-    return lookup_join(votes.groupBy("circle", "db", "table").count(), in_database, ["circle", "db"]).select(
-        "circle", "db", "table", "members", "circle_tables", table_chance.alias("chance")
+    circles = checkpointed(
+        top_per_key(databases, ["user_name"], most_used, 1, "place")
+        .unionByName(top_per_key(habits, ["user_name"], most_used, favourite_tables, "place"))
+        .select("user_name", F.xxhash64("db", "table").alias("circle"))
+        .join(habits.groupBy("user_name").agg(F.count("*").alias("own_tables")), "user_name")
     )
+    sizes = circles.groupBy("circle").agg(F.count("*").alias("members"), F.sum("own_tables").alias("tables"))
+    usual_tables = F.try_divide(F.col("tables") - F.col("own_tables"), F.col("members") - 1)
+    weight = F.least(usual_tables / F.col("own_tables"), F.lit(1.0)).alias("weight")
+    return lookup_join(circles, sizes, ["circle"]).select("user_name", "circle", "members", weight)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import TABLE, is_write
+from laketrail.functions.events import TABLE, event_date, is_write
 from laketrail.operators.joins import lookup_join
 from laketrail.session import checkpointed
 
@@ -45,12 +45,10 @@ class DenialRiskModel:
 
         A training event's history leaves out its own day, as the history of a new event will.
         """
-        daily = checkpointed(
-            _with_keys(events)
-            .groupBy("cell", *HISTORIES, F.col("event_time").cast("date").alias("day"))
-            .agg(F.sum("denied").alias("denials"), F.count("*").alias("accesses"))
+        counts = events.groupBy(_context().alias("cell"), "user_name", *TABLE, event_date().alias("day")).agg(
+            F.sum("denied").alias("denials"), F.count("*").alias("accesses")
         )
-        placed = daily
+        placed = daily = _with_history_keys(checkpointed(counts))
         for key in HISTORIES:
             days = Window.partitionBy(key)
             on_other_days = [F.sum(name).over(days) - F.col(name) for name in ("denials", "accesses")]
@@ -71,7 +69,7 @@ class DenialRiskModel:
 
     def transform(self, events: DataFrame) -> DataFrame:
         """Add ``denial_probability``, which is never null, whatever is missing or unseen."""
-        placed = keyed = _with_keys(events)
+        placed = keyed = _with_history_keys(events.withColumn("cell", _context()))
         for key, history in self.histories.items():
             bands = history.select(key, _band(F.col("denials"), F.col("accesses")))
             placed = _refine_cell(placed, bands, [key], keyed)
@@ -80,18 +78,28 @@ class DenialRiskModel:
         return scored.select(*events.columns, "denial_probability")
 
 
+def with_outcome(events: DataFrame) -> DataFrame:
+    """The events that have a time and a known outcome, with that outcome as ``denied``, 0 or 1."""
+    known = events.where(F.col("event_time").isNotNull() & F.col("allowed").isin(0, 1))
+    return known.withColumn("denied", 1 - F.col("allowed"))
+
+
 def split_recent(events: DataFrame, days: int = 4) -> tuple[DataFrame, DataFrame]:
-    """The events with a time and an outcome, as ``denied``: the earlier, and the latest ``days``."""
-    labelled = events.where(F.col("event_time").isNotNull() & F.col("allowed").isin(0, 1))
-    labelled = labelled.withColumn("denied", 1 - F.col("allowed"))
-    day = F.col("event_time").cast("date")
-    is_recent = F.datediff(F.lit(labelled.agg(F.max(day)).first()[0]), day) < days
+    """The events ``with_outcome``: those of earlier dates, and those of the latest ``days``."""
+    labelled = with_outcome(events)
+    (latest,) = labelled.agg(F.max(event_date())).first()
+    is_recent = F.datediff(F.lit(latest), event_date()) < days
     return labelled.where(~is_recent), labelled.where(is_recent)
 
 
-def _with_keys(events: DataFrame) -> DataFrame:
-    context = 2 * F.col("app_id").isNotNull().cast("int") + F.when(is_write(), 1).otherwise(0)
-    return events.withColumns({"cell": context, **{n: F.struct(*key) for n, key in HISTORIES.items()}})
+def _context() -> Column:
+    """One of ``CONTEXTS`` numbers, by whether an application makes the access and whether it writes."""
+    return 2 * F.col("app_id").isNotNull().cast("int") + F.when(is_write(), 1).otherwise(0)
+
+
+def _with_history_keys(rows: DataFrame) -> DataFrame:
+    """As structs, keys with a null in them have a history too."""
+    return rows.withColumns({name: F.struct(*key) for name, key in HISTORIES.items()})
 
 
 def _totals(counts: DataFrame, *keys: str) -> DataFrame:

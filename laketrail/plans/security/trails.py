@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import TABLE, all_present, has_table, is_allowed, is_denied
+from laketrail.functions.events import TABLE, all_present, event_date, has_table, is_allowed, is_denied
 from laketrail.functions.times import HOUR, MINUTE, time_bucket
 from laketrail.operators.intervals import boundaries, concurrency
 from laketrail.operators.skew import HotKeys
@@ -111,7 +111,7 @@ def user_volume_anomalies(events: DataFrame, deviations: float = 5, min_days: in
     excess = F.col("event_count") - F.col("median_count")
     return (
         events.where(all_present("user_name", "event_id", "event_time"))
-        .groupBy("user_name", F.col("event_time").cast("date").alias("event_date"))
+        .groupBy("user_name", event_date())
         .agg(F.count_distinct("event_id").alias("event_count"))
         .withColumns({"days": F.count("*").over(days), "median_count": F.median("event_count").over(days)})
         .where(F.col("days") >= min_days)

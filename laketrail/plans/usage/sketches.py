@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import PATH_FIELD
+from laketrail.functions.events import PATH_FIELD, event_date
 from laketrail.functions.paths import strip_trailing_slashes
 from laketrail.session import checkpointed_with
 
@@ -23,7 +23,7 @@ def daily_sketches(events: DataFrame) -> DataFrame:
 
     return (
         events.where(F.col("event_time").isNotNull())
-        .groupBy("db_name", F.col("event_time").cast("date").alias("event_date"))
+        .groupBy("db_name", event_date())
         .agg(
             F.count("*").alias("event_count"),
             sketch("user_name").alias("users"),
@@ -32,6 +32,15 @@ def daily_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def combined(sketches: DataFrame) -> DataFrame:
+    """One row of ``daily_sketches`` per database and date, from any number of them."""
+    return sketches.groupBy("db_name", "event_date").agg(
+        F.sum("event_count").alias("event_count"),
+        F.hll_union_agg("users").alias("users"),
+        F.hll_union_agg("paths").alias("paths"),
+    )
+
+
 def rolling_distinct(sketches: DataFrame, days: int = 7) -> DataFrame:
     """Events and estimated distinct users and paths in the ``days`` ending on each sketched date."""
     return (

@@ -132,6 +132,8 @@ class _Maker(Random):
                 event[field] = self.one([*DATABASES, "fresh"])
             for field in self.sample(["table_name", "tbl", "tablename"], self.randint(0, 2)):
                 event[field] = self.one(TABLES)
+            if event_id % 12 == 0:
+                event |= {"resource_path": "/w/new/dt=1/f", "db_name": "fresh", "tbl": f"t{event_id % 24}"}
             events.append(event)
         landed = [e | {"landed_at": self.after(e["event_time"])} for e in events + self.sample(events, 80)]
         return landed + self.sample(landed, 20) + [landed[0]] * 30

@@ -109,6 +109,13 @@ def test_standardised_events_feed_the_queries_and_the_upkeep(spark, run, tmp_pat
     assert_rows(daily, [("ann", 2, at(600)), ("bob", 1, None)])
 
 
+def test_a_saved_denial_model_scores_new_events(spark, table, run, odd_dir, tmp_path):
+    table("audit_index", [{"doc_id": 1, "user_name": "never seen"}]).write.parquet(f"{tmp_path}/new")
+    run(f"train-denial-model --input {odd_dir}/audit_index.parquet --model ~/model")
+    run("score-denials --input ~/new --model ~/model --output ~/scored")
+    assert 0 < read_folder(spark, f"{tmp_path}/scored").first().denial_probability < 1
+
+
 def test_an_upsert_can_start_a_table(spark, table, run, tmp_path):
     table("audit_raw", [{"event_id": 1, "resource_path": "/w/sales"}] * 2).write.parquet(f"{tmp_path}/raw")
     run("upsert --input ~/raw --output ~/index --load one --mapping-path ~/mapping.csv")

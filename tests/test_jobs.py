@@ -1,8 +1,9 @@
 """Batch jobs under reruns, restarts and late input. The audit lines are made up for the tests."""
 
 from laketrail.jobs.catalog import Catalog
+from laketrail.jobs.daily import DailySketches, DailySummary
 from laketrail.jobs.incremental import IncrementalIngest
-from laketrail.jobs.index_upkeep import DailySummary, EventIndex, backfill_names, compact
+from laketrail.jobs.index_upkeep import EventIndex, backfill_names, compact
 from laketrail.jobs.ingest import ingest_files
 from laketrail.sources.indexes import FolderIndexes
 from tests.helpers import assert_rows, at, rows_of, write_lines
@@ -107,3 +108,13 @@ def test_a_late_load_is_merged_into_its_dates_once(spark, table, tmp_path):
         DailySummary(spark, str(tmp_path)).merge(events, number)
     summary = DailySummary(spark, str(tmp_path)).read().select("access_count", "first_event", "last_load")
     assert_rows(summary, [(2, at(10), 2), (1, at(days=1), 1), (2, None, 2)])
+
+
+def test_sketches_of_several_loads_count_a_user_once(spark, table, tmp_path):
+    loads = {1: [("ann", 0), ("", 0), (None, 7)], 2: [("ann", 0), ("bob", 6)]}
+    sketches = DailySketches(spark, str(tmp_path))
+    for number in (1, 2, 2):
+        events = [{"user_name": user, "event_time": at(days=day)} for user, day in loads[number]]
+        sketches.merge(table("audit_index", events), number)
+    weeks = sketches.rolling_distinct().orderBy("event_date")
+    assert rows_of(weeks, "event_count", "approx_users", "approx_paths") == [(3, 2, 0), (4, 3, 0), (2, 1, 0)]
