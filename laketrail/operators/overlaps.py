@@ -34,7 +34,7 @@ def pairs_in_several_groups(members: DataFrame) -> DataFrame:
         .select("group", F.struct("item", "size", "largest"))
     )
     a_ends_first = F.col("a.largest") <= F.col("b.largest")
-    candidates = (
+    candidates = checkpointed(
         blocked_join(prefixes.toDF("group", "a"), prefixes.toDF("group", "b"), ["group"])
         .where(F.col("a.item") < F.col("b.item"))
         .groupBy("a", "b")
@@ -43,7 +43,7 @@ def pairs_in_several_groups(members: DataFrame) -> DataFrame:
         .withColumn("item", F.when(a_ends_first, F.col("b.item")).otherwise(F.col("a.item")))
     )
     return (
-        candidates.join(members.withColumn("left_out", F.lit(1)), ["group", "item"], "left")
+        lookup_join(candidates, members.withColumn("left_out", F.lit(1)), ["group", "item"])
         .select(
             F.col("a.item").alias("a"),
             F.col("b.item").alias("b"),
@@ -69,12 +69,10 @@ class GroupLinks:
     def __init__(self, senders: DataFrame, receivers: DataFrame) -> None:
         senders, receivers = senders.toDF("group", "sender"), receivers.toDF("group", "receiver")
         wide = Lookup.store(_wide_groups(senders, receivers), ["group"])
-        narrow = (wide.join(rows, "left_anti") for rows in (senders, receivers))
-        pairs = blocked_join(*narrow, ["group"]).where(F.col("sender") != F.col("receiver"))
-        pairs = pairs.select("sender", "receiver").distinct()
         if wide.rows.isEmpty():
-            routes = [(1, [pairs])]
+            routes = [(1, [_linked_pairs(senders, receivers)])]
         else:
+            pairs = _linked_pairs(*(wide.join(rows, "left_anti") for rows in (senders, receivers)))
             in_wide = (wide.join(rows, "left_semi") for rows in (senders, receivers))
             routes = _routes_through_classes(checkpointed(pairs), *in_wide)
         self._routes = [(sign, [Links.store(leg) for leg in legs]) for sign, legs in routes]
@@ -95,6 +93,11 @@ class GroupLinks:
         return totals.where(F.col("outgoing") + F.col("incoming") > 0)
 
 
+def _linked_pairs(senders: DataFrame, receivers: DataFrame) -> DataFrame:
+    pairs = blocked_join(senders, receivers, ["group"]).where(F.col("sender") != F.col("receiver"))
+    return pairs.select("sender", "receiver").distinct()
+
+
 def _wide_groups(senders: DataFrame, receivers: DataFrame) -> DataFrame:
     sending = senders.select("group", F.lit(True).alias("sends"))
     roles = sending.union(receivers.select("group", F.lit(False)))
@@ -106,21 +109,26 @@ def _wide_groups(senders: DataFrame, receivers: DataFrame) -> DataFrame:
 def _routes_through_classes(
     pairs: DataFrame, senders: DataFrame, receivers: DataFrame
 ) -> list[tuple[int, list[DataFrame]]]:
-    """Chains of links, each with a sign, whose signed sum links every pair exactly once."""
+    """Chains of links, each with a sign, whose signed sum links every pair exactly once.
+
+    They are: the ordinary ``pairs`` that no wide group links as well; the way through the classes;
+    and, taken off again, the nodes that reach themselves on that way.
+    """
     sender_classes, sending = _classes(senders, "sender")
     receiver_classes, receiving = _classes(receivers, "receiver")
     both = ["sender_class", "receiver_class"]
-    class_links = checkpointed(blocked_join(sending, receiving, ["group"]).select(both).distinct())
+    class_links = Lookup.store(blocked_join(sending, receiving, ["group"]).select(both).distinct(), both)
 
     def with_classes(rows: DataFrame) -> DataFrame:
         return receiver_classes.join(sender_classes.join(rows), like=rows)
 
-    uncovered = with_classes(pairs).join(class_links, both, "left_anti")
+    uncovered = class_links.join(with_classes(pairs), "left_anti")
     to_themselves = sender_classes.rows.select("sender", F.col("sender").alias("receiver"))
-    loops = with_classes(to_themselves).join(class_links, both, "left_semi")
+    loops = class_links.join(with_classes(to_themselves), "left_semi")
+    class_members = receiver_classes.rows.select("receiver_class", "receiver")
     return [
         (1, [uncovered.select("sender", "receiver")]),
-        (1, [sender_classes.rows, class_links, receiver_classes.rows.select("receiver_class", "receiver")]),
+        (1, [sender_classes.rows, class_links.rows, class_members]),
         (-1, [loops.select("sender", "receiver")]),
     ]
 

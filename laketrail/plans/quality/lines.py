@@ -48,10 +48,10 @@ def with_event_time(lines: DataFrame) -> DataFrame:
 
 def event_time_of(line: Column, fields: Mapping[str, Column]) -> tuple[Column, Column]:
     """The name of the first non-null of a line's time ``fields``, read as text, and its time."""
-    name, millis = F.lit(None), F.lit(None)
-    for field, text in reversed(list(fields.items())):
-        name = F.when(text.isNotNull(), field).otherwise(name)
-        millis = F.when(text.isNotNull(), json_integer(line, field, text)).otherwise(millis)
-    first_text = F.coalesce(*fields.values())
-    from_millis = F.when(millis.isNotNull(), parse_epoch_millis(first_text.try_cast("bigint")))
-    return name, F.coalesce(parse_time_text(first_text), from_millis)
+    name = F.coalesce(*(F.when(text.isNotNull(), field) for field, text in fields.items()))
+    time = F.lit(None)
+    for field, text in reversed(fields.items()):
+        is_integer = json_integer(line, field, text).isNotNull()
+        value = F.when(is_integer, parse_epoch_millis(text.try_cast("bigint")))
+        time = F.when(text.isNotNull(), value.otherwise(parse_time_text(text))).otherwise(time)
+    return name, time

@@ -16,6 +16,8 @@ from laketrail.session import checkpointed, checkpointed_with
 # using a given table of a database in use. It keeps scores finite where no real peer goes.
 UNRELATED_DATABASE_CHANCE = 0.1
 SAME_DATABASE_CHANCE = 0.5
+# A circle with this many members has half the say of a very large one.
+CIRCLE_EVIDENCE = 10
 
 
 def behaviour_profiles(events: DataFrame, min_events: int = 10) -> DataFrame:
@@ -56,7 +58,8 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     by pair.
 
     Loaders and crawlers go everywhere. So a member who touches ten times as many tables as the
-    others vouches with a tenth of the weight, and gets ten draws at each chance.
+    others vouches with a tenth of the weight, and gets ten draws at each chance. And no access is
+    less likely than its user's share of all tables.
     """
     touched = checkpointed(
         events.where(has_table() & F.col("user_name").isNotNull())
@@ -78,9 +81,11 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     database_chance = (F.col("database_votes") - own_vote + UNRELATED_DATABASE_CHANCE) / members
     table_chance = (F.col("table_votes") - own_vote + SAME_DATABASE_CHANCE * database_chance) / members
     likelihood = -F.expm1(F.log1p(-table_chance) / own_vote)
+    say = members / (members + CIRCLE_EVIDENCE)
+    reach = (F.max("own_tables") - 1) / max(1, habits.select("db", "table").distinct().count())
     return (
         judged.groupBy(*touched.columns)
-        .agg(F.avg(likelihood).alias("peer_likelihood"))
+        .agg(F.greatest(F.sum(say * likelihood) / F.sum(say), reach).alias("peer_likelihood"))
         .withColumn("unusual_score", -F.log2("peer_likelihood"))
     )
 
@@ -97,5 +102,5 @@ def _memberships(habits: DataFrame, favourite_tables: int) -> DataFrame:
     )
     sizes = circles.groupBy("circle").agg(F.count("*").alias("members"), F.sum("own_tables").alias("tables"))
     usual_tables = F.try_divide(F.col("tables") - F.col("own_tables"), F.col("members") - 1)
-    weight = F.least(usual_tables / F.col("own_tables"), F.lit(1.0)).alias("weight")
-    return lookup_join(circles, sizes, ["circle"]).select("user_name", "circle", "members", weight)
+    weight = F.least(usual_tables / F.col("own_tables"), F.lit(1.0))
+    return lookup_join(circles, sizes, ["circle"]).withColumn("weight", weight).drop("tables")
