@@ -60,4 +60,9 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     tall, wide = (HotKeys.find(rows, keys, part_size=side) for rows in (left, right))
     left = wide.replicate(tall.scatter(left, "_row", by=left.columns), "_column")
     right = tall.replicate(wide.scatter(right, "_column", by=right.columns), "_row")
-    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+    block = [*keys, "_row", "_column"]
+    if tall.any_hot or wide.any_hot:
+        # Blocks are small going in and large coming out. Left to itself, Spark would merge them.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left, right = left.repartition(tasks, *block), right.repartition(tasks, *block)
+    return left.join(right, block).drop("_row", "_column")

@@ -27,11 +27,12 @@ class HotKeys:
     """
 
     parts: Column
+    any_hot: bool
 
     @classmethod
     def none(cls) -> HotKeys:
         """For rows that are known to fit into one task."""
-        return cls(F.lit(1))
+        return cls(F.lit(1), any_hot=False)
 
     @classmethod
     def find(
@@ -74,7 +75,7 @@ class HotKeys:
         parts = F.lit(1)
         for count, hashes in hashes_by_parts.items():
             parts = F.when(F.expr(f"{key_hash} IN ({', '.join(hashes)})"), count).otherwise(parts)
-        return cls(parts)
+        return cls(parts, any_hot=bool(hashes_by_parts))
 
     @property
     def is_hot(self) -> Column:

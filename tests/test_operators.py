@@ -60,6 +60,14 @@ def test_blocked_join_gives_every_pair_once(frame, any_size):
     assert_rows(joined, [(k, a, b) for a, k in left for b, other in right if k is not None and k == other])
 
 
+def test_the_pairs_of_one_large_key_are_made_by_several_tasks(spark):
+    members = spark.range(2000, numPartitions=1).withColumn("key", F.floor(F.col("id") / 2000))
+    pairs = blocked_join(members, members.toDF("other", "key"), ["key"])
+    per_task = [count for _, count in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2000**2
+    assert max(per_task) < 2000**2 / 2
+
+
 def test_prefix_index_finds_all_keys_in_order_of_rank(frame, any_size):
     random = Random(3)
 
