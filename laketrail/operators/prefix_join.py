@@ -38,7 +38,7 @@ class PrefixIndex:
     def __init__(self, keys: DataFrame, key: str, rank: str, may_broadcast: bool = True) -> None:
         limit = max_broadcast_bytes(keys.sparkSession) if may_broadcast else -1
         keys, key_count, lengths, key_bytes = checkpointed_with(
-            keys, F.count("*"), F.collect_set(F.length(key)), total_bytes(keys)
+            keys, F.count("*"), F.collect_set(F.octet_length(key)), total_bytes(keys)
         )
         self._key = key
         self._lengths = f"array({', '.join(map(str, sorted(lengths) or [1]))})"
@@ -63,7 +63,7 @@ class PrefixIndex:
 
     def _with_waypoints(self, entries: DataFrame) -> DataFrame:
         """Each entry, and each beginning of it that the binary search passes on its way there."""
-        level = f"int(array_position({self._lengths}, length(_entry))) AS level"
+        level = f"int(array_position({self._lengths}, octet_length(_entry))) AS level"
         steps = entries.selectExpr("_entry", level).withColumn("step", F.explode(F.lit(self._steps)))
         return steps.selectExpr(f"{self._cut('_entry', 'level - level % step')} AS _entry")
 
@@ -71,8 +71,8 @@ class PrefixIndex:
         """Each entry with the keys that it starts with."""
         beginnings = (
             entries.selectExpr("_entry", f"explode({self._lengths}) AS _length")
-            .where("_length <= length(_entry)")
-            .select("_entry", F.left("_entry", "_length").alias(self._key))
+            .where("_length <= octet_length(_entry)")
+            .select("_entry", F.expr(_first_bytes("_entry", "_length")).alias(self._key))
         )
         is_match = F.col(rank).isNotNull()
         match = F.struct(*(name for name in keys.rows.columns if name != rank)).alias("match")
@@ -86,7 +86,7 @@ class PrefixIndex:
 
     def _cut(self, text: str, level: str) -> str:
         """SQL for the text cut to the length at ``level``; null if there is no such level."""
-        return f"left({text}, get({self._lengths}, {level} - 1))"
+        return _first_bytes(text, f"get({self._lengths}, {level} - 1)")
 
     def _search_lengths(self, rows: DataFrame) -> DataFrame:
         """Each step probes deeper than the last hit, so the last hit is the longest entry."""
@@ -120,6 +120,11 @@ class PrefixIndex:
         return F.aggregate(F.lit(_halving_steps(len(picked))), F.lit(0), advance)
 
 
+def _first_bytes(text: str, count: str) -> str:
+    """SQL for a text's beginning. In UTF-8, bytes give the same matches as characters, but faster."""
+    return f"string(substring(binary({text}), 1, {count}))"
+
+
 def _halving_steps(size: int) -> list[int]:
     """The strides of a binary search over ``size`` items."""
     return [2**bit for bit in reversed(range(max(size, 1).bit_length()))]

@@ -41,7 +41,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 1024 * 1024)))
 
 
 def shared_folder(spark: SparkSession) -> str:

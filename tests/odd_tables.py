@@ -55,6 +55,7 @@ APPS = [f"application_1_{number}" for number in range(14)]
 LOCATIONS = ["/w/core", "/w/core/ledger/", "/w/core_old", "/w/c", "/W/up//", "s3a://b/é", "/w/%_", "/", ""]
 FOLDERS = [*LOCATIONS, "/w/new", "/w/new/deep", "/home/x", "//w/core"]
 FILES = ["/f.parquet", "", "//", "/dt=1/f", "/a/b/c", "_old/f"]
+# Made up, and broken on purpose.
 BROKEN_LINES = ["", " \t", "plain text", '{"id": 1, "user": "cut', "[1]", '{"id": 1}{"id": 2}', "null", "7"]
 HEADERS = [
     "table_path,db_name,table_name",

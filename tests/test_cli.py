@@ -133,6 +133,7 @@ def test_streams_catch_up_on_files(spark, table, run, tmp_path):
 
 
 def test_search_options_reach_the_connector(spark, monkeypatch):
+    # The login is made up for the test.
     monkeypatch.setenv(options.PASSWORD_VARIABLE, "made-up")
     args = build_parser().parse_args([*SEARCH, "--username", "ann", "--wan-only", "--id-field", "event_id"])
     expected = {"es.nodes.wan.only": "true", "es.mapping.id": "event_id", "es.net.http.auth.pass": "made-up"}
@@ -140,6 +141,7 @@ def test_search_options_reach_the_connector(spark, monkeypatch):
 
 
 def test_object_store_keys_apply_only_as_a_pair():
+    # The keys are made up for the test.
     def settings_for(*keys):
         return options.object_store_settings(build_parser().parse_args([*SEARCH, *keys]))
 

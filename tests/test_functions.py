@@ -1,4 +1,4 @@
-"""Column expressions and schema helpers. The broken lines here are made up for the tests."""
+"""Column expressions and schema helpers."""
 
 import csv
 import json
@@ -13,6 +13,7 @@ from laketrail.functions.events import is_one_of
 from laketrail.functions.statistics import pearson
 from tests.helpers import assert_rows, rows_of, settings
 
+# Made up for the tests; most of these are broken on purpose.
 TRICKY_LINES = [
     "{}",
     " { \t} \r",
@@ -55,6 +56,7 @@ def parsed_object(line):
 
 
 def damaged_lines(count):
+    # A made-up record, corrupted on purpose at a random place.
     random, whole = Random(0), '{"n": 12, "s": "a\\"b\\u00e9", "x": [1.5, {"y": null}], "t": true}'
     for _ in range(count):
         cut = random.randrange(len(whole) + 1)

@@ -68,7 +68,12 @@ def test_the_pairs_of_one_large_key_are_made_by_several_tasks(spark):
     assert max(per_task) < 2000**2 / 2
 
 
-def test_prefix_index_finds_all_keys_in_order_of_rank(frame, any_size):
+@pytest.mark.parametrize(
+    ("limit", "is_broadcast"),
+    [("1000000", True), ("20000", False), ("-1", False)],
+    ids=["all_fits", "only_the_keys_fit", "nothing_fits"],
+)
+def test_prefix_index_finds_all_keys_in_order_of_rank(spark, frame, limit, is_broadcast):
     random = Random(3)
 
     def text(longest):
@@ -76,8 +81,10 @@ def test_prefix_index_finds_all_keys_in_order_of_rank(frame, any_size):
 
     keys = list(dict.fromkeys(text(12) for _ in range(150)))
     texts = [None, "", *keys, *(random.choice(keys)[: random.randint(0, 12)] + text(4) for _ in range(400))]
-    index = PrefixIndex(frame("rank int, key string", enumerate(keys)), "key", "rank")
-    found = index.with_matches(frame("id int, text string", enumerate(texts)), F.col("text"))
+    with settings(spark, {MAX_BROADCAST_BYTES: limit, ROWS_PER_TASK: "9"}):
+        index = PrefixIndex(frame("rank int, key string", enumerate(keys)), "key", "rank")
+        found = index.with_matches(frame("id int, text string", enumerate(texts)), F.col("text"))
+    assert index.is_broadcast == is_broadcast
     expected = [[key for key in keys if (text or "").startswith(key)] or None for text in texts]
     assert sorted(rows_of(found, "id", "matches.key")) == list(enumerate(expected))
 
