@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from laketrail.functions.schema import quoted
 
 NEGLIGIBLE = 1e-9
 ROW_OVERHEAD_BYTES = 64
+SLOT_BYTES = 8
 
 
 def zero_if_negligible(value: Column) -> Column:
@@ -38,5 +42,21 @@ def number_range(number: Column) -> Column:
 
 def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: a generous measure of the memory that ``rows`` take in a hash table."""
-    row_bytes = F.octet_length(F.to_json(F.struct(*rows.columns))) + ROW_OVERHEAD_BYTES
-    return F.coalesce(F.sum(row_bytes), F.lit(0))
+    sizes = [_value_bytes(F.col(quoted(field.name)), field.dataType) for field in rows.schema]
+    return F.coalesce(F.sum(sum(sizes, F.lit(ROW_OVERHEAD_BYTES).cast("bigint"))), F.lit(0))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    """The size of a value: a plain number where the type alone decides it."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return SLOT_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return 2 * SLOT_BYTES + sum(_value_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        keys = _value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _value_bytes(F.map_values(value), ArrayType(kind.valueType))
+    if isinstance(kind, ArrayType):
+        none = F.lit(0).cast("bigint")
+        elements = F.aggregate(value, none, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return 2 * SLOT_BYTES + F.coalesce(elements, none)
+    return SLOT_BYTES

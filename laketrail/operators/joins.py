@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.statistics import total_bytes
 from laketrail.operators.skew import HotKeys
-from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_task
+from laketrail.session import checkpointed_with, max_broadcast_bytes, rows_per_task, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,17 @@ class Lookup:
         stored, size = checkpointed_with(rows, total_bytes(rows))
         return cls(stored, keys, size <= max_broadcast_bytes(rows.sparkSession))
 
-    def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, how: str = "left", like: DataFrame | None = None, part_size: int | None = None
+    ) -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is "left", "inner", "left_semi" or "left_anti".
 
         Finding hot keys takes a pass over ``rows``, or over ``like`` if that has the same keys in
-        the same numbers and is cheaper to read.
+        the same numbers and is cheaper to read. A key is hot if it has over ``part_size`` rows.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(self.keys), how)
-        hot = HotKeys.find(rows if like is None else like, self.keys)
+        hot = HotKeys.find(rows if like is None else like, self.keys, part_size=part_size)
         copies = hot.replicate(self.rows, "_salt")
         return hot.scatter(rows, "_salt").join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
@@ -63,6 +65,6 @@ def blocked_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     block = [*keys, "_row", "_column"]
     if tall.any_hot or wide.any_hot:
         # Blocks are small going in and large coming out. Left to itself, Spark would merge them.
-        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(left.sparkSession)
         left, right = left.repartition(tasks, *block), right.repartition(tasks, *block)
     return left.join(right, block).drop("_row", "_column")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -39,9 +40,24 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks read a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def even_share(spark: SparkSession, rows: int) -> int:
+    """How many of so many ``rows`` one task gets if all get the same, up to ``rows_per_task``."""
+    return min(rows_per_task(spark), max(rows // shuffle_partitions(spark), 100))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(128 * 1024 * 1024)))
+    """The measured size up to which a lookup table is sent to every executor.
+
+    Unless it is set, that is 128 MiB, or a sixteenth of the heap that builds the table if less.
+    """
+    number, unit = re.match(r"(\d+)([kmgt]?)", spark.conf.get("spark.driver.memory", "1g").lower()).groups()
+    heap = int(number) * 1024 ** ("kmgt".index(unit or "m") + 1)
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(min(128 * 1024 * 1024, heap // 16))))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -87,3 +103,10 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def scratch_table_with(rows: DataFrame, purpose: str, *measures: Column) -> tuple[Any, ...]:
+    """``rows`` as a scratch table, followed by the values of aggregates taken in the same pass."""
+    observation = Observation()
+    saved = scratch_table(rows.observe(observation, F.struct(*measures).alias("values")), purpose)
+    return saved, *observation.get["values"]
