@@ -3,6 +3,15 @@
 Two fingerprints agree in each sample with a probability equal to the generalised Jaccard similarity
 of the weights: the sum of the smaller weights over the sum of the larger ones (Ioffe, "Improved
 consistent sampling, weighted minhash and L1 sketching", 2010).
+
+For each sample a term draws ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, by hashing. With
+``t = floor(ln(weight) / r + beta)``, the term with the least ``a = c / exp(r * (t - beta + 1))`` wins.
+Logarithms are dear, so the three are made from uniform numbers ``u``, ``v`` and ``w`` as follows:
+
+    c = -ln(u * v)        exp(-r) = w * ln(u) / ln(u * v)        beta = -ln(w) / r
+
+They are independent, because the share of one exponential in a sum of two is uniform and independent
+of the sum. Then ``exp(-a) = u ** exp(-r * t)``, which is just ``u`` for the many terms of weight 1.
 """
 
 from __future__ import annotations
@@ -14,8 +23,8 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.schema import quoted
 
-SAMPLES = 64
-SAMPLE_DIGITS = 6
+SAMPLES = 32
+SAMPLE_DIGITS = 8
 
 
 def fingerprint_texts(docs: DataFrame, by: Sequence[str] = ("doc_id",), samples: int = SAMPLES) -> DataFrame:
@@ -47,14 +56,14 @@ def fingerprint_texts(docs: DataFrame, by: Sequence[str] = ("doc_id",), samples:
 
 def fingerprint_terms(terms: DataFrame, by: Sequence[str], samples: int = SAMPLES) -> DataFrame:
     """The ``fingerprint`` of each group of distinct ``term``s with any positive ``weight``s."""
-    least = [F.min(F.expr(_draw(sample))) for sample in range(samples)]
-    # The least draw stands for the term and step that made it, so its hash names the sample.
-    digits = f"transform(draws, draw -> substring(lpad(hex(xxhash64(draw)), 16, '0'), 1, {SAMPLE_DIGITS}))"
+    winners = [F.max(F.expr(_draw(sample))) for sample in range(samples)]
+    # A winning draw stands for the term and the step ``t`` that made it, so its hash names the sample.
+    digits = f"transform(draws, draw -> right(lpad(hex(xxhash64(draw)), 16, '0'), {SAMPLE_DIGITS}))"
     return (
         terms.select(*by, F.xxhash64("term").alias("term"), F.col("weight").cast("double"))
         .where("weight > 0")
         .groupBy(*by)
-        .agg(F.array(*least).alias("draws"))
+        .agg(F.array(*winners).alias("draws"))
         .select(*by, F.lower(F.array_join(F.expr(digits), "")).alias("fingerprint"))
     )
 
@@ -67,16 +76,24 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def _draw(sample: int) -> str:
-    """SQL for a term's draw in one sample: ``c / exp(r * (t - beta + 1))``, with ``t = floor(ln(weight) / r + beta)``.
+    """SQL for a term's ``exp(-a)`` in one sample. The steps 0 and 1 are recognised without logarithms.
 
-    From four uniform numbers that depend on term and sample alone, ``r = -ln(u1 * u2)`` and
-    ``c = -ln(u3 * u4)`` are Gamma(2, 1), and ``beta = -ln(u1) / r`` is uniform and independent of ``r``.
-    The draw is then ``c * u2 * exp(-r * t)``, and ``t`` is known to be 0 without a logarithm
-    whenever the weight lies between ``u1`` and ``1 / u2``, as a weight of 1 always does.
+    It is all one expression, because Spark compiles each aggregate and each repeated part of it into
+    a method of its own. Further columns would end in one method too long for the JVM to optimise.
     """
-    halves = ("shiftrightunsigned({}, 32)", "({} & 4294967295L)")
-    hashes = (f"xxhash64({2 * sample + which}, term)" for which in (0, 1))
-    u1, u2, u3, u4 = (f"(({half.format(bits)} + 0.5D) * {2.0**-32}D)" for bits in hashes for half in halves)
-    r = f"-ln({u1} * {u2})"
-    shrink = f"exp(-({r}) * floor(ln(weight / {u1}) / {r}))"
-    return f"-ln({u3} * {u4}) * {u2} * if(weight >= {u1} AND weight * {u2} < 1, 1D, {shrink})"
+    first, second = (f"xxhash64({2 * sample + which}, term)" for which in (0, 1))
+    u = _uniform(f"shiftrightunsigned({first}, 12)", bits=52)
+    v = _uniform(f"shiftrightunsigned({second}, 32)", bits=32)
+    w = _uniform(f"({second} & {2**32 - 1}L)", bits=32)
+    decay = f"if(weight = 1, 0D, {w} * ln({u}) / ln({u} * {v}))"
+    t = f"""CASE
+        WHEN weight >= 1 AND {decay} < {w} / weight THEN 0
+        WHEN weight >= 1 AND {decay} * {decay} < {w} / weight THEN 1
+        ELSE floor(ln({w} / weight) / ln({decay}))
+    END"""
+    return f"pow({u}, pow({decay}, {t}))"
+
+
+def _uniform(number: str, bits: int) -> str:
+    """SQL that scales a number of so many bits to lie strictly between 0 and 1."""
+    return f"(({number} + 0.5D) * {2.0**-bits}D)"
