@@ -106,7 +106,8 @@ class _Template:
             aligned = self._densest([start + index for index, _ in align(stretch, self.words)])
             if len(aligned) >= self._needed:
                 yield aligned
-                stretches += [(start, aligned[0]), (aligned[-1] + 1, end)]
+            # What was aligned, whole or not, may have hidden another occurrence beside it.
+            stretches += [(start, aligned[0]), (aligned[-1] + 1, end)]
 
     def _densest(self, aligned: list[int]) -> list[int]:
         """The most aligned words that a passage of the longest allowed span holds."""
