@@ -1,22 +1,25 @@
 """Toxicity scores of deobfuscated text.
 
-The score is a noisy OR: each learnt term of the restored text makes it toxic with a probability of
-its own, so an insult is not diluted by the harmless text around it. Terms are words and their stems.
+Two logistic regressions read the restored text's words and word stems. One weighs how dense they
+are, which tells a rant from the chance use of a doubtful word. The other weighs their mere presence,
+so that plain insults are not diluted by a long harmless text. The score is the higher of the two.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.llm.deobfuscation import Deobfuscator, train_character_model
-from laketrail.llm.documents import per_row, utf8
+from laketrail.llm.documents import per_partition, per_row, utf8
+from laketrail.llm.logistic import fit_logistic, sigmoid
 from laketrail.session import scratch_table_with
 
 THRESHOLD = 0.7
@@ -24,21 +27,38 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = range(4, 8)
 # A term is a candidate if a G-test ties it to toxic texts at p < 0.001, with odds this many times higher.
 _MIN_G, _MIN_ODDS_RATIO = 10.83, 4
-# Every term is taken to have been seen in this many harmless texts more, so none is certain.
-_HARMLESS_PRIOR = 0.1
-_ITERATIONS = 100
+# A term is half as dense as can be if it occurs about once in this many words.
+_HALF_DENSE_WORDS = 100
+_PENALTY = 0.01
+
+
+class Lexicon:
+    """Numbered terms: whole words, and stems, which end in a hyphen."""
+
+    def __init__(self, terms: Sequence[str]) -> None:
+        self.numbers = {term: number for number, term in enumerate(terms)}
+        self._beginnings = frozenset(term[: _STEM_LETTERS[0]] for term in terms)
+
+    def densities(self, words: list[str]) -> tuple[list[int], list[float]]:
+        """The numbers of the terms among the words, and the density of each, between 0 and 1."""
+        shortest, beginnings = _STEM_LETTERS[0], self._beginnings
+        terms = (term for word in words if word[:shortest] in beginnings for term in _terms({word}))
+        counts = sorted(Counter(self.numbers[term] for term in terms if term in self.numbers).items())
+        half = 1 + len(words) / _HALF_DENSE_WORDS
+        return [number for number, _ in counts], [count / (count + half) for _, count in counts]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A character model, each term's ``-log(1 - p)``, and the same for a text without any term."""
+    """A character model, a lexicon, and two sets of weights for its terms, each with the intercept last."""
 
     character_costs: np.ndarray
-    weights: Mapping[str, float]
-    leak: float
+    lexicon: Lexicon
+    density_weights: np.ndarray
+    presence_weights: np.ndarray
 
     @classmethod
     def train(
@@ -48,14 +68,16 @@ class ToxicityModel:
 
         The classifier is fitted on up to ``max_examples`` labelled ids, drawn by a hash, and has up
         to ``max_terms`` terms. Labels with a null id or value are ignored. Texts with the same words
-        count once, as toxic if any of their labels says so. Without toxic examples all scores are 0.
+        count once, as toxic if any of their labels says so. Unless there are examples of both kinds,
+        all scores are 0. Other columns are ignored.
         """
         costs = train_character_model(docs)
-        examples, total, toxic = scratch_table_with(
-            _examples(docs, labels, Deobfuscator(costs), max_examples), "examples", F.count("*"), F.count_if("toxic")
-        )
-        terms = _candidate_terms(examples, toxic, total - toxic, max_terms) if 0 < toxic < total else {}
-        return cls(costs, *_fit(examples.where("toxic"), terms, total - toxic))
+        examples = _examples(docs, labels, Deobfuscator(costs), max_examples)
+        examples, total, toxic = scratch_table_with(examples, "examples", F.count("*"), F.count_if("toxic"))
+        if not 0 < toxic < total:
+            return cls(costs, Lexicon([]), np.array([-np.inf]), np.array([-np.inf]))
+        lexicon = Lexicon(_candidate_terms(examples, toxic, total - toxic, max_terms))
+        return cls(costs, lexicon, *_fit(examples, lexicon))
 
     def restore(self, text: Column | str) -> Column:
         """The text as it is scored: in lower case and plain spelling. Null is empty."""
@@ -64,12 +86,13 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null is empty, and scores like any harmless text."""
-        deobfuscator, weights, leak = Deobfuscator(self.character_costs), dict(self.weights), self.leak
-        known = frozenset(weights)
+        deobfuscator, lexicon = Deobfuscator(self.character_costs), self.lexicon
+        dense, present = self.density_weights, self.presence_weights
 
         def score(data: bytes) -> float:
-            present = known & _terms(deobfuscator.restore(data.decode()))
-            return 1 - math.exp(-leak - math.fsum(map(weights.get, present)))
+            terms, densities = lexicon.densities(_restored_words(deobfuscator, data))
+            by_density = dense[-1] + (dense[terms] * densities).sum()
+            return float(sigmoid(max(by_density, present[-1] + present[terms].sum())))
 
         return per_row(score, "double")(utf8(text))
 
@@ -80,13 +103,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _terms(restored: str) -> set[str]:
-    words = set(_WORD.findall(" ".join(set(restored.split()))))
-    return words.union(*({word[:size] + "-" for word in words if len(word) >= size} for size in _STEM_LETTERS))
+def _restored_words(deobfuscator: Deobfuscator, data: bytes) -> list[str]:
+    return _WORD.findall(deobfuscator.restore(data.decode()))
+
+
+def _terms(words: set[str]) -> set[str]:
+    return words.union(word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, limit: int) -> DataFrame:
-    """``(terms, toxic)`` for the distinct texts of up to ``limit`` labelled ids; terms are joined by blanks."""
+    """``(words, toxic)`` for the distinct restored texts of up to ``limit`` labelled ids."""
     drawn = (
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
         .dropna()
@@ -95,22 +121,32 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    terms = per_row(lambda data: " ".join(sorted(_terms(deobfuscator.restore(data.decode())))), "string")
+    words = per_row(lambda data: " ".join(_restored_words(deobfuscator, data)), "string")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select(terms(utf8("text")).alias("terms"), "toxic")
-        .groupBy("terms")
+        .select(words(utf8("text")).alias("words"), "toxic")
+        .groupBy("words")
         .agg(F.max("toxic").alias("toxic"))
     )
 
 
-def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> dict[str, int]:
-    """The terms that go most clearly with toxic texts, and the number of harmless texts with each."""
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    for batch in batches:
+        texts, toxic_texts = Counter(), Counter()
+        for words, is_toxic in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist()):
+            terms = _terms(set(words.split()))
+            texts.update(terms)
+            toxic_texts.update(terms if is_toxic else ())
+        yield [list(texts), list(texts.values()), [toxic_texts.get(term, 0) for term in texts]]
+
+
+def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> list[str]:
+    """The terms that go most clearly with toxic texts."""
     counts = (
-        examples.select(F.explode(F.split("terms", " ")).alias("term"), "toxic")
+        per_partition(examples, _count_terms, "term string, texts int, toxic int")
         .groupBy("term")
-        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("harmless"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("harmless"))
     )
     a, b = F.col("toxic").cast("double"), F.col("harmless").cast("double")
     share = (a + b) / (toxic + harmless)
@@ -118,24 +154,16 @@ def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int)
     cells += [(toxic - a, (1 - share) * toxic), (harmless - b, (1 - share) * harmless)]
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     has_higher_odds = a * (harmless - b) > _MIN_ODDS_RATIO * b * (toxic - a)
-    chosen = counts.where((F.col("term") != "") & has_higher_odds & (g >= _MIN_G)).orderBy(g.desc(), "term")
-    return dict(chosen.limit(limit).select("term", "harmless").collect())
-
-
-def _fit(toxic_examples: DataFrame, terms: dict[str, int], harmless: int) -> tuple[dict[str, float], float]:
-    """The weights and the leak, by expectation maximisation. Harmless texts enter by their counts alone."""
-    numbers = {term: number for number, term in enumerate(terms)}
-    leak = len(numbers)
-    numbered = per_row(lambda joined: [*(numbers[t] for t in joined.split() if t in numbers), leak], "array<int>")
-    rows = sorted(toxic_examples.select(numbered("terms")).toArrow().column(0).to_pylist())
-    if not rows:
-        return {}, 0.0
-    causes, texts = np.concatenate(rows), np.repeat(np.arange(len(rows)), list(map(len, rows)))
-    exposure = np.bincount(causes) + np.array([*terms.values(), harmless]) + _HARMLESS_PRIOR
-
-    chances = 0.5 * np.bincount(causes) / exposure
-    for _ in range(_ITERATIONS):
-        scores = -np.expm1(np.bincount(texts, np.log1p(-chances)[causes]))
-        chances = np.minimum(chances * np.bincount(causes, 1 / scores[texts]) / exposure, 1 - 1e-9)
-    *weights, leak_weight = (-np.log1p(-chances)).tolist()
-    return dict(zip(terms, weights)), leak_weight
+    chosen = counts.where(has_higher_odds & (g >= _MIN_G)).orderBy(g.desc(), "term").limit(limit)
+    return [row.term for row in chosen.collect()]
+
+
+def _fit(examples: DataFrame, lexicon: Lexicon) -> list[np.ndarray]:
+    """The weights for density and for presence. Only the examples' term numbers are collected."""
+    features = per_row(lambda words: lexicon.densities(words.split()), "terms array<int>, values array<double>")
+    table = examples.select(F.xxhash64("words").alias("order"), "toxic", features("words").alias("features"))
+    table = table.select("order", "toxic", "features.*").toArrow().sort_by("order")
+    terms, values = table["terms"].combine_chunks(), table["values"].combine_chunks().flatten().to_numpy()
+    cells = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+    labels, size = table["toxic"].to_numpy(), len(lexicon.numbers)
+    return [fit_logistic(*cells, each, labels, size, _PENALTY) for each in (values, np.ones(len(values)))]
