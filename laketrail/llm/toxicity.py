@@ -8,7 +8,7 @@ so that plain insults are not diluted by a long harmless text. The score is the
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +27,7 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
 _WORD = re.compile(r"[^\W\d_]+")
-_STEM_LETTERS = range(4, 8)
+_STEM_LETTERS = range(3, 8)
 # A term is a candidate if a G-test ties it to toxic texts at p < 0.001, with odds this many times higher.
 _MIN_G, _MIN_ODDS_RATIO = 10.83, 4
 # A term is half as dense as can be if it occurs about once in this many words.
@@ -40,13 +40,13 @@ class Lexicon:
 
     def __init__(self, terms: Sequence[str]) -> None:
         self.numbers = {term: number for number, term in enumerate(terms)}
-        self._beginnings = frozenset(term[: _STEM_LETTERS[0]] for term in terms)
+        self._beginnings = frozenset(term.rstrip("-")[:4] for term in terms)
 
     def densities(self, words: list[str]) -> tuple[list[int], list[float]]:
         """The numbers of the terms among the words, and the density of each, between 0 and 1."""
-        shortest, beginnings = _STEM_LETTERS[0], self._beginnings
-        terms = (term for word in words if word[:shortest] in beginnings for term in _terms({word}))
-        counts = sorted(Counter(self.numbers[term] for term in terms if term in self.numbers).items())
+        beginnings = self._beginnings
+        terms = _term_counts([word for word in words if word[:4] in beginnings or word[:3] in beginnings])
+        counts = sorted((self.numbers[term], count) for term, count in terms.items() if term in self.numbers)
         half = 1 + len(words) / _HALF_DENSE_WORDS
         return [number for number, _ in counts], [count / (count + half) for _, count in counts]
 
@@ -107,8 +107,8 @@ def _restored_words(deobfuscator: Deobfuscator, data: bytes) -> list[str]:
     return _WORD.findall(deobfuscator.restore(data.decode()))
 
 
-def _terms(words: set[str]) -> set[str]:
-    return words.union(word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size)
+def _term_counts(words: list[str]) -> Counter:
+    return Counter(words + [word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size])
 
 
 def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, limit: int) -> DataFrame:
@@ -132,21 +132,24 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+    """Per batch, in how many texts of each label a term is present, and in how many it is frequent."""
     for batch in batches:
-        texts, toxic_texts = Counter(), Counter()
-        for words, is_toxic in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist()):
-            terms = _terms(set(words.split()))
-            texts.update(terms)
-            toxic_texts.update(terms if is_toxic else ())
-        yield [list(texts), list(texts.values()), [toxic_texts.get(term, 0) for term in texts]]
+        texts = defaultdict(Counter)
+        for joined, is_toxic in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist()):
+            words = joined.split()
+            counts, usual = _term_counts(words), max(1, len(words) // (2 * _HALF_DENSE_WORDS))
+            texts[is_toxic, False].update(counts.keys())
+            texts[is_toxic, True].update([term for term, count in counts.items() if count > usual])
+        for kind, counts in texts.items():
+            yield [list(counts), *(np.full(len(counts), flag) for flag in kind), list(counts.values())]
 
 
 def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> list[str]:
-    """The terms that go most clearly with toxic texts."""
+    """The terms whose presence, or whose frequent use, goes most clearly with toxic texts."""
     counts = (
-        per_partition(examples, _count_terms, "term string, texts int, toxic int")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(F.col("texts") - F.col("toxic")).alias("harmless"))
+        per_partition(examples, _count_terms, "term string, toxic boolean, frequent boolean, texts int")
+        .groupBy("term", "frequent")
+        .agg(F.expr("sum(if(toxic, texts, 0)) AS toxic"), F.expr("sum(if(toxic, 0, texts)) AS harmless"))
     )
     a, b = F.col("toxic").cast("double"), F.col("harmless").cast("double")
     share = (a + b) / (toxic + harmless)
@@ -155,7 +158,7 @@ def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int)
     g = 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells)
     has_higher_odds = a * (harmless - b) > _MIN_ODDS_RATIO * b * (toxic - a)
     chosen = counts.where(has_higher_odds & (g >= _MIN_G)).orderBy(g.desc(), "term").limit(limit)
-    return [row.term for row in chosen.collect()]
+    return sorted({row.term for row in chosen.collect()})
 
 
 def _fit(examples: DataFrame, lexicon: Lexicon) -> list[np.ndarray]:
