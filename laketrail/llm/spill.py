@@ -63,7 +63,7 @@ class BucketQueue:
 
     def __init__(self, budget: int) -> None:
         self._budget, self._held_bytes = budget, 0
-        self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._held: dict[int, bytearray] = defaultdict(bytearray)
         self._runs: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
         self._file: BinaryIO | None = None
 
@@ -71,27 +71,26 @@ class BucketQueue:
         """Add records, which must be ordered by their priorities."""
         starts = np.flatnonzero(np.diff(priorities, prepend=-1)).tolist()
         for priority, start, end in zip(priorities[starts].tolist(), starts, [*starts[1:], len(records)]):
-            self._held[priority].append(records[start:end].copy())
+            self._held[priority] += records[start:end].data
         self._held_bytes += records.nbytes
         if self._held_bytes > self._budget:
             self._spill()
 
     def pop(self, priority: int, count: int) -> np.ndarray:
-        """Remove about ``count`` of the oldest records of a priority, or all if there are fewer."""
-        runs, held = self._runs[priority], self._held[priority]
-        blocks = [np.empty(0, np.int64)]
-        while count > 0 and (runs or held):
-            if runs:
-                offset, size = runs.popleft()
-                if size > count:
-                    runs.appendleft((offset + 8 * count, size - count))
-                self._file.seek(offset)
-                blocks.append(np.frombuffer(self._file.read(8 * min(size, count)), np.int64))
-            else:
-                blocks.append(held.popleft())
-                self._held_bytes -= blocks[-1].nbytes
-            count -= len(blocks[-1])
-        return np.concatenate(blocks)
+        """Remove the ``count`` oldest records of a priority, or all if there are fewer."""
+        runs, held, taken, wanted = self._runs[priority], self._held[priority], bytearray(), 8 * count
+        while runs and len(taken) < wanted:
+            start, end = runs.popleft()
+            self._file.seek(start)
+            taken += self._file.read(min(end - start, wanted - len(taken)))
+            if self._file.tell() < end:
+                runs.appendleft((self._file.tell(), end))
+        from_memory = held[: wanted - len(taken)]
+        del held[: len(from_memory)]
+        self._held_bytes -= len(from_memory)
+        if not runs and not held:
+            del self._runs[priority], self._held[priority]
+        return np.frombuffer(taken + from_memory, np.int64)
 
     def close(self) -> None:
         """Give back the disk space."""
@@ -100,9 +99,8 @@ class BucketQueue:
 
     def _spill(self) -> None:
         self._file = self._file or spill_file()
-        for priority, blocks in self._held.items():
-            if blocks:
-                self._runs[priority].append((self._file.seek(0, os.SEEK_END), sum(map(len, blocks))))
-                self._file.writelines(blocks)
-                blocks.clear()
+        for priority, records in self._held.items():
+            start = self._file.seek(0, os.SEEK_END)
+            self._runs[priority].append((start, start + self._file.write(records)))
+        self._held.clear()
         self._held_bytes = 0
