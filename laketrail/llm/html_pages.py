@@ -120,7 +120,8 @@ class Page:
         parent.style[label] = count = parent.style.get(label, 0) + 1
         # The paragraphs of a text are one node, however many there are; containers are told apart.
         step = label if tag in PROSE_TAGS else f"{label} {count}"
-        self.elements.append(Element(xxh3_64_intdigest(step.encode(), parent.node) >> 1, parent, tag, label, is_furniture))
+        node = xxh3_64_intdigest(step.encode(), parent.node) >> 1
+        self.elements.append(Element(node, parent, tag, label, is_furniture))
         return self.elements[-1]
 
     def _end(self, tag: str) -> None:

@@ -107,8 +107,9 @@ def _ranked(rows: DataFrame, histogram: Mapping[int, int], part_size: int) -> Da
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), parts))
     reached = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
     earlier = rows.groupBy("length", "part").count().withColumn("count", reached - F.col("count"))
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", F.to_json("row")))
-    return rows.join(earlier, ["length", "part"]).select("row", "length", (F.col("count") + in_part - 1).alias("rank"))
+    in_part = Window.partitionBy("length", "part").orderBy("doc_id", "piece", F.xxhash64(F.to_json("row")))
+    rank = F.col("count") + F.row_number().over(in_part) - 1
+    return rows.join(earlier, ["length", "part"]).select("row", "length", rank.alias("rank"))
 
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, ...]]:

@@ -45,34 +45,36 @@ def _double(symbols: DataFrame) -> tuple[dict[int, DataFrame], int]:
     Each suffix has ``left`` symbols, and knows the ``size`` and the ``first`` address of the group
     that shares its rank. ``head`` is its rank for the span 1; ``settled`` the span that made it final.
     """
-    spark = symbols.sparkSession
+    ranked, levels, count = _ranked_by_symbol(symbols), {}, 0
+    span, stretch, is_open = 1, Window.partitionBy(*KEY, "stretch"), F.isnull("settled")
+    while True:
+        later = F.coalesce(F.lead("rank", span).over(stretch.orderBy("place")), F.lit(_END_RANK))
+        level = ranked.withColumns({"later": F.when(is_open, later), "busy": F.max(is_open).over(stretch)})
+        measures = F.count("later"), F.max(F.col("rank") + F.col("size"))
+        levels[span], unsettled, end_rank = scratch_table_with(level, "suffixes", *measures)
+        count = max(count, end_rank or 0)
+        if not unsettled:
+            return levels, count
+        ranked = _refined(levels[span].where("busy"), 2 * span, even_share(symbols.sparkSession, unsettled))
+        span *= 2
+
+
+def _ranked_by_symbol(symbols: DataFrame) -> DataFrame:
+    """The suffixes that start with a repeated symbol, each in its unbroken ``stretch`` of such."""
     symbols, count = scratch_table_with(symbols, "symbols", F.count("*"))
     by_symbol = Series([], "symbol", F.substring("symbol", 1, 2))
     groups = by_symbol.points(symbols, *_group_measures()).where("size > 1")
     ranks = by_symbol.running(groups, rank=(F.sum, F.col("size"))).withColumn("rank", F.expr("rank - size"))
-    in_document = Window.partitionBy(KEY).orderBy("place")
-    ranked = (
+    return (
         Lookup.store(ranks, ["symbol"])
-        .join(symbols, "inner", part_size=even_share(spark, count))
+        .join(symbols, "inner", part_size=even_share(symbols.sparkSession, count))
         .drop("symbol")
         .distinct()
-        .withColumn("stretch", F.col("place") - F.row_number().over(in_document))
+        .withColumn("stretch", F.col("place") - F.row_number().over(Window.partitionBy(KEY).orderBy("place")))
         .withColumn("left", F.max("place").over(Window.partitionBy(*KEY, "stretch")) - F.col("place") + 1)
         .withColumns({"head": F.col("rank"), "settled": F.lit(None).cast("int")})
     )
 
-    levels, span, stretch = {}, 1, Window.partitionBy(*KEY, "stretch")
-    while True:
-        later = F.coalesce(F.lead("rank", span).over(stretch.orderBy("place")), F.lit(_END_RANK))
-        is_open = F.isnull("settled")
-        level = ranked.withColumns({"later": F.when(is_open, later), "busy": F.max(is_open).over(stretch)})
-        measures = F.count("*"), F.count("later"), F.max(F.expr("rank + size"))
-        levels[span], rows, unsettled, highest = scratch_table_with(level, "suffixes", *measures)
-        count = highest or 0 if span == 1 else count
-        if not unsettled:
-            return levels, count
-        ranked, span = _refined(levels[span].where("busy"), 2 * span, even_share(spark, rows)), 2 * span
-
 
 def _group_measures() -> list:
     return [F.count("*").alias("size"), F.min(F.struct(*_ADDRESS)).alias("first")]

@@ -107,7 +107,8 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     A digest takes its input in order, so a conversation's parts are streamed through it one by one.
     """
     parts = format_conversations(conversations).withColumn("conv_id", F.col("conv_id").cast("bigint"))
-    return per_partition(parts.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _read_back, _CHAT_DIGESTS)
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return per_partition(in_order, _read_back, _CHAT_DIGESTS)
 
 
 def _is_held_out() -> Column:
