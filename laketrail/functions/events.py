@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ def is_write() -> Column:
     return is_one_of("access_type", WRITES)
 
 
+def is_data_write() -> Column:
+    """Whether the event puts data into a table."""
+    return is_one_of("access_type", DATA_WRITES)
+
+
 def is_allowed() -> Column:
     """Whether the access was granted."""
     return F.col("allowed") == 1
@@ -60,6 +66,12 @@ def has_table() -> Column:
     return (F.col("db_name") != "") & (F.col("table_name") != "")
 
 
+def scopes(wildcard: str | None) -> Column:
+    """The distinct pairs of names that cover the row's table: each name as it is, or as ``wildcard``."""
+    choices = [(F.col(name), F.lit(wildcard).cast("string").alias(name)) for name in TABLE]
+    return F.array_distinct(F.array(*(F.struct(*names) for names in product(*choices))))
+
+
 def event_date() -> Column:
     """The date of ``event_time``, by which stored events are split into folders."""
     return F.col("event_time").cast("date").alias("event_date")

@@ -26,3 +26,9 @@ def table_folder_of(path: Column) -> Column:
     """The path cut before its first partition folder (``k=v``) or Parquet file."""
     from_first_data_segment = r"(?s)(\A|/)([^/]*=|[^/]*\.parquet(/|\z)).*"
     return strip_trailing_slashes(F.regexp_replace(path, from_first_data_segment, ""))
+
+
+def partition_date_of(path: Column) -> Column:
+    """The date of the path's first segment that is ``dt=`` and a real date; null if there is none."""
+    texts = F.regexp_extract_all(path, F.lit(r"(?:\A|/)dt=((?!0000)\d{4}-\d\d-\d\d)(?=/|\z)"))
+    return F.get(F.array_compact(F.transform(texts, lambda text: text.try_cast("date"))), 0)

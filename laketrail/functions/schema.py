@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StringType, StructField, StructType
 
 NESTED_TYPES = (ArrayType, MapType, StructType)
 
@@ -81,20 +81,39 @@ def merged_type(stored: DataType, arriving: DataType) -> DataType | None:
 def conform_to(rows: DataFrame, stored: StructType, structs_can_grow: bool = True) -> DataFrame:
     """Make ``rows`` fit to be appended to a table with the ``stored`` schema, losing no value.
 
-    A column whose type conflicts with the stored one becomes text. It keeps its name if the
-    stored column is text, and moves to ``<name>_text`` otherwise. New fields inside a struct are
+    Where a column's type conflicts with the stored one, each value that the stored type can hold
+    exactly is converted. The others move, as text, to ``<name>_text``. New fields inside a struct are
     a conflict only for a table whose structs cannot grow.
     """
     columns = []
     for field in rows.schema:
         column = F.col(quoted(field.name))
         known = find_field(stored, field.name) or field
-        name = known.name
         merged = merged_type(known.dataType, field.dataType)
         grows = merged is not None and merged.simpleString() != known.dataType.simpleString()
-        if merged is None or (grows and not structs_can_grow):
-            nested = isinstance(field.dataType, NESTED_TYPES)
-            column = F.to_json(column) if nested else column.cast("string")
-            name = name if isinstance(known.dataType, StringType) else f"{name}_text"
-        columns.append(column.alias(name))
+        if merged is not None and (structs_can_grow or not grows):
+            columns.append(column.alias(known.name))
+        elif isinstance(known.dataType, StringType):
+            columns.append(_converted(column, field.dataType, StringType()).alias(known.name))
+        else:
+            fitted, text = (_converted(column, field.dataType, to) for to in (known.dataType, StringType()))
+            restored = _converted(_converted(fitted, known.dataType, field.dataType), field.dataType, StringType())
+            fits = restored.eqNullSafe(text)
+            columns.append(F.when(fits, fitted).alias(known.name))
+            columns.append(F.when(~fits, text).alias(_text_column(known.name, rows.schema, stored)))
     return rows.select(*columns)
+
+
+def _converted(value: Column, kind: DataType, target: DataType) -> Column:
+    """The value as another type, or null. Nested values go by way of JSON."""
+    if isinstance(kind, NumericType) and isinstance(target, NumericType):
+        return value.try_cast(target)
+    text = F.to_json(value) if isinstance(kind, NESTED_TYPES) else value.cast("string")
+    return F.from_json(text, target) if isinstance(target, NESTED_TYPES) else text.try_cast(target)
+
+
+def _text_column(name: str, arriving: StructType, stored: StructType) -> str:
+    """A name for the misfits of a column that no other column takes."""
+    name, known = f"{name}_text", find_field(stored, f"{name}_text")
+    is_taken = find_field(arriving, name) or (known and known.dataType != StringType())
+    return _text_column(name, arriving, stored) if is_taken else name

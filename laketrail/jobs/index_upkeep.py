@@ -10,6 +10,7 @@ from laketrail.operators.joins import Lookup
 from laketrail.operators.ranking import drop_older_copies
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.lookup import TableLookup
+from laketrail.session import scratch_table
 from laketrail.sources.snapshots import SnapshotTable
 
 LAST_INDEXED = ("indexed_at", "doc_id")
@@ -39,20 +40,21 @@ class EventIndex:
         """
         if self._table.has_batch(load):
             return
-        arrivals = landed.select("event_id", event_date())
+        version = self._table.version()
+        deliveries = scratch_table(drop_older_copies(landed, "event_id", ["landed_at"]).drop("copies"), "landed")
+        arrivals = deliveries.select("event_id", event_date())
         stored = self._table.read().select(arrivals.columns) if self.exists() else arrivals.limit(0)
-        known = stored.join(arrivals.select("event_id").distinct(), "event_id", "left_semi")
+        known = stored.join(arrivals, "event_id", "left_semi")
         known = known.toDF("event_id", "old_date").withColumn("was_stored", F.lit(True))
         replaced = Lookup.store(known, ["event_id"])
         dates = self._table.partitions_of(arrivals.union(replaced.rows.select("event_id", "old_date")))
 
-        deliveries = drop_older_copies(landed, "event_id", ["landed_at"]).drop("copies")
         events = enrich(deliveries, lookup).select("*", event_date(), F.lit(load).alias("load"))
         events = replaced.join(events, like=arrivals).drop("old_date")
         if self.exists():
             staying = replaced.join(self._table.read(dates), "left_anti")
             events = staying.unionByName(events, allowMissingColumns=True)
-        self._table.replace_partitions(events, dates, load)
+        self._table.replace_partitions(events, dates, load, version)
 
     def read(self) -> DataFrame:
         """The stored events."""

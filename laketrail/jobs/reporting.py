@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE
+from laketrail.functions.schema import column_or_null
+from laketrail.plans.load.activity import database_load_by_host
 from laketrail.plans.telemetry.hosts import host_summary
 from laketrail.plans.usage import summaries
-from laketrail.session import checkpointed_with
+from laketrail.session import checkpointed
 from laketrail.sources.indexes import IndexSource, IndexStore
-from laketrail.sources.reports import MAX_SINGLE_FILE_ROWS, Report, print_report, write_report
+from laketrail.sources.reports import Report, print_report, write_report
 
 DEFAULT_METRICS_PATTERN = "metrics-hadoop.*"
+DEFAULT_LOGS_PATTERN = "logs-hadoop.*"
 
 
-def run_audit_reports(
-    events: DataFrame, output: str | None = None, top_n: int = 10, max_file_rows: int = MAX_SINGLE_FILE_ROWS
-) -> list[Report]:
+def run_audit_reports(events: DataFrame, output: str | None = None, top_n: int = 10) -> list[Report]:
     """Write the three reports below ``output``, or print them, from one scan of the events.
 
     Counts add up, so the top users and the table frequencies follow from the user-table summary.
-    A report of over ``max_file_rows`` rows is written in parts instead of through one task.
     """
     user = summaries.user_column(events)
-    summary, pairs, tables = checkpointed_with(
-        summaries.user_resource_summary(events), F.count("*"), F.approx_count_distinct(F.xxhash64(*TABLE))
-    )
+    summary = checkpointed(summaries.user_resource_summary(events))
     top_users = summaries.top_users(summary, top_n, weight="access_count")
     frequency = summaries.resource_access_frequency(summary, weight="access_count")
     reports = [
@@ -34,9 +35,9 @@ def run_audit_reports(
         Report("top_users", top_users, summaries.most_active_first(user)),
         Report("resource_access_frequency", frequency, summaries.hottest_first()),
     ]
-    for report, rows in zip(reports, (pairs, min(top_n, pairs), tables)):
+    for report in reports:
         if output:
-            write_report(report, output, single_file=rows <= max_file_rows)
+            write_report(report, output)
         else:
             print_report(report)
     return reports
@@ -62,9 +63,30 @@ def run_host_metrics(
     summary = host_summary(metrics, (log_source or source).read(logs_pattern) if logs_pattern else None)
     if run_no is not None:
         summary = summary.select(F.lit(run_no).alias("run_no"), "*")
+    _append_or_print(Report("host_summary", summary, ["host"]), output)
+    return True
+
+
+def run_host_load(
+    events: Sequence[DataFrame], metrics: DataFrame, logs: DataFrame, output: tuple[IndexStore, str] | None = None
+) -> None:
+    """Report which databases keep which hosts busy; append that to the ``output`` index or print it.
+
+    ``events`` are the audit indexes, whose other fields may differ. Any input may be a missing index.
+    """
+    accesses = reduce(DataFrame.union, map(_accesses, events))
+    load = database_load_by_host(accesses, metrics, logs)
+    _append_or_print(Report("host_load", load, ["host", F.desc("access_count"), "db_name"]), output)
+
+
+def _accesses(index: DataFrame) -> DataFrame:
+    host, database, broken = (column_or_null(index.schema, n, "string") for n in ("host", "db_name", "broken_line"))
+    return index.where(broken.isNull()).select(host.cast("string").alias("host"), database.alias("db_name"))
+
+
+def _append_or_print(report: Report, output: tuple[IndexStore, str] | None) -> None:
     if output:
         store, index = output
-        store.append(index, summary)
+        store.append(index, report.rows)
     else:
-        print_report(Report("host_summary", summary, ["host"]))
-    return True
+        print_report(report)

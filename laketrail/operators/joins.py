@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.statistics import total_bytes
@@ -32,18 +32,33 @@ class Lookup:
         return cls(stored, keys, size <= max_broadcast_bytes(rows.sparkSession))
 
     def join(
-        self, rows: DataFrame, how: str = "left", like: DataFrame | None = None, part_size: int | None = None
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        like: DataFrame | None = None,
+        part_size: int | None = None,
+        where: Column | None = None,
     ) -> DataFrame:
         """Join ``rows`` to the lookup; ``how`` is "left", "inner", "left_semi" or "left_anti".
 
         Finding hot keys takes a pass over ``rows``, or over ``like`` if that has the same keys in
         the same numbers and is cheaper to read. A key is hot if it has over ``part_size`` rows.
+        ``where`` is a further condition of a match, on other columns than the keys.
         """
         if self.is_small:
-            return rows.join(F.broadcast(self.rows), list(self.keys), how)
+            return _joined(rows, F.broadcast(self.rows), list(self.keys), how, where)
         hot = HotKeys.find(rows if like is None else like, self.keys, part_size=part_size)
         copies = hot.replicate(self.rows, "_salt")
-        return hot.scatter(rows, "_salt").join(copies, [*self.keys, "_salt"], how).drop("_salt")
+        return _joined(hot.scatter(rows, "_salt"), copies, [*self.keys, "_salt"], how, where).drop("_salt")
+
+
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
+    if where is None:
+        return left.join(right, keys, how)
+    twins = {key: f"_their_{key}" for key in keys}
+    for key, twin in twins.items():
+        where &= F.col(key) == F.col(twin)
+    return left.join(right.withColumnsRenamed(twins), where, how).drop(*twins.values())
 
 
 def lookup_join(

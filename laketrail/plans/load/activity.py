@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, has_table, is_denied
-from laketrail.functions.times import HOUR
+from laketrail.functions.times import HOUR, hour_start
 from laketrail.operators.joins import lookup_join
 from laketrail.operators.series import Series
 from laketrail.plans.load.hourly import HOST_HOUR, hourly_load, with_host_hour
-from laketrail.plans.telemetry.hosts import ALLOCATED_MB, host_of
-from laketrail.plans.telemetry.polls import HEAVY_LOAD_PCT, cpu_readings, datanode_throughput
+from laketrail.plans.telemetry.hosts import ALLOCATED_MB, host_of, metric_of
+from laketrail.plans.telemetry.polls import COUNTERS, HEAVY_LOAD_PCT, counter_steps, cpu_readings
 from laketrail.session import checkpointed
 
 
@@ -98,13 +98,37 @@ def load_at_access(events: DataFrame, metrics: DataFrame, max_age: timedelta = H
 
 
 def unaudited_host_hours(events: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Hours in which a data node's counters show traffic but no audit event names that host."""
-    audited = with_host_hour(events).select(HOST_HOUR).distinct()
+    """Bytes that a data node moved between two polls although no audit event from one to the other names it.
+
+    They are summed by the hour of the later poll; ``silent_from`` is the earliest poll involved.
+    Host names are compared, and given, in lower case.
+    """
+    steps = counter_steps(metrics, F.lower(host_of(metrics))).where(F.greatest(*COUNTERS) > 0)
+    audits = events.select(F.lower("host").alias("host"), F.col("event_time").alias("ts")).dropna().distinct()
     return (
-        datanode_throughput(metrics)
-        .where((F.col("bytes_read") > 0) | (F.col("bytes_written") > 0))
-        .join(audited, HOST_HOUR, "left_anti")
-        .select(*HOST_HOUR, "bytes_read", "bytes_written")
+        Series.over_time(["host"], "ts")
+        .as_of(checkpointed(steps), audits.withColumn("last_audit", F.col("ts")), "last_audit")
+        .where(F.col("last_audit").isNull() | (F.col("last_audit") < F.col("since")))
+        .groupBy("host", hour_start(F.col("ts")).alias("hour_start"))
+        .agg(*(F.sum(name).alias(name) for name in COUNTERS), F.min("since").alias("silent_from"))
+    )
+
+
+def database_load_by_host(events: DataFrame, metrics: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each database's accesses and share of them on each host, beside the host's CPU load and log count."""
+    accesses = checkpointed(events.groupBy("host", "db_name").agg(F.count("*").alias("access_count")))
+    cpu = metrics.groupBy(host_of(metrics)).agg(F.avg(metric_of(metrics, "cpu_pct")).alias("avg_cpu_pct"))
+    hosts = (
+        accesses.groupBy("host")
+        .agg(F.sum("access_count").alias("host_accesses"))
+        .join(cpu, "host", "left")
+        .join(logs.groupBy(host_of(logs)).agg(F.count("*").alias("log_count")), "host", "left")
+    )
+    # Inside a struct, the null host finds its own total too.
+    accesses, hosts = (rows.withColumn("host", F.struct("host")) for rows in (accesses, hosts))
+    share = (F.col("access_count") / F.col("host_accesses")).alias("host_share")
+    return lookup_join(accesses, hosts, ["host"]).select(
+        "host.host", "db_name", "access_count", share, "avg_cpu_pct", "log_count"
     )
 
 

@@ -5,54 +5,54 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.load import activity, correlations
-from laketrail.sources.tables import read_tables
+from laketrail.sources.tables import DataFolder, read_tables
 
 
-def activity_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_by_host(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Audit activity beside resource use, host by host."""
     return activity.activity_by_host(*_events_and_metrics(spark, data_dir))
 
 
-def datanode_load_during_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def datanode_load_during_access(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which data nodes were under heavy load in hours of frequent table access."""
     return activity.load_during_access(*_events_and_metrics(spark, data_dir))
 
 
-def user_load_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_load_attribution(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which users are behind overloaded hosts."""
     return activity.user_load_attribution(*_events_and_metrics(spark, data_dir))
 
 
-def load_at_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_at_access(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every audit event with the latest load reading of the host that served it."""
     events, metrics = _events_and_metrics(spark, data_dir)
     return activity.load_at_access(events.select("doc_id", "host", "event_time"), metrics)
 
 
-def unaudited_host_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def unaudited_host_hours(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Possible blind spots of the audit trail: data nodes that moved data in hours without audits."""
     return activity.unaudited_host_hours(*_events_and_metrics(spark, data_dir))
 
 
-def gc_denial_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def gc_denial_correlation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether name node garbage-collection pauses go with denials, in the same hour or shifted."""
     return correlations.gc_denial_correlation(*_events_and_metrics(spark, data_dir))
 
 
-def table_pressure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_pressure_correlation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether activity on a table goes with CPU or memory pressure on a particular data node."""
     return correlations.table_pressure_correlation(*_events_and_metrics(spark, data_dir))
 
 
-def log_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_load_correlation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether log volume and log errors go with CPU load, host by host."""
     return correlations.log_load_correlation(*read_tables(spark, data_dir, "log_docs", "metric_docs"))
 
 
-def host_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_load_model(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How much of each data node's CPU load its reads and writes explain."""
     return correlations.host_load_model(*_events_and_metrics(spark, data_dir))
 
 
-def _events_and_metrics(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def _events_and_metrics(spark: SparkSession, data_dir: DataFolder) -> list[DataFrame]:
     return read_tables(spark, data_dir, "audit_index", "metric_docs")

@@ -17,6 +17,7 @@ from laketrail.plans.telemetry.hosts import ALLOCATED_MB, host_of
 from laketrail.session import checkpointed
 
 HEAVY_LOAD_PCT = 80
+COUNTERS = ("bytes_read", "bytes_written")
 
 
 def cpu_readings(metrics: DataFrame, component: str | None = "datanode") -> DataFrame:
@@ -48,28 +49,37 @@ def app_allocation_profile(metrics: DataFrame) -> DataFrame:
     )
 
 
-def datanode_throughput(metrics: DataFrame) -> DataFrame:
-    """Bytes read and written per data node and hour. A falling counter means a restart from zero."""
-    counters = ("bytes_read", "bytes_written")
+def counter_steps(metrics: DataFrame, host: Column) -> DataFrame:
+    """The bytes that a data node moved from one poll, ``since``, to the next, ``ts``.
+
+    A falling counter means that the node has ``restarted`` from zero.
+    """
     readings = metrics.select(
-        host_of(metrics), "ts", "doc_id", *(f"hadoop.datanode.{name}" for name in counters)
-    ).where(all_present("host", "ts", *counters))
+        host.alias("host"), "ts", "doc_id", *(f"hadoop.datanode.{name}" for name in COUNTERS)
+    ).where(all_present("host", "ts", *COUNTERS))
     series = Series.over_time(["host"], "ts")
-    steps = series.previous(series.points(readings, *map(_last_sent, counters)), *counters)
+    steps = series.previous(series.points(readings, *map(_last_sent, COUNTERS)), *COUNTERS)
 
-    read_fell, written_fell = (F.col(name) < F.col("previous")[name] for name in counters)
+    read_fell, written_fell = (F.col(name) < F.col("previous")[name] for name in COUNTERS)
     restarted = read_fell | written_fell
 
     def increase(name: str) -> Column:
-        return F.col(name) - F.when(restarted, 0).otherwise(F.col("previous")[name])
+        return (F.col(name) - F.when(restarted, 0).otherwise(F.col("previous")[name])).alias(name)
+
+    return steps.where(F.col("previous").isNotNull()).select(
+        "host", F.col("previous.ts").alias("since"), "ts", *map(increase, COUNTERS), restarted.alias("restarted")
+    )
+
 
+def datanode_throughput(metrics: DataFrame) -> DataFrame:
+    """Bytes read and written per data node and hour; a step counts in the hour of its later poll."""
     return (
-        steps.where(F.col("previous").isNotNull())
+        counter_steps(metrics, host_of(metrics))
         .groupBy("host", hour_start(F.col("ts")).alias("hour_start"))
         .agg(
-            *(F.sum(increase(name)).alias(name) for name in counters),
+            *(F.sum(name).alias(name) for name in COUNTERS),
             F.count("*").alias("step_count"),
-            F.count_if(restarted).alias("restart_count"),
+            F.count_if("restarted").alias("restart_count"),
         )
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -110,3 +110,15 @@ def scratch_table_with(rows: DataFrame, purpose: str, *measures: Column) -> tupl
     observation = Observation()
     saved = scratch_table(rows.observe(observation, F.struct(*measures).alias("values")), purpose)
     return saved, *observation.get["values"]
+
+
+def bucketed_table(rows: DataFrame, keys: Sequence[str], purpose: str) -> DataFrame:
+    """``rows`` as a scratch table that later joins on ``keys`` read without shuffling it again."""
+    spark, name = rows.sparkSession, f"laketrail_{uuid.uuid4().hex}"
+    buckets = shuffle_partitions(spark)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.saveAsTable(name, format="parquet", path=scratch_folder(spark, purpose))
+    stored = spark.table(name)
+    # The DataFrame remembers the buckets. Only the catalog's entry goes; the files stay.
+    spark.sql(f"DROP TABLE {name}")
+    return stored

@@ -11,13 +11,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from laketrail.functions.schema import conform_to, empty_frame, find_field
-from laketrail.sources.snapshots import SnapshotTable, read_folder
+from laketrail.functions.schema import conform_to, empty_frame, find_field, merged_type
+from laketrail.sources.snapshots import SCHEMA_FILE, SnapshotTable, noted_schema, read_folder
 from laketrail.sources.storage import Storage, name_of
 
 DEFAULT_PORT = 9200
@@ -46,21 +47,29 @@ class FolderIndexes:
 
     def read(self, pattern: str) -> DataFrame:
         folders = Storage(self.spark).glob(f"{self.root}/[!_.]*")
-        matching = [folder for folder in folders if matches(pattern, name_of(folder))]
+        matching = [folder for folder in folders if matches(pattern, unquote(name_of(folder)))]
         if not matching:
             return empty_frame(self.spark, StructType())
         return _stacked([read_folder(self.spark, folder) for folder in matching])
 
     def append(self, index: str, documents: DataFrame) -> None:
-        table = SnapshotTable(self.spark, f"{self.root}/{index}")
+        table = SnapshotTable(self.spark, f"{self.root}/{quote(index, '')}")
         if table.exists():
             raise ValueError(f"{table.path} is kept by another job and cannot be appended to")
-        conform_to(documents, self.read(index).schema).write.mode("append").parquet(table.path)
+        storage, stored = Storage(self.spark), noted_schema(self.spark, table.path)
+        if stored is None:
+            has_files = storage.exists(f"{table.path}/[!_.]*")
+            stored = read_folder(self.spark, table.path).schema if has_files else StructType()
+        documents = conform_to(documents, stored)
+        # Noted first, so that it covers every file. It spares later runs the reading of all footers.
+        schema = merged_type(stored, documents.schema).toNullable()
+        storage.write_text(f"{table.path}/{SCHEMA_FILE}", schema.json(), overwrite=True)
+        documents.write.mode("append").parquet(table.path)
 
 
 @dataclass(frozen=True)
 class TableIndexes:
-    """Each index is a table of a catalog database; ``-`` and ``.`` in its name become ``_``."""
+    """Each index is a table of a catalog database; ``-`` and ``.`` become ``_dash_`` and ``_dot_``."""
 
     spark: SparkSession
     database: str = "default"
@@ -86,7 +95,8 @@ class TableIndexes:
 
     @staticmethod
     def _table_name(index: str) -> str:
-        return re.sub(r"[^\w*]", "_", index.lower())
+        spelled = {"-": "dash", ".": "dot"}
+        return re.sub(r"[^a-z0-9_*]", lambda sign: f"_{spelled.get(sign[0], ord(sign[0]))}_", index.lower())
 
 
 @dataclass(frozen=True)
@@ -132,6 +142,11 @@ class ExportedIndexes:
         like = re.sub(r"([%_\\])", r"\\\1", pattern).replace("*", "%")
         return self.documents.where(F.col("index_name").like(like))
 
+    def copy_to(self, store: IndexStore) -> None:
+        """Append each index to its namesake in ``store``."""
+        for (index,) in self.documents.select("index_name").dropna().distinct().collect():
+            store.append(index, self.documents.where(F.col("index_name") == index))
+
 
 def matches(pattern: str, index: str) -> bool:
     """Whether the index name fits the pattern, in which only ``*`` is special."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +24,16 @@ def require_mapping_columns(mapping: DataFrame, *others: str) -> None:
         raise MappingError(f"The mapping lacks these columns: {', '.join(sorted(missing))}")
 
 
-def read_mapping(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+def read_mapping(spark: SparkSession, path: str) -> DataFrame:
     """``(seq, table_path, db_name, table_name)`` from a CSV file, or several with one header.
 
-    Values stay text, so ``007`` keeps its zeros. ``seq`` orders the rows as they stand in the
-    files, taken by name. ``options`` go to Spark's CSV reader.
+    Values stay text, so ``007`` keeps its zeros. An empty field is null unless it is quoted. A quoted
+    value may span lines, so each file is read by one task: split a very large mapping into several.
+    ``seq`` orders the rows as they stand in the files, taken by name.
     """
-    settings = {"header": "true", "escape": '"', "enforceSchema": "false", **(options or {})}
-    rows = spark.read.options(**settings).csv(path)
+    rows = spark.read.csv(
+        path, header=True, escape='"', enforceSchema=False, multiLine=True, nullValue=uuid.uuid4().hex
+    )
     require_mapping_columns(rows)
     seq = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return rows.select(seq.alias("seq"), *(F.col(name).alias(name) for name in REQUIRED_COLUMNS))

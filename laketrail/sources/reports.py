@@ -16,10 +16,6 @@ from laketrail.sources.storage import Storage, name_of
 
 log = logging.getLogger(__name__)
 
-# One file means one writing task, which is reasonable only up to a point.
-MAX_SINGLE_FILE_ROWS = 20_000_000
-PARTS_HEADER = "parts_folder"
-
 # Null is an empty field and the empty string is "". Outer spaces and microseconds are kept.
 _CSV_OPTIONS = {
     "header": "true",
@@ -41,36 +37,26 @@ class Report:
     order: Sequence[str | Column]
 
 
-def write_report(report: Report, output: str, single_file: bool = True) -> None:
+def write_report(report: Report, output: str) -> None:
     """Write ``<output>/<name>/<name>.csv``, which replaces an earlier run's file in one step.
 
-    Without ``single_file`` all tasks write ordered parts to a new subfolder, and the CSV file
-    holds only that folder's name.
+    It is one ordered file at any size. The task that writes it sorts on disk where it has to.
     """
     storage = Storage(report.rows.sparkSession)
     folder = f"{output}/{report.name}"
     with storage.draft_folder(folder) as draft:
-        if single_file:
-            ordered = report.rows.repartition(1).sortWithinPartitions(*report.order)
-            ordered.write.options(**_CSV_OPTIONS).csv(f"{draft}/rows")
-            (finished,) = storage.glob(f"{draft}/rows/*.csv")
-        else:
-            parts, finished = f"parts-{uuid.uuid4().hex}", f"{draft}/pointer.csv"
-            report.rows.orderBy(*report.order).write.options(**_CSV_OPTIONS).csv(f"{folder}/{parts}")
-            storage.write_text(finished, f"{PARTS_HEADER}\n{parts}\n")
+        ordered = report.rows.repartition(1).sortWithinPartitions(*report.order)
+        ordered.write.options(**_CSV_OPTIONS).csv(f"{draft}/rows")
+        (finished,) = storage.glob(f"{draft}/rows/*.csv")
         storage.publish(finished, f"{folder}/{report.name}.csv")
     log.info("Wrote report %s", folder)
 
 
 def read_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a written report, with nulls and empty strings kept apart."""
-    source = f"{folder}/{name_of(folder)}.csv"
-    header, _, rest = Storage(spark).read_text(source, max_bytes=100).partition("\n")
-    if header == PARTS_HEADER:
-        source = f"{folder}/{rest.strip()}"
     # Unquoted empty fields are always null; an unused marker keeps quoted ones from being so too.
     options = {**_CSV_OPTIONS, "multiLine": "true", "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**options).csv(source)
+    return spark.read.schema(schema).options(**options).csv(f"{folder}/{name_of(folder)}.csv")
 
 
 def print_rows(rows: DataFrame) -> None:

@@ -1,18 +1,20 @@
 """Parquet tables that jobs can change atomically and exactly once per batch.
 
-A write goes to a new folder under ``data/``. It takes effect when a small commit file, which
-lists the table's current folders, appears under ``commits/``. So a job that dies midway leaves
-the table as it was, a merge can read the rows it replaces, and a batch that is offered again is
-recognised by the name of its commit. Nothing is ever deleted: ``superseded_folders`` tells a
-retention job what is no longer needed. A table has one writer at a time.
+A write goes to a new folder under ``data/``. It takes effect when a small numbered commit file,
+which lists the table's current folders, appears under ``commits/``. So a job that dies midway leaves
+the table as it was, a merge can read the rows it replaces, and of two overlapping writes the second
+fails. Folders that earlier runs wrote are never deleted: ``superseded_folders`` lists those that
+are no longer needed.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import quote
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +27,31 @@ from laketrail.sources.storage import Storage, name_of
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 VERSION = "_version"
+SCHEMA_FILE = "_schema.json"
+FOLDERS_PER_MERGE = 8
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another run has changed the table since this one read it."""
+
+
+@dataclass(frozen=True)
+class _Snapshot:
+    version: int = 0
+    schema: StructType | None = None
+    folders: Sequence[str] = ()
+    batch: str | None = None
 
 
 class SnapshotTable:
-    """The table at ``path``, optionally split into folders by a date or small integer column."""
+    """The table at ``path``, optionally split into folders by a column of dates, numbers or plain words."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._storage = Storage(spark)
         self._partition_by = partition_by
+        self._last_seen = _Snapshot()
+        self._own_folders: set[str] = set()
         self.path = path
 
     def exists(self) -> bool:
@@ -42,90 +60,131 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The number of commits so far."""
-        latest = self._latest_commit()
-        return int(name_of(latest).partition("=")[0]) if latest else 0
+        return self._snapshot().version
 
-    def has_batch(self, batch: str) -> bool:
+    def has_batch(self, batch: str | None) -> bool:
         """Whether a write under this batch name has been committed."""
-        return self._storage.exists(f"{self.path}/commits/*={quote(batch, '')}.json")
+        return bool(batch) and (self._snapshot().batch == batch or self._storage.is_file(self._batch_file(batch)))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of ``partitions`` as ``partitions_of`` names them."""
-        schema, folders = self._snapshot()
-        if schema is None:
+        current = self._snapshot()
+        if current.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        wanted = [f for f in folders if partitions is None or _partition_of(f) in partitions]
-        if not wanted:
-            return empty_frame(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in wanted))
-        return rows.select(*map(quoted, schema.names))
+        wanted = [f for f in current.folders if partitions is None or _partition_of(f) in partitions]
+        return self._rows(current.schema, wanted)
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions: their values as text."""
-        return set(map(_partition_of, self._snapshot()[1]))
+        return set(map(_partition_of, self._snapshot().folders))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` fall into."""
-        return set(rows.agg(self._partition_names()).first()[0])
+        return set(rows.agg(self.partition_names()).first()[0])
+
+    def partition_names(self) -> Column:
+        """Aggregate: the names of the partitions that the rows fall into."""
+        return F.collect_set(F.coalesce(F.col(self._partition_by).cast("string"), F.lit(NULL_PARTITION)))
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. They may bring new columns and lack stored ones."""
+        """Add rows. They may bring new columns and lack stored ones.
+
+        Every few folders of a partition are merged into one, and every few of those again, so their
+        number grows with the logarithm of the number of appends.
+        """
         self.replace_partitions(rows, set(), batch)
+        while crowded := _crowded((current := self._snapshot()).folders):
+            kept = [folder for folder in current.folders if folder not in crowded]
+            merged = self._write(self._rows(current.schema, crowded), _merges_of(min(crowded)) + 1)
+            self._commit(current, current.schema, kept + merged)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table."""
-        if not (batch and self.has_batch(batch)):
-            self._commit(rows, rows.schema, [], batch)
+        if not self.has_batch(batch):
+            self._commit(self._snapshot(), rows.schema, self._write(rows), batch)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], batch: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        batch: str | None = None,
+        read_version: int | None = None,
     ) -> None:
-        """Put ``rows`` in the place of the named partitions; all others stay untouched."""
-        if batch and self.has_batch(batch):
+        """Put ``rows`` in the place of the named partitions; all others stay untouched.
+
+        If the rows derive from the table, ``read_version`` is its version before they were read.
+        """
+        if self.has_batch(batch):
             return
-        schema, folders = self._snapshot()
-        if schema is not None:
-            rows = conform_to(rows, schema)
-        kept = [folder for folder in folders if _partition_of(folder) not in partitions]
-        self._commit(rows, merged_type(schema or rows.schema, rows.schema), kept, batch)
+        current = self._snapshot()
+        if read_version not in (None, current.version):
+            raise ConcurrentWriteError(f"{self.path} has changed since version {read_version}")
+        if current.schema is not None:
+            rows = conform_to(rows, current.schema)
+        schema = merged_type(current.schema or rows.schema, rows.schema)
+        self._commit(current, schema, _outside(current.folders, partitions) + self._write(rows), batch)
+
+    def drop_partitions(self, partitions: Collection[str]) -> None:
+        """Take the named partitions out of the table."""
+        current = self._snapshot()
+        if len(kept := _outside(current.folders, partitions)) < len(current.folders):
+            self._commit(current, current.schema, kept)
 
     def merge(
         self, changes: DataFrame, fold: Callable[[DataFrame], DataFrame], batch: str | None = None
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``fold`` of old rows plus changes."""
-        if batch and self.has_batch(batch):
+        if self.has_batch(batch):
             return
-        changes, touched = checkpointed_with(changes, self._partition_names())
-        if self.exists():
+        changes, touched = checkpointed_with(changes, self.partition_names())
+        if version := self.version():
             changes = self.read(set(touched)).unionByName(changes, allowMissingColumns=True)
-        self.replace_partitions(fold(changes), set(touched), batch)
+        self.replace_partitions(fold(changes), set(touched), batch, version)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current rows do not use. Only meaningful while nothing writes."""
-        current = tuple(f"/{folder}" for folder in self._snapshot()[1])
+        current = tuple(f"/{folder}" for folder in self._snapshot().folders)
         return [folder for folder in self._folders_of("_write=*") if not folder.endswith(current)]
 
-    def _partition_names(self) -> Column:
-        name = F.coalesce(F.col(self._partition_by).cast("string"), F.lit(NULL_PARTITION))
-        return F.collect_set(name)
-
-    def _latest_commit(self) -> str | None:
-        return self._storage.last_match(f"{self.path}/commits/*=*.json")
-
-    def _snapshot(self) -> tuple[StructType | None, list[str]]:
-        commit = self._latest_commit()
-        if commit is None:
-            return None, []
-        latest = json.loads(self._storage.read_text(commit))
-        return StructType.fromJson(latest["schema"]), latest["folders"]
+    def delete_own_superseded_folders(self) -> None:
+        """Delete the folders that this very object wrote and that the current rows do not use."""
+        for folder in self._own_folders - set(self._snapshot().folders):
+            self._storage.delete_own(f"{self.path}/data/{folder}")
+            self._own_folders.remove(folder)
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.path}/commits/{version:010d}.json"
+
+    def _batch_file(self, batch: str) -> str:
+        return f"{self.path}/batches/{hashlib.sha256(batch.encode()).hexdigest()}"
+
+    def _snapshot(self) -> _Snapshot:
+        """The latest commit, found in a logarithmic number of probes instead of by listing them all."""
+        version, stride = self._last_seen.version, 1
+        while stride:
+            if self._storage.is_file(self._commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        if version > self._last_seen.version:
+            commit = json.loads(self._storage.read_text(self._commit_file(version)))
+            schema = StructType.fromJson(commit["schema"])
+            self._last_seen = _Snapshot(version, schema, commit["folders"], commit["batch"])
+        return self._last_seen
 
     def _folders_of(self, write: str) -> list[str]:
         below = f"/{self._partition_by}=*" if self._partition_by else ""
         return self._storage.glob(f"{self.path}/data/{write}{below}")
 
-    def _commit(self, rows: DataFrame, schema: StructType, kept: list[str], batch: str | None) -> None:
-        write = f"_write=w{uuid.uuid4().hex}"
+    def _rows(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        return rows.select(*map(quoted, schema.names))
+
+    def _write(self, rows: DataFrame, merges: int = 0) -> list[str]:
+        write = f"_write={merges}w{uuid.uuid4().hex}"
         if self._partition_by:
             # Rebalancing gives each partition few files, yet splits one that holds most rows.
             balanced = rows.hint("rebalance", self._partition_by)
@@ -134,9 +193,18 @@ class SnapshotTable:
         else:
             rows.write.parquet(f"{self.path}/data/{write}")
             written = [write]
-        commit = f"{self.path}/commits/{self.version() + 1:010d}={quote(batch or '', '')}.json"
-        content = {"schema": schema.toNullable().jsonValue(), "folders": kept + written}
-        self._storage.write_text(commit, json.dumps(content))
+        self._own_folders.update(written)
+        return written
+
+    def _commit(self, base: _Snapshot, schema: StructType, folders: list[str], batch: str | None = None) -> None:
+        # The latest commit vouches for its own batch; a mark does so once another follows it.
+        if base.batch and not self._storage.is_file(self._batch_file(base.batch)):
+            self._storage.write_text(self._batch_file(base.batch), "")
+        content = {"schema": schema.toNullable().jsonValue(), "folders": folders, "batch": batch}
+        try:
+            self._storage.write_text(self._commit_file(base.version + 1), json.dumps(content))
+        except FileExistsError as error:
+            raise ConcurrentWriteError(f"{self.path} has changed since version {base.version}") from error
 
 
 class KeyedTable:
@@ -159,29 +227,56 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
-        version = self._table.version() + 1
+        version = self._table.version()
         # The keys are noted in the schema, for readers that know nothing but the table's path.
-        stamp = F.lit(version).alias(VERSION, metadata={"keys": list(self._keys)})
-        if version > 1 and version % self._compact_every == 0:
-            rows = self._table.read().unionByName(changes.select("*", stamp))
-            self._table.replace(_current(rows, self._keys).drop(VERSION).select("*", stamp))
-        else:
-            self._table.append(changes.select("*", stamp))
+        stamp = F.lit(version + 1).alias(VERSION, metadata={"keys": list(self._keys)})
+        rows, replaced = changes.select("*", stamp), set()
+        if version and (version + 1) % self._compact_every == 0:
+            rows = _current(self._table.read().unionByName(rows), self._keys).drop(VERSION).select("*", stamp)
+            replaced = self._table.partitions()
+        self._table.replace_partitions(rows, replaced, read_version=version)
 
 
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of either kind of table, or plain Parquet files with all their columns."""
+def read_folder(spark: SparkSession, path: str, merge_schemas: bool = True) -> DataFrame:
+    """The current rows of either kind of table, or plain Parquet files.
+
+    Plain files have the schema noted beside them. Without one they have the columns of all files,
+    or, without ``merge_schemas``, those of any one.
+    """
     table = SnapshotTable(spark, path)
     if not table.exists():
-        return spark.read.parquet(path, mergeSchema=True)
+        schema = noted_schema(spark, path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path, mergeSchema=merge_schemas)
     rows = table.read()
     stamp = find_field(rows.schema, VERSION)
     return _current(rows, stamp.metadata["keys"]).drop(VERSION) if stamp and stamp.metadata else rows
 
 
+def noted_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema that appends have noted in a folder of plain Parquet files, if any."""
+    storage, file = Storage(spark), f"{path}/{SCHEMA_FILE}"
+    return StructType.fromJson(json.loads(storage.read_text(file))) if storage.is_file(file) else None
+
+
 def _current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(rows, keys, [VERSION]).select(rows.columns)
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _merges_of(folder: str) -> int:
+    return int(folder.removeprefix("_write=").partition("w")[0])
+
+
+def _outside(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
+    return [folder for folder in folders if _partition_of(folder) not in partitions]
+
+
+def _crowded(folders: Sequence[str]) -> set[str]:
+    """The least merged folders of which a partition has enough for another merge."""
+    counts = Counter((_merges_of(folder), _partition_of(folder)) for folder in folders)
+    full = {kind for kind, count in counts.items() if count >= FOLDERS_PER_MERGE}
+    least, _ = min(full, default=(0, ""))
+    return {f for f in folders if _merges_of(f) == least and (least, _partition_of(f)) in full}

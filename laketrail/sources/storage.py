@@ -33,18 +33,21 @@ class Storage:
         """Whether any path matches."""
         return bool(self._file_system(pattern).globStatus(self._path(pattern)))
 
-    def read_text(self, path: str, max_bytes: int | None = None) -> str:
-        """The content of a small file, or the start of any file."""
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file of exactly this path."""
+        return self._file_system(path).isFile(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
         with closing(self._file_system(path).open(self._path(path))) as stream:
-            content = stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes)
-        return bytes(content).decode(errors="replace")
+            return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str, overwrite: bool = False) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
         with closing(self._file_system(draft).create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        self.move(draft, path)
+        (self.publish if overwrite else self.move)(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must be free."""
@@ -68,12 +71,15 @@ class Storage:
     def draft_folder(self, parent: str) -> Iterator[str]:
         """A new folder below ``parent`` that Spark's readers ignore; it is removed on exit."""
         draft = f"{parent}/_draft-{uuid.uuid4().hex}"
-        files = self._file_system(draft)
-        files.mkdirs(self._path(draft))
+        self._file_system(draft).mkdirs(self._path(draft))
         try:
             yield draft
         finally:
-            files.delete(self._path(draft), True)
+            self.delete_own(draft)
+
+    def delete_own(self, folder: str) -> None:
+        """Delete a folder that the caller itself named and made in this run."""
+        self._file_system(folder).delete(self._path(folder), True)
 
     def _file_system(self, path: str) -> JavaObject:
         return self._path(path).getFileSystem(self._settings)
