@@ -11,13 +11,7 @@ from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.ingest import name_events
 from laketrail.operators.joins import Lookup
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.sources.audit_files import (
-    discover_schema,
-    list_files,
-    literal_path,
-    parse_lines,
-    read_numbered_lines,
-)
+from laketrail.sources.audit_files import list_files, literal_path, parse_lines, read_numbered_lines
 from laketrail.sources.snapshots import SnapshotTable
 
 
@@ -37,9 +31,12 @@ class IncrementalIngest:
     run gets the same load number and puts its events in the place of the unrecorded ones.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lookup: TableLookup) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, lookup: TableLookup, path_field: str = PATH_FIELD
+    ) -> None:
         self._spark = spark
         self._lookup = lookup
+        self._path_field = path_field
         self.events = SnapshotTable(spark, f"{output}/events", partition_by="load_no")
         self.finished_files = SnapshotTable(spark, f"{output}/finished_files")
 
@@ -74,12 +71,8 @@ class IncrementalIngest:
 
     def write_events(self, load: Load, lines: DataFrame) -> None:
         """Store the lines of the load's files that are JSON objects."""
-        lines = load.files.join(lines, "left_semi")
-        schema = discover_schema(lines)
-        # How an event is named must not depend on which other files share its load.
-        if PATH_FIELD not in schema.names:
-            schema = schema.add(PATH_FIELD, "string")
-        events = name_events(parse_lines(lines, schema).where("is_event"), self._lookup)
+        parsed = parse_lines(load.files.join(lines, "left_semi")).where("is_event")
+        events = name_events(parsed, self._lookup, self._path_field)
         unfinished = {n for n in self.events.partitions() if int(n) > load.last_finished}
         self.events.replace_partitions(events.withColumn("load_no", F.lit(load.number)), unfinished)
 

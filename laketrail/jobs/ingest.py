@@ -4,15 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from laketrail.functions.events import PATH_FIELD
 from laketrail.functions.records import is_blank
 from laketrail.functions.schema import find_column, find_field
+from laketrail.operators.joins import lookup_join
 from laketrail.plans.naming.enrichment import NESTED_PATH, enrich
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.session import checkpointed
-from laketrail.sources.audit_files import LINE_COLUMNS, broken_lines, parse_lines, read_lines
+from laketrail.session import scratch_table
+from laketrail.sources.audit_files import (
+    LINE_COLUMNS,
+    broken_lines,
+    field_of_line,
+    parse_lines,
+    read_lines,
+    source_line,
+)
 from laketrail.sources.indexes import IndexStore
 from laketrail.sources.snapshots import SnapshotTable
 
@@ -29,23 +37,36 @@ def ingest_files(
     """Append one document per non-blank line below a folder or glob; a second run appends again.
 
     A broken line becomes a document with null fields that keeps its text in ``broken_line``.
-    Giving ``schema`` saves the pass that discovers it.
+    Giving ``schema`` saves the pass that discovers it; an event that does not fit it keeps its
+    text in ``source_line``.
     """
     parsed = parse_lines(read_lines(spark, audit_path), schema)
     parsed = parsed.withColumn("broken_line", F.when(~F.col("is_event"), F.col("line_text")))
+    if schema is not None:
+        parsed = parsed.select("*", source_line(schema))
+    if find_column(parsed.schema, path_field) is None and find_field(parsed.schema, "resource"):
+        parsed = parsed.withColumn(path_field, field_of_line(parsed, NESTED_PATH))
     store.append(index, name_events(parsed, lookup, path_field))
 
 
+def ingest_new_lines(
+    lines: DataFrame, lookup: TableLookup, store: IndexStore, index: str, path_field: str = PATH_FIELD
+) -> None:
+    """Append the lines that are JSON objects, of those files of which the index has no event yet."""
+    stored = store.read(index)
+    if "file_path" in stored.columns:
+        lines = lookup_join(lines, stored.select("file_path").distinct(), ["file_path"], "left_anti")
+    store.append(index, name_events(parse_lines(lines).where("is_event"), lookup, path_field))
+
+
 def name_events(parsed: DataFrame, lookup: TableLookup, path_field: str = PATH_FIELD) -> DataFrame:
-    """Enrich the result of ``parse_lines``, and drop the raw text."""
-    resource = find_field(parsed.schema, "resource")
-    if resource and resource.dataType == StringType() and find_column(parsed.schema, path_field) is None:
-        # Where some services write ``resource`` as an object and others as text, the column is
-        # text, and only the line itself still tells the two apart.
-        parsed = parsed.withColumn(path_field, F.get_json_object("line_text", f"$.{NESTED_PATH}"))
+    """Enrich the result of ``parse_lines`` by its flat or nested ``path_field``, and drop the raw text."""
+    if find_column(parsed.schema, path_field) is None:
+        parsed = parsed.withColumn(path_field, field_of_line(parsed, path_field))
     events = parsed.drop(*LINE_COLUMNS)
     if not lookup.is_single_pass:
-        events = checkpointed(events)
+        # As Parquet, so that the passes which plan the lookup read only the path and the names.
+        events = scratch_table(events, "parsed-events")
     return enrich(events, lookup, path_field)
 
 

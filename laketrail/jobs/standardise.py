@@ -10,17 +10,22 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import PATH_FIELD, TABLE, TIME_FIELDS
 from laketrail.functions.times import moment
 from laketrail.jobs.ingest import name_events
+from laketrail.plans.naming.enrichment import NESTED_PATH
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.plans.quality.lines import event_time_of
-from laketrail.sources.audit_files import KNOWN_FIELDS, parse_lines
+from laketrail.sources.audit_files import KNOWN_FIELDS, broken_lines, field_of_line, parse_lines
 from laketrail.sources.storage import Storage
 
 
-def standard_events(lines: DataFrame, lookup: TableLookup) -> DataFrame:
-    """The lines that are JSON objects, with one parsed time, one pair of names and fixed columns."""
+def standard_events(lines: DataFrame, lookup: TableLookup, path_field: str = PATH_FIELD) -> DataFrame:
+    """The lines that are JSON objects, with one parsed time, one pair of names and fixed columns.
+
+    Each line's path is its ``path_field`` or, where that is null, its ``resource.path``.
+    """
     _, time = event_time_of(F.col("line_text"), {name: F.col(name) for name in TIME_FIELDS})
-    parsed = parse_lines(lines, KNOWN_FIELDS).where("is_event").withColumn("parsed_time", time)
-    return name_events(parsed, lookup).select(
+    parsed = parse_lines(lines, KNOWN_FIELDS).where("is_event")
+    path = F.coalesce(*(field_of_line(parsed, name) for name in (path_field, NESTED_PATH)))
+    return name_events(parsed.withColumns({"parsed_time": time, PATH_FIELD: path}), lookup).select(
         "event_id",
         F.col("parsed_time").alias("event_time"),
         F.col("user").alias("user_name"),
@@ -36,12 +41,18 @@ def standard_events(lines: DataFrame, lookup: TableLookup) -> DataFrame:
     )
 
 
-def append_standard_events(lines: DataFrame, lookup: TableLookup, output: str) -> None:
-    """Append the standard events to a Parquet folder, with unused ``doc_id``s and the present time."""
+def append_standard_events(
+    lines: DataFrame, lookup: TableLookup, output: str, quarantine: str, path_field: str = PATH_FIELD
+) -> None:
+    """Append the standard events to a Parquet folder, with unused ``doc_id``s and the present time.
+
+    Broken lines are appended to the Parquet folder ``quarantine``.
+    """
     spark, last_id = lines.sparkSession, None
     if Storage(spark).exists(f"{output}/[!_.]*"):
         last_id = spark.read.parquet(output).agg(F.max("doc_id")).first()[0]
     doc_id = F.monotonically_increasing_id() + (last_id or 0) + 1
     now = moment(datetime.now(timezone.utc).replace(tzinfo=None).isoformat())
-    documents = standard_events(lines, lookup).select(doc_id.alias("doc_id"), "*", now.alias("indexed_at"))
-    documents.write.mode("append").parquet(output)
+    events = standard_events(lines, lookup, path_field)
+    events.select(doc_id.alias("doc_id"), "*", now.alias("indexed_at")).write.mode("append").parquet(output)
+    broken_lines(lines).write.mode("append").parquet(quarantine)

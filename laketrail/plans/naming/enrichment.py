@@ -31,7 +31,7 @@ def enrich(events: DataFrame, lookup: TableLookup, path_field: str = PATH_FIELD)
     """Set ``db_name`` and ``table_name``: the event's own name if it has one, else the mapped one.
 
     The two are decided independently. Their other spellings are dropped, and every other column
-    passes through.
+    passes through. Where the mapping is too large to broadcast, only events that it could help are shuffled.
     """
     events = with_path_column(events, path_field)
     spellings = scalar_columns(events.schema, (*DATABASE_FIELDS, *TABLE_FIELDS))
@@ -43,8 +43,13 @@ def enrich(events: DataFrame, lookup: TableLookup, path_field: str = PATH_FIELD)
         own_name(events, DATABASE_FIELDS).alias("own_db"),
         own_name(events, TABLE_FIELDS).alias("own_table"),
     )
-    return lookup.resolve(packed, "path").select(
+    own_db, own_table = F.col("own_db"), F.col("own_table")
+    has_gap = F.col("path").isNotNull() & (own_db.isNull() | own_table.isNull())
+    named = lookup.resolve(packed if lookup.is_single_pass else packed.where(has_gap), "path").select(
         "event.*",
-        F.coalesce("own_db", "mapped_db").alias("db_name"),
-        F.coalesce("own_table", "mapped_table").alias("table_name"),
+        F.coalesce(own_db, "mapped_db").alias("db_name"),
+        F.coalesce(own_table, "mapped_table").alias("table_name"),
     )
+    if lookup.is_single_pass:
+        return named
+    return named.union(packed.where(~has_gap).select("event.*", own_db, own_table))

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructF
 
 from laketrail.functions.events import DATABASE_FIELDS, PATH_FIELD, TABLE_FIELDS, TIME_FIELDS
 from laketrail.functions.records import is_blank, is_json_object, json_integer, with_json_object
-from laketrail.functions.schema import quoted
+from laketrail.functions.schema import find_column, quoted
 from laketrail.operators.joins import lookup_join
 
 # Fields that are read as text even where a service writes numbers, as in a database named 2024.
@@ -112,7 +112,9 @@ def parse_lines(lines: DataFrame, schema: StructType | str | None = None) -> Dat
         types["id"], event_id = StringType(), json_integer(line, "id", F.col("id"))
     shape = StructType([StructField(*field) for field in types.items()])
 
-    event = F.col("parsed").cast(_with_distinct_names(shape, ADDED_COLUMNS))
+    # A known field counts only in its exact spelling, whether or not another line has that one too.
+    absent = [name.lower() for name in TEXT_FIELDS if name not in types]
+    event = F.col("parsed").cast(_with_distinct_names(shape, (*ADDED_COLUMNS, *absent)))
     return (
         with_json_object(lines.where(~is_blank(line)), line, shape)
         .withColumns({"is_event": F.col("parsed").isNotNull(), "parsed": event})
@@ -121,6 +123,20 @@ def parse_lines(lines: DataFrame, schema: StructType | str | None = None) -> Dat
     )
 
 
+def source_line(schema: StructType | str) -> Column:
+    """The text of a parsed line if the declared ``schema`` could not hold all of it, else null."""
+    declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
+    undeclared = F.array_except(F.json_object_keys("line_text"), F.lit(["id", *declared]))
+    has_loss = F.col("is_event") & (F.col("has_misfit") | (F.size(undeclared) > 0))
+    return F.when(has_loss, F.col("line_text")).alias("source_line")
+
+
+def field_of_line(parsed: DataFrame, dotted_name: str) -> Column:
+    """A flat or nested field as text: its column, or else what the line itself has under that name."""
+    column = find_column(parsed.schema, dotted_name)
+    return F.get_json_object("line_text", f"$.{dotted_name}") if column is None else column.cast("string")
+
+
 def _line_text() -> Column:
     return F.rtrim(F.col("value"), F.lit("\r")).alias("line_text")
 
