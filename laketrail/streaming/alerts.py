@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import TABLE, all_present, has_table, is_allowed, is_denied, is_error
+from laketrail.functions.events import (
+    TABLE,
+    all_present,
+    event_date,
+    has_table,
+    is_allowed,
+    is_denied,
+    is_error,
+)
 from laketrail.functions.times import MICROSECOND, MINUTE, time_bucket
 from laketrail.operators.intervals import boundaries, concurrency
 from laketrail.operators.joins import Lookup, lookup_join
@@ -15,15 +23,20 @@ from laketrail.operators.series import Series
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.plans.telemetry.hosts import host_of
-from laketrail.session import checkpointed, scratch_table
+from laketrail.session import checkpointed, checkpointed_with, rows_per_task
 from laketrail.sources.snapshots import KeyedTable, SnapshotTable
 from laketrail.streaming.base import StreamingJob
 
 USER_TABLE = ["user_name", *TABLE]
+MAX_BUCKETS = 4096
 
 
 class DenialAlertStream(StreamingJob):
-    """Keeps one row in ``alerts`` per user and sliding window with ``min_denials`` distinct denials."""
+    """Keeps one row in ``alerts`` per user and sliding window with ``min_denials`` distinct denials.
+
+    Each batch's denials are folded and stored by date in ``denials``, and the windows that they fall
+    into are counted again from those dates. So the stream has no state that grows.
+    """
 
     def __init__(
         self,
@@ -36,29 +49,30 @@ class DenialAlertStream(StreamingJob):
         super().__init__(spark, output)
         self._min_denials = min_denials
         self._window = (window, slide)
+        self.denials = SnapshotTable(spark, f"{output}/denials", partition_by="event_date")
         self.alerts = KeyedTable(spark, f"{output}/alerts", ["user_name", "window_start"])
 
     def transform(self, events: DataFrame) -> DataFrame:
-        denials = events.where(is_denied() & all_present("user_name", "event_time")).select(
-            "user_name", F.window("event_time", *self._window).alias("window"), "event_id", "event_time"
-        )
-        # An id is counted once per window, while every delivery may move the first and last time.
-        counted = denials.dropDuplicates(["user_name", "window", "event_id"])
-        return (
-            counted.unionByName(denials.drop("event_id"), allowMissingColumns=True)
+        denials = events.where(is_denied() & all_present("user_name", "event_time"))
+        return denials.select("user_name", "event_id", "event_time", event_date())
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        self.denials.append(rows.distinct(), batch)
+        window = F.window("event_time", *self._window).alias("window")
+        touched = Lookup.store(rows.select("user_name", window).distinct(), ["user_name", "window"])
+        dates = _dates_between(self.denials, touched.rows, F.col("window.start"), F.col("window.end"))
+        self.alerts.upsert(
+            touched.join(self.denials.read(dates).select("*", window), "left_semi")
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
             .groupBy("user_name", "window_start", "window_end")
             .agg(
-                F.count("event_id").alias("denial_count"),
+                F.count_distinct("event_id").alias("denial_count"),
                 F.min("event_time").alias("first_denial"),
                 F.max("event_time").alias("last_denial"),
             )
             .where(F.col("denial_count") >= self._min_denials)
         )
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        self.alerts.upsert(rows)
-
     def read(self) -> DataFrame:
         return self.alerts.read()
 
@@ -67,14 +81,14 @@ class DenialsAfterErrorsStream(StreamingJob):
     """Keeps in ``matches`` the denials that come at most ``within`` after an error on their host.
 
     A stream-stream join would hold a host's whole past in one task and pair every denial with
-    every error. Instead both kinds are stored in ``signals``, and each batch recounts the denials
-    in the time slots that it could have changed, by a sweep over the errors.
+    every error. Instead both kinds are stored by date in ``signals``. Each batch reads the dates
+    that it touches, and recounts the denials in the time slots that it could have changed.
     """
 
     def __init__(self, spark: SparkSession, output: str, within: timedelta = 15 * MINUTE) -> None:
         super().__init__(spark, output)
         self._within = within
-        self.signals = SnapshotTable(spark, f"{output}/signals")
+        self.signals = SnapshotTable(spark, f"{output}/signals", partition_by="event_date")
         self.matches = KeyedTable(spark, f"{output}/matches", ["doc_id"])
 
     def transform(self, events: DataFrame, logs: DataFrame) -> DataFrame:
@@ -84,7 +98,7 @@ class DenialsAfterErrorsStream(StreamingJob):
             denials.withColumn("is_error", F.lit(False))
             .unionByName(errors.withColumn("is_error", F.lit(True)), allowMissingColumns=True)
             .where(all_present("host", "event_time"))
-            .withColumn("slot", time_bucket(F.col("event_time"), self._within))
+            .select("*", time_bucket(F.col("event_time"), self._within).alias("slot"), event_date())
         )
 
     def write(self, rows: DataFrame, batch: str) -> None:
@@ -95,8 +109,8 @@ class DenialsAfterErrorsStream(StreamingJob):
             .groupBy("host", (F.col("slot") + F.col("offset")).alias("slot"))
             .agg((F.max("offset") >= 0).alias("may_change"))
         )
-        first, last = rows.agg(F.min("slot") - 1, F.max("slot") + 1).first()
-        stored = self.signals.read().where(F.col("slot").between(first, last))
+        time, reach = F.col("event_time"), F.lit(2 * self._within)
+        stored = self.signals.read(_dates_between(self.signals, rows, time - reach, time + reach))
         nearby = checkpointed(lookup_join(stored, slots, ["host", "slot"], "inner"))
         denials = nearby.where(F.col("may_change") & ~F.col("is_error"))
         self.matches.upsert(denials_after_errors(denials, nearby.where("is_error"), self._within))
@@ -123,32 +137,49 @@ class NewAccessStream(StreamingJob):
     """Keeps in ``alerts`` the granted user-table pairs that the indexed ``history`` has never seen.
 
     Their events are stored in ``sightings``, from which a pair is recounted whenever a batch adds
-    to it; so a redelivered event counts once.
+    to it; so a redelivered event counts once. The history's pairs are stored in ``known`` on the first
+    run. Both are split into buckets of pairs, and a batch reads the buckets of its own pairs alone.
     """
 
     def __init__(self, spark: SparkSession, output: str, lookup: TableLookup, history: DataFrame) -> None:
         super().__init__(spark, output)
         self._lookup = lookup
-        self._known = scratch_table(history.select(USER_TABLE).distinct(), "known-accesses")
-        self.sightings = SnapshotTable(spark, f"{output}/sightings")
+        self.known = SnapshotTable(spark, f"{output}/known", partition_by="bucket")
+        self.sightings = SnapshotTable(spark, f"{output}/sightings", partition_by="bucket")
         self.alerts = KeyedTable(spark, f"{output}/alerts", USER_TABLE)
+        if not self.known.exists():
+            pairs, count = checkpointed_with(history.select(USER_TABLE).distinct(), F.count("*"))
+            buckets = min(count // rows_per_task(spark) + 1, MAX_BUCKETS)
+            self.known.replace(pairs.select("*", _bucket(buckets), F.lit(buckets).alias("buckets")))
+        (self._buckets,) = self.known.read().select("buckets").first() or (1,)
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.where(is_allowed() & (F.col("user_name") != ""))
 
     def write(self, rows: DataFrame, batch: str) -> None:
         named = enrich(rows, self._lookup).where(has_table())
-        accesses = checkpointed(named.select(*USER_TABLE, "event_id", "event_time"))
-        # The history is filtered by the batch's pairs, so that it is scanned but not shuffled.
-        pairs = Lookup.store(accesses.select(USER_TABLE).distinct(), USER_TABLE)
-        seen = pairs.join(self._known, "left_semi")
-        unseen = Lookup.store(pairs.rows.join(seen, USER_TABLE, "left_anti"), USER_TABLE)
+        accesses, touched = checkpointed_with(
+            named.select(*USER_TABLE, "event_id", "event_time", _bucket(self._buckets)),
+            self.known.partition_names(),
+        )
+        pairs = accesses.select(*USER_TABLE, "bucket").distinct()
+        unseen = Lookup.store(pairs.join(self.known.read(set(touched)), USER_TABLE, "left_anti"), USER_TABLE)
         self.sightings.append(unseen.join(accesses, "left_semi"), batch)
         self.alerts.upsert(
-            unseen.join(self.sightings.read(), "left_semi")
+            unseen.join(self.sightings.read(self.sightings.partitions_of(unseen.rows)), "left_semi")
             .groupBy(USER_TABLE)
             .agg(F.count_distinct("event_id").alias("event_count"), F.min("event_time").alias("first_event"))
         )
 
     def read(self) -> DataFrame:
         return self.alerts.read()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*USER_TABLE), F.lit(buckets)).alias("bucket")
+
+
+def _dates_between(table: SnapshotTable, rows: DataFrame, first: Column, last: Column) -> set[str]:
+    """The table's partitions for the dates from each row's ``first`` time to its ``last``."""
+    dates = F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("event_date")
+    return table.partitions_of(rows.select(dates))

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.ingest import name_events
 from laketrail.operators.ranking import earliest_per_key
 from laketrail.plans.naming.lookup import TableLookup
-from laketrail.sources.audit_files import KNOWN_FIELDS, broken_lines, parse_lines
+from laketrail.sources.audit_files import KNOWN_FIELDS, broken_lines, parse_lines, source_line
 from laketrail.sources.snapshots import SnapshotTable
 from laketrail.streaming.base import StreamingJob
 
+# Ranges this far apart share a partition, so that scattered ids do not each get a folder.
+MAX_ID_RANGES = 4096
+
 
 class AuditIngestStream(StreamingJob):
     """Parses and enriches a stream of ``line_text`` into ``events``; broken lines go to ``quarantine``.
@@ -22,19 +26,23 @@ class AuditIngestStream(StreamingJob):
     """
 
     def __init__(
-        self, spark: SparkSession, output: str, lookup: TableLookup, schema: str = KNOWN_FIELDS
+        self,
+        spark: SparkSession,
+        output: str,
+        lookup: TableLookup,
+        schema: str = KNOWN_FIELDS,
+        path_field: str = PATH_FIELD,
     ) -> None:
         super().__init__(spark, output)
         self._lookup = lookup
         self._schema = StructType.fromDDL(schema)
+        self._path_field = path_field
         self.events = SnapshotTable(spark, f"{output}/events")
         self.quarantine = SnapshotTable(spark, f"{output}/quarantine")
 
     def write(self, rows: DataFrame, batch: str) -> None:
-        undeclared = F.array_except(F.json_object_keys("line_text"), F.lit(self._schema.names))
-        source_line = F.when(F.col("has_misfit") | (F.size(undeclared) > 0), F.col("line_text"))
-        events = parse_lines(rows, self._schema).where("is_event").withColumn("source_line", source_line)
-        self.events.append(name_events(events, self._lookup), batch)
+        events = parse_lines(rows, self._schema).where("is_event").select("*", source_line(self._schema))
+        self.events.append(name_events(events, self._lookup, self._path_field), batch)
         self.quarantine.append(broken_lines(rows), batch)
 
     def read(self) -> DataFrame:
@@ -45,20 +53,22 @@ class DeduplicationStream(StreamingJob):
     """Appends the first delivery of each ``event_id`` to ``events``, from a stream in landing order.
 
     A repeat may land any time later, so no watermark could retire an id. The output itself is the
-    memory: a batch is checked against its ids, of which Parquet skips those outside the batch's range.
+    memory. It is split into ranges of ``ids_per_range`` ids, and a batch reads the ids of those ranges
+    alone in which it has an event; so a very late repeat costs one range more.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, ids_per_range: int = 10_000_000) -> None:
         super().__init__(spark, output)
-        self.events = SnapshotTable(spark, f"{output}/events")
+        self._ids_per_range = ids_per_range
+        self.events = SnapshotTable(spark, f"{output}/events", partition_by="id_range")
 
     def write(self, rows: DataFrame, batch: str) -> None:
+        id_range = F.expr(f"pmod(event_id div {self._ids_per_range}, {MAX_ID_RANGES})").alias("id_range")
         firsts = earliest_per_key(rows, ["event_id"], ["landed_at"])
         if self.events.exists():
-            lowest, highest = rows.agg(F.min("event_id"), F.max("event_id")).first()
-            passed_on = self.events.read().where(F.col("event_id").between(lowest, highest))
+            passed_on = self.events.read(self.events.partitions_of(rows.select(id_range)))
             firsts = firsts.join(passed_on, "event_id", "left_anti")
-        self.events.append(firsts, batch)
+        self.events.append(firsts.select("*", id_range), batch)
 
     def read(self) -> DataFrame:
-        return self.events.read()
+        return self.events.read().drop("id_range")
