@@ -2,69 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD, TABLE
+from laketrail.operators.joins import Lookup
 from laketrail.operators.prefix_join import MATCHES, PrefixIndex
 from laketrail.operators.series import Series
 from laketrail.plans.naming.lookup import normalise_mapping, with_path_key, with_winner
-from laketrail.session import checkpointed
+from laketrail.session import scratch_table_with
 
+MAX_CARRIED_EDITS = 64
 
-def resolve_as_of(events: DataFrame, mapping: DataFrame, edits: DataFrame) -> DataFrame:
+
+def resolve_as_of(
+    events: DataFrame, mapping: DataFrame, edits: DataFrame, max_carried_edits: int = MAX_CARRIED_EDITS
+) -> DataFrame:
     """Add the first matching location that was present at ``event_time``, and its names then.
 
     Locations of ``mapping`` keep their order, and those that edits added follow. Events without
-    a time see the unedited mapping. Only events under an edited location are shuffled.
+    a time see the unedited mapping.
+
+    A location carries its states through the lookup, so an event picks its winner where it is. Only
+    the events under a *busy* location, one with over ``max_carried_edits``, are shuffled to its edits.
     """
     edits = with_path_key(edits)
+    counts = edits.groupBy("path_key").count()
+    busy = Lookup.store(counts.where(F.col("count") > max_carried_edits), ["path_key"])
+    edits = busy.join(edits).withColumn("busy", F.col("count").isNotNull())
     index = PrefixIndex(_locations_ever(mapping, edits), "path_key", "rank")
-    # The checkpoint pins the row numbers by which an event's candidates are brought together again.
-    matched = checkpointed(
-        index.with_matches(events, F.col(PATH_FIELD)).select(
-            F.monotonically_increasing_id().alias("row"), F.struct(events.columns).alias("event"), MATCHES
-        )
-    )
-    under_edits = F.exists(MATCHES, lambda match: match["edited"]).eqNullSafe(True)
-    depends_on_time = F.col("event.event_time").isNotNull() & under_edits
-    first_unedited = F.get(F.filter(MATCHES, lambda match: match["mapped"]), 0)
-    settled = with_winner(matched.where(~depends_on_time), first_unedited).drop("row", MATCHES)
-    named = settled.unionByName(_resolve_against_edits(matched.where(depends_on_time), edits))
-    return named.select("event.*", "path_key", "mapped_db", "mapped_table")
+
+    packed = events.select(F.struct("*").alias("event"), "event_time", PATH_FIELD)
+    matched = index.with_matches(packed, F.col(PATH_FIELD)).drop(PATH_FIELD)
+    if not busy.rows.isEmpty():
+        waits = F.exists(MATCHES, lambda match: match["busy"]).eqNullSafe(True)
+        matched = matched.where(~waits).unionByName(_with_busy_states(matched.where(waits), edits.where("busy")))
+    present = F.filter(F.transform(MATCHES, _at_event_time), lambda location: location["mapped"])
+    return with_winner(matched, F.get(present, 0)).select("event.*", "path_key", "mapped_db", "mapped_table")
+
+
+def _state() -> Column:
+    return F.struct("edited_at", "edit_id", (~F.col("dropped")).alias("mapped"), *TABLE)
 
 
 def _locations_ever(mapping: DataFrame, edits: DataFrame) -> DataFrame:
-    first_edits = edits.groupBy("path_key").agg(F.min("edit_id").alias("first_edit"))
+    """Each location as it is unedited, with its ``states`` from the latest back unless it is busy."""
+    histories = edits.groupBy("path_key", "busy").agg(
+        F.min("edit_id").alias("first_edit"),
+        F.sort_array(F.collect_list(F.when(~F.col("busy"), _state())), asc=False).alias("states"),
+    )
     mapped = F.col("first_seq").isNotNull()
-    return normalise_mapping(mapping).join(first_edits, "path_key", "full").select(
+    return normalise_mapping(mapping).join(histories, "path_key", "full").select(
         "path_key",
         *TABLE,
         mapped.alias("mapped"),
-        F.col("first_edit").isNotNull().alias("edited"),
+        "busy",
+        "states",
         F.struct(~mapped, "first_seq", "first_edit").alias("rank"),
     )
 
 
-def _resolve_against_edits(matched: DataFrame, edits: DataFrame) -> DataFrame:
-    states = edits.groupBy("path_key", F.col("edited_at").alias("event_time")).agg(
-        F.max_by(F.struct((~F.col("dropped")).alias("mapped"), *TABLE), "edit_id").alias("state")
+def _at_event_time(match: Column) -> Column:
+    state = F.get(F.filter(match["states"], lambda state: state["edited_at"] <= F.col("event_time")), 0)
+    edited, unedited = (
+        F.struct(match["path_key"].alias("path_key"), *(source[name].alias(name) for name in ("mapped", *TABLE)))
+        for source in (state, match)
     )
-    candidates = matched.select("row", "event", F.posexplode(MATCHES).alias("rank", "match")).select(
-        "*", "match.path_key", "event.event_time"
-    )
-    unedited = F.struct("match.mapped", "match.db_name", "match.table_name")
-    winners = (
-        Series.over_time(["path_key"], "event_time")
-        .as_of(candidates, states, "state")
-        .withColumn("state", F.coalesce("state", unedited))
-        .groupBy("row")
-        .agg(
-            F.first("event").alias("event"),
-            F.min_by(
-                F.struct("path_key", "state.db_name", "state.table_name"),
-                F.when(F.col("state.mapped"), F.col("rank")),
-            ).alias("winner"),
-        )
-    )
-    return with_winner(winners, F.col("winner")).drop("row", "winner")
+    return F.when(state.isNull(), unedited).otherwise(edited)
+
+
+def _with_busy_states(matched: DataFrame, edits: DataFrame) -> DataFrame:
+    """Give each busy match the one state that holds for its event: an as-of join per depth of nesting."""
+    busy_keys = F.filter(MATCHES, lambda match: match["busy"])["path_key"]
+    states = edits.groupBy("path_key", F.col("edited_at").alias("event_time")).agg(F.max(_state()).alias("state"))
+    stored, depth = scratch_table_with(matched, "under-busy-locations", F.max(F.size(busy_keys)))
+
+    def with_state(match: Column) -> Column:
+        is_asked = match["path_key"] == F.col("path_key")
+        return F.when(is_asked, match.withField("states", F.array("state"))).otherwise(match)
+
+    matched = stored
+    for level in range(depth or 0):
+        asking, like = (rows.withColumn("path_key", F.get(busy_keys, level)) for rows in (matched, stored))
+        answered = Series.over_time(["path_key"], "event_time").as_of(asking, states, "state", like)
+        matched = answered.withColumn(MATCHES, F.transform(MATCHES, with_state)).select(stored.columns)
+    return matched
