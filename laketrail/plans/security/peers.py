@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import TABLE, all_present, has_table, is_denied, is_write
 from laketrail.operators.joins import Lookup, lookup_join
-from laketrail.operators.ranking import top_per_key
 from laketrail.session import checkpointed, checkpointed_with
 
 # What is assumed of one imagined extra peer: the chance of using an arbitrary database, and of
@@ -48,14 +47,15 @@ def behaviour_clusters(profiles: DataFrame, clusters: int = 4, seed: int = 0) ->
     return model.transform(points).drop("features")
 
 
-def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataFrame:
+def unusual_access_scores(events: DataFrame, table_circles: int = 12, database_circles: int = 4) -> DataFrame:
     """For each user and table they touched, how likely someone with their habits is to touch it.
 
-    A user belongs to a few circles: the users with the same most-used database, and those who
-    share one of their ``favourite_tables``. Each circle gives the share of its other members who
-    touch the table, so nobody vouches for their own access. ``peer_likelihood`` is the mean over
-    the circles, and ``unusual_score`` the surprise at it, in bits. Users are never compared pair
-    by pair.
+    A user belongs to several circles, each a weighted MinHash of all their tables or all their
+    databases: two users share a circle with a probability equal to the overlap of their habits.
+    Each circle gives the share of its other members who touch the table, so nobody vouches for their
+    own access; and on the table or database that formed it, a circle counts only by that place's share
+    of the user's accesses. ``peer_likelihood`` is the mean over the circles, and ``unusual_score`` the
+    surprise at it, in bits. Users are never compared pair by pair.
 
     Loaders and crawlers go everywhere. So a member who touches ten times as many tables as the
     others vouches with a tenth of the weight, and gets ten draws at each chance. And no access is
@@ -69,7 +69,7 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     # A familiar table that one service spells in capitals is no surprise.
     folded = touched.withColumns({"db": F.lower("db_name"), "table": F.lower("table_name")})
     habits = checkpointed(folded.groupBy("user_name", "db", "table").agg(F.sum("access_count").alias("uses")))
-    memberships = Lookup.store(_memberships(habits, favourite_tables), ["user_name"])
+    memberships = Lookup.store(_memberships(habits, table_circles, database_circles), ["user_name"])
 
     judged = memberships.join(folded)
     for name, place in (("database_votes", ["db"]), ("table_votes", ["db", "table"])):
@@ -81,7 +81,8 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     database_chance = (F.col("database_votes") - own_vote + UNRELATED_DATABASE_CHANCE) / members
     table_chance = (F.col("table_votes") - own_vote + SAME_DATABASE_CHANCE * database_chance) / members
     likelihood = -F.expm1(F.log1p(-table_chance) / own_vote)
-    say = members / (members + CIRCLE_EVIDENCE)
+    is_own_circle = F.col("circle").isin(F.xxhash64("db", "table"), F.xxhash64("db"))
+    say = F.col("draws") * members / (members + CIRCLE_EVIDENCE) * F.when(is_own_circle, F.col("share")).otherwise(1)
     reach = (F.max("own_tables") - 1) / max(1, habits.select("db", "table").distinct().count())
     return (
         judged.groupBy(*touched.columns)
@@ -90,14 +91,30 @@ def unusual_access_scores(events: DataFrame, favourite_tables: int = 2) -> DataF
     )
 
 
-def _memberships(habits: DataFrame, favourite_tables: int) -> DataFrame:
-    """Each user's few circles, with the circle's number of ``members`` and the user's ``weight``."""
-    most_used = [F.desc("uses"), "db", "table"]
-    databases = habits.groupBy("user_name", "db", F.lit("").alias("table")).agg(F.sum("uses").alias("uses"))
+def _circles(habits: DataFrame, place: Column, count: int) -> DataFrame:
+    """``(user_name, circle, share)``, ``count`` times per user.
+
+    All of a user's places run a race in which a place has the same luck for everyone, and a speed
+    that grows with the user's accesses to it. The winner names the circle.
+    """
+    uses = habits.groupBy("user_name", place.alias("circle")).agg(F.sum("uses").alias("uses"))
+    luck = -F.log((F.shiftrightunsigned(F.xxhash64("race", "circle"), 11) + 0.5) / 2.0**53)
+    time = luck / F.sqrt("uses")
+    return (
+        uses.withColumn("race", F.explode(F.lit(list(range(count)))))
+        .groupBy("user_name", "race")
+        .agg(F.min_by("circle", time).alias("circle"), (F.min_by("uses", time) / F.sum("uses")).alias("share"))
+        .drop("race")
+    )
+
+
+def _memberships(habits: DataFrame, table_circles: int, database_circles: int) -> DataFrame:
+    """Each user's circles, with the circle's number of ``members``, the user's ``weight`` and ``draws``."""
     circles = checkpointed(
-        top_per_key(databases, ["user_name"], most_used, 1, "place")
-        .unionByName(top_per_key(habits, ["user_name"], most_used, favourite_tables, "place"))
-        .select("user_name", F.xxhash64("db", "table").alias("circle"))
+        _circles(habits, F.xxhash64("db", "table"), table_circles)
+        .union(_circles(habits, F.xxhash64("db"), database_circles))
+        .groupBy("user_name", "circle", "share")
+        .agg(F.count("*").alias("draws"))
         .join(habits.groupBy("user_name").agg(F.count("*").alias("own_tables")), "user_name")
     )
     sizes = circles.groupBy("circle").agg(F.count("*").alias("members"), F.sum("own_tables").alias("tables"))
