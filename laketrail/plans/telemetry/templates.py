@@ -7,6 +7,9 @@ skeleton becomes a variable if
 * its word with digits differs between the skeleton's lines (so ``sha256`` stays),
 * its word is seen nowhere else while the rest of the line is common, or
 * several different words fill it in templates that are otherwise the same.
+
+A word is never merged into alternatives that are far rarer than itself, so stray and cut-off lines
+leave the common templates alone.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.operators.joins import Lookup, lookup_join
+from laketrail.operators.ranking import top_per_key
 from laketrail.session import checkpointed, checkpointed_with
 
 VARIABLE = "<*>"
@@ -22,6 +26,8 @@ VARIABLE = "<*>"
 MIN_CONSTANT_LINES = 10
 # Merging never leaves a template with fewer fixed words than this.
 MIN_FIXED_WORDS = 2
+# A word stays fixed if it has over this many times the lines that speak for a variable in its place.
+MAX_ABSORBED_RATIO = 10
 
 _ODD_SPACE = r"\s{2,}|[^\S ]"
 _WORD_WITH_DIGITS = r"(?<!\S)[^\s\d]*+\d\S*"
@@ -33,8 +39,7 @@ def assign_templates(logs: DataFrame, min_alternatives: int = 4) -> DataFrame:
     Further lines, such as a stack trace, are mined alike: ``detail_templates`` lists their
     distinct templates in order of appearance, one per line. A null message has the empty template.
     """
-    lines = _lines_of(logs).groupBy("line").count()
-    learnt = _merge_alternatives(_first_templates(_with_skeleton(lines)), min_alternatives)
+    learnt = _merge_alternatives(_first_templates(_with_skeleton(_lines_of(logs))), min_alternatives)
     templates = Lookup.store(learnt, ["skeleton"])
 
     # Most messages are one line, and those need not be brought together again.
@@ -63,27 +68,27 @@ def _with_skeleton(lines: DataFrame) -> DataFrame:
 
 
 def _first_templates(lines: DataFrame) -> DataFrame:
-    """``(skeleton, words)``, with varying numbers and one-off words as variables."""
+    """``(skeleton, lines, words)``, with varying numbers and one-off words as variables."""
     the_only_word = F.when(F.min("word") == F.max("word"), F.min("word")).otherwise(VARIABLE)
     places = checkpointed(
-        lines.select("skeleton", "count", F.posexplode(F.split("line", " ")).alias("place", "word"))
+        lines.select("skeleton", F.posexplode(F.split("line", " ")).alias("place", "word"))
         .groupBy("skeleton", "place")
-        .agg(F.sum("count").alias("lines"), the_only_word.alias("word"))
+        .agg(F.count("*").alias("lines"), the_only_word.alias("word"))
     )
     vocabulary = places.groupBy("word").agg(F.sum("lines").alias("uses"))
     described = (
         lookup_join(places, vocabulary, ["word"], "inner")
-        .groupBy("skeleton")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "uses", "lines"))).alias("places"))
+        .groupBy("skeleton", "lines")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "word", "uses"))).alias("places"))
         .withColumn("one_offs", F.size(F.filter("places", lambda place: place["uses"] == 1)))
     )
 
     def generalised(place: Column) -> Column:
         is_stray = (place["uses"] == 1) & (F.col("one_offs") * 2 < F.size("places"))
-        is_unproven_number = place["word"].rlike(r"\d") & (place["lines"] < MIN_CONSTANT_LINES)
+        is_unproven_number = place["word"].rlike(r"\d") & (F.col("lines") < MIN_CONSTANT_LINES)
         return F.when(is_stray | is_unproven_number, VARIABLE).otherwise(place["word"])
 
-    return described.select("skeleton", F.transform("places", generalised).alias("words"))
+    return described.select("skeleton", "lines", F.transform("places", generalised).alias("words"))
 
 
 def _merge_alternatives(templates: DataFrame, min_alternatives: int) -> DataFrame:
@@ -98,7 +103,7 @@ def _merge_alternatives(templates: DataFrame, min_alternatives: int) -> DataFram
         if not found:
             return templates.select("skeleton", F.array_join("words", " ").alias("template"))
         chosen = templates.join(choices, "skeleton", "left")
-        templates = checkpointed(chosen.select("skeleton", F.transform("words", opened).alias("words")))
+        templates = checkpointed(chosen.withColumn("words", F.transform("words", opened)).drop("open"))
 
 
 def _open_places(templates: DataFrame, min_alternatives: int) -> DataFrame:
@@ -108,22 +113,22 @@ def _open_places(templates: DataFrame, min_alternatives: int) -> DataFrame:
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, one: so_far.bitwiseXOR(one))
     fixed_words = F.size(F.array_remove("words", VARIABLE))
     places = (
-        templates.select("skeleton", "words", whole.alias("whole"), fixed_words.alias("fixed"))
-        .select("skeleton", "whole", "fixed", F.posexplode("words").alias("place", "word"))
+        templates.select("*", whole.alias("whole"), fixed_words.alias("fixed"))
+        .select("skeleton", "lines", "whole", "fixed", F.posexplode("words").alias("place", "word"))
         .withColumn("rest", F.col("whole").bitwiseXOR(F.xxhash64("place", "word")))
         .where(F.col("fixed") - (F.col("word") != VARIABLE).cast("int") >= MIN_FIXED_WORDS)
     )
-    varied = (
-        places.groupBy("rest", "place")
-        .agg(
-            F.count_distinct("word").alias("alternatives"),
-            F.bool_or(F.col("word") == VARIABLE).alias("known"),
-        )
-        .where((F.col("alternatives") >= min_alternatives) | F.col("known"))
+    slot, is_fixed = ["rest", "place"], F.col("word") != VARIABLE
+    words = checkpointed(places.groupBy(*slot, "word").agg(F.sum("lines").alias("lines")))
+    # The few commonest words could each be a template. All other lines speak for a variable.
+    commonest = top_per_key(words.where(is_fixed), slot, [F.desc("lines")], min_alternatives - 1, "turn")
+    others = words.select(*slot, "lines").union(commonest.select(*slot, -F.col("lines")))
+    evidence = others.groupBy(slot).agg(F.sum("lines").alias("evidence")).where("evidence > 0")
+    absorbed = lookup_join(words.where(is_fixed), evidence, slot, "inner").where(
+        F.col("lines") <= MAX_ABSORBED_RATIO * F.col("evidence")
     )
-    still_fixed = places.where(F.col("word") != VARIABLE)
     return (
-        lookup_join(still_fixed, varied, ["rest", "place"], "inner")
+        lookup_join(places, absorbed.select(*slot, "word"), [*slot, "word"], "left_semi")
         .groupBy("skeleton")
         .agg(F.collect_list("place").alias("open"))
     )
