@@ -7,6 +7,7 @@ one iteration's work.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,24 @@ from pyspark.sql import functions as F
 from laketrail.functions.statistics import total_bytes
 from laketrail.operators.joins import Lookup
 from laketrail.operators.skew import HotKeys
-from laketrail.session import checkpointed_with, max_broadcast_bytes, scratch_table
+from laketrail.session import (
+    bucketed_table,
+    checkpointed,
+    checkpointed_with,
+    max_broadcast_bytes,
+    scratch_table,
+)
 
 # Moves rows that have a ``node`` column to each neighbour of that node.
 Step = Callable[[DataFrame], DataFrame]
 
 
 class Links:
-    """Directed links from the first column of a stored DataFrame to its second."""
+    """Directed links from the first column of a stored DataFrame to its second.
+
+    Links that are too many to broadcast are partitioned once, when they are first followed, with
+    the links of hubs split. From then on only the rows that follow them are shuffled.
+    """
 
     def __init__(self, links: DataFrame, is_small: bool) -> None:
         self._links = links.toDF("node", "_target")
@@ -47,22 +58,30 @@ class Links:
         if self._hubs is None:
             moved = rows.join(F.broadcast(self._links), "node")
         else:
-            links = self._hubs.scatter(self._links, "_salt", by=["_target"])
-            moved = self._hubs.replicate(rows, "_salt").join(links, ["node", "_salt"])
+            moved = self._hubs.replicate(rows, "_salt").join(self._partitioned, ["node", "_salt"])
         return moved.withColumn("node", F.col("_target")).select(rows.columns)
 
+    def pairs(self) -> DataFrame:
+        """The links as rows of two columns."""
+        return self._links
+
+    @cached_property
+    def _partitioned(self) -> DataFrame:
+        return bucketed_table(self._hubs.scatter(self._links, "_salt", by=["_target"]), ["node", "_salt"], "links")
+
 
 def shortest_hops(origins: DataFrame, step: Step) -> DataFrame:
-    """All ``(origin, node, hops)`` that breadth-first search reaches from the distinct ``origin``s."""
-    frontier = origins.select("origin", F.col("origin").alias("node"))
-    reached = frontier.withColumn("hops", F.lit(0))
-    hops, newly_reached = 0, True
-    while newly_reached:
-        hops += 1
-        arrivals = step(frontier).withColumn("hops", F.lit(hops))
-        nearest = reached.union(arrivals).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-        reached, newly_reached = checkpointed_with(nearest, F.count_if(F.col("hops") == hops))
-        frontier = reached.where(F.col("hops") == hops).drop("hops")
+    """All ``(origin, node, hops)`` that breadth-first search reaches from the distinct ``origin``s.
+
+    Each hop stores only what it reached first.
+    """
+    reached = frontier = checkpointed(origins.selectExpr("origin", "origin AS node", "0 AS hops"))
+    for hops in count(1):
+        arrivals = step(frontier.drop("hops")).distinct().join(reached, ["origin", "node"], "left_anti")
+        frontier, size = checkpointed_with(arrivals.withColumn("hops", F.lit(hops)), F.count("*"))
+        if not size:
+            break
+        reached = reached.union(frontier)
     return reached
 
 

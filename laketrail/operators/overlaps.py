@@ -92,6 +92,20 @@ class GroupLinks:
         totals = stacked.groupBy("node").agg(*(F.sum(n).alias(n) for n in ("outgoing", "incoming")))
         return totals.where(F.col("outgoing") + F.col("incoming") > 0)
 
+    def receiver_sets(self) -> tuple[DataFrame, DataFrame]:
+        """``(sender, set)`` and ``(set, receiver)``, for nodes that are integers.
+
+        A sender's sets are disjoint, and hold those it links to and perhaps the sender itself.
+        """
+        (_, (direct,)), *others = self._routes
+        pairs = direct.pairs().toDF("sender", "receiver").withColumn("set", F.array(F.col("sender").cast("long")))
+        owners, members = pairs.select("sender", "set").distinct(), pairs.select("set", "receiver")
+        for _, (to_class, across, from_class) in others[:1]:
+            classes = across.pairs().toDF("set", "other"), from_class.pairs().toDF("other", "receiver")
+            owners = owners.union(to_class.pairs())
+            members = members.union(blocked_join(*classes, ["other"]).select("set", "receiver"))
+        return owners, members
+
 
 def _linked_pairs(senders: DataFrame, receivers: DataFrame) -> DataFrame:
     pairs = blocked_join(senders, receivers, ["group"]).where(F.col("sender") != F.col("receiver"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import DATA_WRITES, TABLE, has_table, is_allowed, is_one_of, is_read
+from laketrail.functions.events import TABLE, has_table, is_allowed, is_data_write, is_read
+from laketrail.functions.times import MICROSECOND, MINUTE, micros_between, moment
 from laketrail.operators.graphs import Links, page_rank, shortest_hops
-from laketrail.operators.joins import blocked_join, lookup_join
+from laketrail.operators.joins import Lookup, blocked_join, lookup_join
 from laketrail.operators.overlaps import GroupLinks, pairs_in_several_groups
+from laketrail.operators.series import Series
+from laketrail.plans.applications.accounting import FAILED_STATUSES
 from laketrail.session import checkpointed
 
 
@@ -44,24 +47,90 @@ def downstream_tables(incidents: DataFrame, events: DataFrame) -> DataFrame:
     The search goes from tables to applications to tables, so no application's reads are ever
     paired with its writes.
     """
-    reads, writes = _reads_and_writes(events)
-    read_by = Links.store(reads.select("table", "app_id"))
-    writes_to = Links.store(writes.select("app_id", "table"))
-    affected = incidents.where(has_table()).select("incident_id", F.struct(*TABLE).alias("origin"))
+    tables, reads, writes = _numbered_uses(events)
+    read_by, writes_to = Links.store(reads.select("node", "app_id")), Links.store(writes)
+    affected = incidents.where(has_table()).select("incident_id", F.struct(*TABLE).alias("table"))
+    origins = affected.join(tables, "table").select("incident_id", F.col("node").alias("origin"))
     reached = shortest_hops(
-        affected.select("origin").distinct(),
-        lambda tables: writes_to.follow(read_by.follow(tables).distinct()),
+        origins.select("origin").distinct(),
+        lambda frontier: writes_to.follow(read_by.follow(frontier).distinct()),
     )
-    return lookup_join(reached, affected, ["origin"], "inner").select("incident_id", "node.*", "hops")
+    fed = lookup_join(reached.where("hops > 0"), origins, ["origin"], "inner").join(tables, "node")
+    itself = affected.select("incident_id", "table.*", F.lit(0))
+    return fed.select("incident_id", "table.*", "hops").union(itself)
 
 
 def importance_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank against the flow of data: a table matters as much as the tables that depend on it."""
-    reads, writes = _reads_and_writes(events)
-    fed_by = GroupLinks(writes.select("app_id", "table"), reads.select("app_id", "table"))
-    tables = checkpointed(fed_by.degrees().toDF("node", "degree", "fed_tables"))
-    scores = page_rank(tables, fed_by.spread, iterations, damping)
-    return scores.join(tables, "node").select("node.*", "fed_tables", F.col("score").alias("importance"))
+    tables, reads, writes = _numbered_uses(events)
+    fed_by = GroupLinks(writes, reads)
+    linked = checkpointed(fed_by.degrees().toDF("node", "degree", "fed_tables"))
+    scores = page_rank(linked, fed_by.spread, iterations, damping).withColumnRenamed("score", "importance")
+    return scores.join(linked, "node").join(tables, "node").select("table.*", "fed_tables", "importance")
+
+
+def stale_tables(events: DataFrame) -> DataFrame:
+    """Tables with a direct source that was written after their own last write, and the latest such source.
+
+    Tables that one large application writes share one set of sources, and each finds its place among
+    their write times; so that application's reads are not paired with its writes.
+    """
+    tables, reads, writes = _numbered_uses(events)
+    fed_by = GroupLinks(writes, reads)
+    is_timed_write = has_table() & is_allowed() & is_data_write() & F.col("event_time").isNotNull()
+    last_writes = events.where(is_timed_write).groupBy(F.struct(*TABLE).alias("table"))
+    last_writes = last_writes.agg(F.max("event_time").alias("last_write")).join(tables, "table")
+    written = Lookup.store(last_writes, ["node"])
+
+    owners, members = fed_by.receiver_sets()
+    targets = checkpointed(written.join(owners.toDF("node", "set"), "inner"))
+    sources = checkpointed(written.join(members.toDF("set", "node"), "inner"))
+    # Ordered by age, what is newer than a table comes before it, and the newest source is the least.
+    age = micros_between(F.col("last_write"), moment("1970-01-01"))
+    by_age = Series(["set"], "age", F.expr(f"age div {MINUTE // MICROSECOND}"))
+    first = F.min(F.struct("age", "table", "last_write")).alias("first")
+    moments = by_age.points(sources.withColumn("age", age), F.count("*").alias("tied"), first)
+    so_far = by_age.running(moments, count=(F.sum, F.col("tied")), newest=(F.min, F.col("first")))
+    newer = so_far.withColumn("newer", F.struct("count", "newest"))
+    return (
+        by_age.as_of(targets.withColumn("age", age - 1), newer, "newer")
+        .where(F.col("newer").isNotNull())
+        .groupBy("node", "table", "last_write")
+        .agg(F.sum("newer.count").alias("newer_count"), F.min("newer.newest").alias("source"))
+        .join(fed_by.degrees(), "node")
+        .selectExpr(
+            "table.*",
+            "last_write",
+            "outgoing AS source_count",
+            "newer_count",
+            "source.table.db_name AS source_db",
+            "source.table.table_name AS source_table",
+            "source.last_write AS source_write",
+        )
+    )
+
+
+def reads_after_failed_writes(events: DataFrame, apps: DataFrame) -> DataFrame:
+    """Granted reads of a table whose latest write, strictly before, came from another, failed application."""
+    granted = events.where(has_table() & is_allowed() & F.col("event_time").isNotNull())
+    failed = apps.where(F.col("final_status").isin(*FAILED_STATUSES)).select("app_id", F.lit(True).alias("failed"))
+    writes = granted.where(is_data_write()).select(*TABLE, "event_time", "app_id", "doc_id")
+    write = F.struct(F.col("app_id").alias("writer_app_id"), F.col("event_time").alias("written_at"), "failed")
+    # A write counts from the instant after it.
+    latest = checkpointed(
+        lookup_join(writes, failed, ["app_id"])
+        .groupBy(*TABLE, (F.col("event_time") + F.lit(MICROSECOND)).alias("event_time"))
+        .agg(F.max_by(write, "doc_id").alias("write"))
+    )
+    columns = ["doc_id", "event_time", "user_name", "app_id", *TABLE]
+    suspect = latest.where("write.failed").select(*TABLE).distinct()
+    reads = lookup_join(granted.where(is_read()).select(columns), suspect, TABLE, "left_semi")
+    return (
+        Series.over_time(TABLE, "event_time")
+        .as_of(reads, latest, "write", like=granted.where(is_read()))
+        .where(F.col("write.failed") & ~F.col("app_id").eqNullSafe(F.col("write.writer_app_id")))
+        .select(*columns, "write.writer_app_id", "write.written_at")
+    )
 
 
 def _granted_to_apps(events: DataFrame) -> DataFrame:
@@ -71,7 +140,7 @@ def _granted_to_apps(events: DataFrame) -> DataFrame:
 
 def _reads_and_writes(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The distinct ``(app_id, table)`` that were read, and those written with their ``last_write``."""
-    writes = is_one_of("access_type", DATA_WRITES)
+    writes = is_data_write()
     uses = checkpointed(
         _granted_to_apps(events)
         .where(is_read() | writes)
@@ -79,3 +148,11 @@ def _reads_and_writes(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.max("event_time").alias("last_write"))
     )
     return uses.where(~F.col("writes")), uses.where("writes")
+
+
+def _numbered_uses(events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(table, node)``, and the distinct ``(app_id, node)`` read and written. Loops move numbers, not names."""
+    reads, writes = _reads_and_writes(events)
+    names = reads.union(writes).select("table").distinct()
+    tables = Lookup.store(names.withColumn("node", F.monotonically_increasing_id()), ["table"])
+    return tables.rows, *(checkpointed(tables.join(uses, "inner").select("app_id", "node")) for uses in (reads, writes))

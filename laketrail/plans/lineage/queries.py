@@ -5,24 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.lineage import flows
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 
-def table_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_lineage_edges(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which tables feed which, from what each application read and wrote."""
     return flows.lineage_edges(read_table(spark, data_dir, "audit_index"))
 
 
-def table_co_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_co_access(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which tables are used together by the same applications."""
     return flows.co_access(read_table(spark, data_dir, "audit_index"))
 
 
-def incident_downstream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_downstream_tables(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Where an incident's data may have spread: all tables fed, directly or not, by its table."""
     return flows.downstream_tables(*read_tables(spark, data_dir, "incidents", "audit_index"))
 
 
-def table_importance_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_importance_rank(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Tables scored by how much other data depends on them, to decide which to protect first."""
     return flows.importance_rank(read_table(spark, data_dir, "audit_index"))
+
+
+def stale_derived_tables(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Tables whose sources were written after their own last write."""
+    return flows.stale_tables(read_table(spark, data_dir, "audit_index"))
+
+
+def reads_after_failed_writes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Who read a table while its latest write came from an application that failed or was killed."""
+    return flows.reads_after_failed_writes(*read_tables(spark, data_dir, "audit_index", "app_runs"))
