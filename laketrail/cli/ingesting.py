@@ -7,9 +7,8 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from laketrail.cli import options
-from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.incremental import IncrementalIngest
-from laketrail.jobs.ingest import ingest_files, validate_lines
+from laketrail.jobs.ingest import ingest_files, ingest_new_lines, validate_lines
 from laketrail.jobs.standardise import append_standard_events
 from laketrail.sources.audit_files import read_lines, read_numbered_lines
 from laketrail.sources.reports import print_rows
@@ -21,14 +20,17 @@ def register(commands: options.Commands) -> None:
     parser = options.add_command(commands, ingest)
     options.add_audit_path(parser)
     parser.add_argument("--index", required=True, help="index to append to; created if absent")
-    parser.add_argument("--path-field", default=PATH_FIELD, help="field of the path (default: %(default)s)")
-    parser.add_argument("--schema", help="the fields to keep, as DDL; saves the pass that discovers them")
+    options.add_path_field(parser)
+    modes = parser.add_mutually_exclusive_group()
+    modes.add_argument("--schema", help="the fields to keep, as DDL; saves the pass that discovers them")
+    modes.add_argument("--new-files", action="store_true", help="only the events of files that the index lacks")
     options.add_lookup_options(parser)
     options.add_store_options(parser)
 
     parser = options.add_command(commands, ingest_new)
     options.add_audit_path(parser)
     parser.add_argument("--output", required=True, help="folder for the events and the record of files")
+    options.add_path_field(parser)
     options.add_lookup_options(parser)
 
     parser = options.add_command(commands, validate)
@@ -38,18 +40,23 @@ def register(commands: options.Commands) -> None:
     parser = options.add_command(commands, standardise)
     options.add_audit_path(parser)
     parser.add_argument("--data-dir", required=True, help="data folder whose audit_index is appended to")
+    options.add_path_field(parser)
     options.add_lookup_options(parser)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Give audit events their database and table, and append them to an index."""
     lookup, store = options.lookup_from(spark, args), options.store_from(spark, args)
-    ingest_files(spark, args.audit_path, lookup, store, args.index, args.path_field, args.schema)
+    if args.new_files:
+        ingest_new_lines(read_lines(spark, args.audit_path), lookup, store, args.index, args.path_field)
+    else:
+        ingest_files(spark, args.audit_path, lookup, store, args.index, args.path_field, args.schema)
 
 
 def ingest_new(spark: SparkSession, args: Namespace) -> None:
     """Ingest only the audit files that no earlier run has finished."""
-    IncrementalIngest(spark, args.output, options.lookup_from(spark, args)).run_on_files(args.audit_path)
+    job = IncrementalIngest(spark, args.output, options.lookup_from(spark, args), args.path_field)
+    job.run_on_files(args.audit_path)
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
@@ -59,6 +66,7 @@ def validate(spark: SparkSession, args: Namespace) -> None:
 
 
 def standardise(spark: SparkSession, args: Namespace) -> None:
-    """Append audit files to a data folder, in the layout that the queries read."""
-    lookup, output = options.lookup_from(spark, args), table_path(args.data_dir, "audit_index")
-    append_standard_events(read_lines(spark, args.audit_path), lookup, output)
+    """Append audit files to a data folder in the layout that the queries read; set broken lines aside."""
+    lines, lookup = read_lines(spark, args.audit_path), options.lookup_from(spark, args)
+    output, quarantine = (table_path(args.data_dir, name) for name in ("audit_index", "quarantine"))
+    append_standard_events(lines, lookup, output, quarantine, args.path_field)

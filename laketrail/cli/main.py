@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from laketrail.cli import ingesting, models, reporting, streams, upkeep
+from laketrail.cli import ingesting, models, reporting, reviews, streams, upkeep
 from laketrail.cli.options import object_store_settings, store_problem
 from laketrail.session import build_session
 from laketrail.sources.mapping_csv import MappingError
@@ -17,7 +17,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="laketrail", description="Access-audit analytics for data lakes.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (ingesting, reporting, upkeep, models, streams):
+    for module in (ingesting, reporting, reviews, upkeep, models, streams):
         module.register(commands)
     return parser
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from typing import Any, Protocol
 
 from pyspark.sql import SparkSession
 
+from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.catalog import Catalog
 from laketrail.plans.naming.lookup import MatchRule, TableLookup
 from laketrail.sources.indexes import DEFAULT_PORT, FolderIndexes, IndexStore, SearchIndexes, TableIndexes
 from laketrail.sources.mapping_csv import read_mapping
+from laketrail.sources.tables import TABLES, DataFolder, IndexedFolder
 
 PASSWORD_VARIABLE = "LAKETRAIL_INDEX_PASSWORD"
 
@@ -51,6 +53,39 @@ def add_audit_path(parser: ArgumentParser) -> None:
     parser.add_argument("--audit-path", required=True, help="folder or glob of JSON-lines audit files")
 
 
+def add_path_field(parser: ArgumentParser) -> None:
+    """The option that names the field with an event's path."""
+    parser.add_argument(
+        "--path-field", default=PATH_FIELD, help="flat or dotted field of the path (default: %(default)s)"
+    )
+
+
+def add_table_options(parser: ArgumentParser) -> None:
+    """The options for ``tables_from``."""
+    parser.add_argument("--data-dir", help="folder with one <table>.parquet per table")
+    parser.add_argument(
+        "--table",
+        action="append",
+        type=_table_and_pattern,
+        default=[],
+        metavar="TABLE=PATTERN",
+        help="read a table from the stored indexes that match, such as metric_docs='metrics-*'",
+    )
+    add_store_options(parser)
+
+
+def tables_from(spark: SparkSession, args: Namespace) -> DataFolder:
+    """Where the tables of an analysis are."""
+    return IndexedFolder(args.data_dir, store_from(spark, args), dict(args.table)) if args.table else args.data_dir
+
+
+def _table_and_pattern(text: str) -> tuple[str, str]:
+    table, _, pattern = text.partition("=")
+    if table not in TABLES or not pattern:
+        raise ArgumentTypeError(f"expected TABLE=PATTERN with one of these tables: {', '.join(TABLES)}")
+    return table, pattern
+
+
 def add_lookup_options(parser: ArgumentParser) -> None:
     """The options for ``lookup_from``."""
     group = parser.add_argument_group("mapping")
@@ -72,7 +107,7 @@ def lookup_from(spark: SparkSession, args: Namespace) -> TableLookup:
     return TableLookup(read_mapping(spark, args.mapping_path), args.match)
 
 
-def add_store_options(parser: ArgumentParser) -> None:
+def add_store_options(parser: ArgumentParser, wan_only: bool = False) -> None:
     """The options for ``store_from``."""
     group = parser.add_argument_group("index store")
     group.add_argument(
@@ -87,12 +122,19 @@ def add_store_options(parser: ArgumentParser) -> None:
     group.add_argument("--port", type=int, default=DEFAULT_PORT, help="search: port (default: %(default)s)")
     group.add_argument("--username", help="search: login, used only together with a password")
     group.add_argument("--password", help=f"search: its password (default: ${PASSWORD_VARIABLE})")
-    group.add_argument("--wan-only", action="store_true", help="search: talk only to the given nodes")
+    group.add_argument(
+        "--wan-only",
+        action=BooleanOptionalAction,
+        default=wan_only,
+        help="search: talk only to the given nodes (default: %(default)s)",
+    )
     group.add_argument("--id-field", help="search: field to use as document id, so that reruns overwrite")
 
 
 def store_problem(args: Namespace) -> str | None:
     """What the chosen index format still needs, if anything."""
+    if getattr(args, "table", None) == []:
+        return None if args.data_dir else "give --data-dir, --table or both"
     index_format = getattr(args, "index_format", None)
     if index_format == "search" and not args.nodes:
         return "--index-format search needs --nodes"

@@ -8,8 +8,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.cli import options
-from laketrail.jobs.reporting import DEFAULT_METRICS_PATTERN, run_audit_reports, run_host_metrics
+from laketrail.jobs.reporting import (
+    DEFAULT_LOGS_PATTERN,
+    DEFAULT_METRICS_PATTERN,
+    run_audit_reports,
+    run_host_load,
+    run_host_metrics,
+)
 from laketrail.registry import all_queries
+from laketrail.session import checkpointed_with
 from laketrail.sources.reports import print_rows
 
 
@@ -20,7 +27,7 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--output", help="folder for the CSV reports; without it they are printed")
     parser.add_argument("--top-n", type=int, default=10, help="number of top users (default: %(default)s)")
     parser.add_argument("--user-field", help="field of the user, if it is neither user nor user_name")
-    options.add_store_options(parser)
+    options.add_store_options(parser, wan_only=True)
 
     parser = options.add_command(commands, host_metrics)
     parser.add_argument("--metrics", default=DEFAULT_METRICS_PATTERN, help="pattern (default: %(default)s)")
@@ -28,11 +35,19 @@ def register(commands: options.Commands) -> None:
     parser.add_argument("--output-index", help="index to append to; without it the summary is printed")
     options.add_store_options(parser)
 
+    parser = options.add_command(commands, host_load)
+    parser.add_argument("--index", nargs="+", required=True, help="indexes or patterns of enriched events")
+    parser.add_argument("--metrics", default=DEFAULT_METRICS_PATTERN, help="pattern (default: %(default)s)")
+    parser.add_argument("--logs", default=DEFAULT_LOGS_PATTERN, help="pattern (default: %(default)s)")
+    parser.add_argument("--output-index", help="index to append to; without it the result is printed")
+    options.add_store_options(parser)
+
     queries = all_queries()
     parser = options.add_command(commands, query)
     parser.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
-    parser.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per table")
+    options.add_table_options(parser)
     parser.add_argument("--output", help="new folder for the result as Parquet; without it, it is printed")
+    parser.add_argument("--print-rows", type=int, default=1000, help="most rows to print (default: %(default)s)")
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(["queries:", *(f"  {name}: {run.__doc__}" for name, run in queries.items())])
 
@@ -54,10 +69,20 @@ def host_metrics(spark: SparkSession, args: Namespace) -> None:
     run_host_metrics(store, args.metrics, args.logs, output)
 
 
+def host_load(spark: SparkSession, args: Namespace) -> None:
+    """Report which databases keep which hosts busy, from the stored audit, metric and log indexes."""
+    store = options.store_from(spark, args)
+    output = (store, args.output_index) if args.output_index else None
+    run_host_load([*map(store.read, args.index)], store.read(args.metrics), store.read(args.logs), output)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run one query on the tables of a data folder."""
-    result = all_queries()[args.name](spark, args.data_dir)
+    """Run one query on the tables of a data folder or on stored indexes."""
+    result = all_queries()[args.name](spark, options.tables_from(spark, args))
     if args.output:
         result.write.parquet(args.output)
-    else:
-        print_rows(result)
+        return
+    shown, count = checkpointed_with(result.limit(args.print_rows + 1), F.count("*"))
+    print_rows(shown.limit(args.print_rows))
+    if count > args.print_rows:
+        print("There are more rows; --output writes them all.")

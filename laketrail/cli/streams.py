@@ -34,13 +34,14 @@ def register(commands: options.Commands) -> None:
         parser.add_argument("--batch-files", type=int, help="the most files to take into one micro-batch")
     parsers[stream_denials_after_errors].add_argument("--logs", required=True, help="folder of log documents")
     parsers[stream_new_accesses].add_argument("--history", required=True, help="folder of indexed events")
+    options.add_path_field(parsers[stream_ingest])
     options.add_lookup_options(parsers[stream_ingest])
     options.add_lookup_options(parsers[stream_new_accesses])
 
 
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Enrich JSON audit files as they land, storing each line exactly once."""
-    job = AuditIngestStream(spark, args.output, options.lookup_from(spark, args))
+    job = AuditIngestStream(spark, args.output, options.lookup_from(spark, args), path_field=args.path_field)
     _run(job, args, stream_lines(spark, args.input, _batch_limit(args)))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from argparse import Namespace
+from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,7 @@ from laketrail.cli import options
 from laketrail.jobs import index_upkeep
 from laketrail.jobs.catalog import DEFAULT_BUCKETS, Catalog, load_mapping_files
 from laketrail.jobs.daily import DailySketches, DailySummary
+from laketrail.jobs.retention import RetainedIndex
 from laketrail.sources.audit_files import read_numbered_lines
 from laketrail.sources.mapping_csv import read_mapping
 from laketrail.sources.snapshots import read_folder
@@ -42,6 +44,12 @@ def register(commands: options.Commands) -> None:
     for run in (upsert, backfill):
         options.add_lookup_options(parsers[run])
 
+    parser = options.add_command(commands, retain)
+    parser.add_argument("--output", required=True, help="folder of the retained events and their summary")
+    parser.add_argument("--days", type=int, required=True, help="event dates this old or older expire")
+    parser.add_argument("--today", type=date.fromisoformat, help="as YYYY-MM-DD (default: today in UTC)")
+    parser.add_argument("--add", nargs=2, metavar=("LOAD", "FOLDER"), help="a numbered load to store first")
+
 
 def load_mappings(spark: SparkSession, args: Namespace) -> None:
     """Load mapping CSVs with differing headers into one table, and list those that lack columns."""
@@ -84,3 +92,13 @@ def daily_summary(spark: SparkSession, args: Namespace) -> None:
 def daily_sketches(spark: SparkSession, args: Namespace) -> None:
     """Merge one load of events into the daily sketches of distinct users and paths."""
     DailySketches(spark, args.output).merge(read_folder(spark, args.input), args.load)
+
+
+def retain(spark: SparkSession, args: Namespace) -> None:
+    """Expire old event dates, which the daily summary keeps, and print the folders left to delete."""
+    index = RetainedIndex(spark, args.output)
+    if args.add:
+        load_no, folder = args.add
+        index.add(read_folder(spark, folder), int(load_no))
+    for folder in index.expire(args.days, args.today or datetime.now(timezone.utc).date()):
+        print(folder)

@@ -12,18 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.functions.events import PATH_FIELD, TABLE
+from laketrail.jobs import reviews
 from laketrail.jobs.catalog import Catalog, load_mapping_files
 from laketrail.jobs.index_upkeep import EventIndex, backfill_names, compact
-from laketrail.jobs.ingest import validate_lines
-from laketrail.jobs.reporting import DEFAULT_METRICS_PATTERN, run_audit_reports, run_host_metrics
+from laketrail.jobs.ingest import ingest_new_lines, validate_lines
+from laketrail.jobs.reporting import (
+    DEFAULT_LOGS_PATTERN,
+    DEFAULT_METRICS_PATTERN,
+    run_audit_reports,
+    run_host_load,
+    run_host_metrics,
+)
+from laketrail.jobs.retention import RetainedIndex
 from laketrail.jobs.standardise import append_standard_events
+from laketrail.plans.naming.enrichment import NESTED_PATH
 from laketrail.plans.naming.lookup import TableLookup
 from laketrail.plans.naming.queries import table_lookup
 from laketrail.plans.telemetry.hosts import host_summary
 from laketrail.session import checkpointed, scratch_folder
 from laketrail.sources.indexes import ExportedIndexes, FolderIndexes
 from laketrail.sources.reports import read_report
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 # Metric and log patterns: without logs, with logs missing, with metrics missing, with everything.
 PATTERN_RUNS = (
@@ -34,7 +43,7 @@ PATTERN_RUNS = (
 )
 
 
-def audit_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_reports_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Write the three audit reports as CSV and return the rows of their files, stacked."""
     output = scratch_folder(spark, "audit-reports")
     written = [
@@ -46,14 +55,14 @@ def audit_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
 
 
-def host_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_metrics_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Append the cluster's mean allocation and log count per host to an index, and return it."""
-    runs = [(DEFAULT_METRICS_PATTERN, "logs-hadoop.*")]
+    runs = [(DEFAULT_METRICS_PATTERN, DEFAULT_LOGS_PATTERN)]
     return host_metrics_by_pattern(spark, data_dir, runs).drop("run_no")
 
 
 def host_metrics_by_pattern(
-    spark: SparkSession, data_dir: str, runs: Sequence[tuple[str, str | None]] = PATTERN_RUNS
+    spark: SparkSession, data_dir: DataFolder, runs: Sequence[tuple[str, str | None]] = PATTERN_RUNS
 ) -> DataFrame:
     """Append one host summary per pair of metric and log patterns to an index, and return it."""
     metrics, logs = map(ExportedIndexes, read_tables(spark, data_dir, "metric_docs", "log_docs"))
@@ -67,20 +76,21 @@ def host_metrics_by_pattern(
     return host_summary(metrics.documents.limit(0)).select(F.lit(0).alias("run_no"), "*")
 
 
-def audit_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_lines_quarantine(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Store readable events and broken lines apart, and account for every line of every file."""
     lines = read_table(spark, data_dir, "audit_lines")
     return validate_lines(lines, scratch_folder(spark, "validated-lines"))
 
 
-def standard_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_audit_events(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Store the audit lines of all services in the one layout that the analyses read."""
+    lines, lookup = read_table(spark, data_dir, "audit_lines"), table_lookup(spark, data_dir)
     output = scratch_folder(spark, "audit-index")
-    append_standard_events(read_table(spark, data_dir, "audit_lines"), table_lookup(spark, data_dir), output)
+    append_standard_events(lines, lookup, output, quarantine=scratch_folder(spark, "quarantine"))
     return spark.read.parquet(output).drop("doc_id", "indexed_at")
 
 
-def audit_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_index_upsert(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Upsert the enriched raw events into the index by event id, and tell what became of each."""
     documents, landed = read_tables(spark, data_dir, "audit_index", "audit_raw")
     index, lookup = EventIndex(spark, scratch_folder(spark, "event-index")), table_lookup(spark, data_dir)
@@ -91,26 +101,26 @@ def audit_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def index_backfill_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_backfill_names(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Fill in the names that stored events lack from the current mapping."""
     documents, lookup = read_table(spark, data_dir, "audit_index"), table_lookup(spark, data_dir)
     stored = backfill_names(documents, lookup, scratch_folder(spark, "backfilled-index"))
     return stored.select("doc_id", *TABLE, "changed")
 
 
-def index_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_compaction(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Remove the copies that reruns appended to the index, and rewrite it by event date."""
     stored = compact(read_table(spark, data_dir, "audit_index"), scratch_folder(spark, "compacted-index"))
     return stored.select("doc_id", "event_id", "event_date", "user_name", *TABLE, "copies")
 
 
-def mapping_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_csv_load(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Load handed-in mapping CSVs with differing headers into one table of paths and names."""
     lines = read_table(spark, data_dir, "mapping_files")
     return load_mapping_files(lines, scratch_folder(spark, "mapping-files"))
 
 
-def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_merge(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Keep the mapping as a catalog table and merge its edits in two batches, in order of entry."""
     mapping, edits = read_tables(spark, data_dir, "table_mapping", "mapping_edits")
     catalog = Catalog(spark, scratch_folder(spark, "catalog"))
@@ -121,7 +131,7 @@ def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
-def prefix_lookup_large_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_lookup_large_catalog(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Resolve every path ever seen against the stored catalog, which is never broadcast."""
     indexed, landed, mapping = read_tables(spark, data_dir, "audit_index", "audit_raw", "table_mapping")
     catalog = Catalog(spark, scratch_folder(spark, "catalog"))
@@ -134,3 +144,47 @@ def prefix_lookup_large_catalog(spark: SparkSession, data_dir: str) -> DataFrame
         .agg(F.count("*").alias("event_count"))
     )
     return TableLookup(catalog.as_mapping(), may_broadcast=False).resolve(checkpointed(paths))
+
+
+def index_retention(spark: SparkSession, data_dir: DataFolder, periods: Sequence[int] = (10, 7)) -> DataFrame:
+    """Store the index, expire its old dates, and return the daily summary with what is still stored."""
+    documents = read_table(spark, data_dir, "audit_index")
+    index = RetainedIndex(spark, scratch_folder(spark, "retained-index"))
+    index.add(documents, load_no=1)
+    (today,) = documents.agg(F.max("indexed_at").cast("date")).first()
+    for days in periods if today else ():
+        index.expire(days, today)
+    return index.summary_with_stored_counts()
+
+
+def ingest_to_host_load_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Ingest each service's files by its path field, and tell which databases keep which hosts busy."""
+    lines, lookup = read_table(spark, data_dir, "audit_lines"), table_lookup(spark, data_dir)
+    audits, metrics, logs = (FolderIndexes(spark, scratch_folder(spark, "indexes")) for _ in range(3))
+    from_gateway = F.col("file_path").rlike(r"(\A|/)gateway-[^/]*\.json\z")
+    ingest_new_lines(lines.where(from_gateway), lookup, audits, "audit-gateway", NESTED_PATH)
+    ingest_new_lines(lines.where(~from_gateway), lookup, audits, "audit-services", PATH_FIELD)
+    for store, table in ((metrics, "metric_docs"), (logs, "log_docs")):
+        ExportedIndexes(read_table(spark, data_dir, table)).copy_to(store)
+    run_host_load(
+        [audits.read("audit-gateway"), audits.read("audit-services")],
+        metrics.read(DEFAULT_METRICS_PATTERN),
+        logs.read(DEFAULT_LOGS_PATTERN),
+        output=(audits, "host-load"),
+    )
+    return audits.read("host-load")
+
+
+def grant_compliance_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Store the accesses allowed without a grant or outside its period, and those denied in spite of one."""
+    return reviews.store_grant_findings(spark, data_dir, scratch_folder(spark, "grant-findings"))
+
+
+def owner_access_review_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Write each owner team a list of everyone with permissions on its tables, and their last use."""
+    return reviews.store_access_lists(spark, data_dir, scratch_folder(spark, "access-lists"))
+
+
+def incident_timeline_job(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Store each incident's accesses, application starts and host errors as one timeline."""
+    return reviews.store_incident_timelines(spark, data_dir, scratch_folder(spark, "timelines"))

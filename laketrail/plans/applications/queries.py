@@ -5,39 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.applications import accounting, timelines
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 
-def apps_running_at_access(spark: SparkSession, data_dir: str) -> DataFrame:
+def apps_running_at_access(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How many applications were running at the moment of each access."""
     return timelines.apps_running_at_access(*read_tables(spark, data_dir, "audit_index", "app_runs"))
 
 
-def apps_during_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+def apps_during_incident(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which applications were running during each security incident."""
     return timelines.apps_during_incident(*read_tables(spark, data_dir, "incidents", "app_runs"))
 
 
-def peak_concurrent_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_apps(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The most applications running at once in each queue on each day."""
     return timelines.peak_concurrent_apps(read_table(spark, data_dir, "app_runs"))
 
 
-def heavy_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_consumers(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Users ranked by the memory of the applications that their audit events name."""
     return accounting.heavy_consumers(*read_tables(spark, data_dir, "audit_index", "app_runs"))
 
 
-def table_compute_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_compute_cost(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The memory and vcore time of applications, charged to the tables they accessed."""
     return accounting.table_compute_cost(*read_tables(spark, data_dir, "audit_index", "app_runs"))
 
 
-def app_failures_by_denial(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_failures_by_denial(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Whether applications that were refused an access fail more often, and what that wastes."""
     return accounting.failures_by_denial(*read_tables(spark, data_dir, "audit_index", "app_runs"))
 
 
-def audit_app_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_app_reconciliation(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Audit events that do not fit the application list, and applications without audits."""
     return accounting.reconcile(*read_tables(spark, data_dir, "audit_index", "app_runs"))

@@ -10,79 +10,79 @@ from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.history import resolve_as_of
 from laketrail.plans.naming.lookup import MatchRule, TableLookup, normalise_mapping
 from laketrail.sources.mapping_csv import check_headers
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 
-def table_lookup(spark: SparkSession, data_dir: str, rule: MatchRule = MatchRule.FIRST) -> TableLookup:
+def table_lookup(spark: SparkSession, data_dir: DataFolder, rule: MatchRule = MatchRule.FIRST) -> TableLookup:
     """The lookup for the data folder's mapping."""
     return TableLookup(read_table(spark, data_dir, "table_mapping"), rule)
 
 
-def mapping_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_header_check(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which handed-in mapping files have the three required columns, and which they lack."""
     headers = check_headers(read_table(spark, data_dir, "mapping_files"))
     return headers.select("file_path", "accepted", "missing_columns", "data_lines")
 
 
-def mapping_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_normalise(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The mapping as the lookup sees it: one entry per location."""
     return normalise_mapping(read_table(spark, data_dir, "table_mapping"))
 
 
-def prefix_lookup_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_lookup_first(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each raw event's table by the earliest mapped location that its path starts with."""
     return _resolve_raw_events(spark, data_dir, MatchRule.FIRST)
 
 
-def prefix_lookup_longest(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_lookup_longest(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each raw event's table by the most specific mapped location."""
     return _resolve_raw_events(spark, data_dir, MatchRule.LONGEST)
 
 
-def prefix_lookup_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_lookup_segment(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each raw event's table by the earliest location that ends at a folder boundary."""
     return _resolve_raw_events(spark, data_dir, MatchRule.SEGMENT)
 
 
-def prefix_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def prefix_lookup_as_of(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each raw event's table by the mapping as it stood at the time of the event."""
     events, mapping, edits = read_tables(spark, data_dir, "audit_raw", "table_mapping", "mapping_edits")
     return resolve_as_of(events.select("event_id", "event_time", PATH_FIELD), mapping, edits)
 
 
-def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_events(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Raw events with one database and one table column: own names first, then mapped ones."""
     return enrich(read_table(spark, data_dir, "audit_raw"), table_lookup(spark, data_dir))
 
 
-def mapping_shadowed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_shadowed_keys(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Mapping entries that can never win because an earlier, shorter one catches their events."""
     return upkeep.shadowed_keys(read_table(spark, data_dir, "table_mapping"))
 
 
-def unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_locations(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accessed folders that the mapping lacks."""
     events = read_table(spark, data_dir, "audit_raw")
     return upkeep.unmapped_locations(events, table_lookup(spark, data_dir))
 
 
-def mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_suggestions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Rows to add to the mapping, from the names that events give to unmapped folders."""
     events = read_table(spark, data_dir, "audit_raw")
     return upkeep.mapping_suggestions(events, table_lookup(spark, data_dir))
 
 
-def name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_conflicts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Where events' own names disagree with what the mapping says for their paths."""
     events = read_table(spark, data_dir, "audit_raw")
     return upkeep.name_conflicts(events, table_lookup(spark, data_dir))
 
 
-def unused_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def unused_tables(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Mapped tables that nobody has used for seven days."""
     return upkeep.unused_tables(*read_tables(spark, data_dir, "table_mapping", "audit_index"))
 
 
-def _resolve_raw_events(spark: SparkSession, data_dir: str, rule: MatchRule) -> DataFrame:
+def _resolve_raw_events(spark: SparkSession, data_dir: DataFolder, rule: MatchRule) -> DataFrame:
     events = read_table(spark, data_dir, "audit_raw").select("event_id", PATH_FIELD)
     return table_lookup(spark, data_dir, rule).resolve(events)

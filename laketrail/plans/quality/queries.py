@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.quality import index, lines
-from laketrail.sources.tables import read_table
+from laketrail.sources.tables import DataFolder, read_table
 
 
-def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_time_parse(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """One UTC timestamp per audit line, from whichever time field and format its service uses."""
     timed = lines.with_event_time(read_table(spark, data_dir, "audit_lines"))
     return timed.select("file_path", "line_no", "time_field", "event_time")
 
 
-def audit_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_field_census(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which fields the audit files have, with which types, how often and since which file."""
     return lines.field_census(read_table(spark, data_dir, "audit_lines"))
 
 
-def ingest_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_lag_report(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """How long audit events take to reach the index, per service and day."""
     return index.ingest_lag_report(read_table(spark, data_dir, "audit_index"))
 
 
-def user_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_spelling_variants(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accounts that the audit trail spells in several ways, and the events under each spelling."""
     return index.user_spelling_variants(read_table(spark, data_dir, "audit_index"))
 
 
-def audit_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_review_sample(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Twenty allowed and twenty denied accesses of every database, to be checked by hand."""
     events = read_table(spark, data_dir, "audit_index")
     return index.stratified_sample(

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from itertools import product
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions.events import TABLE, is_denied
+from laketrail.functions.events import TABLE, is_denied, is_error, scopes
+from laketrail.functions.times import MINUTE, time_bucket
 from laketrail.operators.graphs import connected_components
 from laketrail.operators.intervals import is_proper
 from laketrail.operators.joins import lookup_join
-from laketrail.session import checkpointed
+from laketrail.operators.series import Series
+from laketrail.plans.telemetry.hosts import host_of
+from laketrail.session import checkpointed, scratch_table
 
 
 def incident_user_activity(incidents: DataFrame, events: DataFrame) -> DataFrame:
@@ -20,17 +21,11 @@ def incident_user_activity(incidents: DataFrame, events: DataFrame) -> DataFrame
     A null name on an incident means any. Each event therefore looks for incidents under four
     scopes: its table, its database, its table's name in any database, and everything.
     """
-
-    def scope(kept: tuple[bool, ...]) -> Column:
-        names = (F.when(F.lit(keep), F.col(name)).alias(name) for name, keep in zip(TABLE, kept))
-        return F.struct(*names)
-
-    scopes = F.array_distinct(F.array(*map(scope, product((True, False), repeat=2))))
     affected = incidents.select("incident_id", "opened_at", "closed_at", F.struct(*TABLE).alias("scope"))
     during = F.col("event_time") >= F.col("opened_at")
     time_during = F.when(during, F.col("event_time"))
     scoped = events.where(F.col("event_time").isNotNull()).select(
-        "user_name", "event_time", "allowed", F.explode(scopes).alias("scope")
+        "user_name", "event_time", "allowed", F.explode(scopes(wildcard=None)).alias("scope")
     )
     return (
         lookup_join(scoped, affected, ["scope"], "inner")
@@ -47,6 +42,38 @@ def incident_user_activity(incidents: DataFrame, events: DataFrame) -> DataFrame
     )
 
 
+def incident_timelines(incidents: DataFrame, events: DataFrame, apps: DataFrame, logs: DataFrame) -> DataFrame:
+    """Each incident's evidence, numbered in order of time.
+
+    That is the accesses to the affected data during it, the starts of the applications that made
+    them, and the errors that the hosts which served them logged meanwhile.
+    """
+    during = (F.col("entry_time") >= F.col("opened_at")) & is_proper("entry_time", "closed_at")
+    period, source_id = ["incident_id", "opened_at", "closed_at"], "string(doc_id) AS source_id"
+    scoped = events.withColumn("scope", F.explode(scopes(wildcard=None))).selectExpr(
+        "scope", "event_time AS entry_time", "'access' AS kind", source_id, "user_name", "host", "app_id"
+    )
+    affected = incidents.select(*period, F.struct(*TABLE).alias("scope"))
+    accesses = lookup_join(scoped, affected, ["scope"], "inner").where(during).drop("scope")
+    accesses = scratch_table(accesses, "incident-accesses")
+
+    starts = apps.join(accesses.select("incident_id", "app_id").dropna().distinct(), "app_id").selectExpr(
+        "incident_id", "started_at AS entry_time", "'app_start' AS kind", "app_id AS source_id", "user_name"
+    )
+    failures = logs.where(is_error()).withColumn("host", host_of(logs))
+    failures = failures.selectExpr("host", "ts AS entry_time", "'error' AS kind", source_id)
+    errors = lookup_join(failures, accesses.select(*period, "host").distinct(), ["host"], "inner").where(during)
+
+    entries = accesses.unionByName(starts, allowMissingColumns=True).unionByName(errors, allowMissingColumns=True)
+    series = Series(["incident_id"], "entry", time_bucket(F.col("entry_time"), MINUTE))
+    points = series.points(
+        entries.withColumn("entry", F.struct("entry_time", "kind", "source_id")),
+        *(F.min(name).alias(name) for name in ("user_name", "host")),
+    )
+    numbered = series.running(points, entry_no=(F.sum, F.lit(1)))
+    return numbered.select("incident_id", "entry_no", "entry.*", "user_name", "host")
+
+
 def shared_address_groups(events: DataFrame) -> DataFrame:
     """Group the users that chains of shared client addresses link, named by their least member.
 

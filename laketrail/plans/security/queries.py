@@ -4,57 +4,62 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laketrail.plans.security import exposure, peers, trails
+from laketrail.plans.security import exposure, grants, peers, trails
 from laketrail.plans.security.risk import DenialRiskModel, split_recent
 from laketrail.session import scratch_folder
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 
-def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_sessions(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each user's audit trail, cut into sessions at pauses of over half an hour."""
     return trails.user_sessions(read_table(spark, data_dir, "audit_index"))
 
 
-def denial_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_bursts(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each user's worst ten minutes of denials per day, a sign of probing or a broken job."""
     return trails.denial_bursts(read_table(spark, data_dir, "audit_index"))
 
 
-def denied_then_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
+def denied_then_allowed(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accesses that succeeded within an hour of the same user being refused the same table."""
     return trails.denied_then_allowed(read_table(spark, data_dir, "audit_index"))
 
 
-def user_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_volume_anomalies(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Days on which a user made far more accesses than is usual for that user."""
     return trails.user_volume_anomalies(read_table(spark, data_dir, "audit_index"))
 
 
-def incident_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_user_activity(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Who touched the affected data during each incident, and whether they had before."""
     return exposure.incident_user_activity(*read_tables(spark, data_dir, "incidents", "audit_index"))
 
 
-def shared_address_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_address_groups(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accounts linked through shared client addresses: how far one stolen login might reach."""
     return exposure.shared_address_groups(read_table(spark, data_dir, "audit_index"))
 
 
-def user_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_behaviour_clusters(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Users sorted into four peer groups by how they use the data."""
     profiles = peers.behaviour_profiles(read_table(spark, data_dir, "audit_index"))
     return peers.behaviour_clusters(profiles)
 
 
-def unusual_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_access_scores(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every user's tables, scored by how unexpected they are among users with similar habits."""
     return peers.unusual_access_scores(read_table(spark, data_dir, "audit_index"))
 
 
-def denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def denial_risk_model(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The last four days' events, scored by a denial model saved from the days before them."""
     earlier, recent = split_recent(read_table(spark, data_dir, "audit_index"))
     path = scratch_folder(spark, "denial-risk-model")
     DenialRiskModel.fit(earlier).save(path)
     scored = DenialRiskModel.load(spark, path).transform(recent)
     return scored.select("doc_id", "denied", "denial_probability")
+
+
+def unused_grants(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """Permissions in force that nobody has used, as input to least-privilege reviews."""
+    return grants.unused_permissions(*read_tables(spark, data_dir, "audit_index", "grants", "group_members"))

@@ -5,49 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.telemetry import hosts, logs, polls, templates
-from laketrail.sources.tables import read_table, read_tables
+from laketrail.sources.tables import DataFolder, read_table, read_tables
 
 
-def rolling_host_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_host_metrics(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Metrics by host and component over one-hour windows that start every quarter of an hour."""
     return hosts.rolling_host_metrics(read_table(spark, data_dir, "metric_docs"))
 
 
-def approx_allocation_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_allocation_percentiles(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The estimated median and tail of memory allocation per host, which averages hide."""
     return hosts.allocation_percentiles(read_table(spark, data_dir, "metric_docs"))
 
 
-def app_allocation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_allocation_profile(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Each application's peak, last and time-weighted memory allocation."""
     return polls.app_allocation_profile(read_table(spark, data_dir, "metric_docs"))
 
 
-def datanode_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+def datanode_throughput(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Bytes read and written per data node and hour, from counters that reset at restarts."""
     return polls.datanode_throughput(read_table(spark, data_dir, "metric_docs"))
 
 
-def metric_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_gaps(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The periods in which a host stopped reporting metrics."""
     return polls.metric_gaps(read_table(spark, data_dir, "metric_docs"))
 
 
-def host_overload_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_overload_episodes(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The stretches of time in which a data node stayed under heavy load."""
     return polls.host_overload_episodes(read_table(spark, data_dir, "metric_docs"))
 
 
-def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_error_signatures(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Warnings and errors grouped by their wording."""
     return logs.error_signatures(read_table(spark, data_dir, "log_docs"))
 
 
-def app_log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_log_errors(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Log messages tied to the applications they name, with error counts, owner and outcome."""
     return logs.app_log_errors(*read_tables(spark, data_dir, "log_docs", "app_runs"))
 
 
-def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_template_mining(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Every log document with the message template that was learnt for it."""
     return templates.assign_templates(read_table(spark, data_dir, "log_docs"))

@@ -5,72 +5,77 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.naming.queries import enrich_events
-from laketrail.plans.usage import sketches, summaries, trends
+from laketrail.plans.usage import ageing, sketches, summaries, trends
 from laketrail.session import scratch_table
-from laketrail.sources.tables import read_table
+from laketrail.sources.tables import DataFolder, read_table
 
 
-def user_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_resource_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Who accesses what: the number of accesses and the first and last time, per user and table."""
     return summaries.user_resource_summary(read_table(spark, data_dir, "audit_index"))
 
 
-def raw_user_resource_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_user_resource_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Who accesses what, straight from events that are not indexed yet."""
     return summaries.user_resource_summary(enrich_events(spark, data_dir))
 
 
-def top_users(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+def top_users(spark: SparkSession, data_dir: DataFolder, count: int = 10) -> DataFrame:
     """The users with the most audit events."""
     return summaries.top_users(read_table(spark, data_dir, "audit_index"), count)
 
 
-def resource_access_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def resource_access_frequency(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Events per database and table, hottest first."""
     return summaries.resource_access_frequency(read_table(spark, data_dir, "audit_index"))
 
 
-def read_write_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_write_summary(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which users read or write which tables, and how often."""
     return summaries.read_write_summary(read_table(spark, data_dir, "audit_index"))
 
 
-def hourly_access_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_access_rate(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accesses per hour and database, with denials, users and the change from the hour before."""
     return summaries.hourly_access_rate(read_table(spark, data_dir, "audit_index"))
 
 
-def access_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_rollup(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Events and distinct users per table, per database and overall."""
     return summaries.access_rollup(read_table(spark, data_dir, "audit_index"))
 
 
-def top_users_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_per_table(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The three main users of every table and their share of its accesses."""
     return summaries.top_users_per_table(read_table(spark, data_dir, "audit_index"))
 
 
-def folder_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+def folder_heat(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Accesses rolled up the folder tree, whether the folders are mapped or not."""
     return summaries.folder_heat(read_table(spark, data_dir, "audit_index"))
 
 
-def table_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_weekly_trend(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Which tables are getting hotter or colder from one week to the next."""
     return trends.table_weekly_trend(read_table(spark, data_dir, "audit_index"))
 
 
-def access_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_rate_forecast(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """A day-ahead forecast of each database's hourly accesses, beside what happened."""
     return trends.access_rate_forecast(read_table(spark, data_dir, "audit_index"))
 
 
-def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """Distinct users and paths per database over a rolling week, from stored daily sketches."""
     daily = sketches.daily_sketches(read_table(spark, data_dir, "audit_index"))
     return sketches.rolling_distinct(scratch_table(daily, "daily-sketches"))
 
 
-def approx_hot_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_paths(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
     """The files and folders that take at least a thousandth of all accesses."""
     return sketches.hot_paths(read_table(spark, data_dir, "audit_index"))
+
+
+def partition_read_age(spark: SparkSession, data_dir: DataFolder) -> DataFrame:
+    """How old each table's date partitions are when they are read, to decide what can go to cold storage."""
+    return ageing.partition_read_age(read_table(spark, data_dir, "audit_index"))
