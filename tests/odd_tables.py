@@ -22,6 +22,7 @@ _EVENT = (
     "allowed int, host string, client_ip string, app_id string, request_text string"
 )
 _NAMES = "db_name string, table_name string"
+_PERIOD = "valid_from timestamp_ntz, valid_to timestamp_ntz"
 _LINES = "file_path string, line_no bigint, line_text string"
 _DOCUMENT = "doc_id bigint, index_name string, ts timestamp_ntz, host struct<name: string>, component string"
 
@@ -44,9 +45,14 @@ SCHEMAS = {
     "memory_seconds bigint, vcore_seconds bigint",
     "incidents": "incident_id bigint, opened_at timestamp_ntz, closed_at timestamp_ntz, "
     f"severity string, {_NAMES}",
+    "grants": f"grant_id bigint, user_name string, group_name string, {_NAMES}, access_types array<string>, "
+    + _PERIOD,
+    "group_members": f"membership_id bigint, group_name string, user_name string, {_PERIOD}",
 }
 
 USERS = ["loader", "ann", "ANN", "ann ", "ann@EXAMPLE", "", "zoë", "\U0001f600", "\uff5a", 'a,"b"', "null"]
+GROUPS = ["staff", "Staff", "ann", ""]
+TEAMS = ["core", "a/b c", "a_b_c", "", None]
 HOSTS = ["edge", "w1", "W1", "w2"]
 DATABASES = ["core", "sales", "Sales", "007", ""]
 TABLES = ["ledger", "orders", " orders", "two\nlines", ""]
@@ -54,7 +60,7 @@ ACCESS_TYPES = ["read", "SELECT", "write", "Update", "create", "alter", "drop",
 APPS = [f"application_1_{number}" for number in range(14)]
 LOCATIONS = ["/w/core", "/w/core/ledger/", "/w/core_old", "/w/c", "/W/up//", "s3a://b/é", "/w/%_", "/", ""]
 FOLDERS = [*LOCATIONS, "/w/new", "/w/new/deep", "/home/x", "//w/core"]
-FILES = ["/f.parquet", "", "//", "/dt=1/f", "/a/b/c", "_old/f"]
+FILES = ["/f.parquet", "", "//", "/dt=1/dt=2025-05-12", "/a/dt=2025-02-30/dt=0999-01-01/c", "_old/f"]
 # Made up, and broken on purpose.
 BROKEN_LINES = ["", " \t", "plain text", '{"id": 1, "user": "cut', "[1]", '{"id": 1}{"id": 2}', "null", "7"]
 HEADERS = [
@@ -146,7 +152,7 @@ class _Maker(Random):
         for line_no in range(1, 241):
             service = self.choice(["hdfs", "gateway", "hive"])
             event = {"id": self.one([line_no, 7, "8", 9.5]), "user": self.one(USERS), "service": service}
-            event["result"] = self.one([1, 0, "denied"])
+            event |= {"result": self.one([1, 0, "denied"]), "host": [*HOSTS, None][line_no % 5]}
             if service == "gateway":
                 event["resource"] = self.one([{"path": self.path()}, {"kind": "file"}, "@table"])
             else:
@@ -165,7 +171,8 @@ class _Maker(Random):
     def table_mapping(self) -> list[dict]:
         paths = [*LOCATIONS, *(self.one(LOCATIONS) for _ in range(20))]
         idle = {"seq": -1, "table_path": "/w/core/ledger/a", "db_name": "idle", "table_name": "idle"}
-        return [idle, *({"seq": 3 * n, "table_path": path} | self.names() for n, path in enumerate(paths))]
+        rows = ({"seq": 3 * n, "table_path": path, "owner_team": TEAMS[n % 5]} for n, path in enumerate(paths))
+        return [idle, *(row | self.names() for row in rows)]
 
     def mapping_files(self) -> list[dict]:
         return [
@@ -235,6 +242,24 @@ class _Maker(Random):
             rows.append({"incident_id": incident_id} | times | scope)
         return rows
 
+    def period(self) -> dict:
+        return {end: self.choice([None, None, self.moment()]) for end in ("valid_from", "valid_to")}
+
+    def grants(self) -> list[dict]:
+        rows = []
+        for _ in range(40):
+            names = {name: self.choice([value, value, "*"]) for name, value in self.names().items()}
+            holders = {"user_name": self.one([None, *USERS]), "group_name": self.one([None, *GROUPS])}
+            rights = self.one([[self.one(ACCESS_TYPES) for _ in range(self.randint(0, 3))]])
+            rows.append(names | holders | {"access_types": rights} | self.period())
+        return [row | {"grant_id": grant_id} for grant_id, row in enumerate(rows + rows[:9])]
+
+    def group_members(self) -> list[dict]:
+        return [
+            {"membership_id": n, "group_name": self.one(GROUPS), "user_name": self.one(USERS)} | self.period()
+            for n in range(40)
+        ]
+
 
 def write_odd_tables(folder: Path, seed: int = 1, with_rows: bool = True) -> None:
     """Write every table of a data folder."""

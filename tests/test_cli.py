@@ -122,6 +122,49 @@ def test_an_upsert_can_start_a_table(spark, table, run, tmp_path):
     assert_rows(read_folder(spark, f"{tmp_path}/index").select("event_id", "db_name"), [(1, "007")])
 
 
+def test_analyses_read_upserted_and_appended_indexes(spark, table, run, tmp_path, capsys):
+    table("audit_raw", [{"event_id": 1, "host": "w1", "allowed": 0}] * 2).write.parquet(f"{tmp_path}/raw")
+    run("upsert --input ~/raw --output ~/ix/audit --load one --mapping-path ~/mapping.csv")
+    for index, cpu_pct in (("metrics-hadoop.a", 10), ("metrics-hadoop.b", 30), ("metrics-system", 99)):
+        polls = table("metric_docs", [{"host": {"name": "w1"}, "cpu_pct": cpu_pct}])
+        FolderIndexes(spark, f"{tmp_path}/ix").append(index, polls)
+    tables = "--table audit_index=audit --table metric_docs=metrics-hadoop.*"
+    run(f"query activity_by_host {tables} --index-format folder --index-root ~/ix")
+    assert capsys.readouterr().out.splitlines()[1:] == ["w1 | 1 | 1 | 0 | 2 | 20.0 | NULL"]
+
+
+@pytest.mark.parametrize(
+    ("command", "stored"),
+    [
+        ("ingest-new --audit-path ~/gateway --output ~/out", "out/events"),
+        ("stream-ingest --input ~/gateway --output ~/out", "out/events"),
+        ("standardise --audit-path ~/gateway --data-dir ~/out", "out/audit_index.parquet"),
+    ],
+    ids=["ingest-new", "stream-ingest", "standardise"],
+)
+def test_every_ingest_takes_a_nested_path_field(spark, run, tmp_path, command, stored):
+    write_lines(tmp_path / "gateway/a.json", '{"id": 1, "resource": {"uri": "/w/sales/f"}}')
+    run(f"{command} --path-field resource.uri --mapping-path ~/mapping.csv")
+    assert_rows(read_folder(spark, f"{tmp_path}/{stored}").select("db_name"), [("007",)])
+
+
+def test_host_load_counts_each_file_once_and_takes_missing_indexes_as_empty(run, capsys):
+    store = "--index-format folder --index-root ~/ix"
+    for _ in range(2):
+        run(f"ingest --new-files --audit-path ~/audit --mapping-path ~/mapping.csv --index audit {store}")
+    run(f"host-load --index audit missing {store}")
+    counts = [line.split(" | ")[1:3] for line in capsys.readouterr().out.splitlines()[-2:]]
+    assert counts == [["007", "2"], ["hr", "1"]]
+
+
+def test_a_rerun_replaces_the_timelines(spark, run, odd_dir, tmp_path):
+    for _ in range(2):
+        run(f"incident-timelines --data-dir {odd_dir} --output ~/out")
+    entries = read_folder(spark, f"{tmp_path}/out").select("incident_id", "entry_no")
+    assert entries.count() == entries.distinct().count() > 0
+    assert all("/incident_id=" in file for file in entries.inputFiles())
+
+
 def test_streams_catch_up_on_files(spark, table, run, tmp_path):
     run("stream-ingest --input ~/audit --output ~/out --mapping-path ~/mapping.csv")
     events = read_folder(spark, f"{tmp_path}/out/events")

@@ -174,6 +174,17 @@ def test_strays_into_another_team_outrank_crawlers_and_capitals(table):
     assert sorted(ranked) == sorted({*accesses, *strays})
 
 
+def test_users_who_share_their_top_tables_are_told_apart_by_the_rest(table):
+    accesses = [(f"u{user}", "core", name) for user in range(60) for name in ("ledger", "rates") * 6]
+    accesses += [(f"u{user}", "core", f"team{user % 2}_{n}") for user in range(60) for n in range(6)] * 2
+    accesses += [(f"u{user}", "core", "special") for user in (1, *range(0, 60, 2))]
+    accesses += [(f"outsider{n}", "elsewhere", f"t{n}") for n in range(100)]
+    events = table("audit_index", [dict(zip(("user_name", "db_name", "table_name"), row)) for row in accesses])
+    scores = peers.unusual_access_scores(events).where("table_name = 'special'")
+    likelihoods = dict(rows_of(scores, "user_name", "peer_likelihood"))
+    assert 2 * likelihoods.pop("u1") < min(likelihoods.values())
+
+
 def test_random_accesses_stand_out_among_the_sample_data(spark, frame, data_root):
     columns = ["user_name", "db_name", "table_name"]
     events = read_table(spark, f"{data_root}/sf0.1", "audit_index").select(columns).dropna()
@@ -200,6 +211,15 @@ def test_templates_are_recovered_from_their_messages(table):
     assert_rows(templates.assign_templates(logs).select("doc_id", "template"), expected)
 
 
+def test_stray_and_cut_off_lines_leave_common_templates_alone(table):
+    common = ["disk check on volume passed", "disk check on volume failed"]
+    # Cut off on purpose.
+    strays = [f"disk check on volume {stump}" for stump in ("pas", "pa", "pa", "fai", "fai", "f", "f")]
+    logs = table("log_docs", [{"doc_id": n, "message": line} for n, line in enumerate(common * 500 + strays)])
+    counts = templates.assign_templates(logs).groupBy("template").count()
+    assert_rows(counts, [(common[0], 500), (common[1], 500), ("disk check on volume <*>", 7)])
+
+
 def test_every_line_of_a_long_message_is_mined(table):
     trace = "".join(f"\r\n\tat frame {depth} of job" for depth in range(300))
     messages = [f"task {n} crashed badly{trace}\ncaused by disk {n}" for n in range(12)]

@@ -5,6 +5,7 @@ import json
 from datetime import datetime
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -164,4 +165,18 @@ def test_dotted_fields_are_found_nested_flat_or_in_a_map(frame):
 def test_conflicting_columns_are_kept_as_text(frame):
     arriving = frame("A struct<x: int>, b string, c int", [({"x": 1}, "high", 3)])
     fitted = schema.conform_to(arriving, StructType.fromDDL("a string, b int"))
-    assert fitted.first().asDict() == {"a": '{"x":1}', "b_text": "high", "c": 3}
+    assert fitted.first().asDict() == {"a": '{"x":1}', "b": None, "b_text": "high", "c": 3}
+
+
+@pytest.mark.parametrize(
+    ("arriving", "values", "stored", "expected"),
+    [
+        ("string", ["1", "n/a", "007", None], "bigint", [(1, None), (None, "n/a"), (None, "007"), (None, None)]),
+        ("double", [3.0, 9.5], "bigint", [(3, None), (None, "9.5")]),
+        ("string", ["[1]", "plain"], "array<int>", [([1], None), (None, "plain")]),
+    ],
+)
+def test_only_the_values_that_do_not_fit_move(frame, arriving, values, stored, expected):
+    rows = frame(f"result {arriving}", zip(values))
+    fitted = schema.conform_to(rows, StructType.fromDDL(f"result {stored}"))
+    assert rows_of(fitted, "result", "result_text") == expected

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laketrail.operators.graphs import Links, connected_components, page_rank, shortest_hops
 from laketrail.operators.overlaps import GroupLinks, pairs_in_several_groups
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import AS_IF_HUGE, assert_rows, plan_of, rows_of, settings
 
 
 def memberships(seed):
@@ -35,6 +35,13 @@ def test_shortest_hops_take_shortcuts_and_end_in_cycles(frame, any_size):
     assert_rows(reached, [(9, 9, 0), (1, 1, 0), (1, 2, 1), (1, 3, 1), *((1, leaf, 2) for _, leaf in hub)])
 
 
+def test_large_links_are_not_shuffled_when_followed(spark, frame):
+    with settings(spark, AS_IF_HUGE):
+        moved = Links.store(frame("a int, b int", [(1, 2), (2, 3)])).follow(frame("node int", [(1,)]))
+        assert plan_of(moved).count(") Exchange") == 1
+        assert_rows(moved, [(2,)])
+
+
 def test_page_rank_spreads_the_score_of_dead_ends(frame):
     targets = {0: [1, 2], 1: [2], 2: [0, 3], 3: [], 4: [3]}
     scores = dict.fromkeys(targets, 0.2)

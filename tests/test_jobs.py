@@ -4,7 +4,10 @@ from laketrail.jobs.catalog import Catalog
 from laketrail.jobs.daily import DailySketches, DailySummary
 from laketrail.jobs.incremental import IncrementalIngest
 from laketrail.jobs.index_upkeep import EventIndex, backfill_names, compact
-from laketrail.jobs.ingest import ingest_files
+from laketrail.jobs.ingest import ingest_files, name_events
+from laketrail.jobs.retention import RetainedIndex
+from laketrail.jobs.standardise import append_standard_events
+from laketrail.sources.audit_files import parse_lines
 from laketrail.sources.indexes import FolderIndexes
 from tests.helpers import assert_rows, at, rows_of, write_lines
 
@@ -33,6 +36,58 @@ def test_the_nested_path_counts_only_if_no_line_has_the_flat_one(spark, lookup,
     assert "resource" in store.read("nested").columns
 
 
+def test_a_declared_schema_loses_no_value(spark, lookup, tmp_path):
+    lines = ['{"id": 1, "result": 1}', '{"id": 2, "result": "n/a"}', '{"id": 3, "novel": 1}']
+    store, path = FolderIndexes(spark, f"{tmp_path}/indexes"), write_lines(tmp_path / "audit.json", *lines)
+    ingest_files(spark, path, lookup, store, "audit", schema="result int")
+    assert_rows(store.read("audit").select("result", "source_line"), [(1, None), (None, lines[1]), (None, lines[2])])
+
+
+def test_an_event_is_named_alike_whatever_other_lines_there_are(frame, lookup):
+    odd = '{"id": 1, "DB": "own", "resource_path": "/w/sales"}'
+    for lines in ([odd], [odd, '{"db": "other"}']):
+        named = name_events(parse_lines(frame("line_text string", zip(lines))), lookup)
+        assert rows_of(named.where("event_id = 1"), "db_name", "DB_") == [("sales", "own")]
+
+
+def test_every_service_gets_its_path_and_names_in_the_standard_layout(spark, frame, lookup, tmp_path):
+    lines = [
+        '{"service": "hdfs", "resource_path": "/w/sales/a", "evtTime": "2025-05-05 00:01:00.000"}',
+        '{"service": "gateway", "resource": {"path": "\\/w\\/sales\\/b"}, "eventTime": "2025-05-05T00:02:00Z"}',
+        '{"service": "hive", "db": "hr", "resource_path": "/w/sales/c", "event_time": "2025-05-05 00:03:00"}',
+        '{"service": "impala", "dbname": 7, "tablename": "t", "resource": "7/t", "access_time": 1746403440000}',
+        '{"service": "cut off on purpo',
+    ]
+    append_standard_events(frame("line_text string", zip(lines)), lookup, f"{tmp_path}/index", f"{tmp_path}/bad")
+    stored = spark.read.parquet(f"{tmp_path}/index").orderBy("event_time")
+    assert rows_of(stored, "service", "event_time", "resource_path", "db_name", "table_name") == [
+        ("hdfs", at(1), "/w/sales/a", "sales", "orders"),
+        ("gateway", at(2), "/w/sales/b", "sales", "orders"),
+        ("hive", at(3), "/w/sales/c", "hr", "orders"),
+        ("impala", at(4), None, "7", "t"),
+    ]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad")) == [(lines[-1],)]
+
+
+def test_expired_dates_leave_the_storage_and_stay_in_the_summary(spark, table, tmp_path):
+    times = [at(), at(1439, days=1), at(days=2), None]
+    documents = table("audit_index", [{"event_time": time, "host": "kept"} for time in times])
+    index = RetainedIndex(spark, str(tmp_path))
+    index.add(documents, load_no=1)
+    assert index.expire(7, at(days=8).date()) == []
+    assert {folder.name[-5:] for folder in tmp_path.glob("events/data/*/event_date=2*")} == {"05-07"}
+
+    restarted = RetainedIndex(spark, str(tmp_path))
+    restarted.add(documents, load_no=1)
+    assert restarted.expire(7, at(days=8).date()) == []
+    assert_rows(restarted.events.read().drop("event_date"), rows_of(documents)[2:])
+    summary = restarted.summary_with_stored_counts().select("first_event", "access_count", "stored_count")
+    assert_rows(summary, zip(times, [1, 1, 1, 1], [0, 0, 1, 1]))
+
+    (left_to_its_owner,) = restarted.expire(6, at(days=8).date())
+    assert left_to_its_owner.endswith("2025-05-07") and restarted.events.read().count() == 1
+
+
 def test_an_interrupted_load_neither_loses_nor_doubles_events(spark, table, lookup, tmp_path):
     lines = [("a", 1, NESTED), ("a", 2, "broken"), ("b", 1, '{"id": 1}'), ("c", 1, '{"new": true}')]
     ingest = IncrementalIngest(spark, str(tmp_path), lookup)

@@ -2,9 +2,11 @@
 
 import pytest
 
+from laketrail.operators.skew import HotKeys
 from laketrail.plans.naming.enrichment import enrich
 from laketrail.plans.naming.history import resolve_as_of
 from laketrail.plans.naming.lookup import MatchRule, TableLookup
+from laketrail.session import scratch_table
 from tests.helpers import assert_rows, at, plan_of, rows_of
 
 MAPPING = "seq int, table_path string, db_name string, table_name string"
@@ -53,6 +55,30 @@ def test_events_are_not_shuffled_for_a_small_mapping(frame, lookup):
     assert "Exchange" not in plan.replace("BroadcastExchange", "")
 
 
+def test_a_large_mapping_shuffles_only_the_events_that_need_it(frame, monkeypatch):
+    rows = [("/w/sales/f", None, None, "a"), ("/w/sales/f", "own", "own", "b"), (None, None, None, "c")]
+    events = scratch_table(frame("resource_path string, db string, tbl string, request string", rows), "events")
+    lookup, side_passes, find = TableLookup(frame(MAPPING, LOCATIONS), may_broadcast=False), [], HotKeys.find
+    monkeypatch.setattr(HotKeys, "find", lambda like, *a, **b: side_passes.append(like) or find(like, *a, **b))
+
+    assert_rows(enrich(events, lookup).select("request"), [("a",), ("b",), ("c",)])
+    (shuffled,) = side_passes
+    assert rows_of(shuffled, "event.request") == [("a",)]
+    assert "request" not in plan_of(shuffled.select("path"))
+
+
+@pytest.mark.parametrize("max_carried_edits", [0, 1, 64])
+def test_nested_locations_with_short_and_long_histories(frame, table, max_carried_edits):
+    mapping = frame(MAPPING, [(1, "/w/a", "db", "inner"), (2, "/w", "db", "outer")])
+    edits = [(1, at(10), True, "/w/a", None, None), (2, at(30), False, "/w/a", "db", "back")]
+    edits += [(3, at(20), False, "/w", "db", "renamed")]
+    expected = [(None, "inner"), (at(9), "inner"), (at(10), "outer"), (at(20), "renamed"), (at(30), "back")]
+    events = frame("event_time timestamp_ntz, resource_path string", [(time, "/w/a/f") for time, _ in expected])
+    named = resolve_as_of(events, mapping, table("mapping_edits", edits), max_carried_edits)
+    assert ("Exchange" in plan_of(named).replace("BroadcastExchange", "")) == (max_carried_edits < 2)
+    assert_rows(named.select("event_time", "mapped_table"), expected)
+
+
 @pytest.mark.parametrize(
     ("fields", "values", "db_name"),
     [

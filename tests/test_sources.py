@@ -1,8 +1,10 @@
 """Readers, writers and updatable tables. The audit lines and logins are made up for the tests."""
 
+import csv
 import gzip
 from datetime import date
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from laketrail.sources import audit_files
 from laketrail.sources.indexes import ExportedIndexes, FolderIndexes, SearchIndexes, TableIndexes
 from laketrail.sources.mapping_csv import MappingError, read_mapping
 from laketrail.sources.reports import Report, read_report, write_report
-from laketrail.sources.snapshots import KeyedTable, SnapshotTable
+from laketrail.sources.snapshots import ConcurrentWriteError, KeyedTable, SnapshotTable
 from tests.helpers import assert_rows, at, rows_of, settings, write_lines
 
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
@@ -59,6 +61,20 @@ def test_a_mapping_keeps_its_order_and_its_text(spark, tmp_path):
         assert rows_of(mapping) == [(f"/w/{n}", f"{n:03}", "t") for n in range(300)]
 
 
+def test_a_quoted_empty_name_is_not_a_missing_one(spark, tmp_path):
+    path = write_lines(tmp_path / "mapping.csv", "table_path,db_name,table_name\r", '/w,"",\r')
+    assert rows_of(read_mapping(spark, path).drop("seq")) == [("/w", "", None)]
+
+
+def test_an_append_opens_no_stored_file(spark, frame, tmp_path):
+    store = FolderIndexes(spark, str(tmp_path))
+    store.append("audit", frame("id int", [(1,)]))
+    for file in tmp_path.glob("audit/*.parquet"):
+        file.write_text("made up for the test, and unreadable")
+    store.append("audit", frame("id int, new string", [(2, "b")]))
+    assert store.read("audit").columns == ["id", "new"]
+
+
 def test_missing_mapping_columns_are_named_in_order(spark, tmp_path):
     with pytest.raises(MappingError, match="db_name, table_path$"):
         read_mapping(spark, write_lines(tmp_path / "mapping.csv", "table_name, db_name", "t,d"))
@@ -80,7 +96,8 @@ def test_an_index_grows_by_rows_and_by_fields(store, frame):
 
 
 def test_patterns_select_indexes_and_may_match_none(store, frame):
-    for number, index in enumerate(["metrics-hadoop.a-default", "metrics-hadoop.b", "metrics-system.c"]):
+    names = ["metrics-hadoop.a-default", "metrics-hadoop.b", "metrics-system.c", "metrics-hadoop-summary"]
+    for number, index in enumerate(names):
         store.append(index, frame("id int", [(number,)]))
     assert_rows(store.read("metrics-hadoop.*"), [(0,), (1,)])
     assert store.read("logs-*").isEmpty()
@@ -99,15 +116,43 @@ def test_a_search_login_needs_both_halves(spark, username, password):
     assert "made-up" not in repr(store)
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_a_report_comes_back_exactly_and_replaces_the_last(spark, frame, tmp_path, single_file):
+def test_search_indexes_are_read_and_appended_through_the_connector():
+    session, documents = Mock(), Mock()
+    store = SearchIndexes(session, "a.example", port=9201, settings={"es.nodes.wan.only": "true"})
+    options = {"es.nodes": "a.example", "es.port": "9201", "es.nodes.wan.only": "true"}
+    options |= {"es.index.auto.create": "true", "es.index.read.missing.as.empty": "true"}
+    assert store.read("metrics-*") is session.read.load.return_value
+    session.read.load.assert_called_once_with("metrics-*", format="es", **options)
+    store.append("audit", documents)
+    documents.write.save.assert_called_once_with("audit", format="es", mode="append", **options)
+
+
+def test_a_report_comes_back_exactly_and_replaces_the_last(spark, frame, tmp_path, any_size):
     names = [None, "", " padded ", 'a,"b"', "two\nlines", "back\\slash", "#hash", "null", "é\r"]
-    given = [(name, at(microseconds=n)) for n, name in enumerate(names)]
-    rows = frame("name string, time timestamp_ntz", given)
-    write_report(Report("names", rows.limit(2), ["time"]), str(tmp_path), not single_file)
-    write_report(Report("names", rows, ["time"]), str(tmp_path), single_file)
+    given = [(name, at(microseconds=n)) for n, name in enumerate(names * 3)]
+    rows = frame("name string, time timestamp_ntz", given[::-1])
+    write_report(Report("names", rows.limit(2), ["time"]), str(tmp_path))
+    write_report(Report("names", rows, ["time"]), str(tmp_path))
     assert_rows(read_report(spark, f"{tmp_path}/names", rows.schema), given)
 
+    (file,) = (tmp_path / "names").glob("[!.]*")
+    with file.open(newline="", encoding="utf-8") as text:
+        header, *records = csv.reader(text)
+    assert header == ["name", "time"]
+    assert [name for name, _ in records] == [name or "" for name, _ in given]
+
+
+def test_of_two_overlapping_merges_the_later_commit_fails(spark, frame, tmp_path):
+    ours, theirs = (SnapshotTable(spark, str(tmp_path), partition_by="day") for _ in range(2))
+
+    def while_they_write(rows):
+        theirs.append(frame("day date, n bigint", [(MONDAY, 2)]))
+        return rows
+
+    with pytest.raises(ConcurrentWriteError):
+        ours.merge(frame("day date, n bigint", [(MONDAY, 1)]), while_they_write)
+    assert_rows(ours.read(), [(MONDAY, 2)])
+
 
 def test_a_batch_is_appended_once(spark, frame, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))

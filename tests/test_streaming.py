@@ -119,3 +119,44 @@ def test_only_granted_accesses_without_history_raise_alerts(spark, table, lookup
         {"audit_raw": [access(5, "ann"), access(1, "ann")]},
     )
     assert_rows(alerts, [("ann", "sales", "orders", 2, at(1))])
+
+
+def files_read_from(stored, monkeypatch):
+    """A list that will hold the files of every later read of a stored table."""
+    files, read = [], stored.read
+
+    def noting(*partitions):
+        files.extend(read(*partitions).inputFiles())
+        return read(*partitions)
+
+    monkeypatch.setattr(stored, "read", noting)
+    return files
+
+
+def test_a_very_late_repeat_reads_one_more_range_and_folders_stay_few(spark, table, output, monkeypatch):
+    def land(*ids):
+        job.write(table("audit_raw", [{"event_id": n, "landed_at": at()} for n in ids]), f"batch-{ids}")
+
+    job = DeduplicationStream(spark, output, ids_per_range=10)
+    land(*range(40))
+    for event_id in range(40, 49):
+        land(event_id)
+    files = files_read_from(job.events, monkeypatch)
+    land(3, 49)
+    assert sorted(file.split("/")[-2] for file in files) == ["id_range=0", "id_range=4", "id_range=4"]
+    assert_rows(job.read().select("event_id"), zip(range(50)))
+
+
+@pytest.mark.parametrize("stream", [DenialAlertStream, DenialsAfterErrorsStream])
+def test_a_very_late_denial_reads_only_its_own_date(spark, table, output, monkeypatch, stream):
+    def land(*days):
+        denial = {"doc_id": 1, "user_name": "ann", "host": "w1", "allowed": 0}
+        events = table("audit_index", [denial | {"event_time": at(600, days=day)} for day in days])
+        logs = [] if stream is DenialAlertStream else [table("log_docs", [])]
+        job.write(job.transform(events, *logs), f"batch-{days}")
+
+    job = stream(spark, output)
+    land(*range(9))
+    files = files_read_from(job.denials if stream is DenialAlertStream else job.signals, monkeypatch)
+    land(0, 9)
+    assert {file.split("/")[-2] for file in files} == {"event_date=2025-05-05", "event_date=2025-05-14"}
