@@ -32,7 +32,8 @@ _STEM_LETTERS = range(3, 8)
 _MIN_G, _MIN_ODDS_RATIO = 10.83, 4
 # A term is half as dense as can be if it occurs about once in this many words.
 _HALF_DENSE_WORDS = 100
-_PENALTY = 0.01
+# Densities are about a third of presences, so their weights need a tenth of the penalty.
+_DENSITY_PENALTY, _PRESENCE_PENALTY = 0.01, 0.1
 
 
 class Lexicon:
@@ -161,7 +162,7 @@ def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int)
     return sorted({row.term for row in chosen.collect()})
 
 
-def _fit(examples: DataFrame, lexicon: Lexicon) -> list[np.ndarray]:
+def _fit(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """The weights for density and for presence. Only the examples' term numbers are collected."""
     features = per_row(lambda words: lexicon.densities(words.split()), "terms array<int>, values array<double>")
     table = examples.select(F.xxhash64("words").alias("order"), "toxic", features("words").alias("features"))
@@ -169,4 +170,7 @@ def _fit(examples: DataFrame, lexicon: Lexicon) -> list[np.ndarray]:
     terms, values = table["terms"].combine_chunks(), table["values"].combine_chunks().flatten().to_numpy()
     cells = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
     labels, size = table["toxic"].to_numpy(), len(lexicon.numbers)
-    return [fit_logistic(*cells, each, labels, size, _PENALTY) for each in (values, np.ones(len(values)))]
+    return (
+        fit_logistic(*cells, values, labels, size, _DENSITY_PENALTY),
+        fit_logistic(*cells, np.ones(len(values)), labels, size, _PRESENCE_PENALTY),
+    )
