@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from laketrail.cli import options
 from laketrail.jobs import index_upkeep
-from laketrail.jobs.catalog import DEFAULT_BUCKETS, Catalog, load_mapping_files
+from laketrail.jobs.catalog import Catalog, load_mapping_files
 from laketrail.jobs.daily import DailySketches, DailySummary
 from laketrail.jobs.retention import RetainedIndex
 from laketrail.sources.audit_files import read_numbered_lines
@@ -26,7 +26,7 @@ def register(commands: options.Commands) -> None:
     parser = options.add_command(commands, create_catalog)
     parser.add_argument("--mapping-path", required=True, help="the mapping CSV to start from")
     parser.add_argument("--catalog", required=True, help="folder of the catalog")
-    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="parts (default: %(default)s)")
+    parser.add_argument("--buckets", type=int, help="parts (default: by the size of the mapping)")
 
     parser = options.add_command(commands, edit_catalog)
     parser.add_argument("--input", required=True, help="Parquet folder of mapping edits")

@@ -15,7 +15,8 @@ from laketrail.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
 
-DEFAULT_BUCKETS = 8
+LOCATIONS_PER_BUCKET = 10_000
+MAX_BUCKETS = 4096
 
 
 def load_mapping_files(lines: DataFrame, output: str) -> DataFrame:
@@ -45,8 +46,9 @@ class Catalog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = SnapshotTable(spark, path, partition_by="bucket")
 
-    def create_from(self, mapping: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-        """Start over from a mapping."""
+    def create_from(self, mapping: DataFrame, buckets: int | None = None) -> None:
+        """Start over from a mapping. Unless given, the number of buckets follows its size."""
+        buckets = buckets or min(mapping.count() // LOCATIONS_PER_BUCKET + 1, MAX_BUCKETS)
         locations = normalise_mapping(mapping).select(
             "path_key",
             *TABLE,
@@ -66,7 +68,7 @@ class Catalog:
             F.struct("edited_at", "edit_id").alias("edit"),
             F.col("edit_id").alias("first_edit_id"),
         )
-        (buckets,) = self._table.read().select("buckets").first() or (DEFAULT_BUCKETS,)
+        (buckets,) = self._table.read().select("buckets").first() or (1,)
         self._table.merge(_bucketed(changes, buckets), _newest, batch)
 
     def read(self) -> DataFrame:

@@ -26,6 +26,12 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "audit_lines_quarantine",
     "audit_index_upsert",
     "catalog_merge",
+    "index_retention",
+    "ingest_to_host_load_job",
+    "owner_access_review_job",
+    "incident_timeline_job",
+    "unused_grants",
+    "stale_derived_tables",
 ]
 
 
