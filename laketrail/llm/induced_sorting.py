@@ -161,7 +161,7 @@ class _Level:
 class _Sweep:
     """One pass over the buckets that merges sorted seeds with the suffixes that they induce.
 
-    The sweep downwards is the sweep upwards with the alphabet turned round. Upwards it yields the
+    The sweep downwards is the sweep upwards with the alphabet reversed. Upwards it yields the
     induced suffixes alone, which are the seeds of the other; downwards it yields all.
     """
 

@@ -1,6 +1,6 @@
 """Logistic regression on a bounded sample of sparse rows.
 
-The sample fits one machine, where a fit takes less time than a single round of a cluster's tasks.
+The sample fits one machine, where a fit takes less time than one Spark job per iteration would.
 """
 
 from __future__ import annotations

@@ -8,12 +8,13 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.llm.chat import format_conversations, read_marked_turns, unescape
 from laketrail.llm.decontamination import find_contamination
 from laketrail.llm.documents import per_partition
+from laketrail.llm.fingerprints import fingerprint_texts, likeness
 from laketrail.llm.html_extraction import extract_main_text
 from laketrail.llm.licenses import scan_licenses
 from laketrail.llm.line_dedup import find_repeated_lines
@@ -101,6 +102,28 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def fingerprint_comparisons(versions: DataFrame) -> DataFrame:
+    """How like each ``text`` is to its ``edited`` version, and to the next text by ``turn`` in its ``block``.
+
+    All other columns are kept. Rows that are partitioned by ``block`` are not shuffled.
+    """
+    described = versions.withColumns(
+        {"n_chars": F.length("text").cast("bigint"), "edited_sha256": F.sha2("edited", 256)}
+    )
+    identity = described.drop("text", "edited").columns
+    texts = described.select(*identity, F.posexplode(F.array("text", "edited")).alias("edits", "text"))
+    original, altered = (F.max(F.when(F.col("edits") == edits, F.col("fingerprint"))) for edits in (0, 1))
+    return (
+        fingerprint_texts(texts, by=[*identity, "edits"])
+        .groupBy(identity)
+        .agg(original.alias("fingerprint"), altered.alias("edited_fingerprint"))
+        .withColumn("following", F.lead("fingerprint").over(Window.partitionBy("block").orderBy("turn")))
+        .withColumn("near_edited", likeness("fingerprint", "edited_fingerprint"))
+        .withColumn("near_next", likeness("fingerprint", "following"))
+        .drop("following")
+    )
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format the conversations, and read their turns and their text under the loss mask back.
 

@@ -113,8 +113,8 @@ def spanning_links(
     """
     if cell_size < 2**max_distance:
         raise ValueError("A cell must hold 2 ** max_distance fingerprints, or it may be impossible to split")
-    reference = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(pivots)], np.uint64)
-    search = partial(_search_cells, pivots=reference, max_distance=max_distance)
+    fixed = np.array([xxh64_intdigest(b"pivot", seed) for seed in range(pivots)], np.uint64)
+    search = partial(_search_cells, pivots=fixed, max_distance=max_distance)
 
     pending = fingerprints.select("fingerprint").distinct()
     pending, found = pending.selectExpr("fingerprint", "0L AS cell", "-1L AS varying"), []

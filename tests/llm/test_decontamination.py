@@ -59,8 +59,8 @@ def test_the_sample_documents(spark, sample_dir):
     ids, texts = zip(*sample_rows(sample_dir, "documents", "doc_id", "text"))
     results = contamination(texts, sample_rows(sample_dir, "benchmark", "item_id", "text"))
     expected = [
-        (doc_id, words, len(hits), len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), verdict)
-        for doc_id, (words, hits, items, verdict) in zip(ids, results)
+        (doc_id, words, len(hits), len(items), hashlib.sha256(",".join(items).encode()).hexdigest(), is_bad)
+        for doc_id, (words, hits, items, is_bad) in zip(ids, results)
     ]
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_contamination(spark, sample_dir), expected)
