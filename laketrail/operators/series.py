@@ -46,13 +46,14 @@ class Series:
         """A series in numeric order; hot keys are cut into narrow ranges of values."""
         return cls(keys, number, number_range(F.col(number)))
 
-    def points(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+    def points(self, rows: DataFrame, *aggregates: Column, count: int | None = None) -> DataFrame:
         """Reduce ``rows``, whose positions must not be null, to one row per key and position.
 
         Copies are folded before the shuffle, so a stretch never holds more rows than it has
-        distinct positions. The result is the input of ``running`` and ``previous``.
+        distinct positions. The result is the input of ``running`` and ``previous``. A known
+        ``count`` of rows that one task can take spares the search for hot keys.
         """
-        cut = self._cut(rows, HotKeys.find(rows, self.keys))
+        cut = self._cut(rows, self._long_series(rows, count))
         columns = [*self.keys, STRETCH, self.position]
         return cut.groupBy(columns).agg(*aggregates) if aggregates else cut.select(columns).distinct()
 
@@ -75,8 +76,7 @@ class Series:
         ``rows`` if it has the same keys and positions and is cheaper.
         """
         points, size = checkpointed_with(points.select(*self.keys, self.position, value), F.count("*"))
-        all_short = size <= rows_per_task(rows.sparkSession)
-        long_series = HotKeys.none() if all_short else HotKeys.find(points, self.keys)
+        long_series = self._long_series(points, size)
         rows, points = self._cut(rows, long_series), self._cut(points, long_series)
         like = rows if like is None else self._cut(like, long_series)
 
@@ -96,6 +96,10 @@ class Series:
             .drop(STRETCH, "_salt", "_asks")
         )
 
+    def _long_series(self, rows: DataFrame, count: int | None) -> HotKeys:
+        all_short = count is not None and count <= rows_per_task(rows.sparkSession)
+        return HotKeys.none() if all_short else HotKeys.find(rows, self.keys)
+
     def _cut(self, rows: DataFrame, hot: HotKeys) -> DataFrame:
         return rows.withColumn(STRETCH, F.when(hot.is_hot, self.stretch))
 
