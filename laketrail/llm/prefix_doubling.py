@@ -23,6 +23,7 @@ from laketrail.session import even_share, rows_per_task, scratch_table_with
 _ADDRESS = [*KEY, "place"]
 _MATCH = [*_ADDRESS, "length", "source_doc", "source_place"]
 _END_RANK = -1
+_DIGIT_BITS = 5
 
 
 def longest_earlier_matches(symbols: DataFrame) -> DataFrame:
@@ -55,15 +56,14 @@ def _double(symbols: DataFrame) -> tuple[dict[int, DataFrame], int]:
         count = max(count, end_rank or 0)
         if not unsettled:
             return levels, count
-        ranked = _refined(levels[span].where("busy"), 2 * span, even_share(symbols.sparkSession, unsettled))
-        span *= 2
+        ranked, span = _refined(levels[span].where("busy"), 2 * span, unsettled), 2 * span
 
 
 def _ranked_by_symbol(symbols: DataFrame) -> DataFrame:
     """The suffixes that start with a repeated symbol, each in its unbroken ``stretch`` of such."""
     symbols, count = scratch_table_with(symbols, "symbols", F.count("*"))
     by_symbol = Series([], "symbol", F.substring("symbol", 1, 2))
-    groups = by_symbol.points(symbols, *_group_measures()).where("size > 1")
+    groups = by_symbol.points(symbols, *_group_measures(), count=count).where("size > 1")
     ranks = by_symbol.running(groups, rank=(F.sum, F.col("size"))).withColumn("rank", F.expr("rank - size"))
     return (
         Lookup.store(ranks, ["symbol"])
@@ -80,10 +80,10 @@ def _group_measures() -> list:
     return [F.count("*").alias("size"), F.min(F.struct(*_ADDRESS)).alias("first")]
 
 
-def _refined(level: DataFrame, span: int, part_size: int) -> DataFrame:
-    """The ranks for ``span``: each group of open suffixes is split by their ``later`` ranks."""
+def _refined(level: DataFrame, span: int, count: int) -> DataFrame:
+    """The ranks for ``span``: each group of the ``count`` open suffixes is split by their ``later`` ranks."""
     unsettled, by_later = level.where(F.isnull("settled")), Series.over_numbers(["rank"], "later")
-    groups = by_later.points(unsettled, *_group_measures(), F.max("left").alias("longest"))
+    groups = by_later.points(unsettled, *_group_measures(), F.max("left").alias("longest"), count=count)
     ranks = by_later.running(groups, reached=(F.sum, F.col("size"))).selectExpr(
         "rank",
         "later",
@@ -94,7 +94,7 @@ def _refined(level: DataFrame, span: int, part_size: int) -> DataFrame:
     )
     refined = (
         Lookup.store(ranks, ["rank", "later"])
-        .join(unsettled.drop("size", "first", "settled"), "inner", part_size=part_size)
+        .join(unsettled.drop("size", "first", "settled"), "inner", part_size=even_share(level.sparkSession, count))
         .withColumn("rank", F.col("refined"))
     )
     return level.where(F.isnotnull("settled")).union(refined.select(level.columns))
@@ -103,8 +103,8 @@ def _refined(level: DataFrame, span: int, part_size: int) -> DataFrame:
 def _common_prefixes(suffixes: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
     """``(rank, doc, version, place, common)``: what each distinct suffix shares with the one before it.
 
-    Neighbours share less than the span that settled either. The length is found digit by digit,
-    from that span down: where the ranks after the part known so far are equal, it grows by the span.
+    Neighbours share less than the span that settled either. The length is found digit by digit, in
+    base 32: after the part known so far, it grows by a span for each next rank that the two share.
     """
     before = suffixes.selectExpr(
         "rank + size AS rank", "head", "settled AS bound", *(f"{name} AS other_{name}" for name in _ADDRESS)
@@ -119,18 +119,26 @@ def _common_prefixes(suffixes: DataFrame, levels: dict[int, DataFrame]) -> DataF
     neighbours, widest = scratch_table_with(neighbours, "neighbours", F.max("bound"))
 
     pairs = neighbours.limit(0)
-    for span in sorted((span for span in levels if 2 * span <= (widest or 0)), reverse=True):
-        if span > 1:
-            pairs = pairs.union(neighbours.where(F.col("bound") == 2 * span))
-        for side in ("", "other_"):
-            names = [*(side + name for name in KEY), "next", f"{side}next_rank", f"{side}next_left"]
-            ranks = levels[span].select(*_ADDRESS, "rank", "left").toDF(*names)
-            pairs = pairs.withColumn("next", F.expr(f"{side}place + common")).join(ranks, names[:3], "left")
-        grown = F.expr(f"common + if(next_rank = other_next_rank, least(next_left, {span}), 0)")
-        pairs = pairs.withColumn("common", grown).select(neighbours.columns)
+    for span in reversed([span for span in sorted(levels)[::_DIGIT_BITS] if span < (widest or 0)]):
+        pairs = pairs.union(neighbours.where(F.col("bound").between(max(span, 2) + 1, span << _DIGIT_BITS)))
+        pairs = _extended(pairs, levels[span], span)
     return pairs.union(neighbours.where("bound <= 2")).select("rank", *_ADDRESS, "common")
 
 
+def _extended(pairs: DataFrame, level: DataFrame, span: int) -> DataFrame:
+    """The pairs with one more digit of ``common``, from the ranks for ``span``."""
+    strides = Window.partitionBy(*KEY, "stretch", F.col("place") % span).orderBy("place")
+    ahead = level.select(*_ADDRESS, F.collect_list("rank").over(strides.rowsBetween(0, 2**_DIGIT_BITS - 1)))
+    probed = pairs
+    for side in ("", "other_"):
+        address = [*(side + name for name in KEY), "next"]
+        probed = probed.withColumn("next", F.expr(f"{side}place + common"))
+        probed = probed.join(ahead.toDF(*address, f"{side}ranks"), address, "left")
+    agreement = "array_append(zip_with(ranks, other_ranks, (ours, theirs) -> ours <=> theirs), false)"
+    grown = F.expr(f"common + {span} * int(nvl(array_position({agreement}, false) - 1, 0))")
+    return probed.withColumn("common", grown).select(pairs.columns)
+
+
 def _deepest_intervals(suffixes: DataFrame, count: int) -> DataFrame:
     """Each suffix's deepest interval of common prefixes that holds an earlier suffix too.
 

@@ -28,7 +28,7 @@ def test_random_documents_of_few_different_lines(documents, any_size):
         "\n".join(rng.choice(stock) if rng.random() < 0.9 else str(rng.random()) for _ in range(rng.randrange(16)))
         for _ in range(40)
     ]
-    texts += [texts[3], f"{texts[5]}\n{texts[6]}", "\n".join("xy" * 7), None]
+    texts += [texts[3], f"{texts[5]}\n{texts[6]}", "\n".join("xy" * 19), None]
     rows = [(number * 7 % 47, text) for number, text in enumerate(texts)]
     assert_like_brute_force(find_repeated_lines(documents(rows), min_chars=5), rows, 5)
 
