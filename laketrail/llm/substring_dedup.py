@@ -85,22 +85,22 @@ def _fold(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     An anchor's pieces must be sorted if one of them has no copy, and there is another to match it.
     """
-    spark = pieces.sparkSession
     pieces, count = scratch_table_with(pieces, "pieces", F.count("*"))
-    shared = Lookup.store(pieces.groupBy("anchor").count().where("count > 1").select("anchor"), ["anchor"])
-    pieces = shared.join(pieces, "left_semi", part_size=even_share(spark, count))
-    pieces, count = scratch_table_with(pieces, "shared-pieces", F.count("*"))
+    shared = pieces.groupBy("anchor").count().where("count > 1")
+    pieces, count = scratch_table_with(_join(pieces, count, shared, ["anchor"]), "shared-pieces", F.count("*"))
 
     first = F.min(F.struct(*KEY, "start", "size")).alias("first")
     kinds = pieces.groupBy(_KIND).agg(F.count("*").alias("copies"), first).select(*_KIND, "copies", "first.*")
     kinds, distinct = scratch_table_with(kinds, "kinds", F.count("*"))
-    copied = Lookup.store(kinds.where("copies > 1").select(_KIND), _KIND)
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-    contested = Lookup.store(anchors.where("kinds > 1 AND fewest = 1").drop("fewest"), ["anchor"])
-    return (
-        copied.join(pieces, "left_semi", part_size=even_share(spark, count)).select(*KEY, "start", "size"),
-        contested.join(kinds, "inner", part_size=even_share(spark, distinct)).drop("digest", "copies"),
-    )
+    rivals = _join(kinds, distinct, anchors.where("kinds > 1 AND fewest = 1"), ["anchor"], "inner")
+    copies = _join(pieces, count, kinds.where("copies > 1"), _KIND)
+    return copies.select(*KEY, "start", "size"), rivals.drop("digest", "copies", "fewest")
+
+
+def _join(rows: DataFrame, count: int, lookup: DataFrame, keys: list[str], how: str = "left_semi") -> DataFrame:
+    """Join so many ``rows`` to a lookup that grows with them, and is therefore never broadcast."""
+    return Lookup(lookup, keys, is_small=False).join(rows, how, part_size=even_share(rows.sparkSession, count))
 
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
