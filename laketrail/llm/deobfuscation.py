@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +30,17 @@ LOOKALIKES = {
     "!": "i", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 # What is put between the letters of a word to break it up.
-FILLERS = " .-_*~/"
+FILLERS = ".-_*~/"
 
-_COMMON_SIGN_COST, _RARE_SIGN_COST = 2.5, 6.0
-_LOOKALIKE_COST, _FILLER_COST, _STRETCH_COST, _DOUBLING_COST = 2.5, 0.5, 1.0, 5.0
-_REMEMBERED_WORDS = 400_000
+_WORD_GAP_COST, _COMMON_SIGN_COST, _RARE_SIGN_COST = 1.5, 2.5, 6.0
+_LOOKALIKE_COST, _FILLER_COST, _STRETCH_COST, _DOUBLING_COST = 2.5, 0.5, 1.0, 7.0
+_REMEMBERED_WORDS, _REMEMBERED_SEGMENTS = 600_000, 50_000
 _CHARS_AT_ONCE = 2**20
 
 _LETTER = r"[^\W\d_]"
 _SIGN, _FILLER = f"[{re.escape(''.join(LOOKALIKES))}]", f"[{re.escape(FILLERS)}]"
-_SUSPICIOUS = re.compile(rf"({_LETTER})(?:\1|{_SIGN}|{_FILLER}++(?:\w|{_SIGN}))|{_SIGN}{_FILLER}?{_LETTER}")
-_SPACED_OUT = re.compile(r" (\S(?: \S){2,})(?!\w)")
+_SUSPICIOUS = re.compile(rf"({_LETTER})(?:\1|{_SIGN}|{_FILLER}++(?:\w|{_SIGN}))|{_SIGN}{_FILLER}?{_LETTER}| ")
+_SPACED_OUT = re.compile(r" (\S(?: \S){2,}[^\w\s]*+)(?!\S)")
 # Letters that can only stand for themselves, or a run of one character.
 _SEGMENT = re.compile(rf"((?:({_LETTER})(?!\2))+|(.)\3*)", re.DOTALL)
 
@@ -70,7 +71,7 @@ def train_character_model(docs: DataFrame) -> np.ndarray:
 def _symbol(char: str) -> int:
     if "a" <= char <= "z":
         return ord(char) - ord("a") + 1
-    return 27 + ord(char) % (SYMBOLS - 27) if char.isalpha() and char <= "￿" else 0
+    return 27 + ord(char) % (SYMBOLS - 27) if char.isalpha() and ord(char) < 2**16 else 0
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -97,49 +98,74 @@ def _grams(symbols: np.ndarray) -> np.ndarray:
     return history * SYMBOLS + symbols[ORDER - 1 :]
 
 
-class Deobfuscator(dict):
-    """Maps words to their likeliest plain spelling, and remembers a bounded number of them."""
+class Remembered(dict):
+    """The results of a function by its argument. When ``limit`` are held, all are forgotten."""
 
-    def __init__(self, costs: np.ndarray) -> None:
+    def __init__(self, function: Callable, limit: int = _REMEMBERED_WORDS) -> None:
         super().__init__()
-        self._costs = costs
+        self._function, self._limit = function, limit
+
+    def __missing__(self, argument: Hashable) -> Any:
+        if len(self) >= self._limit:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
+
+
+_SYMBOL_OF = Remembered(_symbol)
+
+
+def written_words(text: str) -> list[str]:
+    """The normalised text cut at white space, except between three or more single characters."""
+    between = _SPACED_OUT.split(" " + normalise(text).replace("\n", "\n "))
+    words = between[0].split()
+    for spaced_out, rest in zip(between[1::2], between[2::2]):
+        words += [spaced_out, *rest.split()]
+    return words
+
+
+class Deobfuscator:
+    """Finds the likeliest plain spelling of words under a character model."""
+
+    def __init__(self, costs: np.ndarray) -> None:
+        self._costs, self._arcs = costs, Remembered(_arcs, _REMEMBERED_SEGMENTS)
 
     def restore(self, text: str) -> str:
         """The normalised text in plain spelling, with single blanks for white space."""
-        words = " ".join(["", *map(self.__getitem__, normalise(text).split())])
-        return _SPACED_OUT.sub(lambda letters: " " + self[letters[1]], words)[1:]
+        return " ".join(map(self.restore_word, written_words(text)))
 
-    def __missing__(self, word: str) -> str:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        self[word] = restored = self._decode(word) if _SUSPICIOUS.search(word) else word
-        return restored
+    def restore_word(self, word: str) -> str:
+        """One of the ``written_words`` in plain spelling."""
+        return self._decode(word) if _SUSPICIOUS.search(word) else word
 
     def _decode(self, word: str) -> str:
         """The best path. A state is a history; each keeps its cost and a linked list of its readings."""
-        cost_of, histories = self._costs.item, SYMBOLS ** (ORDER - 1)
+        costs, histories = self._costs.data, SYMBOLS ** (ORDER - 1)
         paths: dict[int, tuple] = {0: (0.0, None)}
-        for segment, *_ in _SEGMENT.findall(word):
+        for segment, _, _ in _SEGMENT.findall(word + "\n"):
             extended: dict[int, tuple] = {}
-            for reading, channel_cost in _readings(segment):
-                symbols = list(map(_symbol, reading))
+            for reading, symbols, channel_cost in self._arcs[segment]:
                 for state, (cost, trail) in paths.items():
                     cost += channel_cost
                     for symbol in symbols:
                         if gram := state * SYMBOLS + symbol:
-                            cost, state = cost + cost_of(gram), symbol and gram % histories
+                            cost, state = cost + costs[gram], symbol and gram % histories
                     if state not in extended or cost < extended[state][0]:
                         extended[state] = cost, (reading, trail)
             paths = extended
 
-        _, trail = paths[min(paths, key=lambda state: paths[state][0] + (state and cost_of(state * SYMBOLS)))]
-        readings = []
+        # The line break that was added has ended every path in the empty history.
+        readings, (_, (_, trail)) = [], paths[0]
         while trail:
             reading, trail = trail
             readings.append(reading)
         return "".join(reversed(readings))
 
 
+def _arcs(segment: str) -> list[tuple[str, bytes, float]]:
+    return [(reading, bytes(map(_SYMBOL_OF.__getitem__, reading)), cost) for reading, cost in _readings(segment)]
+
+
 def _readings(segment: str) -> list[tuple[str, float]]:
     """What a segment may stand for, and what it costs to write that so."""
     char = segment[0]
@@ -149,8 +175,10 @@ def _readings(segment: str) -> list[tuple[str, float]]:
         if len(segment) == 2:
             return [(segment, 0.0), (char, _DOUBLING_COST)]
         return [(segment, 0.0), (char * 2, _STRETCH_COST), (char, _STRETCH_COST)]
+    if char == " ":
+        return [(segment, _WORD_GAP_COST), ("", 0.0)]
     # The model knows non-letters only as a class, so it costs extra to say which one is meant.
-    literal_cost = 0.0 if char == " " else _COMMON_SIGN_COST if char in ".,!-(" else _RARE_SIGN_COST
+    literal_cost = _COMMON_SIGN_COST if char in ".,!-(" else _RARE_SIGN_COST
     readings = [(segment, literal_cost)]
     for letter in LOOKALIKES.get(char, ""):
         readings += [(letter * times, _LOOKALIKE_COST * len(segment)) for times in (1, 2)[: len(segment)]]

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.llm.deobfuscation import Deobfuscator, train_character_model
+from laketrail.llm.deobfuscation import Deobfuscator, Remembered, train_character_model, written_words
 from laketrail.llm.documents import per_partition, per_row, utf8
 from laketrail.llm.logistic import fit_logistic, sigmoid
 from laketrail.session import scratch_table_with
@@ -27,6 +28,7 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+_WORD_MARK = (-1,)
 _STEM_LETTERS = range(3, 8)
 # A term is a candidate if a G-test ties it to toxic texts at p < 0.001, with odds this many times higher.
 _MIN_G, _MIN_ODDS_RATIO = 10.83, 4
@@ -43,13 +45,12 @@ class Lexicon:
         self.numbers = {term: number for number, term in enumerate(terms)}
         self._beginnings = frozenset(term.rstrip("-")[:4] for term in terms)
 
-    def densities(self, words: list[str]) -> tuple[list[int], list[float]]:
-        """The numbers of the terms among the words, and the density of each, between 0 and 1."""
-        beginnings = self._beginnings
-        terms = _term_counts([word for word in words if word[:4] in beginnings or word[:3] in beginnings])
-        counts = sorted((self.numbers[term], count) for term, count in terms.items() if term in self.numbers)
-        half = 1 + len(words) / _HALF_DENSE_WORDS
-        return [number for number, _ in counts], [count / (count + half) for _, count in counts]
+    def marks(self, words: list[str]) -> tuple[int, ...]:
+        """A mark for each word, followed by the numbers of the terms among them."""
+        beginnings, marks = self._beginnings, _WORD_MARK * len(words)
+        if candidates := [word for word in words if word[:4] in beginnings or word[:3] in beginnings]:
+            marks += tuple(self.numbers[term] for term in _terms(candidates) if term in self.numbers)
+        return marks
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,10 @@ class ToxicityModel:
         """The probability that the whole text is toxic. Null is empty, and scores like any harmless text."""
         deobfuscator, lexicon = Deobfuscator(self.character_costs), self.lexicon
         dense, present = self.density_weights, self.presence_weights
+        marks = Remembered(lambda word: lexicon.marks(_WORD.findall(deobfuscator.restore_word(word))))
 
         def score(data: bytes) -> float:
-            terms, densities = lexicon.densities(_restored_words(deobfuscator, data))
+            terms, densities = _densities(chain.from_iterable(map(marks.__getitem__, written_words(data.decode()))))
             by_density = dense[-1] + (dense[terms] * densities).sum()
             return float(sigmoid(max(by_density, present[-1] + present[terms].sum())))
 
@@ -104,12 +106,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _restored_words(deobfuscator: Deobfuscator, data: bytes) -> list[str]:
-    return _WORD.findall(deobfuscator.restore(data.decode()))
+def _terms(words: list[str]) -> list[str]:
+    return words + [word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size]
 
 
-def _term_counts(words: list[str]) -> Counter:
-    return Counter(words + [word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size])
+def _densities(marks: Iterable[int]) -> tuple[list[int], list[float]]:
+    """The numbers of the terms among a text's marks, and the density of each, between 0 and 1."""
+    counts = Counter(marks)
+    half = 1 + counts.pop(*_WORD_MARK, 0) / _HALF_DENSE_WORDS
+    terms = sorted(counts)
+    return terms, [counts[term] / (counts[term] + half) for term in terms]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, limit: int) -> DataFrame:
@@ -122,7 +128,8 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    words = per_row(lambda data: " ".join(_restored_words(deobfuscator, data)), "string")
+    plain = Remembered(lambda word: " ".join(_WORD.findall(deobfuscator.restore_word(word))))
+    words = per_row(lambda data: " ".join(filter(None, map(plain.__getitem__, written_words(data.decode())))), "string")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
@@ -138,7 +145,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         texts = defaultdict(Counter)
         for joined, is_toxic in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist()):
             words = joined.split()
-            counts, usual = _term_counts(words), max(1, len(words) // (2 * _HALF_DENSE_WORDS))
+            counts, usual = Counter(_terms(words)), max(1, len(words) // (2 * _HALF_DENSE_WORDS))
             texts[is_toxic, False].update(counts.keys())
             texts[is_toxic, True].update([term for term, count in counts.items() if count > usual])
         for kind, counts in texts.items():
@@ -164,7 +171,7 @@ def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int)
 
 def _fit(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """The weights for density and for presence. Only the examples' term numbers are collected."""
-    features = per_row(lambda words: lexicon.densities(words.split()), "terms array<int>, values array<double>")
+    features = per_row(lambda words: _densities(lexicon.marks(words.split())), "terms array<int>, values array<double>")
     table = examples.select(F.xxhash64("words").alias("order"), "toxic", features("words").alias("features"))
     table = table.select("order", "toxic", "features.*").toArrow().sort_by("order")
     terms, values = table["terms"].combine_chunks(), table["values"].combine_chunks().flatten().to_numpy()
