@@ -48,7 +48,9 @@ def per_batch(function: Callable[..., list], result_type: str) -> Callable[...,
     arrow_kind = to_arrow_type(kind)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array(function(*(column.to_pylist() for column in columns)), arrow_kind)
+        results = function(*(column.to_pylist() for column in columns))
+        _release_memory()
+        return pa.array(results, arrow_kind)
 
     _bound_batches(SparkSession.active())
     # Otherwise a filter on the result is pushed below it, and the function runs twice.
@@ -69,6 +71,7 @@ def per_partition(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.record_batch(columns, schema=fields)
+        _release_memory()
 
     _bound_batches(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
@@ -88,3 +91,9 @@ def _bound_batches(spark: SparkSession) -> None:
     """Keep the memory of Python workers small, unless the session has a batch size of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would hold on to their peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
