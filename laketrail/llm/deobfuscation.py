@@ -14,6 +14,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,10 +35,15 @@ FILLERS = ".-_*~/"
 
 _WORD_GAP_COST, _COMMON_SIGN_COST, _RARE_SIGN_COST = 1.5, 2.5, 6.0
 _LOOKALIKE_COST, _FILLER_COST, _STRETCH_COST, _DOUBLING_COST = 2.5, 0.5, 1.0, 7.0
-_REMEMBERED_WORDS, _REMEMBERED_SEGMENTS = 600_000, 50_000
+_REMEMBERED_WORDS, _REMEMBERED_SEGMENTS = 300_000, 50_000
 _CHARS_AT_ONCE = 2**20
+# These signs at the end of a word never change how its letters are read.
+_CLOSING_SIGNS = ".,;:?)\"'"
+# Stands for the blanks within a spaced-out word. No normalised text holds it.
+_TIE = "\N{FULLWIDTH LOW LINE}"
 
 _LETTER = r"[^\W\d_]"
+_WORD, _DOUBLED = re.compile(f"{_LETTER}+"), re.compile(r"(.)\1")
 _SIGN, _FILLER = f"[{re.escape(''.join(LOOKALIKES))}]", f"[{re.escape(FILLERS)}]"
 _SUSPICIOUS = re.compile(rf"({_LETTER})(?:\1|{_SIGN}|{_FILLER}++(?:\w|{_SIGN}))|{_SIGN}{_FILLER}?{_LETTER}| ")
 _SPACED_OUT = re.compile(r" (\S(?: \S){2,}[^\w\s]*+)(?!\S)")
@@ -115,13 +121,9 @@ class Remembered(dict):
 _SYMBOL_OF = Remembered(_symbol)
 
 
-def written_words(text: str) -> list[str]:
-    """The normalised text cut at white space, except between three or more single characters."""
-    between = _SPACED_OUT.split(" " + normalise(text).replace("\n", "\n "))
-    words = between[0].split()
-    for spaced_out, rest in zip(between[1::2], between[2::2]):
-        words += [spaced_out, *rest.split()]
-    return words
+def _tied(text: str) -> str:
+    """The normalised text, with three or more single characters in a row tied into one word."""
+    return _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", _TIE), " " + normalise(text).replace("\n", "\n "))
 
 
 class Deobfuscator:
@@ -129,13 +131,31 @@ class Deobfuscator:
 
     def __init__(self, costs: np.ndarray) -> None:
         self._costs, self._arcs = costs, Remembered(_arcs, _REMEMBERED_SEGMENTS)
+        self._words_in = Remembered(self._restored_words)
 
     def restore(self, text: str) -> str:
         """The normalised text in plain spelling, with single blanks for white space."""
-        return " ".join(map(self.restore_word, written_words(text)))
-
-    def restore_word(self, word: str) -> str:
-        """One of the ``written_words`` in plain spelling."""
+        return " ".join(map(self._restore_word, _tied(text).split()))
+
+    def plain_words(self, texts: list[bytes]) -> pa.Array:
+        """For each UTF-8 text, the runs of letters of what ``restore`` gives, with single blanks between them.
+
+        Each distinct word of the batch is looked at once.
+        """
+        written = pc.utf8_split_whitespace(pa.array([_tied(text.decode()) for text in texts], pa.string()))
+        coded = pc.ascii_rtrim(written.flatten(), _CLOSING_SIGNS).dictionary_encode()
+        plain = [
+            word + " " if word.isalpha() and not _DOUBLED.search(word) else self._words_in[word]
+            for word in coded.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        words = pa.ListArray.from_arrays(written.offsets, pa.array(plain, pa.string()).take(coded.indices))
+        return pc.ascii_rtrim(pc.binary_join(words, ""), " ")
+
+    def _restored_words(self, written: str) -> str:
+        return " ".join([*_WORD.findall(self._restore_word(written)), ""])
+
+    def _restore_word(self, written: str) -> str:
+        word = written.replace(_TIE, " ")
         return self._decode(word) if _SUSPICIOUS.search(word) else word
 
     def _decode(self, word: str) -> str:

@@ -6,7 +6,7 @@ read only these two, or pass the others through packed in a struct, so no column
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from typing import Any
 
 import numpy as np
@@ -42,7 +42,7 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
 
 
-def per_batch(function: Callable[..., list], result_type: str) -> Callable[..., Column]:
+def per_batch(function: Callable[..., Collection], result_type: str) -> Callable[..., Column]:
     """A column function that hands ``function`` a few megabytes of each argument as a list."""
     kind = DataType.fromDDL(result_type)
     arrow_kind = to_arrow_type(kind)

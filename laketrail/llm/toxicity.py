@@ -7,58 +7,37 @@ so that plain insults are not diluted by a long harmless text. The score is the
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.llm.deobfuscation import Deobfuscator, Remembered, train_character_model, written_words
-from laketrail.llm.documents import per_partition, per_row, utf8
+from laketrail.llm.deobfuscation import Deobfuscator, train_character_model
+from laketrail.llm.documents import per_batch, per_partition, per_row, utf8
 from laketrail.llm.logistic import fit_logistic, sigmoid
+from laketrail.llm.terms import Words
 from laketrail.session import scratch_table_with
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
-_WORD = re.compile(r"[^\W\d_]+")
-_WORD_MARK = (-1,)
-_STEM_LETTERS = range(3, 8)
 # A term is a candidate if a G-test ties it to toxic texts at p < 0.001, with odds this many times higher.
 _MIN_G, _MIN_ODDS_RATIO = 10.83, 4
-# A term is half as dense as can be if it occurs about once in this many words.
-_HALF_DENSE_WORDS = 100
 # Densities are about a third of presences, so their weights need a tenth of the penalty.
 _DENSITY_PENALTY, _PRESENCE_PENALTY = 0.01, 0.1
 
 
-class Lexicon:
-    """Numbered terms: whole words, and stems, which end in a hyphen."""
-
-    def __init__(self, terms: Sequence[str]) -> None:
-        self.numbers = {term: number for number, term in enumerate(terms)}
-        self._beginnings = frozenset(term.rstrip("-")[:4] for term in terms)
-
-    def marks(self, words: list[str]) -> tuple[int, ...]:
-        """A mark for each word, followed by the numbers of the terms among them."""
-        beginnings, marks = self._beginnings, _WORD_MARK * len(words)
-        if candidates := [word for word in words if word[:4] in beginnings or word[:3] in beginnings]:
-            marks += tuple(self.numbers[term] for term in _terms(candidates) if term in self.numbers)
-        return marks
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A character model, a lexicon, and two sets of weights for its terms, each with the intercept last."""
 
     character_costs: np.ndarray
-    lexicon: Lexicon
+    lexicon: Sequence[str]
     density_weights: np.ndarray
     presence_weights: np.ndarray
 
@@ -77,8 +56,8 @@ class ToxicityModel:
         examples = _examples(docs, labels, Deobfuscator(costs), max_examples)
         examples, total, toxic = scratch_table_with(examples, "examples", F.count("*"), F.count_if("toxic"))
         if not 0 < toxic < total:
-            return cls(costs, Lexicon([]), np.array([-np.inf]), np.array([-np.inf]))
-        lexicon = Lexicon(_candidate_terms(examples, toxic, total - toxic, max_terms))
+            return cls(costs, [], np.array([-np.inf]), np.array([-np.inf]))
+        lexicon = _candidate_terms(examples, toxic, total - toxic, max_terms)
         return cls(costs, lexicon, *_fit(examples, lexicon))
 
     def restore(self, text: Column | str) -> Column:
@@ -90,14 +69,14 @@ class ToxicityModel:
         """The probability that the whole text is toxic. Null is empty, and scores like any harmless text."""
         deobfuscator, lexicon = Deobfuscator(self.character_costs), self.lexicon
         dense, present = self.density_weights, self.presence_weights
-        marks = Remembered(lambda word: lexicon.marks(_WORD.findall(deobfuscator.restore_word(word))))
 
-        def score(data: bytes) -> float:
-            terms, densities = _densities(chain.from_iterable(map(marks.__getitem__, written_words(data.decode()))))
-            by_density = dense[-1] + (dense[terms] * densities).sum()
-            return float(sigmoid(max(by_density, present[-1] + present[terms].sum())))
+        def score(texts: list[bytes]) -> np.ndarray:
+            rows, terms, densities = Words(deobfuscator.plain_words(texts)).densities(lexicon)
+            by_density = dense[-1] + np.bincount(rows, dense[terms] * densities, len(texts))
+            by_presence = present[-1] + np.bincount(rows, present[terms], len(texts))
+            return sigmoid(np.maximum(by_density, by_presence))
 
-        return per_row(score, "double")(utf8(text))
+        return per_batch(score, "double")(utf8(text))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -106,18 +85,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
-def _terms(words: list[str]) -> list[str]:
-    return words + [word[:size] + "-" for size in _STEM_LETTERS for word in words if len(word) > size]
-
-
-def _densities(marks: Iterable[int]) -> tuple[list[int], list[float]]:
-    """The numbers of the terms among a text's marks, and the density of each, between 0 and 1."""
-    counts = Counter(marks)
-    half = 1 + counts.pop(*_WORD_MARK, 0) / _HALF_DENSE_WORDS
-    terms = sorted(counts)
-    return terms, [counts[term] / (counts[term] + half) for term in terms]
-
-
 def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, limit: int) -> DataFrame:
     """``(words, toxic)`` for the distinct restored texts of up to ``limit`` labelled ids."""
     drawn = (
@@ -128,12 +95,10 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(limit)
     )
-    plain = Remembered(lambda word: " ".join(_WORD.findall(deobfuscator.restore_word(word))))
-    words = per_row(lambda data: " ".join(filter(None, map(plain.__getitem__, written_words(data.decode())))), "string")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
-        .select(words(utf8("text")).alias("words"), "toxic")
+        .select(per_batch(deobfuscator.plain_words, "string")(utf8("text")).alias("words"), "toxic")
         .groupBy("words")
         .agg(F.max("toxic").alias("toxic"))
     )
@@ -142,14 +107,11 @@ def _examples(docs: DataFrame, labels: DataFrame, deobfuscator: Deobfuscator, li
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """Per batch, in how many texts of each label a term is present, and in how many it is frequent."""
     for batch in batches:
-        texts = defaultdict(Counter)
-        for joined, is_toxic in zip(batch["words"].to_pylist(), batch["toxic"].to_pylist()):
-            words = joined.split()
-            counts, usual = Counter(_terms(words)), max(1, len(words) // (2 * _HALF_DENSE_WORDS))
-            texts[is_toxic, False].update(counts.keys())
-            texts[is_toxic, True].update([term for term, count in counts.items() if count > usual])
-        for kind, counts in texts.items():
-            yield [list(counts), *(np.full(len(counts), flag) for flag in kind), list(counts.values())]
+        for is_toxic in (False, True):
+            for terms, *counts in Words(batch["words"].filter(pc.equal(batch["toxic"], is_toxic))).spread():
+                for is_frequent, texts in zip((False, True), counts):
+                    seen = np.flatnonzero(texts)
+                    yield [terms.take(seen), np.full(len(seen), is_toxic), np.full(len(seen), is_frequent), texts[seen]]
 
 
 def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int) -> list[str]:
@@ -169,14 +131,21 @@ def _candidate_terms(examples: DataFrame, toxic: int, harmless: int, limit: int)
     return sorted({row.term for row in chosen.collect()})
 
 
-def _fit(examples: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+def _fit(examples: DataFrame, lexicon: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The weights for density and for presence. Only the examples' term numbers are collected."""
-    features = per_row(lambda words: _densities(lexicon.marks(words.split())), "terms array<int>, values array<double>")
+
+    def describe(texts: list[str]) -> pa.Array:
+        rows, terms, densities = Words(pa.array(texts, pa.string())).densities(lexicon)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in (terms, densities)]
+        return pa.StructArray.from_arrays(lists, ["terms", "values"])
+
+    features = per_batch(describe, "terms array<int>, values array<double>")
     table = examples.select(F.xxhash64("words").alias("order"), "toxic", features("words").alias("features"))
     table = table.select("order", "toxic", "features.*").toArrow().sort_by("order")
     terms, values = table["terms"].combine_chunks(), table["values"].combine_chunks().flatten().to_numpy()
     cells = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-    labels, size = table["toxic"].to_numpy(), len(lexicon.numbers)
+    labels, size = table["toxic"].to_numpy(), len(lexicon)
     return (
         fit_logistic(*cells, values, labels, size, _DENSITY_PENALTY),
         fit_logistic(*cells, np.ones(len(values)), labels, size, _PRESENCE_PENALTY),

@@ -1,10 +1,12 @@
 """Deobfuscation and toxicity scores. The insults and their disguises are made up for these tests."""
 
 import random
+import re
 import zlib
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies
 
 from laketrail.llm.deobfuscation import SYMBOLS, Deobfuscator
 from laketrail.llm.queries import toxicity_model, toxicity_scores
@@ -28,6 +30,7 @@ DISGUISES = {
     "1 0 $ 3 r": "loser",
     "ｉｄｉｏｔ": "idiot",
 }
+SCRAPS = [*DISGUISES, *"ol é😀＿.,?)'!-*10\n\x1c\x85\u2028", " a b "]
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +55,14 @@ def test_disguises_are_undone(model, disguise):
     assert Deobfuscator(model.character_costs).restore(disguise) == DISGUISES[disguise]
 
 
+@given(strategies.lists(strategies.lists(strategies.sampled_from(SCRAPS)).map("".join), max_size=4))
+@settings(deadline=None, database=None, max_examples=300)
+def test_a_batch_gives_the_words_of_each_text_restored_alone(model, texts):
+    deobfuscator = Deobfuscator(model.character_costs)
+    expected = [" ".join(re.findall(r"[^\W\d_]+", deobfuscator.restore(text))) for text in texts]
+    assert deobfuscator.plain_words([text.encode() for text in texts]).to_pylist() == expected
+
+
 def test_plain_text_is_left_alone(model, documents):
     text = "we will see 100 good schools, (all little) in 2024! a kind-person."
     assert rows_of(documents([(1, text.upper()), (2, None)]).select(model.restore("text"))) == [(text,), ("",)]
