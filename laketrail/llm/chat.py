@@ -12,12 +12,12 @@ import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.llm.documents import LAST, per_row
-from laketrail.operators.joins import lookup_join
-from laketrail.operators.series import Series
+from laketrail.operators.joins import Lookup, lookup_join
+from laketrail.session import scratch_table
 
 # A role and what it says.
 Turn = tuple[str, str]
@@ -25,6 +25,8 @@ Template = Callable[[Sequence[Turn]], str]
 
 CONTEXT_TURNS = 2
 
+# Spark samples the keys of a range partitioning, so only so much of a text may pick its task.
+_RANGE_KEY_CHARS = 128
 _MARKED_TURN = re.compile(r"### ((?:[^\\:]|\\.)*+): (.*?)</turn>\n", re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _RENDERING = """struct<
@@ -61,14 +63,15 @@ def format_conversations(
     trained_roles: Collection[str] = ("assistant",),
     turns_per_part: int = 128,
 ) -> DataFrame:
-    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, part, text, turns, rewrites_history)``.
+    """Render ``(conv_id, turn, role, text)`` rows as ``(conv_id, part, text, turns, rewrites_history, is_whole)``.
 
     ``turns`` gives, in code points of ``text``, the span of each turn and of its own text; ``loss``
     says whether that text is under the loss mask.
 
     A conversation of over ``turns_per_part`` turns is rendered by several tasks, in parts whose
     texts add up to the whole in the order of ``part``. The template then sees the two turns before
-    a part, not all of them. Rows with the same turn number stay in one part.
+    a part, not all of them. Parts keep to their size even if all rows share a turn number.
+    ``is_whole`` marks the conversations that have one part.
 
     A null role or text is empty. Turns without a number come last; ties are ordered by role and
     text, and a repeated row is rendered again. Rows without ``conv_id`` form one conversation.
@@ -81,38 +84,56 @@ def format_conversations(
         text, spans, rewrites = locate_turns(template, turns, context)
         return text, [(role, *span, role in trained_roles) for (role, _), span in zip(turns, spans)], rewrites
 
+    def rendered(parts: DataFrame, is_whole: bool) -> DataFrame:
+        return (
+            parts.groupBy("conversation", "part")
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "is_own"))).alias("rows"))
+            .where(F.array_contains("rows.is_own", True))
+            .select("conversation.conv_id", "part", per_row(render, _RENDERING)("rows").alias("rendering"))
+            .select("conv_id", "part", "rendering.*", F.lit(is_whole).alias("is_whole"))
+        )
+
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(LAST)).alias("turn"),
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
+    sizes, one_part = turns.groupBy("conversation").count(), {"part": F.expr("0L"), "is_own": F.lit(True)}
+    long = Lookup.store(sizes.where(F.col("count") > turns_per_part).drop("count"), ["conversation"])
+    if long.rows.isEmpty():
+        return rendered(turns.withColumns(one_part), is_whole=True)
+    whole = rendered(long.join(turns, "left_anti").withColumns(one_part), is_whole=True)
+    return whole.union(rendered(_in_parts(long.join(turns, "left_semi"), turns_per_part), is_whole=False))
+
+
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each turn in its own ``part``, and once more in each later one that needs it as context."""
+    parts = f"sequence(place div {size}, (place + {CONTEXT_TURNS}) div {size})"
     return (
-        _in_parts(turns, turns_per_part)
-        .groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "is_own"))).alias("rows"))
-        .where(F.array_contains("rows.is_own", True))
-        .select("conversation.conv_id", "part", per_row(render, _RENDERING)("rows").alias("rendering"))
-        .select("conv_id", "part", "rendering.*")
+        _numbered(turns)
+        .withColumn("part", F.explode(F.expr(parts)))
+        .withColumn("is_own", F.expr(f"part = place div {size}"))
     )
 
 
-def _in_parts(turns: DataFrame, size: int) -> DataFrame:
-    """Each turn in its own ``part``, and once more in the next if it is among the last of its own."""
-    series = Series.over_numbers(["conversation"], "turn")
-    counted = series.running(series.points(turns, F.count("*").alias("tied")), reached=(F.sum, F.col("tied")))
-    beyond_first = counted.where(F.col("reached") + CONTEXT_TURNS > size).selectExpr(
-        "conversation",
-        "turn",
-        f"(reached - tied) div {size} AS own",
-        f"reached div {size} AS next",
-        f"(reached + {CONTEXT_TURNS - 1}) div {size} AS furthest",
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Each turn with its ``place`` in its conversation, from a sort that spreads a conversation over many tasks."""
+    # Equal rows may stand in any order, so their input partitions can keep them apart.
+    copy = F.when(F.length("text") <= _RANGE_KEY_CHARS, F.spark_partition_id()).otherwise(LAST)
+    ordered = (
+        turns.withColumn("copy", copy)
+        .repartitionByRange("conversation", "turn", "role", F.substring("text", 1, _RANGE_KEY_CHARS), "copy")
+        .sortWithinPartitions("conversation", "turn", "role", "text")
+        .select(*turns.columns, F.spark_partition_id().alias("task"), F.monotonically_increasing_id().alias("row"))
     )
-    return (
-        lookup_join(turns, beyond_first, ["conversation", "turn"])
-        .fillna(0, ["own", "next", "furthest"])
-        .withColumn("part", F.explode(F.array_distinct(F.array("own", "next", "furthest"))))
-        .withColumn("is_own", F.col("part") == F.col("own"))
+    ordered = scratch_table(ordered, "long-conversations")
+    reached = F.sum("size").over(Window.partitionBy("conversation").orderBy("task"))
+    shifts = (
+        ordered.groupBy("conversation", "task")
+        .agg(F.count("*").alias("size"), F.min("row").alias("first"))
+        .select("conversation", "task", (reached - F.col("size") - F.col("first")).alias("shift"))
     )
+    return lookup_join(ordered, shifts, ["conversation", "task"]).selectExpr(*turns.columns, "row + shift AS place")
 
 
 def locate_turns(

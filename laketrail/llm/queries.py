@@ -127,11 +127,12 @@ def fingerprint_comparisons(versions: DataFrame) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format the conversations, and read their turns and their text under the loss mask back.
 
-    A digest takes its input in order, so a conversation's parts are streamed through it one by one.
+    A conversation of one part is read where it was rendered. A digest takes its input in order, so
+    the parts of a longer one are brought together and streamed through it one by one.
     """
     parts = format_conversations(conversations).withColumn("conv_id", F.col("conv_id").cast("bigint"))
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return per_partition(in_order, _read_back, _CHAT_DIGESTS)
+    in_order = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return per_partition(parts.where("is_whole").union(in_order), _read_back, _CHAT_DIGESTS)
 
 
 def _is_held_out() -> Column:

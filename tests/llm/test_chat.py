@@ -7,7 +7,7 @@ from hypothesis import given, settings, strategies
 
 from laketrail.llm.chat import format_conversations, locate_turns, marked_turns, read_marked_turns, unescape
 from laketrail.llm.queries import chat_digests
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpora import sample_rows, with_clashing_columns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -62,10 +62,27 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(frame, any_size):
     turns = [(role, text) for *_, role, text in sorted(rows)]
     parts = format_conversations(frame(SCHEMA, rows[::-1]), bracketed, turns_per_part=9).orderBy("part").collect()
     assert "".join(part.text for part in parts) == bracketed(turns)
-    assert max(len(part.turns) for part in parts) <= 10
+    assert max(len(part.turns) for part in parts) == 9
     assert [(t.role, part.text[t.text_start : t.text_end]) for part in parts for t in part.turns] == turns
 
 
+def test_parts_stay_small_when_all_rows_tie(frame, any_size):
+    texts = ["same"] * 40 + [f"{'x' * size}{n % 5}" for size in (0, 127, 128, 300) for n in range(10)] + ["x" * 128]
+    rows = [(None, None, "user", text) for text in texts] + [(1, 0, "user", "short")]
+    parts = format_conversations(frame(SCHEMA, rows), bracketed, turns_per_part=9).orderBy("conv_id", "part").collect()
+    assert [(len(part.turns), part.is_whole) for part in parts] == [(9, False)] * 9 + [(1, True)]
+    assert "".join(part.text for part in parts[:-1]) == bracketed([("user", text) for text in sorted(texts)])
+
+
+def test_short_and_long_conversations_are_each_rendered_once_for_their_digests(frame):
+    rows = [(1, n, "assistant", f"line {n}") for n in range(300)] + [(2, 0, "assistant", "short")]
+    digests = chat_digests(frame(SCHEMA, rows[::-1]))
+    said = {conv_id: "".join(row[3] for row in rows if row[0] == conv_id) for conv_id in (1, 2)}
+    expected = [(conv_id, hashlib.sha256(text.encode()).hexdigest()) for conv_id, text in said.items()]
+    assert plan_of(digests).count("- ArrowEvalPython") == 2
+    assert_rows(digests.select("conv_id", "loss_sha256"), expected)
+
+
 def test_nulls_ties_and_repeated_rows(frame):
     long_text = "x" * 3_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
