@@ -11,9 +11,12 @@ from laketrail.functions.events import PATH_FIELD
 from laketrail.jobs.ingest import name_events
 from laketrail.operators.joins import Lookup
 from laketrail.plans.naming.lookup import TableLookup
+from laketrail.session import checkpointed
 from laketrail.sources.audit_files import list_files, literal_path, parse_lines, read_numbered_lines
 from laketrail.sources.snapshots import SnapshotTable
 
+FILES_PER_LOAD = 100_000
+
 
 @dataclass(frozen=True)
 class Load:
@@ -46,24 +49,33 @@ class IncrementalIngest:
             self.write_events(load, lines)
             self.finish(load)
 
-    def run_on_files(self, audit_path: str) -> None:
-        """Ingest the new files below a folder or glob. Finished files are not even opened."""
-        if load := self.plan(list_files(self._spark, audit_path)):
+    def run_on_files(self, audit_path: str, files_per_load: int = FILES_PER_LOAD) -> None:
+        """Ingest all new files below a folder or glob. Finished files are not even opened.
+
+        A backlog is worked off in loads of ``files_per_load``, in order of path. That bounds the
+        list of paths that a scan is given, and the work that an interruption can undo.
+        """
+        if files_per_load < 1:
+            raise ValueError("A load must take at least one file")
+        visible = checkpointed(list_files(self._spark, audit_path))
+        while load := self.plan(visible, max_files=files_per_load):
             paths = [literal_path(row.file_path) for row in load.files.rows.toLocalIterator()]
             self.write_events(load, read_numbered_lines(self._spark, paths))
             self.finish(load)
 
-    def plan(self, visible: DataFrame, load_no: int | None = None) -> Load | None:
+    def plan(self, visible: DataFrame, load_no: int | None = None, max_files: int | None = None) -> Load | None:
         """The load of the files in ``visible`` that are not finished; None if there are none.
 
         It gets the number after the last finished load's, unless a scheduler that counts its
-        runs gives a higher ``load_no``.
+        runs gives a higher ``load_no``. Files beyond the first ``max_files`` are left to the next load.
         """
         files, last_finished = visible.select("file_path").distinct(), 0
         if self.finished_files.exists():
             finished = self.finished_files.read()
             files = files.join(finished, "file_path", "left_anti")
             last_finished = finished.agg(F.max("load_no")).first()[0]
+        if max_files is not None:
+            files = files.orderBy("file_path").limit(max_files)
         new_files = Lookup.store(files, ["file_path"])
         if new_files.rows.isEmpty():
             return None

@@ -173,3 +173,13 @@ def test_sketches_of_several_loads_count_a_user_once(spark, table, tmp_path):
         sketches.merge(table("audit_index", events), number)
     weeks = sketches.rolling_distinct().orderBy("event_date")
     assert rows_of(weeks, "event_count", "approx_users", "approx_paths") == [(3, 2, 0), (4, 3, 0), (2, 1, 0)]
+
+
+def test_a_backlog_of_files_is_ingested_whole_in_bounded_loads(spark, lookup, tmp_path):
+    for number in range(3):
+        write_lines(tmp_path / "audit" / f"day {number}.json", f'{{"id": {number}, "resource_path": "/w/sales/f"}}')
+    job = IncrementalIngest(spark, str(tmp_path / "out"), lookup)
+    for _ in range(2):
+        job.run_on_files(str(tmp_path / "audit"), files_per_load=2)
+    stored = job.events.read().selectExpr("int(id)", "db_name", "int(load_no)")
+    assert_rows(stored, [(0, "sales", 1), (1, "sales", 1), (2, "sales", 2)])
