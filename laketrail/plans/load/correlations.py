@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import TABLE, all_present, has_table, is_denied, is_error, is_read, is_write
 from laketrail.functions.statistics import exact, pearson, varies, zero_if_negligible
 from laketrail.functions.times import HOUR, hour_start, time_bucket
+from laketrail.operators.joins import lookup_join
 from laketrail.plans.load.hourly import HOST_HOUR, hourly_load, with_host_hour
 from laketrail.plans.telemetry.hosts import host_of
 from laketrail.plans.telemetry.polls import cpu_readings
@@ -60,7 +61,7 @@ def table_pressure_correlation(events: DataFrame, metrics: DataFrame, min_access
         return zero_if_negligible(F.try_divide(F.sum(F.col("count") * F.col(name)), spread))
 
     return (
-        accesses.join(load, HOST_HOUR)
+        lookup_join(accesses, load, HOST_HOUR, "inner")
         .groupBy(*TABLE, "host")
         .agg(
             F.sum("count").alias("access_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from laketrail.functions.events import TABLE, all_present, event_date, has_table, is_allowed, is_denied
 from laketrail.functions.times import HOUR, MINUTE, time_bucket
 from laketrail.operators.intervals import boundaries, concurrency
+from laketrail.operators.joins import lookup_join
 from laketrail.operators.skew import HotKeys
 
 
@@ -37,7 +38,7 @@ def user_sessions(events: DataFrame, max_gap: timedelta = 30 * MINUTE) -> DataFr
         F.count_if(is_denied()).alias("denials"),
     )
     return (
-        pieces.join(sessions, slot)
+        lookup_join(pieces, sessions, slot, "inner")
         .groupBy("user_name", "session_start")
         .agg(
             F.max("last").alias("session_end"),
