@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 KEY = ["doc", "version"]
 LAST = 2**63 - 1
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
