@@ -5,24 +5,22 @@ Only 128-bit ids of the lines are shuffled and sorted; the texts meet the result
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laketrail.llm.documents import KEY, LAST, keyed
 from laketrail.llm.prefix_doubling import longest_earlier_matches
 from laketrail.operators.joins import lookup_join
 
-MIN_CHARS = 50
 
-
-def find_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def find_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, runs)`` for each row: its text without repeated runs of lines.
 
     Lines end at ``\\n`` and are compared exactly. A run of consecutive lines is deleted if the same
-    run starts earlier, in this document or in one with a lesser id, and its lines have ``min_chars``
-    characters together. So a short line, a closing brace say, goes only as part of a longer run, and
-    the first occurrence of every line stays. ``runs`` are the maximal deleted runs as ``(first_line,
-    n_lines, source_doc_id, source_line)``, with lines counted from 0 in the input.
+    run starts earlier, in this document or in one with a lesser id, however short it is. Blank lines
+    part paragraphs, so they go only within a run that has some text; the first occurrence of every line
+    stays. A caller may spare the runs of under ``min_chars`` characters. ``runs`` are the maximal deleted
+    runs as ``(first_line, n_lines, source_doc_id, source_line)``, with lines counted from 0 in the input.
 
     A null text stays null and has no lines. Rows without an id come last, and different texts under
     one id are ordered by a hash. Rows that are equal in id and text are one document, and each gets
@@ -31,7 +29,7 @@ def find_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     return _deduplicated(docs, min_chars).drop("row")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``docs`` with the texts of ``find_repeated_lines``, and ``n_chars`` to match if there is one.
 
     A document that loses lines and keeps nothing but white space is dropped. All else is unchanged.
@@ -55,14 +53,17 @@ def _deduplicated(docs: DataFrame, min_chars: int) -> DataFrame:
     )
     runs = _maximal_runs(longest_earlier_matches(line_ids.where(F.isnotnull("place"))))
 
-    characters = "length(array_join(slice(lines, run.first_line + 1, run.n_lines), ''))"
+    def is_deleted(run: Column) -> Column:
+        characters = F.array_join(F.slice("lines", run["first_line"] + 1, run["n_lines"]), "")
+        return characters.rlike(r"\S") & (F.length(characters) >= min_chars)
+
     # Runs overlap; each answers for the lines up to the start of the next.
     last = "least(run.first_line + run.n_lines, get(runs, i + 1).first_line) - 1"
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i])"
     return (
         lookup_join(docs, runs, KEY)
         .select("row", F.coalesce("runs", F.array()).alias("runs"), lines.alias("lines"))
-        .withColumn("runs", F.expr(f"filter(runs, run -> {characters} >= {min_chars})"))
+        .withColumn("runs", F.filter("runs", is_deleted))
         .withColumn("removed", F.expr(f"flatten(transform(runs, (run, i) -> sequence(run.first_line, {last})))"))
         .selectExpr(
             "row",

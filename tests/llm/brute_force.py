@@ -73,7 +73,7 @@ def contamination(texts: list[str | None], benchmark: list[tuple]) -> list[tuple
     return results
 
 
-def without_repeated_lines(texts: list[str | None], min_chars: int) -> list[tuple[str | None, list[tuple]]]:
+def without_repeated_lines(texts: list[str | None], min_chars: int = 0) -> list[tuple[str | None, list[tuple]]]:
     """Per text, in the order given, what is left of it and the maximal runs that go."""
     earlier, results = defaultdict(list), []
     for text in texts:
@@ -81,7 +81,8 @@ def without_repeated_lines(texts: list[str | None], min_chars: int) -> list[tupl
         for at, line in enumerate(lines):
             length = max((_shared(lines[at:], suffix) for suffix in earlier[line]), default=0)
             is_new = length and (not runs or at + length > sum(runs[-1]))
-            if is_new and len("".join(lines[at : at + length])) >= min_chars:
+            characters = "".join(lines[at : at + length])
+            if is_new and characters.strip() and len(characters) >= min_chars:
                 runs.append((at, length))
             earlier[line].append(lines[at:])
         gone = {at for first, length in runs for at in range(first, first + length)}

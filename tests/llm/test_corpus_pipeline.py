@@ -3,7 +3,6 @@
 import pytest
 
 import corpus_pipeline
-from laketrail.llm.line_dedup import MIN_CHARS
 from laketrail.session import scratch_table
 from laketrail.sources.tables import read_table, table_path
 from tests.helpers import rows_of
@@ -35,7 +34,7 @@ def test_toxic_documents_go_and_clean_ones_stay(results, sample_dir):
 
 def test_later_copies_of_lines_go(results):
     before = texts_of(results["toxicity"])
-    after = brute_force.without_repeated_lines(list(before.values()), MIN_CHARS)
+    after = brute_force.without_repeated_lines(list(before.values()))
     expected = {doc_id: text for doc_id, (text, runs) in zip(before, after) if not runs or text.strip()}
     assert texts_of(results["line_dedup"]) == expected != before
 

@@ -2,14 +2,14 @@
 
 import random
 
-from laketrail.llm.line_dedup import MIN_CHARS, drop_repeated_lines, find_repeated_lines
+from laketrail.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from laketrail.llm.queries import repeated_lines
 from tests.helpers import assert_rows
 from tests.llm.brute_force import without_repeated_lines
 from tests.llm.corpora import sample_rows, with_clashing_columns
 
 
-def assert_like_brute_force(result, rows, min_chars):
+def assert_like_brute_force(result, rows, min_chars=0):
     ids, texts = zip(*sorted(rows))
     lines = {doc_id: (text or "").split("\n") for doc_id, text in rows}
     found = result.orderBy("doc_id").collect()
@@ -34,17 +34,24 @@ def test_random_documents_of_few_different_lines(documents, any_size):
 
 
 def test_odd_rows_keep_their_other_columns(frame):
-    notice, huge = "n" * MIN_CHARS, "h" * 3_000_000
+    notice, huge = "n" * 50, "h" * 3_000_000
     rows = [(None, f"{notice}\nno id"), (1, f"{notice}\n}}"), (1, f"{notice}\n}}"), (2, f"é\n{notice}\n}}\nz\n}}")]
     rows += [(3, f"{notice}\n "), (4, None), (5, ""), (6, ""), (7, huge), (8, f"{huge}\nown")]
     docs = with_clashing_columns(frame("doc_id bigint, text string, n_chars bigint", [(*row, -1) for row in rows]))
     kept = drop_repeated_lines(docs)
     assert kept.dtypes == docs.dtypes
     untouched = [(*row, -1) for row in rows if row[0] in (1, 4, 5, 6, 7)]
-    expected = [*untouched, (None, "no id", 5), (2, "é\nz\n}", 5), (8, "own", 3)]
+    expected = [*untouched, (None, "no id", 5), (2, "é\nz", 3), (8, "own", 3)]
     assert_rows(kept.select("doc_id", "text", "n_chars", "runs"), [(*row, "own runs") for row in expected])
 
 
+def test_a_short_line_of_many_documents_stays_only_in_the_first(documents):
+    footer = "f" * 30
+    rows = [(number, f"title {number}\n\nbody {number}\n \nend {number}\n{footer}") for number in range(300)]
+    expected = [rows[0], *((number, text.removesuffix(f"\n{footer}")) for number, text in rows[1:])]
+    assert_rows(drop_repeated_lines(documents(rows)).select("doc_id", "text"), expected)
+
+
 def test_the_sample_documents(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
-    assert_like_brute_force(repeated_lines(spark, sample_dir), rows, MIN_CHARS)
+    assert_like_brute_force(repeated_lines(spark, sample_dir), rows)
