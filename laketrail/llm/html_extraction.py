@@ -21,10 +21,9 @@ from xxhash import xxh3_64_intdigest
 from laketrail.llm.documents import per_row, utf8
 from laketrail.llm.html_pages import PROSE_TAGS, Element, Page
 from laketrail.operators.joins import Lookup, lookup_join
-from laketrail.session import scratch_table
+from laketrail.session import scratch_table, scratch_table_with
 
 MIN_IMPORTANCE = 0.35
-MIN_SUPPORT = 0.01
 
 # How far a node with one style leaves its importance to its children.
 _ATTENUATION = 0.9
@@ -36,48 +35,50 @@ _ESSENTIAL_SHARE = 0.2
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _SUMMARY = """struct<
     digest: bigint,
+    nodes: array<bigint>,
     traits: array<struct<node: bigint, parent: bigint, is_style: boolean, trait: bigint, chars: bigint>>>"""
 
 
-def extract_main_text(
-    pages: DataFrame, min_importance: float = MIN_IMPORTANCE, min_support: float = MIN_SUPPORT
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
     """``(page_id, url, text)`` for each ``(page_id, url, html)`` row: its important blocks, one per line.
 
     Where a page marks an article or a main part, the text comes from there. If the template would
     take all of a page, as on a host of near copies, it takes nothing. The pages are parsed twice and
-    are not shuffled, as long as the hosts' templates are small enough to broadcast.
+    are not shuffled, as long as the lists of the nodes that each loses are small enough to broadcast.
 
     A null ``html`` is empty, and so is the text of a page without any. A page without a host has no
     template. Repeated rows are all returned, whatever their ids, and count as one page in the tree.
     Other columns are ignored, and no rows give no rows.
     """
-    nodes = style_trees(pages, min_support).groupBy("site").agg(F.collect_list(F.struct("*")).alias("nodes"))
-    noisy = per_row(lambda tree: noisy_branches(tree, min_importance), "array<bigint>")("nodes")
-    templates = Lookup.store(nodes.select("site", noisy.alias("noisy")).where("size(noisy) > 0"), ["site"])
+    summaries = scratch_table(_summaries(pages), "page-summaries")
+    noisy = Lookup.store(noisy_nodes(_merged(summaries), min_importance), ["site", "node"])
+    templates = (
+        noisy.join(summaries.select("site", "page", F.explode("nodes").alias("node")), "left_semi")
+        .groupBy("site", "page")
+        .agg(F.collect_set("node").alias("noisy"))
+    )
 
     def extract(html: bytes, site: int | None, template: list[int] | None) -> str:
         page = Page(html.decode(), site or 0)
-        return "\n".join(main_blocks(page, set(template or ())) or main_blocks(page, ()))
+        return "\n".join(main_blocks(page, _topmost(page, set(template or ()))) or main_blocks(page, ()))
 
     text = per_row(extract, "string")("html", "site", "noisy")
-    return templates.join(_with_sites(pages)).select("page_id", "url", text.alias("text"))
+    return lookup_join(_with_sites(pages), templates, ["site", "page"]).select("page_id", "url", text.alias("text"))
 
 
-def style_trees(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+def style_trees(pages: DataFrame) -> DataFrame:
     """The nodes of each host's tree, with the importance of their ``presentation`` and ``content``.
 
     ``chars`` is the text below a node on all pages and ``own_chars`` that directly in it. A node on
-    one page alone, or on under ``min_support`` of the host's, belongs to no template and is left out;
-    so a tree is at most ``1 / min_support`` times the size of an average page.
+    one page alone belongs to no template and is left out; all others stay, however large the host.
     """
-    summary = per_row(lambda html, site: _summarise(Page(html.decode(), site)), _SUMMARY)("html", "site")
+    return _merged(_summaries(pages))
+
+
+def _merged(summaries: DataFrame) -> DataFrame:
     traits = (
-        _with_sites(pages)
-        .where(F.isnotnull("site"))
-        .select("site", summary.alias("summary"))
-        .groupBy("site", "summary.digest")
-        .agg(F.min("summary.traits").alias("traits"))
+        summaries.groupBy("site", "digest")
+        .agg(F.min("traits").alias("traits"))
         .select("site", F.inline("traits"))
         .groupBy("site", "node", "parent", "is_style", "trait")
         .agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
@@ -94,39 +95,57 @@ def style_trees(pages: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame
         "content": f"round(1 - nvl({worded}, 0) / {scale}, 9)",
     }
     nodes = traits.groupBy("site", "node", "parent").agg(*(F.expr(sql).alias(name) for name, sql in measures.items()))
-    nodes = scratch_table(nodes.where("pages > 1"), "style-trees")
-    sizes = nodes.where("node = site").select("site", F.col("pages").alias("site_pages"))
-    return lookup_join(nodes, sizes, ["site"]).where(F.col("pages") >= min_support * F.col("site_pages"))
-
-
-def noisy_branches(tree: list[dict], min_importance: float) -> list[int]:
-    """The topmost nodes of one host's tree whose composite importance is too low."""
-    children = defaultdict(list)
-    for node in sorted(tree, key=lambda node: node["node"]):
-        children[node["parent"]].append(node)
-    top_down = list(children[None])
-    for node in top_down:
-        top_down += children[node["node"]]
-
-    composite, varying = {}, {}
-    for node in reversed(top_down):
-        below = children[node["node"]]
-        # Text in nodes that were left out is particular to its pages, and counts in full.
-        particular = node["chars"] - node["own_chars"] - sum(child["chars"] for child in below)
-        direct = particular + node["own_chars"] * node["content"]
-        varying[node["node"]] = direct + sum(varying[child["node"]] for child in below)
-        mean = (direct + sum(child["chars"] * composite[child["node"]] for child in below)) / node["chars"]
-        weight = _ATTENUATION ** node["styles"] if node["chars"] > node["own_chars"] else 1
-        composite[node["node"]] = (1 - weight) * node["presentation"] + weight * mean
-
-    noisy, undecided = [], top_down[:1]
-    for node in undecided:
-        is_essential = varying[node["node"]] >= _ESSENTIAL_SHARE * varying[node["site"]]
-        if composite[node["node"]] < min_importance and not (is_essential and node["chars"] > node["own_chars"]):
-            noisy.append(node["node"])
-        else:
-            undecided += children[node["node"]]
-    return noisy
+    return nodes.where("pages > 1")
+
+
+def noisy_nodes(trees: DataFrame, min_importance: float) -> DataFrame:
+    """``(site, node)`` for the nodes of ``style_trees`` whose composite importance is too low.
+
+    Of a branch's characters, ``repeated`` do not vary and ``idle`` are without importance. Text in
+    nodes that were left out is particular to its pages, and so adds to neither.
+    """
+    is_branch = F.col("chars") > F.col("own_chars")
+    weight = F.when(is_branch, F.pow(F.lit(_ATTENUATION), "styles")).otherwise(1.0)
+    repeated = F.col("own_chars") * (1 - F.col("content"))
+    idle = (1 - weight) * F.col("chars") * (1 - F.col("presentation")) + weight * repeated
+    branches = _summed_upwards(trees.withColumns({"weight": weight, "repeated": repeated, "idle": idle}))
+
+    varying = F.col("chars") - F.col("repeated")
+    roots = branches.where("node = site").select("site", varying.alias("site_varying"))
+    # Rounded, so that the order in which the sums were taken decides nothing.
+    unimportant = branches.where(F.round(1 - F.col("idle") / F.col("chars"), 9) < min_importance)
+    is_essential = F.round(varying / F.col("site_varying"), 9) >= _ESSENTIAL_SHARE
+    return lookup_join(unimportant, roots, ["site"]).where(~(is_essential & is_branch)).select("site", "node")
+
+
+def _summed_upwards(nodes: DataFrame) -> DataFrame:
+    """Add to each node's ``repeated`` the totals of its children, and to its ``idle`` theirs times its ``weight``.
+
+    Each pass hands a node's sums to the ancestor ``above`` and then doubles the distance to it, so
+    the passes grow with the logarithm of the depth. ``between`` is the product of the weights on the way.
+    """
+    nodes = nodes.withColumns({"above": F.col("parent"), "between": F.lit(1.0)})
+    while True:
+        nodes, climbing = scratch_table_with(nodes, "style-trees", F.count("above"))
+        if not climbing:
+            return nodes
+        lower = nodes.where(F.isnotnull("above"))
+        handed = lower.groupBy("site", F.col("above").alias("node")).agg(
+            F.sum("repeated").alias("more_repeated"), F.sum(F.col("between") * F.col("idle")).alias("more_idle")
+        )
+        onward = lower.select("site", "node", "above", F.col("weight") * F.col("between"))
+        advanced = {
+            "repeated": F.expr("repeated + nvl(more_repeated, 0)"),
+            "idle": F.expr("idle + weight * nvl(more_idle, 0)"),
+            "above": F.col("next_above"),
+            "between": F.col("between") * F.col("further"),
+        }
+        nodes = (
+            lookup_join(nodes, onward.toDF("site", "above", "next_above", "further"), ["site", "above"])
+            .join(handed, ["site", "node"], "left")
+            .withColumns(advanced)
+            .select(nodes.columns)
+        )
 
 
 def main_blocks(page: Page, noisy: Collection[int]) -> list[str]:
@@ -145,14 +164,35 @@ def main_blocks(page: Page, noisy: Collection[int]) -> list[str]:
 def _with_sites(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower("url"), _HOST, 1)
     site = F.when(host != "", F.shiftrightunsigned(F.xxhash64(host), 1))
-    return pages.select("page_id", "url", utf8("html").alias("html"), site.alias("site"))
+    sited = pages.select("page_id", "url", utf8("html").alias("html"), site.alias("site"))
+    return sited.withColumn("page", F.unhex(F.md5("html")))
+
+
+def _summaries(pages: DataFrame) -> DataFrame:
+    summary = per_row(lambda html, site: _summarise(Page(html.decode(), site)), _SUMMARY)("html", "site")
+    hosted = _with_sites(pages).where(F.isnotnull("site"))
+    return hosted.select("site", "page", summary.alias("summary")).select("site", "page", "summary.*")
+
+
+def _topmost(page: Page, nodes: Collection[int]) -> set[int]:
+    """Those of the page's ``nodes`` that lie below no other of them."""
+    outside, topmost = {None}, set()
+    for element in page.elements:
+        if element.parent in outside and element.node in nodes:
+            topmost.add(element.node)
+        elif element.parent in outside:
+            outside.add(element)
+    return topmost
 
 
-def _summarise(page: Page) -> tuple[int, list[tuple]]:
-    """A hash that copies of the page share, and the styles and texts that it shows in each node."""
+def _summarise(page: Page) -> tuple[int, list[int], list[tuple]]:
+    """A hash that copies of the page share, its nodes outside furniture, and its styles and texts in each node."""
     styles: dict[int, dict] = defaultdict(dict)
+    unmarked: set[Element | None] = {None}
     for element in page.elements:
         styles[element.node] |= element.style
+        if element.parent in unmarked and not element.is_furniture:
+            unmarked.add(element)
     traits: dict[tuple, int] = defaultdict(int)
     for element in page.elements:
         if element.chars:
@@ -162,7 +202,9 @@ def _summarise(page: Page) -> tuple[int, list[tuple]]:
         # Dates and counters do not make a text new.
         wording = _hash(text.encode().translate(None, b"0123456789"))
         traits[element.node, element.parent and element.parent.node, False, wording] += len(text)
-    return _hash("\n".join(main_blocks(page, ())).encode()), [(*trait, chars) for trait, chars in traits.items()]
+    digest = _hash("\n".join(main_blocks(page, ())).encode())
+    nodes = sorted({element.node for element in unmarked if element and element.chars})
+    return digest, nodes, [(*trait, chars) for trait, chars in traits.items()]
 
 
 def _hash(data: bytes) -> int:

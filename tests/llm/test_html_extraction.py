@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from laketrail.llm.html_extraction import extract_main_text, main_blocks, style_trees
+from laketrail.llm.html_extraction import extract_main_text, main_blocks, noisy_nodes, style_trees
 from laketrail.llm.html_pages import Page
 from laketrail.llm.queries import main_texts
 from tests.helpers import assert_rows, rows_of
@@ -59,6 +59,37 @@ def test_a_template_is_learnt_per_host(frame, any_size):
     assert dict(rows_of(extract_main_text(frame(SCHEMA, rows)), "page_id", "text")) == expected
 
 
+def test_a_small_section_of_a_large_host_loses_its_template(frame):
+    rng = random.Random(3)
+    articles = [[prose(rng, 4), prose(rng, 30), prose(rng, 30)] for _ in range(12)]
+    others = [prose(rng, 20) for _ in range(1300)]
+    pages = [unmarked_page(title, paragraphs, visitors=7) for title, *paragraphs in articles]
+    pages += [f"<section><p>{text}</section>" for text in others]
+    rows = [(number, f"http://valley.example/{number}", page) for number, page in enumerate(pages)]
+    expected = dict(enumerate([*map("\n".join, articles), *others]))
+    assert dict(rows_of(extract_main_text(frame(SCHEMA, rows)), "page_id", "text")) == expected
+
+
+def test_importance_in_a_deep_tree_is_that_of_a_walk_from_the_leaves(frame):
+    rng, size = random.Random(4), 40
+    parents = [None, *(max(0, node - rng.randint(1, 4)) for node in range(1, size))]
+    rows, chars, varying, composite = [], {}, {}, {}
+    for node in reversed(range(size)):
+        below = [child for child in range(size) if parents[child] == node]
+        own, styles, presentation, content = rng.randint(1, 99), rng.randint(1, 3), rng.random(), rng.random()
+        chars[node] = own + sum(chars[child] for child in below)
+        varying[node] = own * content + sum(varying[child] for child in below)
+        mean = (own * content + sum(chars[child] * composite[child] for child in below)) / chars[node]
+        weight = 0.9**styles if below else 1
+        composite[node] = (1 - weight) * presentation + weight * mean
+        rows.append((0, node, parents[node], styles, chars[node], own, presentation, content))
+    whole_numbers = ", ".join(f"{name} bigint" for name in ("site", "node", "parent", "styles", "chars", "own_chars"))
+    trees = frame(f"{whole_numbers}, presentation double, content double", rows)
+    essential = {node for node in parents[1:] if varying[node] >= 0.2 * varying[0]}
+    expected = [(0, node) for node in range(size) if composite[node] < 0.5 and node not in essential]
+    assert_rows(noisy_nodes(trees, min_importance=0.5), expected)
+
+
 def test_importance_is_an_entropy(frame):
     layouts = ["<p>one", "<p>two", "<h2>three</h2>", "<h2>four</h2>", "<h3>five</h3>", "<h3>six</h3>"]
     rows = [(number, "http://a.example/", f"<div>same</div>{layout}") for number, layout in enumerate(layouts)]
