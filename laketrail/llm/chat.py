@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,27 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def local_template(template: Template) -> Template:
+    """Declare that ``template`` may be rendered in parts.
+
+    That holds if it never rewrites history, and what it adds for a turn depends on nothing but that
+    turn and the two before it. No finite number of trials can show this of a black box.
+    """
+
+    @wraps(template)
+    def declared(turns: Sequence[Turn]) -> str:
+        return template(turns)
+
+    declared.local_form_of = template
+    return declared
+
+
+def _is_local(template: Template) -> bool:
+    """Whether this very template was declared local. A wrapper that copied its attributes was not."""
+    return hasattr(template, "local_form_of") and template.local_form_of is template.__wrapped__
+
+
+@local_template
 def marked_turns(turns: Sequence[Turn]) -> str:
     """The default template: ``### role: text</turn>`` and a line break for each turn."""
     roles = (escape(role).replace(":", "\\:") for role, _ in turns)
@@ -68,9 +90,10 @@ def format_conversations(
     ``turns`` gives, in code points of ``text``, the span of each turn and of its own text; ``loss``
     says whether that text is under the loss mask.
 
-    A conversation of over ``turns_per_part`` turns is rendered by several tasks, in parts whose
-    texts add up to the whole in the order of ``part``. The template then sees the two turns before
-    a part, not all of them. Parts keep to their size even if all rows share a turn number.
+    Every turn is rendered after all the turns before it, so a conversation has to fit into one task
+    and takes time with the square of its length. Only with a ``local_template`` is a conversation of
+    over ``turns_per_part`` turns rendered by several tasks, in parts whose texts add up to the whole
+    in the order of ``part``. Parts keep to their size even if all rows share a turn number.
     ``is_whole`` marks the conversations that have one part.
 
     A null role or text is empty. Turns without a number come last; ties are ordered by role and
@@ -78,18 +101,21 @@ def format_conversations(
     Other columns are ignored, and no rows give no rows.
     """
 
-    def render(rows: list[dict]) -> tuple:
+    def render(rows: list[dict], is_whole: bool) -> tuple:
         context = [(row["role"], row["text"]) for row in rows if not row["is_own"]]
         turns = [(row["role"], row["text"]) for row in rows if row["is_own"]]
         text, spans, rewrites = locate_turns(template, turns, context)
+        if rewrites and not is_whole:
+            raise ValueError("A template that rewrites history cannot be a local_template")
         return text, [(role, *span, role in trained_roles) for (role, _), span in zip(turns, spans)], rewrites
 
     def rendered(parts: DataFrame, is_whole: bool) -> DataFrame:
+        rendering = per_row(lambda rows: render(rows, is_whole), _RENDERING)("rows")
         return (
             parts.groupBy("conversation", "part")
             .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text", "is_own"))).alias("rows"))
             .where(F.array_contains("rows.is_own", True))
-            .select("conversation.conv_id", "part", per_row(render, _RENDERING)("rows").alias("rendering"))
+            .select("conversation.conv_id", "part", rendering.alias("rendering"))
             .select("conv_id", "part", "rendering.*", F.lit(is_whole).alias("is_whole"))
         )
 
@@ -99,6 +125,8 @@ def format_conversations(
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     sizes, one_part = turns.groupBy("conversation").count(), {"part": F.expr("0L"), "is_own": F.lit(True)}
+    if not _is_local(template):
+        return rendered(turns.withColumns(one_part), is_whole=True)
     long = Lookup.store(sizes.where(F.col("count") > turns_per_part).drop("count"), ["conversation"])
     if long.rows.isEmpty():
         return rendered(turns.withColumns(one_part), is_whole=True)

@@ -3,9 +3,18 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 from hypothesis import given, settings, strategies
-
-from laketrail.llm.chat import format_conversations, locate_turns, marked_turns, read_marked_turns, unescape
+from pyspark.errors import PythonException
+
+from laketrail.llm.chat import (
+    format_conversations,
+    local_template,
+    locate_turns,
+    marked_turns,
+    read_marked_turns,
+    unescape,
+)
 from laketrail.llm.queries import chat_digests
 from tests.helpers import assert_rows, plan_of, rows_of
 from tests.llm.corpora import sample_rows, with_clashing_columns
@@ -15,6 +24,7 @@ AWKWARD = strategies.lists(strategies.sampled_from(["\\", "#", "### ", ": ", "</
 TURNS = strategies.lists(strategies.tuples(AWKWARD.map("".join), AWKWARD.map("".join)), min_size=1, max_size=5)
 
 
+@local_template
 def bracketed(turns):
     """A template with a preamble, whose markers depend on the role and on the turn before."""
     lines = ["<s>"]
@@ -30,6 +40,16 @@ def forgetful(turns):
     return "".join(f"<{role}>{text}\n" for (role, _), text in zip(turns, texts))
 
 
+def numbered(turns):
+    """A template that counts the turns."""
+    return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+
+def sliding(turns):
+    """A template that shows the last 135 turns only."""
+    return "".join(f"<{role}>{text}\n" for role, text in turns[-135:])
+
+
 @given(TURNS)
 @settings(deadline=None, database=None)
 def test_control_strings_survive_the_round_trip(turns):
@@ -66,6 +86,20 @@ def test_the_parts_of_a_long_conversation_add_up_to_the_whole(frame, any_size):
     assert [(t.role, part.text[t.text_start : t.text_end]) for part in parts for t in part.turns] == turns
 
 
+@pytest.mark.parametrize(("template", "rewrites"), [(forgetful, True), (numbered, False), (sliding, True)])
+def test_a_template_that_looks_far_back_sees_the_whole_conversation(frame, template, rewrites):
+    turns = [("assistant" if n % 2 else "user", f"hm {n}</think>line {n}") for n in range(140)]
+    parts = format_conversations(frame(SCHEMA, [(1, n, *turn) for n, turn in enumerate(turns)]), template).collect()
+    assert [(part.text, part.rewrites_history) for part in parts] == [(template(turns), rewrites)]
+    assert [turn[1:5] for turn in parts[0].turns] == locate_turns(template, turns)[1]
+
+
+def test_a_local_template_that_rewrites_history_is_refused(frame):
+    rows = [(1, n, "assistant", "hm</think>yes") for n in range(140)]
+    with pytest.raises(PythonException, match="rewrites history"):
+        format_conversations(frame(SCHEMA, rows), local_template(forgetful)).collect()
+
+
 def test_parts_stay_small_when_all_rows_tie(frame, any_size):
     texts = ["same"] * 40 + [f"{'x' * size}{n % 5}" for size in (0, 127, 128, 300) for n in range(10)] + ["x" * 128]
     rows = [(None, None, "user", text) for text in texts] + [(1, 0, "user", "short")]
