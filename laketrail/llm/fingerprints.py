@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from laketrail.functions.schema import quoted
 
-SAMPLES = 32
+SAMPLES = 64
 SAMPLE_DIGITS = 8
 
 

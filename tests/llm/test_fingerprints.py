@@ -40,6 +40,13 @@ def test_samples_collide_at_the_generalised_jaccard_rate(frame):
         assert abs(mean(rate for kind, _, rate in found if kind == case) - exact) <= 4 * error
 
 
+def test_the_likeness_of_single_pairs_is_close_to_their_similarity(frame):
+    rows = [(pair, side, f"shared{pair} shared{pair} {side}{pair}") for pair in range(1000) for side in "ab"]
+    pairs = fingerprint_texts(frame("pair int, side string, text string", rows), ["pair", "side"]).groupBy("pair")
+    found = rows_of(pairs.agg(likeness(F.min("fingerprint"), F.max("fingerprint"))))
+    assert math.sqrt(mean((rate - 0.5) ** 2 for _, rate in found)) < 0.07
+
+
 def test_texts_are_weighed_by_their_word_counts(documents, frame):
     rng = random.Random(1)
     texts = ["a", " A\ta\nb ", "é É z", prose(rng, 300), prose(rng, 100_000)]
