@@ -35,18 +35,26 @@ FILLERS = ".-_*~/"
 
 _WORD_GAP_COST, _COMMON_SIGN_COST, _RARE_SIGN_COST = 1.5, 2.5, 6.0
 _LOOKALIKE_COST, _FILLER_COST, _STRETCH_COST, _DOUBLING_COST = 2.5, 0.5, 1.0, 7.0
+# Short words often follow each other, so joining two takes clear evidence.
+_SPLIT_COST = 5.0
 _REMEMBERED_WORDS, _REMEMBERED_SEGMENTS = 300_000, 50_000
 _CHARS_AT_ONCE = 2**20
 # These signs at the end of a word never change how its letters are read.
 _CLOSING_SIGNS = ".,;:?)\"'"
-# Stands for the blanks within a spaced-out word. No normalised text holds it.
-_TIE = "\N{FULLWIDTH LOW LINE}"
+# Stand for the white space within a spaced-out word, and between short fragments. No normalised text holds them.
+_TIE, _LOOSE_TIE = "\N{FULLWIDTH LOW LINE}", "\N{FULLWIDTH TILDE}"
 
 _LETTER = r"[^\W\d_]"
 _WORD, _DOUBLED = re.compile(f"{_LETTER}+"), re.compile(r"(.)\1")
 _SIGN, _FILLER = f"[{re.escape(''.join(LOOKALIKES))}]", f"[{re.escape(FILLERS)}]"
-_SUSPICIOUS = re.compile(rf"({_LETTER})(?:\1|{_SIGN}|{_FILLER}++(?:\w|{_SIGN}))|{_SIGN}{_FILLER}?{_LETTER}| ")
-_SPACED_OUT = re.compile(r" (\S(?: \S){2,}[^\w\s]*+)(?!\S)")
+_SUSPICIOUS = re.compile(
+    rf"({_LETTER})(?:\1|{_SIGN}|{_FILLER}++(?:\w|{_SIGN}))|{_SIGN}{_FILLER}?{_LETTER}|[ {_LOOSE_TIE}]"
+)
+_OPENING = r"[(\[{<\"'`“”‘’„‚«»‹›¿¡*_]"
+_SPACED_OUT = re.compile(rf" ({_OPENING}*\S(?: \S){{2,}}[^\w\s]*+)(?!\S)")
+# Up to three letters or lookalikes, at least one of them a letter.
+_FRAGMENT = rf"(?=\S{{0,2}}?{_LETTER})[\w{re.escape(''.join(LOOKALIKES))}]{{1,3}}+"
+_BROKEN_UP = re.compile(rf" ({_OPENING}*+{_FRAGMENT}(?: {_FRAGMENT})+[^\w\s]*+)(?!\S)")
 # Letters that can only stand for themselves, or a run of one character.
 _SEGMENT = re.compile(rf"((?:({_LETTER})(?!\2))+|(.)\3*)", re.DOTALL)
 
@@ -122,8 +130,10 @@ _SYMBOL_OF = Remembered(_symbol)
 
 
 def _tied(text: str) -> str:
-    """The normalised text, with three or more single characters in a row tied into one word."""
-    return _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", _TIE), " " + normalise(text).replace("\n", "\n "))
+    """The normalised text, with each row of single characters or short fragments tied into one lattice."""
+    text = " ".join(["", *normalise(text).split()])
+    text = _SPACED_OUT.sub(lambda run: " " + run[1].replace(" ", _TIE), text)
+    return _BROKEN_UP.sub(lambda run: " " + run[1].replace(" ", _LOOSE_TIE), text)
 
 
 class Deobfuscator:
@@ -195,6 +205,8 @@ def _readings(segment: str) -> list[tuple[str, float]]:
         if len(segment) == 2:
             return [(segment, 0.0), (char, _DOUBLING_COST)]
         return [(segment, 0.0), (char * 2, _STRETCH_COST), (char, _STRETCH_COST)]
+    if char == _LOOSE_TIE:
+        return [(" ", 0.0), ("", _SPLIT_COST)]
     if char == " ":
         return [(segment, _WORD_GAP_COST), ("", 0.0)]
     # The model knows non-letters only as a class, so it costs extra to say which one is meant.

@@ -29,6 +29,15 @@ DISGUISES = {
     "iddiot": "idiot",
     "1 0 $ 3 r": "loser",
     "ｉｄｉｏｔ": "idiot",
+    "stu pid": "stupid",
+    "id iot": "idiot",
+    "you are a lo  s\ter": "you are a loser",
+    "$tu\np1d!": "stupid!",
+    "i  d  i  o  t": "idiot",
+    "f\to\to\tl": "fool",
+    "l\no\r\ns\ne\nr": "loser",
+    "(i d i o t)": "(idiot)",
+    '"f o o l"': '"fool"',
 }
 SCRAPS = [*DISGUISES, *"ol é😀＿.,?)'!-*10\n\x1c\x85\u2028", " a b "]
 
